@@ -6,7 +6,7 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from shelftally.functions.cells import quoted
 from shelftally.session import materialize, shuffle_partitions
@@ -52,24 +52,18 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def _field_sizes(schema: StructType, parent: str = "") -> list[str]:
-    sizes = [f"{BYTES_PER_FIELD * len(schema)}L"]
-    for field in schema:
-        name = parent + quoted(field.name)
-        if isinstance(field.dataType, StructType):
-            sizes += _field_sizes(field.dataType, name + ".")
-        elif isinstance(field.dataType, StringType):
-            sizes.append(f"coalesce(octet_length({name}), 0)")
-    return sizes
-
-
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a table of text and numbers, uncompressed, against the broadcast limit."""
+    """Measure a table's uncompressed size against the broadcast limit."""
     limit = _broadcast_limit(frame.sparkSession)
     if limit <= 0:
         return False
-    size = frame.selectExpr(f"coalesce(sum({' + '.join(_field_sizes(frame.schema))}), 0)")
-    return size.collect()[0][0] <= limit
+    sizes = [f"{BYTES_PER_FIELD * len(frame.columns)}L"]
+    for field in frame.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            sizes.append(f"zeroifnull(octet_length({quoted(field.name)}))")
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            sizes.append(f"zeroifnull(octet_length(to_json({quoted(field.name)})))")
+    return frame.selectExpr(f"zeroifnull(sum({' + '.join(sizes)}))").collect()[0][0] <= limit
 
 
 class Dimension:

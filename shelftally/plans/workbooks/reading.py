@@ -159,17 +159,16 @@ class Workbooks:
         return self.data_rows(self.input_status.where("folder_ok").select("folder", "input_name"))
 
 
-def raw_cells(data_rows: DataFrame, item: WorkbookInput) -> DataFrame:
-    """One input's rows with their origin and a text column for each declared header."""
-    cells = [F.get("values", index).alias(name) for index, name in enumerate(item.table.cells)]
-    return data_rows.where(F.col("input_name") == item.name).select(
-        *FILE, "sheet_index", "sheet_name", "row_index", *cells
-    )
+def declared_cells(item: WorkbookInput) -> list[Column]:
+    """The ``values`` of an input's data rows as one text column for each declared header."""
+    return [F.expr(f"get(values, {index}) AS {name}") for index, name in enumerate(item.table.cells)]
 
 
 def typed_cells(data_rows: DataFrame, item: WorkbookInput) -> DataFrame:
-    """The rows of :func:`raw_cells` with their declared types."""
-    return apply_types(raw_cells(data_rows, item), item.table.cells)
+    """One input's rows with their origin and their typed cells."""
+    rows = data_rows.where(F.col("input_name") == item.name)
+    cells = rows.select(*FILE, "sheet_index", "sheet_name", "row_index", *declared_cells(item))
+    return apply_types(cells, item.table.cells)
 
 
 def only(layout: Layout, name: str) -> WorkbookInput:
