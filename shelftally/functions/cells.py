@@ -21,7 +21,9 @@ TAX_ID_DIGITS = 14
 
 # Sign, digits with an optional point, and exponent. Spark's own casts also accept "1d" and "inf".
 _NUMBER = r"(?U)^\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
-# A number without the decimals after its first, which a cast to decimal could round up.
+# A number that a cast to decimal can handle: it would spell out every zero of 1e-999999999.
+_DECIMAL_NUMBER = r"^(?![^eE]*+[eE]-0*+[0-9]{5})" + _NUMBER
+# A number without the decimals after its first, which a cast to decimal could carry upward.
 _SHORTENED = r"(?U)\S+[eE]\S+|[+-]?[0-9]*\.?[0-9]"
 
 
@@ -47,12 +49,26 @@ def is_tax_id(name: str) -> Column:
 
 def _number_sql(name: str) -> str:
     cell = quoted(name)
+    return rf"""CAST(CASE
+        WHEN {cell} RLIKE r'^-?[0-9]++\.?[0-9]*+\z' THEN {cell}
+        WHEN {cell} RLIKE r'{_NUMBER}' THEN regexp_extract({cell}, r'{_NUMBER}')
+    END AS DOUBLE)"""
+
+
+def _int_sql(name: str) -> str:
+    cell = quoted(name)
+    number = f"try_cast(regexp_extract({cell}, r'{_SHORTENED}', 0) AS DECIMAL(38, 19))"
     return rf"""CASE
-        WHEN {cell} RLIKE r'^-?[0-9]++\.?[0-9]*+\z' THEN CAST({cell} AS DOUBLE)
-        WHEN {cell} RLIKE r'{_NUMBER}' THEN CAST(regexp_extract({cell}, r'{_NUMBER}') AS DOUBLE)
+        WHEN {cell} RLIKE r'^-?[0-9]{{1,18}}\z' THEN CAST({cell} AS BIGINT)
+        WHEN {cell} RLIKE r'{_DECIMAL_NUMBER}' THEN try_cast({number} AS BIGINT)
     END"""
 
 
+def _money_sql(name: str) -> str:
+    cents = f"try_cast(rint({_number_sql(name)} * 100) AS BIGINT)"
+    return f"CAST(try_cast({cents} AS DECIMAL(18, 0)) AS BIGINT) / 100"
+
+
 def read_number(name: str) -> Column:
     """The cell's number as a double; null if it is not a number."""
     return F.expr(_number_sql(name))
@@ -60,16 +76,7 @@ def read_number(name: str) -> Column:
 
 def read_int(name: str) -> Column:
     """The cell's number truncated toward zero; null if it is unreadable or beyond 64 bits."""
-    cell = quoted(name)
-    number = f"regexp_extract({cell}, r'{_SHORTENED}', 0)"
-    return F.expr(
-        rf"""CASE
-            WHEN {cell} RLIKE r'^-?[0-9]{{1,18}}\z' THEN CAST({cell} AS BIGINT)
-            WHEN NOT {cell} RLIKE r'{_NUMBER}' THEN NULL
-            WHEN abs(CAST({number} AS DOUBLE)) < 1 THEN 0
-            ELSE try_cast(try_cast({number} AS DECIMAL(38, 19)) AS BIGINT)
-        END"""
-    )
+    return F.expr(f"coalesce({_int_sql(name)}, IF(abs({_number_sql(name)}) < 1, 0, NULL))")
 
 
 def read_money(name: str) -> Column:
@@ -77,16 +84,17 @@ def read_money(name: str) -> Column:
 
     Rounding happens on the double, so 1.015, which is stored just below the half, gives 1.01.
     """
-    cents = f"try_cast(rint({_number_sql(name)} * 100) AS BIGINT)"
-    return F.expr(f"CAST(try_cast({cents} AS DECIMAL(18, 0)) AS BIGINT) / 100")
+    return F.expr(_money_sql(name))
 
 
 def as_int(name: str) -> Column:
-    return F.coalesce(read_int(name), F.lit(0))
+    """:func:`read_int` with 0 in place of null."""
+    return F.expr(f"coalesce({_int_sql(name)}, 0L)")
 
 
 def as_money(name: str) -> Column:
-    return F.coalesce(read_money(name), F.lit(0.0))
+    """:func:`read_money` with 0 in place of null."""
+    return F.expr(f"coalesce({_money_sql(name)}, 0D)")
 
 
 def as_tax_id(name: str) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: str = "row_id") -> DataFrame:
     """The first row of each key without nulls. ``order`` must be unique within a key."""
-    firsts = [F.min_by(name, order).alias(name) for name in frame.columns if name not in keys]
+    others = [name for name in frame.columns if name not in keys]
+    firsts = [F.expr(f"min_by({name}, {order}) AS {name}") for name in others]
     return frame.dropna(subset=list(keys)).groupBy(*keys).agg(*firsts)
 
 

@@ -2,7 +2,6 @@
 
 import copy
 from collections.abc import Sequence
-from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,8 +68,8 @@ def fits_broadcast(frame: DataFrame) -> bool:
 class Dimension:
     """A lookup table for a much larger fact table.
 
-    It is broadcast if it measures small enough. Otherwise the join is shuffled, with each hot key
-    of the facts salted over as many tasks as its share of the rows calls for.
+    It is measured once, and broadcast if it is ``small``. Otherwise the join is shuffled, with each
+    hot key of the facts salted over as many tasks as its share of the rows calls for.
 
     Args:
         rows: the lookup table. Apart from the keys, its column names differ from the facts'.
@@ -89,12 +88,7 @@ class Dimension:
         self.rows = rows
         self.keys = list(keys)
         self.match_nulls = match_nulls
-        self._fits = cache(partial(fits_broadcast, rows if sized_by is None else sized_by))
-
-    @property
-    def small(self) -> bool:
-        """Whether the table is broadcast. It is measured once, when this is first asked."""
-        return self._fits()
+        self.small = fits_broadcast(rows if sized_by is None else sized_by)
 
     def with_rows(self, rows: DataFrame) -> "Dimension":
         """The same table with a few more or fewer columns, which need not be measured again."""

@@ -23,8 +23,8 @@ from shelftally.plans.kpis.revenue import monthly_revenue, year_to_date
 from shelftally.plans.reconciliation.detail import DETAIL_INPUTS
 from shelftally.rules import STANDARD_RULES, Rules
 from shelftally.session import materialize, output_folder
-from shelftally.sinks.tables import publish_table, publish_tables
-from shelftally.sources.tables import InputTables, Source
+from shelftally.sinks.tables import publish_tables
+from shelftally.sources.tables import Source
 
 # The KPI names of the target sheet, and the value type of the two that count units.
 REVENUE = "FATURAMENTO"
@@ -49,17 +49,19 @@ BASE_TABLE = "base_df_geral"
 CLASS_TABLE = "dataframe_kip_final"
 BU_TABLE = "principal_kpi"
 
+SIDE_TABLE = "sales_outside_catalog"
+
 
 class ControlTotalError(RuntimeError):
     """Published tables that must show the same revenue do not."""
 
 
 def kpi_facts(programme: Programme, where: Column | None = None) -> DataFrame:
-    """One pass over the sales, stored at the coarsest grain from which every KPI follows."""
+    """One pass over the sales, stored with only the columns from which every KPI follows."""
     detail = (*assortment.WEIGHTED_DETAIL, *assortment.NUMERIC_DETAIL)
-    totals = programme.totals(*detail, where=where)
+    facts = programme.facts(*detail, where=where)
     measures = ("venda", "faturamento", "quantidade")
-    return materialize(totals.select("cnpj", *STORE_COLUMNS, "bu", "period", *detail, *measures))
+    return materialize(facts.select("cnpj", *STORE_COLUMNS, "bu", "period", *detail, *measures))
 
 
 def _monthly_actuals(kpi: str, programme: Programme, facts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -115,7 +117,7 @@ def _class_table(programme: Programme, facts: DataFrame) -> DataFrame:
 
 def kpis_by_bu(spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Produce the main KPI table: revenue, coverage and assortment for every BU and month."""
-    programme = Programme(spark, source, rules)
+    programme = Programme(spark, source, rules, needs=DETAIL_INPUTS)
     return kpi_table(programme, kpi_facts(programme))
 
 
@@ -127,7 +129,7 @@ def kpis_by_store_class(
     A chain with stores in several classes is judged in each of them separately, so the weighted
     KPIs need not add up to those of the whole BU.
     """
-    programme = Programme(spark, source, rules)
+    programme = Programme(spark, source, rules, needs=DETAIL_INPUTS)
     return _class_table(programme, kpi_facts(programme))
 
 
@@ -160,9 +162,7 @@ def publish_kpi_tables(
     These are the consolidated base and the KPIs by store class and by BU, with the sales outside
     the catalog beside them. The run fails if the three disagree on revenue.
     """
-    tables = InputTables(spark, source)
-    tables.require(*DETAIL_INPUTS)
-    programme = Programme(spark, {spec.name: tables.raw(spec) for spec in DETAIL_INPUTS}, rules)
+    programme = Programme(spark, source, rules, needs=DETAIL_INPUTS)
     folder = output_folder(spark, output_dir)
 
     facts = kpi_facts(programme)
@@ -171,11 +171,11 @@ def publish_kpi_tables(
         BASE_TABLE: consolidated_base(programme, store_months),
         CLASS_TABLE: _class_table(programme, facts),
         BU_TABLE: kpi_table(programme, facts),
+        SIDE_TABLE: programme.products.attach(programme.sales, "left_anti", spread_by="line_id"),
     }
     published = publish_tables(results, folder, file_format)
-    outside = programme.products.attach(programme.sales, "left_anti", spread_by="line_id")
-    publish_table(outside, folder, "sales_outside_catalog", file_format=file_format)
 
+    del published[SIDE_TABLE]
     published[BASE_TABLE] = published[BASE_TABLE].withColumns(
         {"kpi": F.lit("VALOR"), "realizado": F.col("valor")}
     )

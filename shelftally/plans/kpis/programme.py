@@ -19,8 +19,16 @@ from shelftally.operators.grouping import first_per_key
 from shelftally.operators.joins import Dimension
 from shelftally.plans.reconciliation.products import bu_minimums
 from shelftally.rules import STANDARD_RULES, Rules
-from shelftally.session import materialize
-from shelftally.sources.schemas import CATALOG, CATEGORIES, FOCUS, REGISTRY, SALES, THRESHOLDS
+from shelftally.session import in_parallel, materialize
+from shelftally.sources.schemas import (
+    CATALOG,
+    CATEGORIES,
+    FOCUS,
+    REGISTRY,
+    SALES,
+    THRESHOLDS,
+    TableSpec,
+)
 from shelftally.sources.tables import InputTables, Source
 
 COUNTED = "programme"
@@ -66,7 +74,7 @@ class Programme:
     """The programme's products, stores and minimums, and the sales that count under them.
 
     Args:
-        sales: typed sales lines, possibly a stream, to use in place of the source's own.
+        needs: the input tables, besides catalog and registry, to check before any work is done.
     """
 
     def __init__(
@@ -74,23 +82,20 @@ class Programme:
         spark: SparkSession,
         source: Source,
         rules: Rules = STANDARD_RULES,
-        sales: DataFrame | None = None,
+        needs: Sequence[TableSpec] = (SALES,),
     ) -> None:
         self.tables = InputTables(spark, source)
+        self.tables.require(*dict.fromkeys([*needs, CATALOG, REGISTRY]))
         self.rules = rules
-        self._sales = sales
-        catalog = self.tables[CATALOG]
-        products = first_per_key(catalog, ["ean_regular"]).drop("row_id")
-        self.products = Dimension(products, ["ean_regular"], sized_by=catalog)
-        registry = self.tables[REGISTRY].drop("grupo")
-        self.stores = Dimension(_first_store_rows(registry), ["cnpj"], sized_by=registry)
+        self.products, self.stores = in_parallel(spark, self._first_products, self._first_stores)
+        self._sales: DataFrame | None = None
 
     @property
     def sales(self) -> DataFrame:
         return self.tables[SALES] if self._sales is None else self._sales
 
     def applied_to(self, sales: DataFrame | None = None, rules: Rules | None = None) -> "Programme":
-        """The same products and stores, measured only once, for other sales or other rules."""
+        """The same products and stores for other typed sales, possibly a stream, or other rules."""
         other = copy.copy(self)
         other.rules = rules or self.rules
         other._sales = self._sales if sales is None else sales
@@ -182,6 +187,15 @@ class Programme:
         )
         return self.stores.attach(matched, "left", spread_by).withColumn("outcome", outcome)
 
+    def _first_products(self) -> Dimension:
+        catalog = self.tables[CATALOG]
+        products = first_per_key(catalog, ["ean_regular"]).drop("row_id")
+        return Dimension(products, ["ean_regular"], sized_by=catalog)
+
+    def _first_stores(self) -> Dimension:
+        registry = self.tables[REGISTRY].drop("grupo")
+        return Dimension(_first_store_rows(registry), ["cnpj"], sized_by=registry)
+
     @cached_property
     def _minimums(self) -> DataFrame:
         return bu_minimums(self.tables[THRESHOLDS])

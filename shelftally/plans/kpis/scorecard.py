@@ -20,6 +20,7 @@ from shelftally.plans.kpis.dashboard import (
     kpi_table,
 )
 from shelftally.plans.kpis.programme import Programme, in_segment
+from shelftally.plans.reconciliation.detail import DETAIL_INPUTS
 from shelftally.rules import STANDARD_RULES, Rules
 from shelftally.session import materialize, output_folder
 from shelftally.sinks.tables import publish_table
@@ -74,7 +75,7 @@ def target_scorecard(
     Every row of the target sheet is judged on the latest month's invoiced values. The stored
     scorecard keeps earlier months and replaces this one.
     """
-    programme = Programme(spark, source, rules)
+    programme = Programme(spark, source, rules, needs=(*DETAIL_INPUTS, TARGETS))
     month = F.lit(programme.latest_period()).cast("bigint")
     # One row per KPI and business unit.
     actuals = F.broadcast(_scored(kpi_table(programme, _facts_needed_from(programme, month)), month))
@@ -147,7 +148,7 @@ def compare_with_manufacturer_figures(
     if any beats the standard rules. ``verdict`` is ``agrees``, ``explained`` (that reading gives
     exactly the figure), ``narrowed``, ``unexplained``, or ``not_computed`` for an unknown KPI or BU.
     """
-    programme = Programme(spark, source, rules)
+    programme = Programme(spark, source, rules, needs=DETAIL_INPUTS)
     month = F.lit(programme.latest_period()).cast("bigint")
     # One row per KPI and business unit.
     values = F.broadcast(_values_by_reading(programme, month))

@@ -12,7 +12,7 @@ from shelftally.plans.reconciliation.products import (
     mark_focus_items,
     mark_numeric_categories,
 )
-from shelftally.session import output_folder
+from shelftally.session import in_parallel, output_folder
 from shelftally.sinks.tables import publish_table
 from shelftally.sources.schemas import (
     CATALOG,
@@ -62,25 +62,39 @@ TARGET_HEADERS = {
 }
 
 
+def detail_inputs(spark: SparkSession, source: Source, *further: TableSpec) -> InputTables:
+    """The source's tables, once it is certain that all those of the detail are there."""
+    tables = InputTables(spark, source)
+    tables.require(*DETAIL_INPUTS, *further)
+    return tables
+
+
 def _yes_or_no(condition: Column) -> Column:
     return F.when(condition, "SIM").otherwise("NAO")
 
 
-def _product_dimension(tables: TypedTables, scope: Sequence[str]) -> Dimension:
+def _product_dimension(tables: TypedTables, scope: Sequence[str], match_nulls: bool) -> Dimension:
     catalog = tables[CATALOG].withColumnRenamed("row_id", "catalog_row")
     products = (
         catalog.transform(mark_focus_items, tables[FOCUS], scope)
         .transform(mark_numeric_categories, tables[CATEGORIES], scope)
         .join(bu_minimums(tables[THRESHOLDS], scope), [*scope, "bu"], "left")
     )
-    return Dimension(products, [*scope, "ean_regular"], match_nulls=True, sized_by=catalog)
+    return Dimension(products, [*scope, "ean_regular"], match_nulls, sized_by=catalog)
 
 
-def reconcile(tables: TypedTables, scope: Sequence[str] = ()) -> DataFrame:
+def _store_dimension(tables: TypedTables, scope: Sequence[str], match_nulls: bool) -> Dimension:
+    registry = tables[REGISTRY].withColumnRenamed("row_id", "registry_row")
+    return Dimension(registry, [*scope, "cnpj"], match_nulls)
+
+
+def reconcile(
+    tables: TypedTables, scope: Sequence[str] = (), match_null_keys: bool = True
+) -> DataFrame:
     """Pair sales with products, then with stores, keeping the unmatched rows of every side.
 
-    Null keys match each other and repeated keys multiply rows, so that problems in the inputs show
-    in the detail. Rows only match within equal values of the ``scope`` columns.
+    Repeated keys multiply rows, and by default null keys match each other, so that problems in the
+    inputs show in the detail. Rows only match within equal values of the ``scope`` columns.
 
     Spark can neither broadcast nor split a hot key in a full outer join. Each one is therefore a
     left join of the sales plus the dimension rows that no sale refers to.
@@ -88,9 +102,11 @@ def reconcile(tables: TypedTables, scope: Sequence[str] = ()) -> DataFrame:
     sales = tables[SALES].withColumnsRenamed(
         {"vlr_venda": "venda", "vlr_faturamento": "faturamento"}
     )
-    products = _product_dimension(tables, scope)
-    registry = tables[REGISTRY].withColumnRenamed("row_id", "registry_row")
-    stores = Dimension(registry, [*scope, "cnpj"], match_nulls=True)
+    products, stores = in_parallel(
+        sales.sparkSession,
+        lambda: _product_dimension(tables, scope, match_null_keys),
+        lambda: _store_dimension(tables, scope, match_null_keys),
+    )
 
     unsold = products.unmatched(sales)
     with_products = (
@@ -117,11 +133,14 @@ def reconcile(tables: TypedTables, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def numbered_detail(tables: TypedTables, scope: Sequence[str] = ()) -> DataFrame:
+def numbered_detail(
+    tables: TypedTables, scope: Sequence[str] = (), match_null_keys: bool = True
+) -> DataFrame:
     """The 30 detail columns; ``id`` counts by store, barcode and then the inputs' own order."""
     keys = ("cnpj", "ean_regular", "catalog_row", "line_id", "registry_row")
-    order = [F.asc_nulls_last(key) for key in keys]
-    return number_rows(reconcile(tables, scope), order, "id", scope).select(*scope, *DETAIL_COLUMNS)
+    rows = reconcile(tables, scope, match_null_keys)
+    numbered = number_rows(rows, [F.asc_nulls_last(key) for key in keys], "id", scope)
+    return numbered.selectExpr(*scope, *DETAIL_COLUMNS)
 
 
 def publish_with_headers(
@@ -133,13 +152,17 @@ def publish_with_headers(
     file_format: str = "parquet",
 ) -> DataFrame:
     """Publish the columns under their headers, partitioned by ``scope``, and read them back."""
-    table = frame.select(*scope, *headers).toDF(*scope, *headers.values())
+    table = frame.selectExpr(*scope, *headers).toDF(*scope, *headers.values())
     stored = publish_table(table, folder, name, partition_by=scope, file_format=file_format)
     return stored.toDF(*scope, *headers)
 
 
 def reconciliation_detail(
-    spark: SparkSession, source: Source, output_dir: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    file_format: str = "parquet",
+    match_null_keys: bool = True,
 ) -> DataFrame:
     """Reconcile all sales with the catalog and the registry, and publish the numbered detail.
 
@@ -147,10 +170,9 @@ def reconciliation_detail(
     Four flags, SIM or NAO, say whether the row has a listed product, whether its product sold,
     whether its buyer lacks a chain in the registry and whether its store lacks a sale.
     """
-    tables = InputTables(spark, source)
-    tables.require(*DETAIL_INPUTS)
+    tables = detail_inputs(spark, source)
     folder = output_folder(spark, output_dir)
-    detail = numbered_detail(tables)
+    detail = numbered_detail(tables, match_null_keys=match_null_keys)
     return publish_with_headers(detail, DETAIL_HEADERS, folder, DETAIL_TABLE, (), file_format)
 
 

@@ -13,17 +13,17 @@ from shelftally.operators.ranking import number_rows
 from shelftally.plans.reconciliation.detail import (
     DETAIL_COLUMNS,
     DETAIL_HEADERS,
-    DETAIL_INPUTS,
     DETAIL_TABLE,
     TARGET_HEADERS,
     TARGET_TABLE,
+    detail_inputs,
     numbered_detail,
 )
 from shelftally.session import materialize, output_folder
 from shelftally.sinks.tables import publish_table
 from shelftally.sinks.workbooks import header_rows, sheet_rows, write_workbooks
 from shelftally.sources.schemas import TARGETS
-from shelftally.sources.tables import InputTables, Source
+from shelftally.sources.tables import Source
 from shelftally.sources.workbooks import decode_rows
 from shelftally.sources.xlsx import MAX_ROWS
 
@@ -65,7 +65,7 @@ def rendered_sheet(
 ) -> DataFrame:
     """A header row for each of the ``files``, followed by the placed data ``rows``."""
     titles = list(headers.values())
-    data = rows.select("file_name", "row_no", *headers).toDF("file_name", "row_no", *titles)
+    data = rows.selectExpr("file_name", "row_no", *headers).toDF("file_name", "row_no", *titles)
     return header_rows(files, sheet_name, titles).unionByName(sheet_rows(data, sheet_name, titles))
 
 
@@ -121,8 +121,7 @@ def export_detail_workbooks(
     The manifest holds each sheet's control totals as read back from the files. It is replaced last,
     so it always names one complete export.
     """
-    tables = InputTables(spark, source)
-    tables.require(*DETAIL_INPUTS, TARGETS)
+    tables = detail_inputs(spark, source, TARGETS)
     folder = output_folder(spark, output_dir)
 
     detail = in_shards(numbered_detail(tables), "id", rows_per_workbook)

@@ -6,13 +6,19 @@ from pyspark.sql import functions as F
 from shelftally.functions.money import VALUE_COLUMNS, exact, total
 from shelftally.operators.joins import join_on
 from shelftally.operators.ranking import top_per_group
-from shelftally.plans.reconciliation.detail import DETAIL_COLUMNS, FLAGS, numbered_detail, reconcile
-from shelftally.sources.tables import InputTables, Source
+from shelftally.plans.reconciliation.detail import (
+    DETAIL_COLUMNS,
+    FLAGS,
+    detail_inputs,
+    numbered_detail,
+    reconcile,
+)
+from shelftally.sources.tables import Source
 
 
 def reconciliation_flag_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Size each kind of match and mismatch per BU: rows, stores, barcodes and both values."""
-    detail = reconcile(InputTables(spark, source))
+    detail = reconcile(detail_inputs(spark, source))
     return detail.groupBy(*FLAGS, "bu").agg(
         F.count("*").alias("detail_rows"),
         F.count_distinct("cnpj").alias("store_count"),
@@ -28,7 +34,7 @@ def audit_sample(spark: SparkSession, source: Source, per_stratum: int = 50) ->
     SHA-256 digests, so an auditor can redraw them. ``sample_weight`` is the number of detail rows
     that a drawn row stands for.
     """
-    detail = numbered_detail(InputTables(spark, source))
+    detail = numbered_detail(detail_inputs(spark, source))
     digests = detail.withColumn("digest", F.sha2(F.col("id").cast("string"), 256))
     drawn = top_per_group(digests, ["digest"], "draw", FLAGS, per_stratum)
     # Each flag is SIM, NAO or null, so there are at most 81 strata.

@@ -16,7 +16,7 @@ from shelftally.plans.reconciliation.detail import (
     publish_with_headers,
 )
 from shelftally.plans.workbooks.reading import OK, SOURCE_ORDER, Workbooks, typed_cells
-from shelftally.session import output_folder, stage
+from shelftally.session import in_parallel, output_folder, stage
 from shelftally.sinks.tables import publish_table
 from shelftally.sources.schemas import SALES, STANDARD_LAYOUT, TARGETS, Layout, TableSpec
 from shelftally.sources.tables import Source
@@ -31,12 +31,11 @@ REJECTED_TABLE = "rejected_folders"
 def folder_tables(workbooks: Workbooks) -> dict[TableSpec, DataFrame]:
     """The typed inputs of all sound folders; file, sheet and row stand in for the row id."""
     rows = stage(workbooks.rows_of_sound_folders(), partition_by=["input_name"])
+    position = F.struct(*SOURCE_ORDER)
     return {
-        item.table: typed_cells(rows, item).select(
-            "folder",
-            F.struct(*SOURCE_ORDER).alias("line_id" if item.table is SALES else "row_id"),
-            *item.table.cells,
-        )
+        item.table: typed_cells(rows, item)
+        .withColumn("line_id" if item.table is SALES else "row_id", position)
+        .drop(*SOURCE_ORDER, "sheet_name")
         for item in workbooks.layout
     }
 
@@ -63,10 +62,16 @@ def reconcile_workbook_folders(
     workbooks = Workbooks(workbook_files(spark, source), layout)
     folder = output_folder(spark, output_dir)
     tables = folder_tables(workbooks)
-    detail = numbered_detail(tables, PER_FOLDER)
-    report_rejected(workbooks, folder)
-    publish_with_headers(tables[TARGETS], TARGET_HEADERS, folder, TARGET_TABLE, PER_FOLDER)
-    published = publish_with_headers(detail, DETAIL_HEADERS, folder, DETAIL_TABLE, PER_FOLDER)
+
+    def publish_detail() -> DataFrame:
+        detail = numbered_detail(tables, PER_FOLDER)
+        return publish_with_headers(detail, DETAIL_HEADERS, folder, DETAIL_TABLE, PER_FOLDER)
+
+    def publish_the_rest() -> None:
+        report_rejected(workbooks, folder)
+        publish_with_headers(tables[TARGETS], TARGET_HEADERS, folder, TARGET_TABLE, PER_FOLDER)
+
+    published, _ = in_parallel(spark, publish_detail, publish_the_rest)
     # Spark reads the partition of an empty name back as null.
     return published.fillna("", ["folder"])
 

@@ -2,12 +2,13 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftally.functions.cells import apply_types
-from shelftally.functions.headers import normalized_header, normalized_name
-from shelftally.plans.workbooks.selection import per_input, selected_files
+from shelftally.functions.headers import normalized_header
+from shelftally.operators.unions import union_all
+from shelftally.plans.workbooks.selection import input_settings, selected_files
 from shelftally.session import materialize, stage
 from shelftally.sources.schemas import Layout, WorkbookInput
 from shelftally.sources.workbooks import decode_rows
@@ -34,35 +35,32 @@ class Workbooks:
         self.files = files
         self.layout = layout
         self.chosen = selected_files(files, layout) if chosen is None else chosen
-        name = F.col("input_name")
-        self.declared = per_input(layout, lambda item: [*map(normalized_name, item.headers)])[name]
-        self._header_row = per_input(layout, lambda item: item.header_row)[name]
+        self._settings = input_settings(layout)
+        self._own = self._settings[F.col("input_name")]
+        self.declared = self._own.declared
 
     @cached_property
     def _rows(self) -> DataFrame:
         """Decoded rows by ``input_name``, stored so that data rows can be skipped or read alone."""
-        sheet_of = per_input(self.layout, lambda item: F.lit(item.sheet).cast("string"))
         inputs = self.chosen.groupBy(*FILE).agg(F.collect_set("input_name").alias("inputs"))
-        sheets = F.transform("inputs", lambda name: sheet_of[name])
+        sheets = F.transform("inputs", lambda name: self._settings[name].sheet)
         decoded = decode_rows(
             self.files.select(*FILE, "content").join(inputs, FILE),
             sheets=F.when(~F.exists(sheets, F.isnull), sheets),
             file_number=F.xxhash64(*FILE),
         )
-        own_sheet = sheet_of[F.col("input_name")] == F.col("sheet_name")
-        row = F.col("row_index")
-        part = F.when(row > self._header_row, "data").otherwise("layout")
         return stage(
             decoded.withColumn("input_name", F.explode("inputs"))
-            .where(F.coalesce(own_sheet, F.lit(True)) & (row.isNull() | (row >= self._header_row)))
-            .withColumn("part", part)
-            .drop("inputs"),
+            .withColumn("own", self._own)
+            .where("coalesce(sheet_name = own.sheet AND row_index >= own.header_row, true)")
+            .withColumn("part", F.expr("IF(row_index > own.header_row, 'data', 'layout')"))
+            .drop("inputs", "own"),
             partition_by=["part"],
         )
 
     @cached_property
     def _layout_rows(self) -> DataFrame:
-        """Sheet markers, errors and header rows, the last with their normalized ``headers``."""
+        """The rows that mark files and sheets, and header rows with their normalized ``headers``."""
         headers = F.transform(F.map_values("cells"), normalized_header)
         return self._rows.where("part = 'layout'").withColumn("headers", headers)
 
@@ -75,53 +73,35 @@ class Workbooks:
     @cached_property
     def file_status(self) -> DataFrame:
         """The ``status`` of each chosen file for each of its inputs, with any decoding ``error``."""
-        headers = F.col("headers")
-        # A file has few sheets, and each adds at most the declared headers to this set.
-        found = F.flatten(F.collect_set(F.array_intersect(self.declared, headers)))
-        findings = self._layout_rows.groupBy(*FILE, "input_name").agg(
-            F.max("error").alias("error"),
-            F.bool_or(F.size(F.array_distinct(headers)) < F.size(headers)).alias("header_twice"),
-            F.size(F.array_distinct(found)).alias("headers_found"),
-        )
-        named_sheet = per_input(self.layout, lambda item: item.sheet is not None)
+        # Each of a file's sheets adds at most the declared headers to this set.
+        found = F.flatten(F.collect_set(F.array_intersect(self.declared, "headers")))
         status = (
-            F.when(F.col("error").isNotNull(), "unreadable")
-            .when(F.col("headers_found").isNull() & named_sheet[F.col("input_name")], "no_sheet")
-            .when(F.col("header_twice"), "header_twice")
-            .when(F.zeroifnull("headers_found") < F.size(self.declared), "no_header")
+            F.when(F.expr("count(error) > 0"), "unreadable")
+            .when(F.expr("count(sheet_name) = 0") & self._own.sheet.isNotNull(), "no_sheet")
+            .when(F.expr("bool_or(size(array_distinct(headers)) < size(headers))"), "header_twice")
+            .when(F.size(F.array_except(self.declared, found)) > 0, "no_header")
             .otherwise(OK)
         )
-        return materialize(
-            self.chosen.join(findings, [*FILE, "input_name"], "left").select(
-                *FILE, "input_name", status.alias("status"), "error"
-            )
-        )
+        files = self._layout_rows.groupBy(*FILE, "input_name")
+        return files.agg(status.alias("status"), F.max("error").alias("error"))
 
     @cached_property
     def input_status(self) -> DataFrame:
         """Every folder's inputs with their gravest ``status``, ``file_count`` and ``folder_ok``."""
-        gravity = F.array_position(F.lit(list(STATUSES)), F.col("status"))
-        verdicts = [self._verdict(item, gravity) for item in self.layout]
-        every_folder = self.files.select("folder")
+        expected = self.files.select(
+            "folder", F.explode(F.map_keys(self._settings)).alias("input_name")
+        )
+        gravest = F.min_by("status", F.array_position(F.lit(list(STATUSES)), F.col("status")))
+        # One row per input.
+        all_ok = F.bool_and(F.col("status") == OK).over(Window.partitionBy("folder"))
         return materialize(
-            self.file_status.unionByName(every_folder, allowMissingColumns=True)
-            .groupBy("folder")
-            .agg(F.array(*verdicts).alias("verdicts"))
-            .select(
-                "folder",
-                F.inline("verdicts"),
-                F.forall("verdicts.status", lambda status: status == OK).alias("folder_ok"),
+            union_all([self.file_status, expected])
+            .groupBy("folder", "input_name")
+            .agg(
+                F.coalesce(gravest, F.lit("no_file")).alias("status"),
+                F.count("file_name").alias("file_count"),
             )
-        )
-
-    @staticmethod
-    def _verdict(item: WorkbookInput, gravity: Column) -> Column:
-        own = F.col("input_name") == item.name
-        gravest = F.coalesce(F.min(F.when(own, gravity)), F.lit(1)).cast("int")
-        return F.struct(
-            F.lit(item.name).alias("input_name"),
-            F.element_at(F.lit(list(STATUSES)), gravest).alias("status"),
-            F.count_if(own).alias("file_count"),
+            .withColumn("folder_ok", all_ok)
         )
 
     def data_rows(self, accepted: DataFrame) -> DataFrame:
@@ -137,7 +117,7 @@ class Workbooks:
             lambda name: F.get(columns, (F.array_position("headers", name) - 1).cast("int")),
         )
         headers = self._layout_rows.where("row_index IS NOT NULL")
-        first_row = F.greatest("previous_row", self._header_row) + 1
+        first_row = F.greatest("previous_row", self._own.header_row) + 1
         stored = F.col("row_index") == F.col("stored_row")
         values = F.transform("positions", lambda position: F.col("cells")[position])
         return (

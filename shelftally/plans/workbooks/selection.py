@@ -1,33 +1,47 @@
 """Decide, from names alone, which of an office's files each input is read from."""
 
-from collections.abc import Callable
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftally.functions.headers import normalized_name
 from shelftally.operators.joins import mark_members
-from shelftally.sources.schemas import STANDARD_LAYOUT, Layout, WorkbookInput
+from shelftally.sources.schemas import STANDARD_LAYOUT, Layout
 from shelftally.sources.tables import Source
 from shelftally.sources.workbooks import workbook_files
 
 EXTENSION = ".xlsx"
 
 
-def per_input(layout: Layout, value: Callable[[WorkbookInput], object]) -> Column:
-    """A constant map from each input's name to something that the layout says about it."""
-    return F.create_map(*[F.lit(part) for item in layout for part in (item.name, value(item))])
-
-
-def matches_input(item: WorkbookInput) -> Column:
-    """Whether a file is one of the input's workbooks. Case counts and subfolders are ignored."""
-    name = F.col("file_name")
-    return name.startswith(item.prefix) & name.endswith(EXTENSION) & ~name.contains("/")
+def input_settings(layout: Layout) -> Column:
+    """The layout as a constant map from each input's name to its settings."""
+    settings = {
+        item.name: {
+            "prefix": item.prefix,
+            "all_files": item.all_files,
+            "sheet": item.sheet,
+            "header_row": item.header_row,
+            "declared": [normalized_name(header) for header in item.headers],
+        }
+        for item in layout
+    }
+    fields = "prefix string, all_files boolean, sheet string, header_row int, declared array<string>"
+    return F.from_json(F.lit(json.dumps(settings)), f"map<string, struct<{fields}>>")
 
 
 def matching_files(files: DataFrame, layout: Layout) -> DataFrame:
-    """Each file once for every ``input_name`` that it matches."""
-    inputs = F.array_compact(F.array(*[F.when(matches_input(item), item.name) for item in layout]))
-    return files.select("*", F.explode(inputs).alias("input_name"))
+    """Each file once for every input that it matches, with its ``input_name`` and ``all_files``.
+
+    Case and accents count, and subfolders are ignored.
+    """
+    name = F.col("file_name")
+    return (
+        files.where(name.endswith(EXTENSION) & ~name.contains("/"))
+        .select("*", F.explode(input_settings(layout)).alias("input_name", "settings"))
+        .where("startswith(file_name, settings.prefix)")
+        .selectExpr(*files.columns, "input_name", "settings.all_files")
+    )
 
 
 def selected_files(files: DataFrame, layout: Layout) -> DataFrame:
@@ -35,10 +49,9 @@ def selected_files(files: DataFrame, layout: Layout) -> DataFrame:
 
     That is the match with the greatest name, or every match for an input that stacks its files.
     """
-    stacks_files = per_input(layout, lambda item: item.all_files)[F.col("input_name")]
     return (
         matching_files(files.select("folder", "file_name"), layout)
-        .groupBy("folder", "input_name", F.when(stacks_files, F.col("file_name")).alias("_own"))
+        .groupBy("folder", "input_name", F.expr("IF(all_files, file_name, NULL) AS _own"))
         .agg(F.max("file_name").alias("file_name"))
         .drop("_own")
     )

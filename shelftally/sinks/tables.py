@@ -1,10 +1,12 @@
 """Published tables: one folder per table, replaced as a whole when a job runs again."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from shelftally.functions.cells import quoted
+from shelftally.session import in_parallel
 
 # Options under which text keeps its quotes, line breaks and outer white space.
 FORMAT_OPTIONS = {
@@ -42,14 +44,16 @@ def publish_table(
         **options,
     )
     table = frame.sparkSession.read.load(path, format=file_format, schema=frame.schema, **options)
-    return table.selectExpr(*map(quoted, frame.columns))
+    return table.selectExpr(*map(quoted, frame.columns)) if partition_by else table
 
 
 def publish_tables(
     tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet"
 ) -> dict[str, DataFrame]:
-    """Publish a named set of tables and return each as read back."""
-    return {
-        name: publish_table(frame, folder, name, file_format=file_format)
+    """Publish a named set of tables side by side, and return each as read back."""
+    writes = [
+        partial(publish_table, frame, folder, name, file_format=file_format)
         for name, frame in tables.items()
-    }
+    ]
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, in_parallel(spark, *writes)))

@@ -24,10 +24,13 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [*self.provenance, *self.cells]
 
+    @property
+    def raw_types(self) -> dict[str, str]:
+        return {**self.provenance, **dict.fromkeys(self.cells, "string")}
+
     @property
     def raw_schema(self) -> str:
-        types = {**self.provenance, **dict.fromkeys(self.cells, "string")}
-        return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
+        return ", ".join(f"{name} {data_type}" for name, data_type in self.raw_types.items())
 
     @property
     def typed_cell_schema(self) -> str:

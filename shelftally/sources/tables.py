@@ -1,12 +1,14 @@
 """The imported sheet tables, checked against their declared columns and typed on demand."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftally import filesystem
 from shelftally.functions.cells import apply_types, cells_as_text
 from shelftally.functions.headers import normalize_column_names
+from shelftally.session import in_parallel
 from shelftally.sources.schemas import TableSpec
 
 # A folder that holds <table>.parquet or <table>.csv, or the tables themselves by name.
@@ -44,32 +46,22 @@ class InputTables:
     def as_found(self, spec: TableSpec) -> DataFrame:
         """Those of the declared columns that the table has, in any case or spacing."""
         if spec not in self._found:
-            table = normalize_column_names(self._open(spec))
-            present = set(table.columns)
-            columns = [
-                f"CAST({name.upper()} AS {spec.provenance[name]}) AS {name}"
-                if name in spec.provenance
-                else f"{name.upper()} AS {name}"
-                for name in spec.columns
-                if name.upper() in present
-            ]
-            self._found[spec] = cells_as_text(table.selectExpr(*columns), spec.cells)
+            self._found[spec] = _declared_columns(self._open(spec), spec)
         return self._found[spec]
 
     def require(self, *specs: TableSpec) -> None:
         """Fail before any work is done, naming every missing table and column at once."""
-        problems = []
-        for spec in specs:
-            try:
-                present = self.as_found(spec).columns
-            except MissingInputError as error:
-                problems.append(str(error))
-                continue
-            absent = [name for name in spec.columns if name not in present]
-            if absent:
-                problems.append(f"Input {spec.name} lacks column {', '.join(absent)}")
-        if problems:
-            raise MissingInputError("; ".join(problems))
+        problems = in_parallel(self.spark, *[partial(self._problem, spec) for spec in specs])
+        if any(problems):
+            raise MissingInputError("; ".join(filter(None, problems)))
+
+    def _problem(self, spec: TableSpec) -> str | None:
+        try:
+            present = self.as_found(spec).columns
+        except MissingInputError as error:
+            return str(error)
+        absent = [name for name in spec.columns if name not in present]
+        return f"Input {spec.name} lacks column {', '.join(absent)}" if absent else None
 
     def _path(self, spec: TableSpec) -> str | None:
         paths = (f"{self._source}/{spec.name}.{extension}" for extension in ("parquet", "csv"))
@@ -86,3 +78,17 @@ class InputTables:
                 )
             return self.spark.read.parquet(path)
         raise MissingInputError(f"Input {spec.name} is missing")
+
+
+def _declared_columns(table: DataFrame, spec: TableSpec) -> DataFrame:
+    if table.dtypes == list(spec.raw_types.items()):
+        return table
+    table = normalize_column_names(table)
+    columns = [
+        f"CAST({name.upper()} AS {spec.provenance[name]}) AS {name}"
+        if name in spec.provenance
+        else f"{name.upper()} AS {name}"
+        for name in spec.columns
+        if name.upper() in table.columns
+    ]
+    return cells_as_text(table.selectExpr(*columns), spec.cells)

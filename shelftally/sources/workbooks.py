@@ -68,8 +68,8 @@ def decode_rows(
     - one per sheet, with ``sheet_index`` and ``sheet_name`` but no ``row_index``;
     - one per sheet row that holds a value, with its ``cells`` by column position and the position
       of the last such row above it, or -1, as ``previous_row``;
-    - one with an ``error`` for a file that is not an intact workbook. Rows are streamed, so those
-      that came before the damage are there too and must be discarded.
+    - one per file, without a sheet. It has an ``error`` if the file is not an intact workbook. Rows
+      are streamed, so those that came before the damage are there too and must be discarded.
 
     ``sheets`` gives each file's list of wanted sheet names, null for all. ``columns`` limits the
     cells by position, and then every stored row is returned. A workbook cannot be split, so whole
@@ -82,11 +82,13 @@ def decode_rows(
 
     def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
         for position, (content, wanted) in enumerate(zip(batch["content"], batch["_sheets"])):
+            problem = None
             try:
                 for row in xlsx.workbook_rows(content.as_py(), wanted.as_py(), columns):
                     yield position, *row, None
             except xlsx.UNREADABLE as error:
-                yield position, None, None, None, None, {}, f"{type(error).__name__}: {error}"
+                problem = f"{type(error).__name__}: {error}"
+            yield position, None, None, None, None, {}, problem
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,6 +17,7 @@ from shelftally.plans.kpis.programme import Programme, activates, in_segment
 from shelftally.rules import STANDARD_RULES, Rules
 from shelftally.session import materialize, output_folder
 from shelftally.sinks.versioned import AppendTable, KeyedTable
+from shelftally.sources.schemas import THRESHOLDS
 from shelftally.streaming.runner import catch_up, each_batch
 from shelftally.streaming.sales import typed_sales_stream
 
@@ -110,7 +111,7 @@ def stream_activation_alerts(
     it and the total at that point; ``still_active`` is false if returns have since undone it.
     """
     folder = output_folder(spark, output_dir)
-    tracker = ActivationAlerts(Programme(spark, input_dir, rules), folder)
+    tracker = ActivationAlerts(Programme(spark, input_dir, rules, needs=[THRESHOLDS]), folder)
     stream = typed_sales_stream(spark, input_dir, files_per_batch).drop(*_UNUSED_CELLS)
     catch_up(folder, activation_alerts=each_batch(stream, tracker.add))
     return tracker.totals.read().where("line_id IS NOT NULL").drop("last_arrival")
@@ -180,7 +181,7 @@ def stream_bimester_coverage(
     a store out again.
     """
     folder = output_folder(spark, output_dir)
-    tracker = RollingCoverage(Programme(spark, input_dir, rules), folder)
+    tracker = RollingCoverage(Programme(spark, input_dir, rules, needs=[THRESHOLDS]), folder)
     stream = typed_sales_stream(spark, input_dir, files_per_batch).drop(*_UNUSED_CELLS)
     catch_up(folder, bimester_coverage=each_batch(stream, tracker.add))
     return tracker.coverage.read()

@@ -47,7 +47,7 @@ def stream_flag_sales(
     Lines that count go to ``programme_lines``; all others go to ``mismatched_lines`` to be corrected.
     """
     folder = output_folder(spark, output_dir)
-    programme = Programme(spark, input_dir, rules)
+    programme = Programme(spark, input_dir, rules, needs=())
     counted = AppendTable(spark, f"{folder}/programme_lines", _FLAGGED_SCHEMA)
     mismatched = AppendTable(spark, f"{folder}/mismatched_lines", _FLAGGED_SCHEMA)
 
@@ -91,7 +91,8 @@ def stream_monthly_revenue(
 
     stream = typed_sales_stream(spark, input_dir, files_per_batch)
     totals = (
-        Programme(spark, input_dir, rules, sales=stream)
+        Programme(spark, input_dir, rules, needs=())
+        .applied_to(stream)
         .lines()
         .groupBy("bu", *year_and_month())
         .agg(F.count("*").alias("line_count"), *value_totals())

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shelftally.functions.money import VALUE_COLUMNS, value_totals, with_exact_values
 from shelftally.plans.workbooks.reading import FILE, OK, Workbooks, only, typed_cells
-from shelftally.plans.workbooks.selection import matches_input
-from shelftally.session import output_folder
+from shelftally.plans.workbooks.selection import matching_files
+from shelftally.session import materialize, output_folder
 from shelftally.sinks.versioned import AppendTable
 from shelftally.sources.schemas import SALES, STANDARD_LAYOUT, WORKBOOK_FILES, Layout
 from shelftally.streaming.runner import catch_up, each_batch, read_stream
@@ -39,9 +39,8 @@ def stream_workbook_sales(
     ledger = AppendTable(spark, f"{folder}/load_ledger", _LEDGER_SCHEMA)
 
     def load(files: DataFrame, batch: int) -> None:
-        chosen = files.select(*FILE, F.lit(sales.name).alias("input_name"))
-        workbooks = Workbooks(files, (sales,), chosen)
-        verdicts, is_sound = workbooks.file_status, F.col("status") == OK
+        workbooks = Workbooks(files, (sales,), chosen=files.select(*FILE, "input_name"))
+        verdicts, is_sound = materialize(workbooks.file_status), F.col("status") == OK
         rows = workbooks.data_rows(verdicts.where(is_sound).select(*FILE))
         loaded = (
             with_exact_values(lines.append(batch, typed_cells(rows, sales)))
@@ -53,5 +52,5 @@ def stream_workbook_sales(
         ledger.append(batch, entries)
 
     files = read_stream(spark, input_dir, WORKBOOK_FILES, files_per_batch)
-    catch_up(folder, workbook_sales=each_batch(files.where(matches_input(sales)), load))
+    catch_up(folder, workbook_sales=each_batch(matching_files(files, (sales,)), load))
     return ledger.read()
