@@ -27,6 +27,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Have a working folder that this session has just made removed when the application ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path`` with its scheme, as Spark reports the files that it reads."""
     system, location = _locate(spark, path)

@@ -14,16 +14,6 @@ def period() -> Column:
     return F.when(valid_month(), F.expr("ano * 12 + mes_num - 1"))
 
 
-def dated(lines: DataFrame) -> DataFrame:
-    """Keep the lines with a valid month and add their ``period``.
-
-    A filter would be pushed below the typing and parse both cells again for each comparison.
-    Exploding a list of one period or none drops the same lines and parses each cell once.
-    """
-    periods = F.when(valid_month(), F.array(period()))
-    return lines.select("*", F.explode(periods).alias("period"))
-
-
 def year_of(month: Column) -> Column:
     return F.floor(month / 12)
 

@@ -11,34 +11,50 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftally.operators.joins import join_on
+from shelftally.functions.cells import quoted
+from shelftally.operators.joins import Dimension, join_on
 from shelftally.session import materialize
 
 Order = Sequence[Column | str]
 
 
-def number_rows(frame: DataFrame, order: Order, name: str, within: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    frame: DataFrame, order: Order, name: str, within: Sequence[str] = (), drop: Sequence[str] = ()
+) -> DataFrame:
     """Add ``name``, counting from 1 without gaps in ``order``, separately in each group.
 
-    ``order`` must tell all rows of a group apart.
+    Rows that ``order`` does not tell apart are numbered in any order. ``drop`` names the columns
+    that only served to sort and need not be stored.
     """
-    if within:
-        one = F.lit(1).cast("bigint")
-        return running_sums(frame, order, within, {name: one}).drop(f"{name}_total")
-    placed = materialize(
-        frame.orderBy(*order).withColumns(
-            {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
+    position = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(frame.orderBy(*within, *order).withColumns(position).drop(*drop))
+    pieces = placed.groupBy("_slice", *within).agg(
+        F.min("_place").alias("_first"), F.count("*").alias("_size")
     )
-    # One row per task.
-    slices = placed.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect()
-    shifts = [0] * (max((row["_slice"] for row in slices), default=0) + 1)
-    next_number = 1
-    for index, first_place, size in sorted(slices):
+    if within:
+        shifted = _piece_shifts(pieces, within).attach(placed)
+    else:
+        shifted = placed.withColumn("_shift", _slice_shift(pieces))
+    columns = [quoted(column) for column in frame.columns if column not in drop]
+    return shifted.selectExpr(*columns, f"_place + _shift AS {name}")
+
+
+def _slice_shift(slices: DataFrame) -> Column:
+    """What turns a place in a slice into a row number. ``slices`` has one row per task."""
+    shifts, next_number = {}, 1
+    for index, first_place, size in sorted(slices.collect()):
         shifts[index] = next_number - first_place
         next_number += size
-    number = F.expr(f"_place + array({', '.join(f'{shift}L' for shift in shifts)})[_slice]")
-    return placed.withColumn(name, number).drop("_slice", "_place")
+    by_slice = (f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
+    return F.expr(f"array({', '.join(by_slice)})[_slice]")
+
+
+def _piece_shifts(pieces: DataFrame, within: Sequence[str]) -> Dimension:
+    """The same for each group's piece of each slice. A group has at most one piece per task."""
+    so_far = F.sum("_size").over(Window.partitionBy(*within).orderBy("_slice"))
+    keys = ["_slice", *within]
+    shifts = pieces.select(*keys, (so_far - F.expr("_size + _first - 1")).alias("_shift"))
+    return Dimension(materialize(shifts), keys, match_nulls=True)
 
 
 def running_sums(

@@ -22,6 +22,8 @@ HLL_PRECISION = 14
 QUANTILE_ACCURACY = 2_000
 # The count of a frequent key is off by at most 3.5 parts in this many of all lines.
 TRACKED_KEYS = 10_000
+# Each scan task leaves a sketch. This many tasks merge them first, so that none receives them all.
+SKETCH_MERGERS = 512
 
 
 def approx_distinct_buyers(
@@ -97,20 +99,24 @@ def approx_spend_quantiles(
 def approx_heavy_keys(spark: SparkSession, source: Source, share: float = 0.005) -> DataFrame:
     """Spot the tax ids and barcodes on at least ``share`` of all lines, without counting every key.
 
-    The cut lies a tenth below ``share``, which is more than the sketch can be off. So no such key is
-    missed, and none with less than four fifths of that share is reported.
+    The cut lies a tenth below ``share``, which is more than the sketch can be off. So no such key
+    is missed, and none with less than four fifths of that share is reported.
     """
-    cut = 0.9 * share
     # The sketch ranks null like a key, so it needs a place of its own.
     most_keys = math.ceil(1 / (0.8 * share)) + 1
     tracked = max(TRACKED_KEYS, math.ceil(50 / share))
     kinds = ["cnpj", "ean_regular"]
-    sketches = InputTables(spark, source)[SALES].agg(
-        F.count("*").alias("total_lines"),
-        *[F.expr(f"approx_top_k({kind}, {most_keys}, {tracked})").alias(kind) for kind in kinds],
-    )
+    sketches = [F.expr(f"approx_top_k_accumulate({kind}, {tracked}) AS {kind}") for kind in kinds]
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_keys})")
     return (
-        sketches.unpivot("total_lines", kinds, "key_kind", "top")
+        InputTables(spark, source)[SALES]
+        .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(F.count("*").alias("lines"), *sketches)
+        .unpivot("lines", kinds, "key_kind", "sketch")
+        .groupBy("key_kind")
+        .agg(F.sum("lines").alias("total_lines"), top.alias("top"))
         .select("key_kind", F.inline("top").alias("key_value", "line_estimate"), "total_lines")
-        .where(F.col("key_value").isNotNull() & (F.col("line_estimate") >= F.col("total_lines") * cut))
+        .where("key_value IS NOT NULL")
+        .where(F.col("line_estimate") >= F.col("total_lines") * 0.9 * share)
     )

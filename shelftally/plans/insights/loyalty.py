@@ -12,13 +12,9 @@ from shelftally.sources.tables import Source
 MOVEMENTS = ("new", "kept", "returned", "lost")
 
 
-def _activated_months(programme: Programme, facts: DataFrame) -> DataFrame:
-    months = (
-        without_wholesale(facts, programme.rules)
-        .groupBy("cnpj", "bu", "period")
-        .agg(total("faturamento").alias("faturamento"))
-    )
-    return programme.with_minimum(months).where(activates("faturamento"))
+def _activated_months(programme: Programme, totals: DataFrame) -> DataFrame:
+    retail = without_wholesale(totals, programme.rules)
+    return programme.with_minimum(retail).where(activates("faturamento"))
 
 
 def _month_by_month() -> WindowSpec:
@@ -34,19 +30,19 @@ def coverage_movement(
     Kept and lost stores together are the activated stores of the month before.
     """
     programme = Programme(spark, source, rules)
-    facts = programme.shared_facts()
+    totals = programme.stored_totals(["faturamento"])
     month = F.col("period")
     before, after = (shift("period").over(_month_by_month()) for shift in (F.lag, F.lead))
     arrival = F.when(before.isNull(), "new").when(before == month - 1, "kept").otherwise("returned")
     departure = F.when(~after.eqNullSafe(month + 1), "lost")
     counts = (
-        _activated_months(programme, facts)
+        _activated_months(programme, totals)
         .withColumns({"arrival": arrival, "departure": departure})
         .selectExpr("bu", "stack(2, period, arrival, period + 1, departure) AS (period, movement)")
         .groupBy("bu", "period")
         .agg(*[F.count_if(F.col("movement") == name).alias(name) for name in MOVEMENTS])
     )
-    filled = month_grid(facts, rules).join(counts, ["bu", "period"], "left").fillna(0, MOVEMENTS)
+    filled = month_grid(totals, rules).join(counts, ["bu", "period"], "left").fillna(0, MOVEMENTS)
     return filled.select(
         "bu",
         *year_and_month(),
@@ -60,11 +56,11 @@ def activation_streaks(
 ) -> DataFrame:
     """Find each store's unbroken runs of activated months per BU, and those that still last."""
     programme = Programme(spark, source, rules)
-    facts = programme.shared_facts()
+    totals = programme.stored_totals(["faturamento"])
     # Within a run, the month and its position both go up by one, so their difference is constant.
     run = F.col("period") - F.row_number().over(_month_by_month())
     return (
-        _activated_months(programme, facts)
+        _activated_months(programme, totals)
         .withColumn("run", run)
         .groupBy("cnpj", "bu", "run")
         .agg(
@@ -74,6 +70,6 @@ def activation_streaks(
             total("faturamento").alias("faturamento"),
             F.max("period").alias("last_period"),
         )
-        .withColumn("is_current", F.col("last_period") == latest_period(facts))
+        .withColumn("is_current", F.col("last_period") == latest_period(totals))
         .drop("run", "last_period")
     )

@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelftally.functions.money import per_value_type, value_totals
+from shelftally.functions.money import VALUE_COLUMNS, per_value_type, value_totals
 from shelftally.functions.months import in_rolling_windows, latest_period, year_and_month
-from shelftally.plans.kpis.programme import Programme, activates, in_segment, without_wholesale
+from shelftally.plans.kpis.programme import (
+    STORE_COLUMNS,
+    Programme,
+    activates,
+    in_segment,
+    without_wholesale,
+)
 from shelftally.rules import STANDARD_RULES, Rules
 from shelftally.sources.tables import Source
 
@@ -15,7 +21,6 @@ CONSOLIDATED_SCHEMA = (
     "chain_id string, tipo string, classificacao_pdv string, "
     "valor decimal(28,2), meta_positivada bigint, positivado bigint"
 )
-STORE_COLUMNS = ("chain_id", "tipo", "classificacao_pdv")
 
 
 def consolidated_base(programme: Programme, totals: DataFrame | None = None) -> DataFrame:
@@ -66,7 +71,7 @@ def rolling_bimester(
     A window is named by its closing month, and is held against the monthly minimum, not double.
     """
     programme = Programme(spark, source, rules)
-    facts = programme.shared_facts()
+    facts = programme.stored_totals(VALUE_COLUMNS)
     windows = numeric_store_windows(programme, facts)
     return windows.where(F.col("period") <= latest_period(facts)).select(
         "cnpj",

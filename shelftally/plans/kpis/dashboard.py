@@ -17,8 +17,8 @@ from shelftally.functions.months import year_and_month
 from shelftally.operators.joins import join_on
 from shelftally.operators.unions import stack
 from shelftally.plans.kpis import assortment, coverage
-from shelftally.plans.kpis.consolidation import STORE_COLUMNS, consolidated_base
-from shelftally.plans.kpis.programme import Programme, month_grid
+from shelftally.plans.kpis.consolidation import consolidated_base
+from shelftally.plans.kpis.programme import STORE_COLUMNS, Programme, month_grid
 from shelftally.plans.kpis.revenue import monthly_revenue, year_to_date
 from shelftally.plans.reconciliation.detail import DETAIL_INPUTS
 from shelftally.rules import STANDARD_RULES, Rules

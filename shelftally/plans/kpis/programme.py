@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shelftally.functions.cells import stripped
 from shelftally.functions.money import VALUE_COLUMNS, value_totals, with_exact_values
-from shelftally.functions.months import dated, period, year_and_month
+from shelftally.functions.months import period, year_and_month
+from shelftally.operators.filters import keep_where
 from shelftally.operators.grouping import first_per_key
 from shelftally.operators.joins import Dimension
 from shelftally.plans.reconciliation.products import bu_minimums
@@ -32,6 +33,7 @@ from shelftally.sources.schemas import (
 from shelftally.sources.tables import InputTables, Source
 
 COUNTED = "programme"
+STORE_COLUMNS = ("chain_id", "tipo", "classificacao_pdv")
 
 
 def enrolled(rules: Rules) -> Column:
@@ -120,8 +122,8 @@ class Programme:
 
     def listed_lines(self, *detail: str) -> DataFrame:
         """The lines with a valid month and a listed product, whoever bought them."""
-        sales = with_exact_values(dated(self.sales))
-        return self._products_with(detail).attach(sales, spread_by="line_id")
+        dated = keep_where(self.sales.withColumn("period", period()), F.col("period").isNotNull())
+        return self._products_with(detail).attach(with_exact_values(dated), spread_by="line_id")
 
     def per_store(
         self, detail: Sequence[str], *aggregates: Column, where: Column | None = None
@@ -151,10 +153,10 @@ class Programme:
         lines = self.lines(*detail).withColumn("line_count", F.lit(1).cast("bigint"))
         return lines if where is None else lines.where(where)
 
-    def shared_facts(self, *detail: str) -> DataFrame:
-        """:meth:`facts` for a plan that reads them twice: they are stored if they cost a shuffle."""
-        facts = self.facts(*detail)
-        return facts if self.stores.small else materialize(facts)
+    def stored_totals(self, measures: Sequence[str], *detail: str) -> DataFrame:
+        """Some of the :meth:`totals`, stored, so that a plan can use them twice for one scan."""
+        totals = self.totals(*detail)
+        return materialize(totals.select("cnpj", *STORE_COLUMNS, "bu", "period", *detail, *measures))
 
     def latest_period(self) -> int | None:
         """The last month with a programme line; None if there is none."""

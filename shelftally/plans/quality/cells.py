@@ -17,8 +17,9 @@ from shelftally.functions.cells import (
     read_number,
 )
 from shelftally.functions.months import valid_month
+from shelftally.operators.filters import keep_where
 from shelftally.operators.grouping import commonest
-from shelftally.operators.joins import Dimension
+from shelftally.operators.joins import Dimension, join_on
 from shelftally.operators.unions import stack
 from shelftally.session import materialize, output_folder
 from shelftally.sinks.tables import publish_table
@@ -26,6 +27,8 @@ from shelftally.sources.schemas import REGISTRY, SALES, TARGETS, THRESHOLDS, Tab
 from shelftally.sources.tables import InputTables, Source
 
 MAX_BARCODE_DIGITS = 14
+# Lines that agree in all of these are copies.
+LINE_CONTENT = ("source_file", *SALES.cells)
 
 
 def typed_sales(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -55,7 +58,8 @@ def coercion_loss_audit(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = InputTables(spark, source)
     specs = (SALES, REGISTRY, THRESHOLDS, TARGETS)
-    cells = stack({spec.name: _numeric_cells(tables.raw(spec), spec) for spec in specs}, "table_name")
+    by_table = {spec.name: _numeric_cells(tables.raw(spec), spec) for spec in specs}
+    cells = stack(by_table, "table_name")
     typed = F.when(F.col("is_money"), read_money("cell")).otherwise(read_int("cell").cast("double"))
     outcome = (
         F.when(F.col("cell").isNull(), "missing")
@@ -72,20 +76,8 @@ def coercion_loss_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _with_first_copy(lines: DataFrame) -> DataFrame:
-    """Add ``first_copy``, the lowest id among equal lines of one file; null for a line on its own."""
-    content = ["source_file", *SALES.cells]
-    repeated = (
-        lines.groupBy(*content)
-        .agg(F.min("line_id").alias("first_copy"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    copies = Dimension(materialize(repeated.drop("copies")), content, match_nulls=True)
-    return copies.attach(lines, "left", spread_by="line_id")
-
-
-def _with_reasons(lines: DataFrame) -> DataFrame:
-    """The raw lines that break a rule, with the list of those rules as ``reasons``."""
+def _with_cell_faults(lines: DataFrame) -> DataFrame:
+    """Add ``faults`` to raw lines: the rules that the line's own cells break, joined by commas."""
     numbers = (read_money("vlr_venda"), read_money("vlr_faturamento"), read_int("quantidade"))
     keys = {name: SALES.cells[name] for name in ("ano", "mes_num", "cnpj", "ean_regular")}
     rules = {
@@ -93,17 +85,33 @@ def _with_reasons(lines: DataFrame) -> DataFrame:
         "bad_cnpj": ~is_tax_id("cnpj").eqNullSafe(True),
         "bad_barcode": ~all_digits("ean_regular", most=MAX_BARCODE_DIGITS).eqNullSafe(True),
         "bad_number": reduce(or_, (number.isNull() for number in numbers)),
-        "repeated": F.col("line_id") > F.col("first_copy"),
     }
-    broken = F.concat_ws(",", *[F.when(breaks, reason) for reason, breaks in rules.items()])
-    # As a generator, the test for "any rule broken" is not pushed below the typing and repeated.
-    reasons = F.when(F.col("broken") != "", F.array(F.split("broken", ",")))
+    faults = F.concat_ws(",", *[F.when(breaks, reason) for reason, breaks in rules.items()])
+    typed = apply_types(lines.withColumn("raw", F.struct(*lines.columns)), keys)
+    return typed.select("raw.*", faults.alias("faults"))
+
+
+def _suspects(lines: DataFrame) -> DataFrame:
+    """The raw lines that have ``faults`` or may be copies, as another line has the same hash.
+
+    Only hashes are counted, so the many lines that are on their own are never grouped whole.
+    """
+    hashed = lines.withColumn("content_hash", F.xxhash64(*LINE_CONTENT))
+    repeats = hashed.groupBy("content_hash").agg(F.count("*").alias("alike")).where("alike > 1")
+    shared_hashes = Dimension(materialize(repeats), ["content_hash"])
+    judged = _with_cell_faults(shared_hashes.attach(hashed, "left", spread_by="line_id"))
+    return keep_where(judged, F.expr("faults != '' OR alike > 1")).select(*lines.columns, "faults")
+
+
+def _with_reasons(lines: DataFrame) -> DataFrame:
+    """The raw lines that break a rule, with the list of those rules as ``reasons``."""
+    suspects = materialize(_suspects(lines))
+    first_copies = suspects.groupBy(*LINE_CONTENT).agg(F.min("line_id").alias("first_copy"))
+    broken = F.concat_ws(",", "faults", F.when(F.col("line_id") > F.col("first_copy"), "repeated"))
     return (
-        _with_first_copy(lines)
-        .withColumn("raw", F.struct(*lines.columns))
-        .transform(apply_types, keys)
-        .select("raw.*", broken.alias("broken"))
-        .select(*lines.columns, F.explode(reasons).alias("reasons"))
+        join_on(suspects, first_copies, LINE_CONTENT)
+        .select(*lines.columns, F.array_remove(F.split(broken, ","), "").alias("reasons"))
+        .where("size(reasons) > 0")
     )
 
 
@@ -119,6 +127,6 @@ def quarantine_sales_lines(
     tables = InputTables(spark, source)
     folder = output_folder(spark, output_dir)
     quarantined = publish_table(_with_reasons(tables.raw(SALES)), folder, "quarantined_lines")
-    suspects = Dimension(quarantined.select("line_id"), ["line_id"])
-    publish_table(suspects.attach(tables[SALES], "left_anti"), folder, "accepted_lines")
+    set_aside = Dimension(quarantined.select("line_id"), ["line_id"])
+    publish_table(set_aside.attach(tables[SALES], "left_anti"), folder, "accepted_lines")
     return quarantined.select("line_id", F.explode("reasons").alias("reason"), "source_file")

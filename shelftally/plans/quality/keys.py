@@ -12,6 +12,7 @@ from shelftally.functions.cells import (
     stripped,
 )
 from shelftally.functions.money import exact, or_zero, total
+from shelftally.operators.filters import keep_where
 from shelftally.operators.grouping import commonest
 from shelftally.operators.joins import join_on, mark_members
 from shelftally.operators.unions import stack
@@ -70,7 +71,7 @@ def _with_repaired_form(keys: DataFrame) -> DataFrame:
     return (
         keys.withColumn("repaired", cleaned)
         .withColumn("repaired", retyped.otherwise(as_barcode("repaired")))
-        .withColumn("repaired", F.explode(F.when(all_digits("repaired"), F.array("repaired"))))
+        .transform(keep_where, all_digits("repaired"))
     )
 
 

@@ -137,9 +137,11 @@ def numbered_detail(
     tables: TypedTables, scope: Sequence[str] = (), match_null_keys: bool = True
 ) -> DataFrame:
     """The 30 detail columns; ``id`` counts by store, barcode and then the inputs' own order."""
-    keys = ("cnpj", "ean_regular", "catalog_row", "line_id", "registry_row")
+    source_order = ("catalog_row", "line_id", "registry_row")
+    order = [F.asc_nulls_last(key) for key in ("cnpj", "ean_regular", *source_order)]
     rows = reconcile(tables, scope, match_null_keys)
-    numbered = number_rows(rows, [F.asc_nulls_last(key) for key in keys], "id", scope)
+    rows = rows.selectExpr(*scope, *DETAIL_COLUMNS[1:], *source_order)
+    numbered = number_rows(rows, order, "id", within=scope, drop=source_order)
     return numbered.selectExpr(*scope, *DETAIL_COLUMNS)
 
 

@@ -1,13 +1,10 @@
 """The detail and the targets as workbooks that are small enough to open."""
 
-import uuid
-from collections.abc import Mapping, Sequence
-from datetime import datetime, timezone
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftally.functions.cells import as_money
 from shelftally.functions.money import exact, total
 from shelftally.operators.ranking import number_rows
 from shelftally.plans.reconciliation.detail import (
@@ -19,94 +16,39 @@ from shelftally.plans.reconciliation.detail import (
     detail_inputs,
     numbered_detail,
 )
-from shelftally.session import materialize, output_folder
+from shelftally.session import output_folder
 from shelftally.sinks.tables import publish_table
-from shelftally.sinks.workbooks import header_rows, sheet_rows, write_workbooks
+from shelftally.sinks.workbooks import (
+    MAX_DATA_ROWS,
+    ROWS_PER_WORKBOOK,
+    in_shards,
+    rendered_sheet,
+    sharded_sheet,
+    sheet_totals,
+    workbook_name,
+    write_workbooks,
+)
 from shelftally.sources.schemas import TARGETS
 from shelftally.sources.tables import Source
-from shelftally.sources.workbooks import decode_rows
-from shelftally.sources.xlsx import MAX_ROWS
 
-ROWS_PER_WORKBOOK = 50_000
-MAX_DATA_ROWS = MAX_ROWS - 1
 MANIFEST_TABLE = "workbook_manifest"
 
 
-def in_shards(frame: DataFrame, position: str, rows_per_shard: int) -> DataFrame:
-    """From a gapless ``position``, add the ``shard`` and the ``row_no`` below that shard's header."""
-    if not 0 < rows_per_shard <= MAX_DATA_ROWS:
-        raise ValueError(f"A sheet holds from 1 to {MAX_DATA_ROWS} data rows")
-    return frame.withColumns(
-        {
-            "shard": F.expr(f"({position} - 1) DIV {rows_per_shard} + 1"),
-            "row_no": F.expr(f"({position} - 1) % {rows_per_shard} + 2"),
-        }
-    )
-
-
-def workbook_name(stem: Column) -> Column:
-    """The file name for a row's ``shard``, such as ``detalhe-00012.xlsx``."""
-    shard = F.col("shard").cast("string")
-    padded = F.lpad(shard, F.greatest(F.length(shard), F.lit(5)), "0")
-    return F.concat(stem, F.lit("-"), padded, F.lit(".xlsx")).alias("file_name")
-
-
-def _shard_of_file() -> Column:
-    return F.substring_index(F.substring_index("file_name", "-", -1), ".", 1).cast("bigint")
-
-
-def _file_number() -> Column:
-    """Consecutive for the shards of one stem, and starting anywhere for each stem."""
-    return F.hash(F.rtrim("file_name", F.lit("0123456789.xls"))) + _shard_of_file()
-
-
-def rendered_sheet(
-    rows: DataFrame, files: DataFrame, sheet_name: str, headers: Mapping[str, str]
-) -> DataFrame:
-    """A header row for each of the ``files``, followed by the placed data ``rows``."""
-    titles = list(headers.values())
-    data = rows.selectExpr("file_name", "row_no", *headers).toDF("file_name", "row_no", *titles)
-    return header_rows(files, sheet_name, titles).unionByName(sheet_rows(data, sheet_name, titles))
-
-
 def export_sheets(sheets: Sequence[DataFrame], folder: str) -> DataFrame:
-    """Write workbooks, read them back, and return the control totals of every sheet.
-
-    Each export goes to a new folder inside ``folder``, which ``file_name`` starts with. It can thus
-    never mix with the workbooks of an earlier or a failed export, and nothing has to be deleted.
-    """
-    export = f"workbooks-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    written = write_workbooks(sheets, f"{folder}/{export}", _file_number())
-    if written.isEmpty():
-        files = written.withColumn("content", F.lit(b""))
-    else:
-        stored = written.sparkSession.read.format("binaryFile").load(f"{folder}/{export}")
-        files = stored.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
-    totals = _control_totals(files)
-    return materialize(totals.withColumn("file_name", F.concat(F.lit(f"{export}/"), "file_name")))
-
-
-def _control_totals(files: DataFrame) -> DataFrame:
-    id_at, amount_at = DETAIL_COLUMNS.index("id"), DETAIL_COLUMNS.index("faturamento")
-    is_data = F.col("row_index") > 0
-    is_detail = F.col("sheet_name") == DETAIL_TABLE
-    damaged = F.raise_error(F.concat_ws(" cannot be read back: ", "file_name", "error"))
-    rows = decode_rows(files, columns={id_at, amount_at}, file_number=_file_number()).select(
-        F.when(F.col("error").isNull(), F.col("sheet_name")).otherwise(damaged).alias("sheet_name"),
-        "file_name",
-        "row_index",
-        F.when(is_data & is_detail, F.col("cells")[id_at].cast("bigint")).alias("id"),
-        F.when(is_data & is_detail, F.col("cells")[amount_at]).alias("amount"),
+    """Write detail and target sheets, and return each one's control totals as read back."""
+    checked = [DETAIL_COLUMNS.index(name) for name in ("id", "faturamento")]
+    numbers = (
+        write_workbooks(sheets, folder, checked)
+        .withColumns({"id": F.col("numbers")[0], "amount": F.col("numbers")[1]})
+        .select("*", F.posexplode_outer(F.arrays_zip("id", "amount")).alias("place", "cells"))
+        .selectExpr("sheet_name", "shard", "file_name", "IF(place > 0, 0, rows) AS rows", "cells.*")
     )
-    return (
-        rows.withColumn("amount", as_money("amount"))
-        .groupBy("sheet_name", _shard_of_file().alias("shard"), "file_name")
-        .agg(
-            F.count_if(is_data).alias("data_rows"),
-            F.min("id").alias("first_id"),
-            F.max("id").alias("last_id"),
-            F.when(is_detail, total(exact("amount"))).alias("faturamento"),
-        )
+    is_detail = F.col("sheet_name") == DETAIL_TABLE
+    return sheet_totals(
+        numbers,
+        F.when(is_detail, F.min("id").cast("bigint")).alias("first_id"),
+        F.when(is_detail, F.max("id").cast("bigint")).alias("last_id"),
+        F.when(is_detail, total(exact("amount"))).alias("faturamento"),
     )
 
 
@@ -127,12 +69,8 @@ def export_detail_workbooks(
     detail = in_shards(numbered_detail(tables), "id", rows_per_workbook)
     detail = detail.select("*", workbook_name(F.lit("detalhe")))
     targets = in_shards(number_rows(tables[TARGETS], ["row_id"], "place"), "place", MAX_DATA_ROWS)
-    # The first workbook of targets is written even if there are none.
-    target_shards = targets.select("shard").union(spark.range(1, 2, numPartitions=1)).distinct()
-    target_name = workbook_name(F.lit("metas"))
-    targets, target_files = targets.select("*", target_name), target_shards.select(target_name)
     sheets = [
         rendered_sheet(detail, detail.where("row_no = 2"), DETAIL_TABLE, DETAIL_HEADERS),
-        rendered_sheet(targets, target_files, TARGET_TABLE, TARGET_HEADERS),
+        sharded_sheet(targets, "metas", TARGET_TABLE, TARGET_HEADERS),
     ]
     return publish_table(export_sheets(sheets, folder), folder, MANIFEST_TABLE)

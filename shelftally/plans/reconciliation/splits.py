@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from shelftally.functions.money import VALUE_COLUMNS, with_exact_values
 from shelftally.operators.joins import key_set
+from shelftally.operators.unions import stack
 from shelftally.session import materialize, output_folder
-from shelftally.sinks.tables import publish_table
+from shelftally.sinks.tables import publish_tables
 from shelftally.sources.schemas import CATALOG, REGISTRY, SALES
 from shelftally.sources.tables import InputTables, Source
 
@@ -14,20 +15,17 @@ from shelftally.sources.tables import InputTables, Source
 def _publish_sides(
     sales: DataFrame, records: DataFrame, key: str, sides: dict[str, str], folder: str
 ) -> DataFrame:
-    """Write the lines whose ``key`` is in ``records``, then the rest, to the tables of ``sides``."""
+    """Write the lines whose ``key`` is in ``records``, and the rest, to the two sides' tables."""
     known = key_set(records, key, "on_record")
     marked = known.attach(sales, "left", spread_by="line_id")
     if not known.small:
         # Without this, each of the two writes would repeat the shuffle.
         marked = materialize(marked)
-    conditions = (F.col("on_record").isNotNull(), F.col("on_record").isNull())
-    matched, unmatched = (
-        publish_table(marked.where(condition).drop("on_record"), folder, table)
-        .transform(with_exact_values)
-        .select("line_id", F.lit(side).alias("side"), key, *VALUE_COLUMNS)
-        for (side, table), condition in zip(sides.items(), conditions)
-    )
-    return matched.unionByName(unmatched)
+    conditions = ("on_record IS NOT NULL", "on_record IS NULL")
+    halves = (marked.where(condition).drop("on_record") for condition in conditions)
+    stored = publish_tables(dict(zip(sides.values(), halves)), folder)
+    lines = stack({side: stored[table] for side, table in sides.items()}, "side")
+    return with_exact_values(lines).select("line_id", "side", key, *VALUE_COLUMNS)
 
 
 def split_sales_by_catalog(

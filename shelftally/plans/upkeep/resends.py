@@ -146,7 +146,7 @@ def refresh_consolidated_base(
         base.replace(0, consolidated_base(programme))
 
     lines = winning_lines(resends).withColumnRenamed("resend_id", "line_id")
-    before = base.read().join(resends.select(*STORE_MONTH).distinct(), STORE_MONTH, "left_semi")
+    before = base.look_up(resends.select(*STORE_MONTH))
     changes = materialize(_differences(before, consolidated_base(programme.applied_to(lines))))
     if changes.isEmpty():
         return log.empty

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.operators.ranking import number_rows
-from shelftally.plans.reconciliation import export
 from shelftally.plans.reconciliation.detail import (
     DETAIL_HEADERS,
     DETAIL_TABLE,
@@ -15,9 +14,11 @@ from shelftally.plans.reconciliation.detail import (
     numbered_detail,
     publish_with_headers,
 )
+from shelftally.plans.reconciliation.export import MANIFEST_TABLE, export_sheets
 from shelftally.plans.workbooks.reading import OK, SOURCE_ORDER, Workbooks, typed_cells
 from shelftally.session import in_parallel, output_folder, stage
 from shelftally.sinks.tables import publish_table
+from shelftally.sinks.workbooks import ROWS_PER_WORKBOOK, in_shards, rendered_sheet, workbook_name
 from shelftally.sources.schemas import SALES, STANDARD_LAYOUT, TARGETS, Layout, TableSpec
 from shelftally.sources.tables import Source
 from shelftally.sources.workbooks import workbook_files
@@ -88,7 +89,7 @@ def export_folder_workbooks(
     source: Source,
     output_dir: str | None = None,
     layout: Layout = STANDARD_LAYOUT,
-    rows_per_workbook: int = export.ROWS_PER_WORKBOOK,
+    rows_per_workbook: int = ROWS_PER_WORKBOOK,
 ) -> DataFrame:
     """Give each office its result as a workbook with a detail sheet and a target sheet.
 
@@ -100,10 +101,10 @@ def export_folder_workbooks(
     tables = folder_tables(workbooks)
     report_rejected(workbooks, folder)
 
-    name = export.workbook_name(_office_stem())
-    detail = export.in_shards(numbered_detail(tables, PER_FOLDER), "id", rows_per_workbook)
+    name = workbook_name(_office_stem())
+    detail = in_shards(numbered_detail(tables, PER_FOLDER), "id", rows_per_workbook)
     targets = number_rows(tables[TARGETS], ["row_id"], "place", PER_FOLDER)
-    targets = export.in_shards(targets, "place", rows_per_workbook)
+    targets = in_shards(targets, "place", rows_per_workbook)
     sound = workbooks.input_status.where("folder_ok").select("folder", F.lit(1).alias("shard"))
     detail_files, target_files = (
         rows.select("folder", "shard").union(sound).distinct().select("folder", name)
@@ -111,10 +112,10 @@ def export_folder_workbooks(
     )
     detail, targets = detail.select("*", name), targets.select("*", name)
     sheets = [
-        export.rendered_sheet(detail, detail_files, DETAIL_TABLE, DETAIL_HEADERS),
-        export.rendered_sheet(targets, target_files, TARGET_TABLE, TARGET_HEADERS),
+        rendered_sheet(detail, detail_files, DETAIL_TABLE, DETAIL_HEADERS),
+        rendered_sheet(targets, target_files, TARGET_TABLE, TARGET_HEADERS),
     ]
-    totals = export.export_sheets(sheets, folder)
+    totals = export_sheets(sheets, folder)
     owners = detail_files.union(target_files).distinct().withColumnRenamed("file_name", "name")
     manifest = owners.join(totals, F.col("name") == F.substring_index("file_name", "/", -1))
-    return publish_table(manifest.drop("name"), folder, export.MANIFEST_TABLE)
+    return publish_table(manifest.drop("name"), folder, MANIFEST_TABLE)

@@ -18,6 +18,7 @@ OK = "ok"
 STATUSES = ("no_file", "unreadable", "no_sheet", "header_twice", "no_header", OK)
 
 FILE = ["folder", "file_name"]
+ORIGIN = [*FILE, "sheet_index", "sheet_name", "row_index"]
 SOURCE_ORDER = ["file_name", "sheet_index", "row_index"]
 
 
@@ -47,7 +48,6 @@ class Workbooks:
         decoded = decode_rows(
             self.files.select(*FILE, "content").join(inputs, FILE),
             sheets=F.when(~F.exists(sheets, F.isnull), sheets),
-            file_number=F.xxhash64(*FILE),
         )
         return stage(
             decoded.withColumn("input_name", F.explode("inputs"))
@@ -104,16 +104,17 @@ class Workbooks:
             .withColumn("folder_ok", all_ok)
         )
 
-    def data_rows(self, accepted: DataFrame) -> DataFrame:
+    def data_rows(self, accepted: DataFrame, wanted: Column | None = None) -> DataFrame:
         """The data rows of what ``accepted`` lists, with ``values`` in declared column order.
 
-        ``accepted`` has some of the columns ``folder``, ``file_name`` and ``input_name``. Blank
+        ``accepted`` has some of the columns ``folder``, ``file_name`` and ``input_name``.
+        ``wanted`` is a list of normalized headers to take the place of the declared ones. Blank
         rows, which workbooks do not store, are restored up to the last row that has a value.
         """
         sheet = [*FILE, "input_name", "sheet_index"]
         columns = F.map_keys("cells")
         positions = F.transform(
-            self.declared,
+            self.declared if wanted is None else wanted,
             lambda name: F.get(columns, (F.array_position("headers", name) - 1).cast("int")),
         )
         headers = self._layout_rows.where("row_index IS NOT NULL")
@@ -129,10 +130,10 @@ class Workbooks:
             .select(*sheet, "sheet_name", "row_index", F.when(stored, values).alias("values"))
         )
 
-    def rows_of_sound_inputs(self) -> DataFrame:
+    def rows_of_sound_inputs(self, wanted: Column | None = None) -> DataFrame:
         """The data rows of each input that is ok, whatever the state of the folder's others."""
         sound = self.input_status.where(F.col("status") == OK)
-        return self.data_rows(sound.select("folder", "input_name"))
+        return self.data_rows(sound.select("folder", "input_name"), wanted)
 
     def rows_of_sound_folders(self) -> DataFrame:
         """The data rows of the folders whose inputs are all ok."""
@@ -141,14 +142,14 @@ class Workbooks:
 
 def declared_cells(item: WorkbookInput) -> list[Column]:
     """The ``values`` of an input's data rows as one text column for each declared header."""
-    return [F.expr(f"get(values, {index}) AS {name}") for index, name in enumerate(item.table.cells)]
+    names = enumerate(item.table.cells)
+    return [F.expr(f"get(values, {index}) AS {name}") for index, name in names]
 
 
 def typed_cells(data_rows: DataFrame, item: WorkbookInput) -> DataFrame:
     """One input's rows with their origin and their typed cells."""
     rows = data_rows.where(F.col("input_name") == item.name)
-    cells = rows.select(*FILE, "sheet_index", "sheet_name", "row_index", *declared_cells(item))
-    return apply_types(cells, item.table.cells)
+    return apply_types(rows.select(*ORIGIN, *declared_cells(item)), item.table.cells)
 
 
 def only(layout: Layout, name: str) -> WorkbookInput:

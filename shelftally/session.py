@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftally import filesystem
+
 log = logging.getLogger(__name__)
 
 DEFAULT_SETTINGS = {
@@ -104,4 +106,5 @@ def stage(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = frame.sparkSession
     path = _new_folder(spark, "stage")
     frame.write.partitionBy(*partition_by).parquet(path)
+    filesystem.delete_on_exit(spark, path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -9,19 +9,20 @@ Several tables change together if they name the one that is written last as ``co
 steps count only once that table has a step of the same number.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally import filesystem
-from shelftally.operators.joins import join_on
+from shelftally.operators.joins import Dimension, join_on
 
 SNAPSHOT = "snapshot"
 CHANGE = "change"
 
 
-class _SteppedTable:
+class _SteppedTable(ABC):
     def __init__(
         self,
         spark: SparkSession,
@@ -35,6 +36,17 @@ class _SteppedTable:
         self.confirmed_by = confirmed_by
         self.empty = spark.createDataFrame([], schema).limit(0)
 
+    @abstractmethod
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The current rows, or those after step ``as_of``."""
+
+    def look_up(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The rows that agree with a row of ``keys``. For few keys, the table is not shuffled."""
+        rows = self.read(as_of)
+        if rows is self.empty:
+            return rows
+        return Dimension(keys.distinct(), keys.columns, match_nulls=True).attach(rows, "left_semi")
+
     def latest_version(self) -> int | None:
         """The number of the last finished step; None if there is none."""
         names = reversed(filesystem.child_names(self.spark, self.path))
@@ -91,7 +103,6 @@ class AppendTable(_SteppedTable):
         return self.spark.read.schema(self.schema).parquet(step)
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows of all steps, or of those up to version ``as_of``."""
         steps = self._steps(as_of)
         return self.spark.read.schema(self.schema).parquet(*steps) if steps else self.empty
 
@@ -117,7 +128,6 @@ class KeyedTable(_SteppedTable):
         self.max_changes = max_changes
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those after step ``as_of``."""
         steps = self._steps(as_of)
         if not steps:
             return self.empty

@@ -1,6 +1,13 @@
-"""Write tables as many workbooks at once: Spark renders and sorts the rows, and tasks zip them."""
+"""Write tables as many workbooks at once: Spark renders and sorts the rows, and tasks zip them.
 
-from collections.abc import Iterator, Sequence
+A table is cut into shards that each fit a sheet, and one task writes each workbook. Every export
+goes to a new folder, so it can never mix with the workbooks of an earlier or a failed one.
+"""
+
+import re
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from datetime import UTC, datetime
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -8,31 +15,70 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StructType
 
 from shelftally import filesystem
 from shelftally.functions.cells import quoted
+from shelftally.operators.ranking import number_rows
 from shelftally.operators.unions import union_all
 from shelftally.session import deal_to_tasks, materialize
 from shelftally.sinks import xlsx
+from shelftally.sources.xlsx import MAX_ROWS
 
 # Executors receive the encoder with their task and need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
+ROWS_PER_WORKBOOK = 50_000
+MAX_DATA_ROWS = MAX_ROWS - 1
 MAX_CELL_CHARACTERS = 32_767
 ROWS_PER_PIECE = 500
 
+# What spreadsheet programs accept as the name of a tab.
+_SHEET_NAME = re.compile(r"[^\[\]:*?/\\]{1,31}")
+_READ_BACK_SCHEMA = "file_name string, sheet_name string, rows bigint, numbers array<array<double>>"
+
+
+def in_shards(frame: DataFrame, position: str, rows_per_shard: int) -> DataFrame:
+    """From a gapless ``position``, add the ``shard`` and the ``row_no`` below its header."""
+    if not 0 < rows_per_shard <= MAX_DATA_ROWS:
+        raise ValueError(f"A sheet holds from 1 to {MAX_DATA_ROWS} data rows")
+    return frame.withColumns(
+        {
+            "shard": F.expr(f"({position} - 1) DIV {rows_per_shard} + 1"),
+            "row_no": F.expr(f"({position} - 1) % {rows_per_shard} + 2"),
+        }
+    )
+
+
+def workbook_name(stem: Column) -> Column:
+    """The file name for a row's ``shard``, such as ``detalhe-00012.xlsx``."""
+    shard = F.col("shard").cast("string")
+    padded = F.lpad(shard, F.greatest(F.length(shard), F.lit(5)), "0")
+    return F.concat(stem, F.lit("-"), padded, F.lit(".xlsx")).alias("file_name")
+
+
+def _shard_of_file() -> Column:
+    return F.substring_index(F.substring_index("file_name", "-", -1), ".", 1).cast("bigint")
+
+
+def _file_number() -> Column:
+    """Consecutive for the shards of one stem, and starting anywhere for each stem."""
+    return F.hash(F.rtrim("file_name", F.lit("0123456789.xls"))) + _shard_of_file()
+
 
 def _column_letters(index: int) -> str:
     quotient, remainder = divmod(index, 26)
     return (_column_letters(quotient - 1) if quotient else "") + chr(ord("A") + remainder)
 
 
-def _cell_sql(name: str, index: int, is_number: bool) -> str:
-    """SQL for one cell's XML, null for a null value. It needs the row number as ``_row``."""
-    start = f"""'<c r="{_column_letters(index)}', _row"""
-    text = f"CAST({quoted(name)} AS STRING)"
-    if is_number:
+def _cell_sql(name: str, index: int, data_type: DataType) -> str:
+    """SQL for one cell's XML, null for an empty cell. It needs the row number as ``_row``."""
+    start, value = f"""'<c r="{_column_letters(index)}', _row""", quoted(name)
+    if isinstance(data_type, (DoubleType, FloatType)):
+        value = f"IF(abs({value}) < DOUBLE('Infinity'), {value}, NULL)"
+    text = f"CAST({value} AS STRING)"
+    if isinstance(data_type, NumericType):
         return f"""concat({start}, '"><v>', {text}, '</v></c>')"""
     text = f"substring({text}, 1, {MAX_CELL_CHARACTERS})"
     for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
@@ -41,37 +87,55 @@ def _cell_sql(name: str, index: int, is_number: bool) -> str:
     return f"concat({start}, {opening}, {text}, '</t></is></c>')"
 
 
-def sheet_rows(frame: DataFrame, sheet_name: str, columns: Sequence[str]) -> DataFrame:
-    """Render ``columns`` as sheet rows: numbers as number cells, text as text, nulls as nothing.
-
-    ``frame`` says where each row goes: to row ``row_no``, from 1, of workbook ``file_name``.
-    """
+def _rendered_rows(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     schema = frame.schema
-    cells = [
-        _cell_sql(name, index, isinstance(schema[name].dataType, NumericType))
-        for index, name in enumerate(columns)
-    ]
-    xml = F.expr(f"""concat_ws('', '<row r="', _row, '">', {", ".join(cells)}, '</row>')""")
-    return frame.withColumn("_row", F.col("row_no").cast("string")).select(
-        "file_name", F.lit(sheet_name).alias("sheet_name"), "row_no", xml.alias("xml")
-    )
-
+    cells = [_cell_sql(name, index, schema[name].dataType) for index, name in enumerate(columns)]
+    xml = f"""concat_ws('', '<row r="', _row, '">', {", ".join(cells)}, '</row>') AS xml"""
+    numbered = frame.withColumn("_row", F.col("row_no").cast("string"))
+    return numbered.selectExpr("file_name", "row_no", xml)
 
-def header_rows(files: DataFrame, sheet_name: str, columns: Sequence[str]) -> DataFrame:
-    """Row 1 of a sheet, holding the column names, for each ``file_name`` in ``files``."""
-    names = [F.lit(name).alias(name) for name in columns]
-    placed = files.select("file_name", F.lit(1).cast("bigint").alias("row_no"), *names)
-    return sheet_rows(placed, sheet_name, columns)
 
+def rendered_sheet(
+    rows: DataFrame, files: DataFrame, sheet_name: str, headers: Mapping[str, str]
+) -> DataFrame:
+    """A header row for each ``file_name`` of ``files``, and the ``rows`` as sheet rows.
 
-def write_workbooks(sheets: Sequence[DataFrame], folder: str, file_number: Column) -> DataFrame:
-    """Write the rendered rows of each sheet, in tab order; return each ``file_name`` written.
-
-    One task writes each workbook, so the caller must bound the rows per file. ``file_number`` is
-    computed from the file's name and deals the workbooks to the tasks.
+    Each row goes to row ``row_no`` of workbook ``file_name``, with the columns that ``headers``
+    gives a title. Numbers become number cells and all else text; nulls and non-finite numbers
+    leave the cell empty.
+    """
+    if not _SHEET_NAME.fullmatch(sheet_name):
+        raise ValueError(f"{sheet_name!r} cannot be the name of a sheet")
+    titles = [F.lit(title).alias(name) for name, title in headers.items()]
+    header_rows = files.select("file_name", F.lit(1).cast("bigint").alias("row_no"), *titles)
+    rendered = union_all(_rendered_rows(part, list(headers)) for part in (header_rows, rows))
+    return rendered.withColumn("sheet_name", F.lit(sheet_name))
+
+
+def sharded_sheet(
+    rows: DataFrame, stem: str, sheet_name: str, headers: Mapping[str, str]
+) -> DataFrame:
+    """Render rows that are :func:`in_shards`. The first workbook is there even without rows."""
+    name = workbook_name(F.lit(stem))
+    later_shards = rows.where("row_no = 2 AND shard > 1").select("shard")
+    files = later_shards.union(rows.sparkSession.range(1, 2, numPartitions=1)).select(name)
+    return rendered_sheet(rows.select("*", name), files, sheet_name, headers)
+
+
+def write_workbooks(
+    sheets: Sequence[DataFrame], folder: str, checked_columns: Sequence[int] = ()
+) -> DataFrame:
+    """Write rendered sheets, in tab order, to a new folder inside ``folder``, and read them back.
+
+    Returns one row for each stretch of each stored sheet: ``file_name``, relative to ``folder``,
+    ``shard``, ``sheet_name``, its ``rows``, headers included, and in ``numbers`` a list of the
+    number cells found at each of the positions ``checked_columns``.
     """
     rows = union_all(sheet.withColumn("tab", F.lit(tab)) for tab, sheet in enumerate(sheets))
     root = filesystem.qualified(rows.sparkSession, folder)
+    export = f"workbooks-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    letters = [_column_letters(index) for index in checked_columns]
+    schema = to_arrow_schema(StructType.fromDDL(_READ_BACK_SCHEMA))
 
     def pieces(records: Iterator[tuple]) -> Iterator[str]:
         while piece := "".join(map(itemgetter(2), islice(records, ROWS_PER_PIECE))):
@@ -80,13 +144,42 @@ def write_workbooks(sheets: Sequence[DataFrame], folder: str, file_number: Colum
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record for batch in batches for record in zip(*batch.to_pydict().values()))
         for file_name, in_file in groupby(records, itemgetter(0)):
+            path = f"{export}/{file_name}"
             tabs = ((name, pieces(in_tab)) for name, in_tab in groupby(in_file, itemgetter(1)))
-            xlsx.save_workbook(f"{root}/{file_name}", tabs)
-            yield pa.RecordBatch.from_pydict({"file_name": [file_name]})
+            xlsx.save_workbook(f"{root}/{path}", tabs)
+            stored = [(path, *stretch) for stretch in xlsx.read_back(f"{root}/{path}", letters)]
+            yield pa.record_batch(list(zip(*stored)), schema)
 
-    return materialize(
-        deal_to_tasks(rows, file_number)
+    stretches = (
+        deal_to_tasks(rows, _file_number())
         .sortWithinPartitions("file_name", "tab", "row_no")
         .select("file_name", "sheet_name", "xml")
-        .mapInArrow(write, "file_name string")
+        .mapInArrow(write, _READ_BACK_SCHEMA)
     )
+    return materialize(stretches).withColumn("shard", _shard_of_file())
+
+
+def sheet_totals(stretches: DataFrame, *totals: Column) -> DataFrame:
+    """What was read back as one row per sheet, with its ``data_rows`` and further ``totals``."""
+    data_rows = (F.sum("rows") - 1).alias("data_rows")
+    return stretches.groupBy("sheet_name", "shard", "file_name").agg(data_rows, *totals)
+
+
+def export_tables(
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    stem: str = "export",
+    rows_per_workbook: int = ROWS_PER_WORKBOOK,
+) -> DataFrame:
+    """Write any named tables as the sheets of a workbook; long ones continue in further workbooks.
+
+    Rows are sorted by their columns from left to right. Returns each stored sheet's row count.
+    """
+    sheets = []
+    for sheet_name, table in tables.items():
+        # Neutral names keep the table's columns apart from those that place its rows.
+        headers = {f"cell_{index}": title for index, title in enumerate(table.columns)}
+        numbered = number_rows(table.toDF(*headers), list(headers), "place")
+        rows = in_shards(numbered, "place", rows_per_workbook)
+        sheets.append(sharded_sheet(rows, stem, sheet_name, headers))
+    return sheet_totals(write_workbooks(sheets, folder))

@@ -3,9 +3,10 @@
 import re
 import uuid
 import zipfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import suppress
 from typing import BinaryIO
+from xml.etree import ElementTree
 from xml.sax.saxutils import quoteattr
 
 from pyarrow import fs
@@ -21,12 +22,13 @@ _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 # Characters that XML cannot carry, and the underscore of text that already looks like an escape.
 _UNSAFE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 _CONTROL_BYTES = bytes(code for code in range(32) if code not in b"\t\n")
+_STRETCH_BYTES = 4 * 1024 * 1024
 
 Sheet = tuple[str, Iterable[str]]
 
 
 def save_workbook(uri: str, sheets: Iterable[Sheet]) -> None:
-    """Write sheets, each a name and pieces of row XML, so that the file appears whole or not at all.
+    """Write sheets, each a name and pieces of row XML; the file appears whole or not at all.
 
     The bytes go to a hidden draft that is renamed at the end, so a retried or duplicated task
     merely replaces the file with an equal one.
@@ -45,6 +47,29 @@ def save_workbook(uri: str, sheets: Iterable[Sheet]) -> None:
         raise
 
 
+def read_back(uri: str, columns: Sequence[str]) -> Iterator[tuple[str, int, list[list[float]]]]:
+    """Reopen a saved workbook: each stretch's sheet, row count and the numbers in ``columns``.
+
+    Unzipping checks every byte. Our own markup is so regular that it need not be parsed for this.
+    """
+    cells = [re.compile(rf'<c r="{letters}\d+"><v>([^<]+)'.encode()) for letters in columns]
+    system, path = _locate(uri)
+    with system.open_input_file(path) as file, zipfile.ZipFile(file) as archive:
+        tabs = ElementTree.fromstring(archive.read("xl/workbook.xml")).iterfind(".//{*}sheet")
+        for tab in tabs:
+            with archive.open(f"xl/worksheets/sheet{tab.get('sheetId')}.xml") as part:
+                for rows in _whole_rows(part):
+                    numbers = [list(map(float, cell.findall(rows))) for cell in cells]
+                    yield tab.get("name"), rows.count(b"<row "), numbers
+
+
+def _whole_rows(part: BinaryIO) -> Iterator[bytes]:
+    rest = b""
+    while chunk := part.read(_STRETCH_BYTES):
+        rows, _, rest = (rest + chunk).rpartition(b"</row>")
+        yield rows
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     """Open a path in Hadoop's notation, which is not percent-encoded and calls S3 ``s3a``."""
     scheme, host, path = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", uri, re.DOTALL).groups("")

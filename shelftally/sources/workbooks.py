@@ -1,6 +1,6 @@
 """Workbooks as a table of files, and that table decoded into sheet rows across the cluster."""
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from itertools import islice
 
 import pyarrow as pa
@@ -55,12 +55,7 @@ def scan_folders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def decode_rows(
-    files: DataFrame,
-    sheets: Column | None = None,
-    columns: Collection[int] | None = None,
-    file_number: Column | None = None,
-) -> DataFrame:
+def decode_rows(files: DataFrame, sheets: Column | None = None) -> DataFrame:
     """Decode each file's ``content``; its other columns are repeated on the rows that it gives.
 
     There are three kinds of row:
@@ -71,9 +66,8 @@ def decode_rows(
     - one per file, without a sheet. It has an ``error`` if the file is not an intact workbook. Rows
       are streamed, so those that came before the damage are there too and must be discarded.
 
-    ``sheets`` gives each file's list of wanted sheet names, null for all. ``columns`` limits the
-    cells by position, and then every stored row is returned. A workbook cannot be split, so whole
-    files are dealt to the tasks by ``file_number``, or else by a hash of their other columns.
+    ``sheets`` gives each file's list of wanted sheet names, null for all. A workbook cannot be
+    split, so whole files are dealt to the tasks by a hash of ``folder`` and ``file_name``.
     """
     carried = files.drop("content")
     names = carried.columns
@@ -84,7 +78,7 @@ def decode_rows(
         for position, (content, wanted) in enumerate(zip(batch["content"], batch["_sheets"])):
             problem = None
             try:
-                for row in xlsx.workbook_rows(content.as_py(), wanted.as_py(), columns):
+                for row in xlsx.workbook_rows(content.as_py(), wanted.as_py()):
                     yield position, *row, None
             except xlsx.UNREADABLE as error:
                 problem = f"{type(error).__name__}: {error}"
@@ -100,6 +94,6 @@ def decode_rows(
                 yield pa.RecordBatch.from_arrays(arrays, [name for name, _ in types])
 
     wanted = (F.lit(None) if sheets is None else sheets).cast("array<string>")
-    dealt = deal_to_tasks(files, F.xxhash64(*names) if file_number is None else file_number)
+    dealt = deal_to_tasks(files, F.xxhash64("folder", "file_name"))
     schema = ", ".join(f"{name} {ddl}" for name, ddl in types)
     return dealt.withColumn("_sheets", wanted).mapInArrow(decode, schema)

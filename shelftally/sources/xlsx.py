@@ -41,13 +41,10 @@ _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 SheetRow = tuple[int, str, int | None, int | None, dict[int, str]]
 
 
-def workbook_rows(
-    content: bytes, sheets: Collection[str] | None = None, columns: Collection[int] | None = None
-) -> Iterator[SheetRow]:
+def workbook_rows(content: bytes, sheets: Collection[str] | None = None) -> Iterator[SheetRow]:
     """Yield for each sheet a row without a position, then its rows that hold a value.
 
-    Sheets outside ``sheets`` give nothing but must still be intact. With ``columns``, only those
-    cells are read and every stored row is returned.
+    Sheets outside ``sheets`` give nothing but must still be intact.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         if damaged := archive.testzip():
@@ -67,7 +64,7 @@ def workbook_rows(
                 deque(rows, maxlen=0)
                 continue
             yield sheet_index, name, None, None, {}
-            for row in _filled_rows(rows, strings, columns):
+            for row in _filled_rows(rows, strings):
                 yield sheet_index, name, *row
 
 
@@ -101,7 +98,7 @@ def _children(archive: zipfile.ZipFile, part: str, path: str) -> Iterator[Elemen
 
 
 def _filled_rows(
-    rows: Iterator[ElementTree.Element], strings: list[str], columns: Collection[int] | None
+    rows: Iterator[ElementTree.Element], strings: list[str]
 ) -> Iterator[tuple[int, int, dict[int, str]]]:
     positions: dict[str, int] = {}
     row_index = previous_filled = -1
@@ -115,11 +112,10 @@ def _filled_rows(
             if letters and letters not in positions:
                 positions[letters] = _column_index(letters)
             column = positions[letters] if letters else column + 1
-            if columns is None or column in columns:
-                text = _cell_text(cell, strings)
-                if text not in MISSING_TEXTS:
-                    texts[column] = text
-        if texts or columns is not None:
+            text = _cell_text(cell, strings)
+            if text not in MISSING_TEXTS:
+                texts[column] = text
+        if texts:
             yield row_index, previous_filled, texts
             previous_filled = row_index
 

@@ -5,14 +5,13 @@ batch. They are therefore kept in stored tables and updated by joins and aggrega
 function that would receive each buyer's lines in a single task.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftally.functions.money import total
+from shelftally.functions.money import or_zero, total
 from shelftally.functions.months import in_rolling_windows, year_and_month
-from shelftally.operators.joins import join_on
 from shelftally.operators.ranking import running_sums
-from shelftally.operators.unions import stack, union_all
+from shelftally.operators.unions import union_all
 from shelftally.plans.kpis.programme import Programme, activates, in_segment
 from shelftally.rules import STANDARD_RULES, Rules
 from shelftally.session import materialize, output_folder
@@ -31,6 +30,7 @@ _TOTAL_SCHEMA = (
 )
 
 _WINDOW = ["bu", "ano", "mes_num"]
+_STORE_WINDOW = ["cnpj", *_WINDOW]
 _WINDOW_SCHEMA = "bu string, ano bigint, mes_num bigint"
 _STORE_SCHEMA = f"cnpj string, {_WINDOW_SCHEMA}, valor decimal(28,2), activated boolean"
 _COVERAGE_SCHEMA = f"{_WINDOW_SCHEMA}, buying_stores bigint, activated_stores bigint"
@@ -56,7 +56,7 @@ class ActivationAlerts:
         arrived = weighted.withColumn("arrival", F.struct("received_at", "line_id"))
         entries = self._with_history(self.lines.append(batch, arrived), batch)
         totals = materialize(self._totals_after(entries))
-        raised = self.alerts.read(as_of=batch - 1)
+        raised = self.alerts.look_up(totals.select(*_CHAIN_MONTH), as_of=batch - 1)
         alerts = totals.where("line_id IS NOT NULL").join(raised, _CHAIN_MONTH, "left_anti")
         self.alerts.append(batch, alerts)
         self.totals.replace(batch, totals)
@@ -64,10 +64,11 @@ class ActivationAlerts:
     def _with_history(self, lines: DataFrame, batch: int) -> DataFrame:
         """The batch's lines, each group preceded by one entry that carries its stored total.
 
-        If files were delivered out of order, a group instead gets its earlier lines, to be replayed.
+        If files came out of order, a group instead gets its earlier lines, to be replayed.
         """
         earliest = lines.groupBy(*_CHAIN_MONTH).agg(F.min("arrival").alias("earliest"))
-        known = self.totals.read(as_of=batch - 1).join(earliest, _CHAIN_MONTH)
+        stored = self.totals.look_up(lines.select(*_CHAIN_MONTH), as_of=batch - 1)
+        known = stored.join(earliest, _CHAIN_MONTH)
         carried = known.where("last_arrival < earliest").selectExpr(
             *_CHAIN_MONTH,
             "last_arrival AS arrival",
@@ -77,8 +78,7 @@ class ActivationAlerts:
         overtaken = known.where("last_arrival >= earliest").select(*_CHAIN_MONTH)
         if overtaken.isEmpty():
             return union_all([lines, carried])
-        replayed = join_on(self.lines.read(as_of=batch - 1), overtaken, _CHAIN_MONTH, "left_semi")
-        return union_all([lines, carried, replayed])
+        return union_all([lines, carried, self.lines.look_up(overtaken, as_of=batch - 1)])
 
     def _totals_after(self, entries: DataFrame) -> DataFrame:
         running = running_sums(entries, ["arrival"], _CHAIN_MONTH, {"valor": F.col("faturamento")})
@@ -123,49 +123,41 @@ class RollingCoverage:
     def __init__(self, programme: Programme, folder: str) -> None:
         spark = programme.tables.spark
         self.programme = programme
-        self.stores = KeyedTable(spark, f"{folder}/store_windows", _STORE_SCHEMA, ["cnpj", *_WINDOW])
+        self.stores = KeyedTable(spark, f"{folder}/store_windows", _STORE_SCHEMA, _STORE_WINDOW)
         self.coverage = KeyedTable(spark, f"{folder}/bimester_coverage", _COVERAGE_SCHEMA, _WINDOW)
 
     def add(self, sales: DataFrame, batch: int) -> None:
-        """Update the stores that one batch of typed lines touches, and the counts by their changes."""
-        stores = materialize(self._touched_stores(sales, batch))
-        gains = stores.selectExpr(
-            *_WINDOW,
-            "BIGINT(was_activated IS NULL) AS buying_stores",
-            "BIGINT(activated) - BIGINT(was_activated <=> true) AS activated_stores",
+        """Update the stores that a batch of typed lines touches, and the counts by the changes."""
+        purchases = materialize(self._purchases(sales))
+        before = self.stores.look_up(purchases.select(*_STORE_WINDOW), as_of=batch - 1)
+        before = before.withColumnRenamed("activated", "was_activated")
+        stores = (
+            self.programme.with_minimum(purchases.join(before, _STORE_WINDOW, "left"))
+            .withColumn("valor", or_zero("valor") + F.col("bought"))
+            .withColumn("activated", activates("valor"))
         )
-        counts = [F.sum(name).alias(name) for name in ("buying_stores", "activated_stores")]
-        coverage = _updated(self.coverage.read(as_of=batch - 1), gains, _WINDOW, *counts)
         self.stores.replace(batch, stores)
-        self.coverage.replace(batch, coverage)
+        self.coverage.replace(batch, self._coverage_after(stores, batch))
 
-    def _touched_stores(self, sales: DataFrame, batch: int) -> DataFrame:
+    def _purchases(self, sales: DataFrame) -> DataFrame:
         rules = self.programme.rules
-        purchases = (
+        return (
             self.programme.applied_to(sales)
             .facts()
             .where(in_segment(rules.numeric_segment))
             .transform(in_rolling_windows, rules.numeric_months)
-            .select("cnpj", "bu", *year_and_month(), F.col("faturamento").alias("valor"))
-        )
-        stores = _updated(
-            self.stores.read(as_of=batch - 1),
-            purchases,
-            self.stores.keys,
-            total("valor").alias("valor"),
-            F.bool_or("activated").alias("was_activated"),
+            .groupBy("cnpj", "bu", *year_and_month())
+            .agg(total("faturamento").alias("bought"))
         )
-        return self.programme.with_minimum(stores).withColumn("activated", activates("valor"))
 
-
-def _updated(stored: DataFrame, news: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
-    """Aggregate stored and new rows together, keeping only the keys that have new ones."""
-    return (
-        stack({"stored": stored, "new": news}, "origin")
-        .groupBy(*keys)
-        .agg(*aggregates, F.bool_or(F.col("origin") == "new").alias("touched"))
-        .where("touched")
-    )
+    def _coverage_after(self, stores: DataFrame, batch: int) -> DataFrame:
+        gains = stores.selectExpr(
+            *_WINDOW,
+            "BIGINT(was_activated IS NULL) AS buying_stores",
+            "BIGINT(activated) - BIGINT(was_activated <=> true) AS activated_stores",
+        )
+        counts = [F.sum(name).alias(name) for name in ("buying_stores", "activated_stores")]
+        return gains.unionByName(self.coverage.read(as_of=batch - 1)).groupBy(*_WINDOW).agg(*counts)
 
 
 def stream_bimester_coverage(

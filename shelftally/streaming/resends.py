@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.functions.money import VALUE_COLUMNS, value_totals, with_exact_values
-from shelftally.operators.joins import join_on
 from shelftally.plans.upkeep.resends import (
     REJECTED_SCHEMA,
     STORE_MONTH,
@@ -47,9 +46,9 @@ def stream_resend_upserts(
 ) -> DataFrame:
     """Keep the totals of the newest version of each resent store-month.
 
-    Every accepted line is stored once, however far apart its copies arrive, and each batch recomputes
-    the store-months that it adds lines to. So an older version never wins by arriving later, and a
-    version may span batches. Lines without a store or a valid month are quarantined.
+    Every accepted line is stored once, however far apart its copies arrive, and each batch
+    recomputes the store-months that it adds lines to. So an older version never wins by arriving
+    later, and a version may span batches. Lines without a store or a valid month are quarantined.
     """
     folder = output_folder(spark, output_dir)
     lines = AppendTable(spark, f"{folder}/resent_lines", _LINE_SCHEMA)
@@ -57,15 +56,14 @@ def stream_resend_upserts(
     totals = KeyedTable(spark, f"{folder}/resent_store_months", _TOTAL_SCHEMA, STORE_MONTH)
 
     def append_unseen(table: AppendTable, rows: DataFrame, batch: int) -> DataFrame:
-        seen = table.read(as_of=batch - 1)
+        seen = table.look_up(rows.select("resend_id"), as_of=batch - 1)
         return table.append(batch, rows.join(seen, "resend_id", "left_anti"))
 
     def upsert(resends: DataFrame, batch: int) -> None:
         append_unseen(quarantine, rejected_resends(resends), batch)
         accepted = with_exact_values(accepted_resends(resends)).select(*lines.empty.columns)
         added = append_unseen(lines, accepted.distinct(), batch)
-        touched = added.select(*STORE_MONTH).distinct()
-        earlier = join_on(lines.read(as_of=batch - 1), touched, STORE_MONTH, "left_semi")
+        earlier = lines.look_up(added.select(*STORE_MONTH), as_of=batch - 1)
         totals.replace(batch, _newest_totals(added.unionByName(earlier)))
 
     stream = read_stream(spark, input_dir, RESENDS, files_per_batch)
