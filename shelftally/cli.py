@@ -68,7 +68,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = JOBS[args.job]
     accepted = inspect.signature(job).parameters
     writes_tables = "output_dir" in accepted
-    options = job_options(job, json.loads(args.settings.read_text("utf-8")) if args.settings else {})
+    settings = json.loads(args.settings.read_text("utf-8")) if args.settings else {}
+    options = job_options(job, settings)
     if writes_tables:
         options["output_dir"] = args.output
     if writes_tables and args.format:

@@ -2,8 +2,8 @@
 
 Each ``sql`` folder in the package holds DuckDB queries, named after the job or the intermediate
 result that they define. They are written for clarity, not speed, and read the raw input tables
-under their own names. A query may use any other by its name, and ``<table>_typed`` for an input with
-its cells typed.
+under their own names. A query may use any other by its name, and ``<table>_typed`` for an input
+with its cells typed.
 """
 
 import re

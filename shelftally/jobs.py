@@ -28,12 +28,13 @@ from shelftally.plans.kpis.coverage import (
     numeric_coverage,
     weighted_coverage,
 )
-from shelftally.plans.kpis.dashboard import kpis_by_bu, kpis_by_store_class, publish_kpi_tables
+from shelftally.plans.kpis.dashboard import kpis_by_bu, kpis_by_store_class
 from shelftally.plans.kpis.programme import (
     expand_store_bus,
     programme_sales,
     revenue_exclusion_bridge,
 )
+from shelftally.plans.kpis.publishing import export_kpi_workbooks, publish_kpi_tables
 from shelftally.plans.kpis.revenue import (
     revenue_ytd,
     sales_force_breakdown,
@@ -42,7 +43,8 @@ from shelftally.plans.kpis.revenue import (
 from shelftally.plans.kpis.scorecard import compare_with_manufacturer_figures, target_scorecard
 from shelftally.plans.models.activation import predict_activation
 from shelftally.plans.models.forecast import forecast_category_revenue
-from shelftally.plans.models.segments import cluster_stores, recommend_categories
+from shelftally.plans.models.recommendations import recommend_categories
+from shelftally.plans.models.segments import cluster_stores
 from shelftally.plans.models.store_class import infer_store_class
 from shelftally.plans.quality.cells import coercion_loss_audit, quarantine_sales_lines, typed_sales
 from shelftally.plans.quality.keys import (
@@ -71,10 +73,12 @@ from shelftally.plans.upkeep.resends import merge_sales_resends, refresh_consoli
 from shelftally.plans.workbooks.folders import export_folder_workbooks, reconcile_workbook_folders
 from shelftally.plans.workbooks.head_office import kpis_from_workbooks
 from shelftally.plans.workbooks.reruns import rerun_changed_folders, update_changed_folders
+from shelftally.plans.workbooks.scorecards import office_scorecards
 from shelftally.plans.workbooks.selection import select_input_files
 from shelftally.plans.workbooks.staging import (
     stack_catalog_files,
     stack_sales_sheets,
+    stack_store_sheets,
     stage_workbook_inputs,
 )
 from shelftally.plans.workbooks.validation import (
@@ -95,11 +99,13 @@ JOBS_BY_AREA = {
     "Workbooks": (
         reconcile_workbook_folders,
         export_folder_workbooks,
+        office_scorecards,
         kpis_from_workbooks,
         update_changed_folders,
         rerun_changed_folders,
         select_input_files,
         stack_sales_sheets,
+        stack_store_sheets,
         stack_catalog_files,
         stage_workbook_inputs,
         decode_workbook_cells,
@@ -143,6 +149,7 @@ JOBS_BY_AREA = {
         kpis_by_bu,
         kpis_by_store_class,
         publish_kpi_tables,
+        export_kpi_workbooks,
         expand_store_bus,
         programme_sales,
         revenue_exclusion_bridge,

@@ -65,7 +65,7 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
 
 
 def _paths_to_roots(links: DataFrame) -> DataFrame:
-    """Cut every circle at its smallest node, then double each path's length until all have ended."""
+    """Cut every circle at its smallest node, then double each path until all have ended."""
     circle_roots = _walk(links, until_ended=False).where("node = lowest")
     ended = _walk(links.join(circle_roots, "node", "left_anti"), until_ended=True)
     return ended.select("node", "reached", "steps")

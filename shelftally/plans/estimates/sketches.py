@@ -38,7 +38,7 @@ def approx_distinct_buyers(
     stored monthly HyperLogLog sketches, from which :func:`buyers_between` answers any other span.
     """
     monthly = (
-        Programme(spark, source, rules)
+        Programme.load(spark, source, rules)
         .facts("ean_regular", where=F.col("quantidade") > 0)
         .groupBy("ean_regular", *year_and_month())
         .agg(
@@ -76,8 +76,9 @@ def approx_spend_quantiles(
     Each ``spend`` is a total that some store of that BU and segment really had.
     """
     group = ["bu", "tipo"]
-    totals = Programme(spark, source, rules).per_store(["period"], total("faturamento").alias("spend"))
-    totals = materialize(totals.select(*group, "spend", F.col("spend").cast("double").alias("near")))
+    programme = Programme.load(spark, source, rules)
+    totals = programme.per_store(["period"], total("faturamento").alias("spend"))
+    totals = materialize(totals.selectExpr(*group, "spend", "DOUBLE(spend) AS near"))
     shares = [pct / 100 for pct in percentiles]
     quantiles = (
         totals.groupBy(*group)

@@ -24,7 +24,8 @@ def _frequent_sets(baskets: DataFrame, basket_total: int, min_count: int) -> Dat
     # Half a basket less keeps the miner's own rounding from missing a set that is just frequent.
     share = min(1.0, (min_count - 0.5) / max(1, basket_total))
     miner = PrefixSpan(minSupport=share, maxPatternLength=LARGEST_SET)
-    patterns = miner.findFrequentSequentialPatterns(baskets.select(F.array("basket").alias("sequence")))
+    sequences = baskets.select(F.array("basket").alias("sequence"))
+    patterns = miner.findFrequentSequentialPatterns(sequences)
     sets = patterns.selectExpr("sort_array(sequence[0]) AS members", "freq AS basket_count")
     return materialize(sets.where(F.col("basket_count") >= min_count))
 
@@ -43,7 +44,7 @@ def frequent_category_sets(
     """
     bought = F.expr("quantidade > 0 AND category IS NOT NULL")
     baskets = materialize(
-        Programme(spark, source, rules)
+        Programme.load(spark, source, rules)
         .facts("category", where=bought)
         .where(in_segment(rules.numeric_segment))
         .groupBy("cnpj", "period")

@@ -23,7 +23,7 @@ def activation_gap_list(
     A store belongs to the seller of its last programme line. ``gap`` is what it still has to spend;
     in a BU without a minimum, one cent will do.
     """
-    programme = Programme(spark, source, rules)
+    programme = Programme.load(spark, source, rules)
     numeric = in_segment(rules.numeric_segment)
     visit = F.when(F.col("codigo_rca").isNotNull(), F.struct("period", "line_id", "codigo_rca"))
     history = programme.per_store((), F.max("period").alias("period"), F.max(visit).alias("visit"))
@@ -52,7 +52,7 @@ def focus_assortment_gaps(
     A chain is asked for the listed focus items of every BU that one of its weighted stores is
     enrolled in, even if it has bought nothing so far.
     """
-    programme = Programme(spark, source, rules)
+    programme = Programme.load(spark, source, rules)
     weighted, buyer = in_segment(rules.weighted_segment), rules.weighted_unit
     regular = programme.tables[FOCUS].select(stripped("ean_regular").alias("ean_regular"))
     items = programme.products.rows.join(regular, "ean_regular", "left_semi")

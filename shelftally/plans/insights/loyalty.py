@@ -29,7 +29,7 @@ def coverage_movement(
 
     Kept and lost stores together are the activated stores of the month before.
     """
-    programme = Programme(spark, source, rules)
+    programme = Programme.load(spark, source, rules)
     totals = programme.stored_totals(["faturamento"])
     month = F.col("period")
     before, after = (shift("period").over(_month_by_month()) for shift in (F.lag, F.lead))
@@ -55,7 +55,7 @@ def activation_streaks(
     spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Find each store's unbroken runs of activated months per BU, and those that still last."""
-    programme = Programme(spark, source, rules)
+    programme = Programme.load(spark, source, rules)
     totals = programme.stored_totals(["faturamento"])
     # Within a run, the month and its position both go up by one, so their difference is constant.
     run = F.col("period") - F.row_number().over(_month_by_month())

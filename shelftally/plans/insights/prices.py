@@ -24,18 +24,17 @@ def _with_exact_price(prices: DataFrame) -> DataFrame:
     """
     shifted = f"CAST(cents % quantidade AS {_WIDE}) * {2**63}BD"
     shifted_again = f"CAST({shifted} % quantidade AS {_WIDE}) * {2**63}BD"
-    digits = ", ".join(f"{dividend} DIV quantidade" for dividend in ("cents", shifted, shifted_again))
+    digits = ", ".join(f"{part} DIV quantidade" for part in ("cents", shifted, shifted_again))
     return prices.withColumn("price", F.expr(f"array({digits})"))
 
 
 def _lower_medians(lines: DataFrame, min_lines: int) -> DataFrame:
-    """Each group's median price as a fraction, found in the running count of its distinct prices."""
+    """Each group's median price as a fraction, from the running count of its distinct prices."""
     prices = _with_exact_price(lines.groupBy(*_GROUP, "cents", "quantidade").count())
     counted = running_sums(prices, ["price", "quantidade"], _GROUP, {"seen": F.col("count")})
-    middle = F.expr("(seen_total + 1) DIV 2")
-    return counted.where(
-        (F.col("seen_total") >= min_lines) & middle.between(F.expr("seen - count + 1"), F.col("seen"))
-    ).selectExpr(*_GROUP, "cents AS median_cents", "quantidade AS median_units")
+    holds_middle = F.expr("(seen_total + 1) DIV 2 BETWEEN seen - count + 1 AND seen")
+    medians = counted.where(holds_middle & (F.col("seen_total") >= min_lines))
+    return medians.selectExpr(*_GROUP, "cents AS median_cents", "quantidade AS median_units")
 
 
 def unit_price_outliers(
@@ -43,8 +42,8 @@ def unit_price_outliers(
 ) -> DataFrame:
     """Find lines priced more than ``factor`` times above or below their barcode's median that year.
 
-    Only lines that sold some units for some money take part, and only barcodes with ``min_lines`` of
-    them in the year. Medians and comparisons are exact.
+    Only lines that sold some units for some money take part, and only barcodes with ``min_lines``
+    of them in the year. Medians and comparisons are exact.
     """
     priced = valid_month() & all_digits("ean_regular") & F.expr("vlr_venda > 0 AND quantidade > 0")
     cents = F.expr("CAST(rint(vlr_venda * 100) AS BIGINT)")

@@ -22,7 +22,7 @@ def top_products_per_bu(
     spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES, count: int = 10
 ) -> DataFrame:
     """Show the ten best-selling barcodes of each BU and month, their share and their focus mark."""
-    programme = Programme(spark, source, rules)
+    programme = Programme.load(spark, source, rules)
     month = ["bu", "period"]
     products = materialize(
         programme.facts("ean_regular")
@@ -57,7 +57,7 @@ def chain_abc_classes(
     """
     revenue = F.col("faturamento")
     chains = (
-        Programme(spark, source, rules)
+        Programme.load(spark, source, rules)
         .facts()
         .groupBy("bu", year_of(F.col("period")).alias("ano"), "chain_id")
         .agg(total(revenue).alias("faturamento"))
@@ -88,7 +88,7 @@ def invoicing_gap_by_seller(
         "uninvoiced_lines": F.count_if(invoiced <= 0),
         "short_lines": F.count_if((invoiced > 0) & (invoiced < sold)),
     }
-    stores = Programme(spark, source, rules).per_store(
+    stores = Programme.load(spark, source, rules).per_store(
         ("period", "codigo_rca"),
         *[count.alias(name) for name, count in counts.items()],
         *value_totals(),
@@ -108,11 +108,13 @@ def _growth_since(earlier: str) -> Column:
     return F.when(base > 0, ratio(F.col("faturamento") - base, base))
 
 
-def category_growth(spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES) -> DataFrame:
+def category_growth(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Compare each category's revenue with the month before and the same month a year earlier."""
     series = ["bu", "ppa"]
     months = materialize(
-        Programme(spark, source, rules)
+        Programme.load(spark, source, rules)
         .facts("ppa")
         .groupBy(*series, "period")
         .agg(total("faturamento").alias("faturamento"))

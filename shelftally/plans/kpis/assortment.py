@@ -60,7 +60,7 @@ def weighted_assortment(
 
     Alternate barcodes count as their item, and returns subtract.
     """
-    programme = Programme(spark, source, rules)
+    programme = Programme.load(spark, source, rules)
     facts = programme.stored_totals(["quantidade"], *WEIGHTED_DETAIL)
     return _in_every_month(weighted_item_counts(programme, facts), facts, rules)
 
@@ -72,6 +72,6 @@ def numeric_assortment(
 
     It takes three units of one barcode; units of different barcodes are not added.
     """
-    programme = Programme(spark, source, rules)
+    programme = Programme.load(spark, source, rules)
     facts = programme.stored_totals(["quantidade"], *NUMERIC_DETAIL)
     return _in_every_month(numeric_category_counts(programme, facts), facts, rules)

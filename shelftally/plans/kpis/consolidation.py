@@ -52,7 +52,7 @@ def numeric_store_windows(programme: Programme, facts: DataFrame, *by: str) -> D
 
 def unpivot_values(spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Give each programme line two rows, its sold and its invoiced value, told by ``tipo_vlr``."""
-    lines = per_value_type(Programme(spark, source, rules).lines())
+    lines = per_value_type(Programme.load(spark, source, rules).lines())
     return lines.select("line_id", "tipo_vlr", "cnpj", "bu", "ano", "mes_num", "valor")
 
 
@@ -60,7 +60,7 @@ def consolidate_store_bu(
     spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Total each store's month per BU and value type, and mark it if it reaches the minimum."""
-    return consolidated_base(Programme(spark, source, rules))
+    return consolidated_base(Programme.load(spark, source, rules))
 
 
 def rolling_bimester(
@@ -70,7 +70,7 @@ def rolling_bimester(
 
     A window is named by its closing month, and is held against the monthly minimum, not double.
     """
-    programme = Programme(spark, source, rules)
+    programme = Programme.load(spark, source, rules)
     facts = programme.stored_totals(VALUE_COLUMNS)
     windows = numeric_store_windows(programme, facts)
     return windows.where(F.col("period") <= latest_period(facts)).select(
@@ -84,12 +84,14 @@ def rolling_bimester(
     )
 
 
-def item_activation(spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES) -> DataFrame:
+def item_activation(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Apply the three-unit rule to each retail store, barcode and month with purchases.
 
     Units are net of returns, and are judged both for the month and for the rolling two months.
     """
-    totals = without_wholesale(Programme(spark, source, rules).totals("ean_regular"), rules)
+    totals = without_wholesale(Programme.load(spark, source, rules).totals("ean_regular"), rules)
     # One row per month, so a window is at most as long as the calendar.
     item_months = Window.partitionBy("cnpj", "ean_regular").orderBy("period")
     rolling = F.sum("quantidade").over(item_months.rangeBetween(1 - rules.numeric_months, 0))

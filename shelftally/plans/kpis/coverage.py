@@ -58,7 +58,7 @@ def weighted_coverage(
 
     A chain's weighted stores are added up, so it can be activated although none of them is alone.
     """
-    programme = Programme(spark, source, rules)
+    programme = Programme.load(spark, source, rules)
     facts = programme.stored_totals(VALUE_COLUMNS)
     return _in_every_month(weighted_buyer_counts(programme, facts), facts, rules)
 
@@ -70,7 +70,7 @@ def numeric_coverage(
 
     ``enrolled_stores`` is the number that could be.
     """
-    programme = Programme(spark, source, rules)
+    programme = Programme.load(spark, source, rules)
     facts = programme.stored_totals(VALUE_COLUMNS)
     enrolled_stores = (
         programme.enrolments()
@@ -93,7 +93,7 @@ def coverage_rule_variants(
     The readings count chains or stores, scale the BU's minimum to a percentage, and ask for a total
     ``at_least`` or ``strictly_above`` that bar.
     """
-    programme = Programme(spark, source, rules)
+    programme = Programme.load(spark, source, rules)
     month = ["bu", "period"]
     unit = F.when(F.grouping("cnpj") == 1, "chain").otherwise("store")
     units = (

@@ -1,29 +1,20 @@
-"""All KPIs in one long table, by BU or by store class, and the job that publishes them."""
+"""All KPIs in one long table, by BU or by store class."""
 
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftally.functions.money import (
-    TOTAL,
-    VALUE_TYPES,
-    or_zero,
-    per_value_type,
-    total,
-    value_totals,
-)
+from shelftally.functions.money import TOTAL, VALUE_COLUMNS, VALUE_TYPES, or_zero, per_value_type
 from shelftally.functions.months import year_and_month
 from shelftally.operators.joins import join_on
 from shelftally.operators.unions import stack
 from shelftally.plans.kpis import assortment, coverage
-from shelftally.plans.kpis.consolidation import consolidated_base
 from shelftally.plans.kpis.programme import STORE_COLUMNS, Programme, month_grid
 from shelftally.plans.kpis.revenue import monthly_revenue, year_to_date
 from shelftally.plans.reconciliation.detail import DETAIL_INPUTS
 from shelftally.rules import STANDARD_RULES, Rules
-from shelftally.session import materialize, output_folder
-from shelftally.sinks.tables import publish_tables
+from shelftally.session import materialize
 from shelftally.sources.tables import Source
 
 # The KPI names of the target sheet, and the value type of the two that count units.
@@ -44,27 +35,18 @@ KPI_VALUE_TYPES = {
     NUMERIC_ASSORTMENT: (UNITS,),
 }
 
-# The names of the three tables that the dashboard reads.
-BASE_TABLE = "base_df_geral"
-CLASS_TABLE = "dataframe_kip_final"
-BU_TABLE = "principal_kpi"
-
-SIDE_TABLE = "sales_outside_catalog"
-
-
-class ControlTotalError(RuntimeError):
-    """Published tables that must show the same revenue do not."""
-
 
 def kpi_facts(programme: Programme, where: Column | None = None) -> DataFrame:
     """One pass over the sales, stored with only the columns from which every KPI follows."""
     detail = (*assortment.WEIGHTED_DETAIL, *assortment.NUMERIC_DETAIL)
+    grain = (*programme.scope, "cnpj", *STORE_COLUMNS, "bu", "period", *detail)
     facts = programme.facts(*detail, where=where)
-    measures = ("venda", "faturamento", "quantidade")
-    return materialize(facts.select("cnpj", *STORE_COLUMNS, "bu", "period", *detail, *measures))
+    return materialize(facts.select(*grain, *VALUE_COLUMNS, "quantidade"))
 
 
-def _monthly_actuals(kpi: str, programme: Programme, facts: DataFrame, by: Sequence[str]) -> DataFrame:
+def _monthly_actuals(
+    kpi: str, programme: Programme, facts: DataFrame, by: Sequence[str]
+) -> DataFrame:
     """One KPI in the months where anything counts for it."""
     if kpi == REVENUE:
         values, column = per_value_type(monthly_revenue(facts, *by)), "valor"
@@ -87,8 +69,13 @@ def kpi_table(
     facts: DataFrame,
     by: Sequence[str] = (),
     kpis: Collection[str] = tuple(KPI_VALUE_TYPES),
+    grid: DataFrame | None = None,
 ) -> DataFrame:
-    """``realizado`` of each KPI for every group, BU, month and value type; 0 if nothing counts."""
+    """``realizado`` of each KPI and value type, 0 if nothing counts.
+
+    ``grid`` lists the groups ``by``, BUs and periods to report; by default all that the facts span.
+    """
+    grid = month_grid(facts, programme.rules, by) if grid is None else grid
     monthly_kpi = {kpi: REVENUE if kpi == REVENUE_YTD else kpi for kpi in kpis}
     actuals = {kpi: _monthly_actuals(kpi, programme, facts, by) for kpi in monthly_kpi.values()}
     series = ", ".join(
@@ -96,16 +83,17 @@ def kpi_table(
         for kpi in kpis
         for value_type in KPI_VALUE_TYPES[kpi]
     )
-    grid = month_grid(facts, programme.rules, by).selectExpr("*", f"inline(array({series}))")
+    cells = grid.selectExpr("*", f"inline(array({series}))")
     keys = [*by, "monthly_kpi", "bu", "period", "tipo_vlr"]
     running = year_to_date(F.col("actual"), *by, "kpi", "bu", "tipo_vlr")
     actual = F.when(F.col("kpi") == REVENUE_YTD, running).otherwise(or_zero("actual"))
-    return join_on(grid, stack(actuals, "monthly_kpi"), keys, "left").select(
+    return join_on(cells, stack(actuals, "monthly_kpi"), keys, "left").select(
         *by, "kpi", "bu", *year_and_month(), "tipo_vlr", actual.alias("realizado")
     )
 
 
-def _class_table(programme: Programme, facts: DataFrame) -> DataFrame:
+def class_table(programme: Programme, facts: DataFrame) -> DataFrame:
+    """:func:`kpi_table` by store class, with the ``class_order`` of the dashboard."""
     classes = list(programme.rules.store_classes)
     store_class = F.col("classificacao_pdv")
     order = F.when(store_class.isin(classes), F.array_position(F.lit(classes), store_class))
@@ -117,7 +105,7 @@ def _class_table(programme: Programme, facts: DataFrame) -> DataFrame:
 
 def kpis_by_bu(spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Produce the main KPI table: revenue, coverage and assortment for every BU and month."""
-    programme = Programme(spark, source, rules, needs=DETAIL_INPUTS)
+    programme = Programme.load(spark, source, rules, needs=DETAIL_INPUTS)
     return kpi_table(programme, kpi_facts(programme))
 
 
@@ -129,60 +117,5 @@ def kpis_by_store_class(
     A chain with stores in several classes is judged in each of them separately, so the weighted
     KPIs need not add up to those of the whole BU.
     """
-    programme = Programme(spark, source, rules, needs=DETAIL_INPUTS)
-    return _class_table(programme, kpi_facts(programme))
-
-
-def check_revenue_agrees(control_totals: DataFrame) -> None:
-    """Raise unless the three tables show the same revenue for every value type and year."""
-    revenues = [
-        total("total", where=F.col("table_name") == name).alias(name)
-        for name in (BASE_TABLE, CLASS_TABLE, BU_TABLE)
-    ]
-    disagreement = (
-        control_totals.where(F.col("kpi").isin("VALOR", REVENUE))
-        .groupBy("tipo_vlr", "ano")
-        .agg(*revenues)
-        .where(f"{BASE_TABLE} != {CLASS_TABLE} OR {BASE_TABLE} != {BU_TABLE}")
-        .first()
-    )
-    if disagreement:
-        raise ControlTotalError(f"The KPI tables disagree on revenue: {disagreement.asDict()}")
-
-
-def publish_kpi_tables(
-    spark: SparkSession,
-    source: Source,
-    output_dir: str | None = None,
-    rules: Rules = STANDARD_RULES,
-    file_format: str = "parquet",
-) -> DataFrame:
-    """Publish the dashboard's tables and return their control totals, as read back.
-
-    These are the consolidated base and the KPIs by store class and by BU, with the sales outside
-    the catalog beside them. The run fails if the three disagree on revenue.
-    """
-    programme = Programme(spark, source, rules, needs=DETAIL_INPUTS)
-    folder = output_folder(spark, output_dir)
-
-    facts = kpi_facts(programme)
-    store_months = facts.groupBy("cnpj", *STORE_COLUMNS, "bu", "period").agg(*value_totals())
-    results = {
-        BASE_TABLE: consolidated_base(programme, store_months),
-        CLASS_TABLE: _class_table(programme, facts),
-        BU_TABLE: kpi_table(programme, facts),
-        SIDE_TABLE: programme.products.attach(programme.sales, "left_anti", spread_by="line_id"),
-    }
-    published = publish_tables(results, folder, file_format)
-
-    del published[SIDE_TABLE]
-    published[BASE_TABLE] = published[BASE_TABLE].withColumns(
-        {"kpi": F.lit("VALOR"), "realizado": F.col("valor")}
-    )
-    control_totals = materialize(
-        stack(published, "table_name")
-        .groupBy("table_name", "kpi", "tipo_vlr", "ano")
-        .agg(F.count("*").alias("row_count"), total("realizado").alias("total"))
-    )
-    check_revenue_agrees(control_totals)
-    return control_totals
+    programme = Programme.load(spark, source, rules, needs=DETAIL_INPUTS)
+    return class_table(programme, kpi_facts(programme))

@@ -8,6 +8,7 @@ unlike in the reconciliation detail, no line is ever counted twice.
 import copy
 from collections.abc import Sequence
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from shelftally.functions.money import VALUE_COLUMNS, value_totals, with_exact_v
 from shelftally.functions.months import period, year_and_month
 from shelftally.operators.filters import keep_where
 from shelftally.operators.grouping import first_per_key
-from shelftally.operators.joins import Dimension
+from shelftally.operators.joins import Dimension, join_on
 from shelftally.plans.reconciliation.products import bu_minimums
 from shelftally.rules import STANDARD_RULES, Rules
 from shelftally.session import in_parallel, materialize
@@ -30,7 +31,7 @@ from shelftally.sources.schemas import (
     THRESHOLDS,
     TableSpec,
 )
-from shelftally.sources.tables import InputTables, Source
+from shelftally.sources.tables import InputTables, Source, TypedTables
 
 COUNTED = "programme"
 STORE_COLUMNS = ("chain_id", "tipo", "classificacao_pdv")
@@ -57,46 +58,60 @@ def activates(amount: str) -> Column:
     return F.expr(f"{amount} > 0 AND {amount} >= coalesce(meta_positivada, 0)")
 
 
-def focus_items_by_barcode(focus: DataFrame) -> DataFrame:
+def focus_items_by_barcode(focus: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The ``focus_item`` that each stripped ``barcode`` of the focus list counts as.
 
     A regular barcode is its own item. An alternate counts as the smallest item that names it.
     """
     regular, alternate = stripped("ean_regular"), stripped("outros_eans_validos")
     mentions = focus.select(
-        regular.alias("regular"), F.explode(F.array(regular, alternate)).alias("barcode")
+        *scope, regular.alias("regular"), F.explode(F.array(regular, alternate)).alias("barcode")
     )
     item = F.when(F.bool_or(F.col("barcode") == F.col("regular")), F.col("barcode")).otherwise(
         F.coalesce(F.min("regular"), "barcode")
     )
-    return mentions.groupBy("barcode").agg(item.alias("focus_item"))
+    return mentions.groupBy(*scope, "barcode").agg(item.alias("focus_item"))
 
 
 class Programme:
     """The programme's products, stores and minimums, and the sales that count under them.
 
     Args:
-        needs: the input tables, besides catalog and registry, to check before any work is done.
+        tables: the typed inputs.
+        scope: columns, such as an office's folder, that divide every table into separate
+            programmes. Rows only match within equal values of them.
     """
 
     def __init__(
-        self,
+        self, tables: TypedTables, rules: Rules = STANDARD_RULES, scope: Sequence[str] = ()
+    ) -> None:
+        self.spark = tables[CATALOG].sparkSession
+        self.tables = tables
+        self.rules = rules
+        self.scope = tuple(scope)
+        self.products, self.stores = in_parallel(
+            self.spark, self._first_products, self._first_stores
+        )
+        self._sales: DataFrame | None = None
+
+    @classmethod
+    def load(
+        cls,
         spark: SparkSession,
         source: Source,
         rules: Rules = STANDARD_RULES,
         needs: Sequence[TableSpec] = (SALES,),
-    ) -> None:
-        self.tables = InputTables(spark, source)
-        self.tables.require(*dict.fromkeys([*needs, CATALOG, REGISTRY]))
-        self.rules = rules
-        self.products, self.stores = in_parallel(spark, self._first_products, self._first_stores)
-        self._sales: DataFrame | None = None
+    ) -> Self:
+        """Open a source, failing at once unless it has catalog, registry and all it ``needs``."""
+        tables = InputTables(spark, source)
+        tables.require(*dict.fromkeys([*needs, CATALOG, REGISTRY]))
+        return cls(tables, rules)
 
     @property
     def sales(self) -> DataFrame:
         return self.tables[SALES] if self._sales is None else self._sales
 
-    def applied_to(self, sales: DataFrame | None = None, rules: Rules | None = None) -> "Programme":
+    def applied_to(self, sales: DataFrame | None = None, rules: Rules | None = None) -> Self:
         """The same products and stores for other typed sales, possibly a stream, or other rules."""
         other = copy.copy(self)
         other.rules = rules or self.rules
@@ -105,7 +120,7 @@ class Programme:
 
     def enrolments(self) -> DataFrame:
         """One row per store and BU that it is enrolled in."""
-        return _enrolments(self.tables[REGISTRY], self.rules)
+        return _enrolments(self.tables[REGISTRY], self.rules, self.scope)
 
     def lines(self, *detail: str) -> DataFrame:
         """The programme's sales lines with their ``period``, exact values, product and store.
@@ -135,7 +150,7 @@ class Programme:
         lines = self.listed_lines(*detail)
         if where is not None:
             lines = lines.where(where)
-        groups = lines.groupBy("cnpj", "bu", *detail).agg(*aggregates)
+        groups = lines.groupBy(*self.scope, "cnpj", "bu", *detail).agg(*aggregates)
         return self.stores.attach(groups).where(enrolled(self.rules))
 
     def totals(self, *detail: str, where: Column | None = None) -> DataFrame:
@@ -155,8 +170,8 @@ class Programme:
 
     def stored_totals(self, measures: Sequence[str], *detail: str) -> DataFrame:
         """Some of the :meth:`totals`, stored, so that a plan can use them twice for one scan."""
-        totals = self.totals(*detail)
-        return materialize(totals.select("cnpj", *STORE_COLUMNS, "bu", "period", *detail, *measures))
+        grain = (*self.scope, "cnpj", *STORE_COLUMNS, "bu", "period", *detail)
+        return materialize(self.totals(*detail).select(*grain, *measures))
 
     def latest_period(self) -> int | None:
         """The last month with a programme line; None if there is none."""
@@ -169,8 +184,11 @@ class Programme:
     def with_minimum(self, frame: DataFrame) -> DataFrame:
         """Add each row's ``meta_positivada``, null if its BU has none."""
         units = self.rules.business_units if self.rules.minimum_applies else ()
+        minimums = self._minimums.where(F.col("bu").isin(*units))
+        if self.scope:
+            return join_on(frame, minimums, [*self.scope, "bu"], "left")
         # At most one row per business unit.
-        return frame.join(F.broadcast(self._minimums.where(F.col("bu").isin(*units))), "bu", "left")
+        return frame.join(F.broadcast(minimums), "bu", "left")
 
     def matched_lines(self) -> DataFrame:
         """All sales lines with their product, if any; ``listed`` is true where there is one."""
@@ -190,44 +208,47 @@ class Programme:
         return self.stores.attach(matched, "left", spread_by).withColumn("outcome", outcome)
 
     def _first_products(self) -> Dimension:
-        catalog = self.tables[CATALOG]
-        products = first_per_key(catalog, ["ean_regular"]).drop("row_id")
-        return Dimension(products, ["ean_regular"], sized_by=catalog)
+        catalog, keys = self.tables[CATALOG], [*self.scope, "ean_regular"]
+        return Dimension(first_per_key(catalog, keys).drop("row_id"), keys, sized_by=catalog)
 
     def _first_stores(self) -> Dimension:
-        registry = self.tables[REGISTRY].drop("grupo")
-        return Dimension(_first_store_rows(registry), ["cnpj"], sized_by=registry)
+        registry, keys = self.tables[REGISTRY].drop("grupo"), [*self.scope, "cnpj"]
+        return Dimension(_first_store_rows(registry, self.scope), keys, sized_by=registry)
 
     @cached_property
     def _minimums(self) -> DataFrame:
-        return bu_minimums(self.tables[THRESHOLDS])
+        return bu_minimums(self.tables[THRESHOLDS], self.scope)
 
     def _products_with(self, detail: Sequence[str]) -> Dimension:
-        products = self.products.rows.withColumn("category", stripped("ppa"))
+        scope = self.scope
+        products = self.products.rows.withColumns(
+            {"category": stripped("ppa"), "barcode": stripped("ean_regular")}
+        )
         if "focus_item" in detail:
-            items = focus_items_by_barcode(self.tables[FOCUS])
-            products = products.join(items, stripped("ean_regular") == F.col("barcode"), "left")
+            items = focus_items_by_barcode(self.tables[FOCUS], scope)
+            products = products.join(items, [*scope, "barcode"], "left")
         if "numeric_category" in detail:
-            listed = self.tables[CATEGORIES].select(stripped("ppa").alias("numeric_category"))
-            matches = F.col("category") == F.col("numeric_category")
-            products = products.join(listed.distinct(), matches, "left").withColumn(
-                "numeric_barcode", F.when(matches, F.col("ean_regular"))
+            listed = self.tables[CATEGORIES].select(*scope, stripped("ppa").alias("category"))
+            listed = listed.distinct().withColumn("numeric_category", F.col("category"))
+            products = products.join(listed, [*scope, "category"], "left").withColumn(
+                "numeric_barcode", F.expr("IF(numeric_category IS NULL, NULL, ean_regular)")
             )
         return self.products.with_rows(products)
 
 
-def _first_store_rows(registry: DataFrame) -> DataFrame:
-    stores = first_per_key(registry, ["cnpj"]).drop("row_id")
+def _first_store_rows(registry: DataFrame, scope: Sequence[str]) -> DataFrame:
+    stores = first_per_key(registry, [*scope, "cnpj"]).drop("row_id")
     return stores.withColumn("chain_id", F.coalesce("cnpj_rede", "cnpj"))
 
 
-def _for_each_bu(frame: DataFrame, rules: Rules) -> DataFrame:
+def for_each_bu(frame: DataFrame, rules: Rules) -> DataFrame:
+    """Repeat each row for every ``bu`` of the programme."""
     return frame.withColumn("bu", F.explode(F.lit(list(rules.business_units))))
 
 
-def _enrolments(registry: DataFrame, rules: Rules) -> DataFrame:
-    pairs = _for_each_bu(_first_store_rows(registry), rules).where(enrolled(rules))
-    return pairs.select("cnpj", "bu", "chain_id", "tipo", "classificacao_pdv", "grupo")
+def _enrolments(registry: DataFrame, rules: Rules, scope: Sequence[str] = ()) -> DataFrame:
+    pairs = for_each_bu(_first_store_rows(registry, scope), rules).where(enrolled(rules))
+    return pairs.select(*scope, "cnpj", "bu", *STORE_COLUMNS, "grupo")
 
 
 def every_month(groups: DataFrame | None, facts: DataFrame) -> DataFrame:
@@ -240,7 +261,7 @@ def every_month(groups: DataFrame | None, facts: DataFrame) -> DataFrame:
 
 def month_grid(facts: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
     """Every BU in every month that ``facts`` span, for each group ``by``: a report without gaps."""
-    return _for_each_bu(every_month(facts.select(*by).distinct() if by else None, facts), rules)
+    return for_each_bu(every_month(facts.select(*by).distinct() if by else None, facts), rules)
 
 
 def expand_store_bus(
@@ -250,9 +271,11 @@ def expand_store_bus(
     return _enrolments(InputTables(spark, source)[REGISTRY], rules)
 
 
-def programme_sales(spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES) -> DataFrame:
+def programme_sales(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Select the sales lines that count for the programme, with their product and store."""
-    lines = Programme(spark, source, rules).lines()
+    lines = Programme.load(spark, source, rules).lines()
     return lines.select(
         "line_id",
         "ano",
@@ -279,7 +302,7 @@ def revenue_exclusion_bridge(
     Each line falls under its first outcome of ``bad_month`` (shown in month 0 of year 0),
     ``unlisted_product``, ``unregistered_store``, ``bu_not_enrolled`` and ``programme``.
     """
-    programme = Programme(spark, source, rules)
+    programme = Programme.load(spark, source, rules)
     facts = programme.matched_lines().withColumn("line_count", F.lit(1))
     sums = [F.sum("line_count").alias("line_count"), *value_totals()]
     if not programme.stores.small:

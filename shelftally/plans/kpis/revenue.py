@@ -24,7 +24,7 @@ def year_to_date(amount: Column, *series: str) -> Column:
 
 def revenue_ytd(spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Compute monthly and year-to-date revenue per BU and value type, 0 in months without sales."""
-    months = materialize(monthly_revenue(Programme(spark, source, rules).facts()))
+    months = materialize(monthly_revenue(Programme.load(spark, source, rules).facts()))
     filled = per_value_type(month_grid(months, rules).join(months, ["bu", "period"], "left"))
     return filled.select(
         "bu",
@@ -40,7 +40,7 @@ def wholesale_revenue_split(
 ) -> DataFrame:
     """Show how much revenue comes from wholesalers, who add nothing to coverage or assortment."""
     is_wholesale = in_segment(rules.wholesale_segment)
-    store_months = Programme(spark, source, rules).totals()
+    store_months = Programme.load(spark, source, rules).totals()
     months = store_months.groupBy("bu", "period").agg(
         *value_totals(),
         *value_totals("_wholesale", where=is_wholesale),
@@ -75,7 +75,7 @@ def sales_force_breakdown(
         .otherwise("seller")
     )
     groups = (
-        Programme(spark, source, rules)
+        Programme.load(spark, source, rules)
         .totals(*team)
         .groupingSets([month + team, month + team[:1], month], *month, *team)
         .agg(level.alias("level_name"), *value_totals(), F.count_distinct("cnpj").alias("buyers"))

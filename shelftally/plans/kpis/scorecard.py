@@ -53,7 +53,8 @@ def _scored(kpis: DataFrame, month: Column, value_type: str = INVOICED) -> DataF
 
 def attainment(actual: Column, goal: Column) -> list[Column]:
     """``pct_atingimento`` and ``status``. A goal of 0 is a blank cell, and so no goal at all."""
-    status = F.when(goal == 0, "SEM_META").when(actual >= goal, "ATINGIDO").otherwise("NAO_ATINGIDO")
+    reached = F.when(actual >= goal, "ATINGIDO").otherwise("NAO_ATINGIDO")
+    status = F.when(goal == 0, "SEM_META").otherwise(reached)
     return [ratio(actual * 100, goal).alias("pct_atingimento"), status.alias("status")]
 
 
@@ -64,6 +65,21 @@ def payout_band(actual: Column) -> Column:
     return F.coalesce(*reached, F.lit(0)).cast("bigint")
 
 
+def scorecard_columns(month: Column) -> list[Column]:
+    """A target row that has been joined to its ``realizado`` in ``month``, as a scorecard row."""
+    actual, goal = or_zero("realizado"), exact("ganho_100")
+    return [
+        F.col("kpi"),
+        F.col("bu"),
+        year_of(month).alias("ano"),
+        month_of(month).alias("mes_num"),
+        goal.alias("meta"),
+        actual.alias("realizado"),
+        *attainment(actual, goal),
+        payout_band(actual).alias("faixa_de_ganho"),
+    ]
+
+
 def target_scorecard(
     spark: SparkSession,
     source: Source,
@@ -75,25 +91,13 @@ def target_scorecard(
     Every row of the target sheet is judged on the latest month's invoiced values. The stored
     scorecard keeps earlier months and replaces this one.
     """
-    programme = Programme(spark, source, rules, needs=(*DETAIL_INPUTS, TARGETS))
+    programme = Programme.load(spark, source, rules, needs=(*DETAIL_INPUTS, TARGETS))
     month = F.lit(programme.latest_period()).cast("bigint")
+    actuals = _scored(kpi_table(programme, _facts_needed_from(programme, month)), month)
     # One row per KPI and business unit.
-    actuals = F.broadcast(_scored(kpi_table(programme, _facts_needed_from(programme, month)), month))
-    actual, goal = or_zero("realizado"), exact("ganho_100")
-    scorecard = programme.tables[TARGETS].join(actuals, ["kpi", "bu"], "left")
-    scorecard = scorecard.select(
-        "row_id",
-        "kpi",
-        "bu",
-        year_of(month).alias("ano"),
-        month_of(month).alias("mes_num"),
-        goal.alias("meta"),
-        actual.alias("realizado"),
-        *attainment(actual, goal),
-        payout_band(actual).alias("faixa_de_ganho"),
-    )
+    targets = programme.tables[TARGETS].join(F.broadcast(actuals), ["kpi", "bu"], "left")
     stored = publish_table(
-        scorecard,
+        targets.select("row_id", *scorecard_columns(month)),
         output_folder(spark, output_dir),
         "target_scorecard",
         partition_by=["ano", "mes_num"],
@@ -144,22 +148,19 @@ def compare_with_manufacturer_figures(
 
     The figures are the table ``manufacturer_figures`` if the source has one, and otherwise the
     full-payout goals of the target sheet; ``figure_kind`` says which. Each KPI is recomputed under
-    other readings of the rules, and ``closest_reading`` is the one that comes nearest to the figure,
-    if any beats the standard rules. ``verdict`` is ``agrees``, ``explained`` (that reading gives
-    exactly the figure), ``narrowed``, ``unexplained``, or ``not_computed`` for an unknown KPI or BU.
+    other readings of the rules, and ``closest_reading`` is the one that comes nearest to the
+    figure, if any beats the standard rules. ``verdict`` is ``agrees``, ``explained`` (that reading
+    gives exactly the figure), ``narrowed``, ``unexplained``, or ``not_computed`` for an unknown KPI
+    or BU.
     """
-    programme = Programme(spark, source, rules, needs=DETAIL_INPUTS)
+    programme = Programme.load(spark, source, rules, needs=DETAIL_INPUTS)
     month = F.lit(programme.latest_period()).cast("bigint")
     # One row per KPI and business unit.
     values = F.broadcast(_values_by_reading(programme, month))
     figure = F.col("figure")
     difference = figure - F.col("computed")
-    nearest = F.array_min(
-        F.transform(
-            "readings",
-            lambda reading: F.struct(F.abs(figure - reading.realizado).alias("miss"), reading.alias("of")),
-        )
-    )
+    with_miss = "reading -> struct(abs(figure - reading.realizado) AS miss, reading AS of)"
+    nearest = F.expr(f"array_min(transform(readings, {with_miss}))")
     closest = F.col("closest")
     verdict = (
         F.when(difference.isNull(), "not_computed")

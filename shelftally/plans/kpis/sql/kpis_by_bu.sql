@@ -4,9 +4,11 @@ FROM (
     UNION ALL
     SELECT 'FATURAMENTO_YTD', bu, ano, mes_num, tipo_vlr, valor_ytd FROM revenue_ytd
     UNION ALL
-    SELECT 'COBERTURA_PONDERADA', bu, ano, mes_num, tipo_vlr, activated_chains FROM weighted_coverage
+    SELECT 'COBERTURA_PONDERADA', bu, ano, mes_num, tipo_vlr, activated_chains
+    FROM weighted_coverage
     UNION ALL
-    SELECT 'COBERTURA_NUMERICA', bu, ano, mes_num, tipo_vlr, activated_bimester FROM numeric_coverage
+    SELECT 'COBERTURA_NUMERICA', bu, ano, mes_num, tipo_vlr, activated_bimester
+    FROM numeric_coverage
     UNION ALL
     SELECT 'SORTIMENTO_PONDERADO', bu, ano, mes_num, 'QUANTIDADE', activated_items
     FROM weighted_assortment

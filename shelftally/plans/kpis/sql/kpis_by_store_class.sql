@@ -34,7 +34,8 @@ grid AS (
 )
 SELECT
     g.classificacao_pdv,
-    coalesce(list_position(['A', 'B', 'C', 'D', 'E'], g.classificacao_pdv), 6)::BIGINT AS class_order,
+    coalesce(list_position(['A', 'B', 'C', 'D', 'E'], g.classificacao_pdv), 6)::BIGINT
+        AS class_order,
     g.kpi, g.bu, g.ano, g.mes_num, g.tipo_vlr,
     coalesce(sum(amount), 0)::DECIMAL(28, 2) AS realizado
 FROM grid g

@@ -10,7 +10,9 @@ rolling AS (
     WHERE positivado = 1
     GROUP BY ALL
 ),
-enrolled AS (SELECT bu, count(*) AS stores FROM expand_store_bus WHERE tipo = 'NUMERICA' GROUP BY bu)
+enrolled AS (
+    SELECT bu, count(*) AS stores FROM expand_store_bus WHERE tipo = 'NUMERICA' GROUP BY bu
+)
 SELECT
     bu, ano, mes_num, tipo_vlr,
     coalesce(monthly.stores, 0) AS activated_month,

@@ -19,10 +19,10 @@ COEFFICIENT_DIGITS = 6
 
 
 def _examples(programme: Programme) -> DataFrame:
-    """Each numeric store and BU as it looked before the latest month and before each training month.
+    """Each numeric store and BU as it looked before the latest month and each training month.
 
-    ``months_ago`` is 0 for the latest month. ``activated`` is that month's outcome; all other columns
-    describe earlier months only.
+    ``months_ago`` is 0 for the latest month. ``activated`` is that month's outcome; all other
+    columns describe earlier months only.
     """
     totals = programme.per_store(["period"], total("faturamento").alias("valor"))
     months = materialize(
@@ -76,13 +76,15 @@ def _features(rules: Rules) -> list[Column]:
 
 
 def _fitted_probability(training: DataFrame, features: list[Column]) -> Column:
-    """Fit a logistic regression and return it as an expression; even odds if there is no history."""
+    """Fit a logistic regression and return it as an expression; even odds without a history."""
     if training.isEmpty():
         return F.lit(0.5)
     regression = GeneralizedLinearRegression(
         family="binomial", labelCol="activated", regParam=0.01, maxIter=8, tol=1e-3
     )
-    model = regression.fit(training.select("activated", feature_vector(*features).alias("features")))
+    model = regression.fit(
+        training.select("activated", feature_vector(*features).alias("features"))
+    )
     weights = model.coefficients.toArray().round(COEFFICIENT_DIGITS).tolist()
     log_odds = F.lit(round(model.intercept, COEFFICIENT_DIGITS))
     for feature, weight in zip(features, weights):
@@ -96,13 +98,13 @@ def predict_activation(
     output_dir: str | None = None,
     rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
-    """Predict each numeric store's activation per BU in the latest month, from the months before it.
+    """Predict each numeric store's activation per BU in the latest month, from earlier months.
 
-    A logistic regression learns from the six months before, using how often and how recently a store
-    bought and its class. ``activated`` is what then happened. The mean squared error is reported
-    beside that of predicting the previous month's share for everyone.
+    A logistic regression learns from the six months before, using how often and how recently a
+    store bought and its class. ``activated`` is what then happened. The mean squared error is
+    reported beside that of predicting the previous month's share for everyone.
     """
-    examples = materialize(_examples(Programme(spark, source, rules)))
+    examples = materialize(_examples(Programme.load(spark, source, rules)))
     probability = _fitted_probability(examples.where("months_ago > 0"), _features(rules))
     scored = examples.where("months_ago = 0").withColumn("probability", probability)
     outcome, last_share = F.col("activated"), F.avg("active_in_last_1")

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from shelftally.functions.money import or_zero, ratio, total
 from shelftally.functions.months import year_and_month
 from shelftally.plans.kpis.programme import Programme
-from shelftally.plans.models.training import report_quality
+from shelftally.plans.models.training import HOLDOUT_MONTHS, report_quality
 from shelftally.rules import STANDARD_RULES, Rules
 from shelftally.session import materialize, output_folder
 from shelftally.sources.tables import Source
 
-HOLDOUT_MONTHS = 3
 # Growth is trusted up to this factor a year, and is applied over at most this many years.
 MAX_GROWTH = 1.5
 GROWTH_YEARS = 3
@@ -64,7 +63,8 @@ def _fitted_series(history: DataFrame, months_known: int, growth: float) -> Data
             }
         )
         .withColumn("kept", kept if months_known >= 12 else F.lit(0.0))
-        .selectExpr(*_SERIES, "last_value", "level", "kept * cosine AS cosine", "kept * sine AS sine")
+        .withColumns({name: F.col(name) * F.col("kept") for name in ("cosine", "sine")})
+        .select(*_SERIES, "last_value", "level", "cosine", "sine")
     )
 
 
@@ -80,7 +80,7 @@ def forecast_category_revenue(
     repeating each series' last known month.
     """
     months = materialize(
-        Programme(spark, source, rules)
+        Programme.load(spark, source, rules)
         .facts("category")
         .groupBy(*_SERIES, "period")
         .agg(total("faturamento").alias("faturamento"))

@@ -1,4 +1,4 @@
-"""Kinds of shop, found from what stores buy, and the categories that each kind suggests."""
+"""Kinds of shop, found from what stores buy."""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -6,22 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.functions.money import total
-from shelftally.functions.months import latest_period
-from shelftally.operators.joins import Dimension
-from shelftally.plans.kpis.programme import Programme, in_segment, without_wholesale
-from shelftally.plans.models.forecast import HOLDOUT_MONTHS
-from shelftally.plans.models.training import SEED, in_fixed_order, report_quality
+from shelftally.plans.kpis.programme import Programme, without_wholesale
+from shelftally.plans.models.training import SEED, in_fixed_order
 from shelftally.rules import STANDARD_RULES, Rules
 from shelftally.session import materialize, output_folder
 from shelftally.sinks.tables import publish_table
 from shelftally.sources.tables import Source
 
-TASTE_SEGMENTS = 8
-# A segment's buying rate is pulled toward the overall rate as if by this many average stores.
-PRIOR_STORES = 20
-# How much a category counts for a store that has never bought anything of its BU.
-UNTRIED_BU_WEIGHT = 0.05
-
 
 def category_mixes(amounts: DataFrame) -> DataFrame:
     """From a positive ``amount`` per store and category, each store's total and its ``mix``.
@@ -39,7 +30,8 @@ def category_mixes(amounts: DataFrame) -> DataFrame:
 
 
 def _category_names(amounts: DataFrame) -> Column:
-    return amounts.select("category").distinct().agg(F.array_sort(F.collect_list("category"))).scalar()
+    categories = amounts.select("category").distinct()
+    return categories.agg(F.array_sort(F.collect_list("category"))).scalar()
 
 
 def with_clusters(stores: DataFrame, point: Column, clusters: int, passes: int) -> DataFrame:
@@ -67,8 +59,9 @@ def cluster_stores(
     cluster's size and mean mix are published as ``cluster_profiles``.
     """
     invoiced = F.expr("vlr_faturamento > 0 AND category IS NOT NULL")
+    facts = Programme.load(spark, source, rules).facts("category", where=invoiced)
     amounts = materialize(
-        without_wholesale(Programme(spark, source, rules).facts("category", where=invoiced), rules)
+        without_wholesale(facts, rules)
         .groupBy("cnpj", "category")
         .agg(total("faturamento").alias("amount"))
     )
@@ -85,102 +78,9 @@ def cluster_stores(
     centres = profiles.groupBy("cluster_id").agg(
         F.array_sort(F.collect_list(F.struct("position", "mean_share"))).mean_share.alias("centre")
     )
-    distance = "aggregate(zip_with(mix, centre, (a, b) -> (a - b) * (a - b)), 0D, (sum, x) -> sum + x)"
+    squares = F.zip_with("mix", "centre", lambda share, mean: (share - mean) ** 2)
+    distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
     # One row per cluster.
-    return stores.join(F.broadcast(centres), "cluster_id").selectExpr(
-        "cnpj", "amount AS faturamento", "cluster_id", f"{distance} AS distance"
-    )
-
-
-def _segment_menus(purchases: DataFrame, segments: DataFrame) -> DataFrame:
-    """For each segment, every category with its BU, its ``rate`` there and its overall ``buyers``.
-
-    The rate is the share of the segment's buyers of that BU who bought the category.
-    """
-    known = purchases.join(segments, "cnpj")
-    home_bu = F.min_by("bu", F.struct(-F.col("buyers"), "bu"))
-    categories = (
-        purchases.groupBy("category", "bu")
-        .agg(F.count("*").alias("buyers"))
-        .groupBy("category")
-        .agg(home_bu.alias("bu"))
-        .join(purchases.groupBy("category").agg(F.count_distinct("cnpj").alias("buyers")), "category")
-    )
-    chosen = known.groupBy("cluster_id", "bu", "category").agg(F.count("*").alias("chose"))
-    reach = known.groupBy("cluster_id", "bu").agg(F.count_distinct("cnpj").alias("could"))
-    overall = reach.groupBy("bu").agg(F.sum("could").alias("bu_buyers"))
-    prior = F.least(F.col("buyers") / F.col("bu_buyers"), F.lit(1.0)) * PRIOR_STORES
-    rate = (F.zeroifnull("chose") + prior) / (F.zeroifnull("could") + PRIOR_STORES)
-    return (
-        categories.join(overall, "bu")
-        .withColumn("cluster_id", F.expr(f"explode(sequence(0L, {TASTE_SEGMENTS - 1}L))"))
-        .join(chosen, ["cluster_id", "bu", "category"], "left")
-        .join(reach, ["cluster_id", "bu"], "left")
-        .groupBy("cluster_id")
-        .agg(F.collect_list(F.struct("category", "bu", "buyers", rate.alias("rate"))).alias("menu"))
-    )
-
-
-def _best_offers(score: str, count: int) -> Column:
-    """The ``count`` categories of the store's menu, not yet bought, with the highest ``score``."""
-    untried = "filter(menu, offer -> NOT array_contains(bought, offer.category))"
-    ranked = f"transform({untried}, offer -> struct(-({score}) AS cost, offer.category))"
-    return F.expr(f"slice(sort_array({ranked}), 1, {count})")
-
-
-def recommend_categories(
-    spark: SparkSession,
-    source: Source,
-    output_dir: str | None = None,
-    rules: Rules = STANDARD_RULES,
-    count: int = 5,
-) -> DataFrame:
-    """Recommend to each numeric store five categories that it has not bought and its peers have.
-
-    Stores are grouped by taste, and ``score`` is the share of a store's group that buys the
-    category. The latest three months are held out; the recommendations that stores took up then are
-    reported beside those of recommending the most widely bought categories.
-    """
-    months = Programme(spark, source, rules).per_store(
-        ["period", "category"], F.count_if(F.col("quantidade") > 0).alias("lines")
-    )
-    months = materialize(months.select("cnpj", "tipo", "bu", "category", "period", "lines"))
-    held_out = F.col("held_out")
-    history = materialize(
-        months.where(in_segment(rules.numeric_segment) & F.expr("lines > 0 AND category IS NOT NULL"))
-        .withColumn("held_out", F.col("period") > latest_period(months) - HOLDOUT_MONTHS)
-        .groupBy("cnpj", "bu", "category")
-        .agg(F.sum(F.when(~held_out, F.col("lines"))).alias("lines"), F.bool_or(held_out).alias("later"))
-    )
-    earlier = F.col("lines").isNotNull()
-    purchases = history.where(earlier)
-    mixes = category_mixes(purchases.groupBy("cnpj", "category").agg(F.sum("lines").alias("amount")))
-    # Square roots keep the few best sellers from deciding every store's taste.
-    segments = with_clusters(mixes, F.transform("mix", F.sqrt), TASTE_SEGMENTS, passes=15)
-    segments = segments.select("cnpj", "cluster_id")
-    stores = history.groupBy("cnpj").agg(
-        F.collect_set(F.when(earlier, F.col("category"))).alias("bought"),
-        F.collect_set(F.when(earlier, F.col("bu"))).alias("bought_bus"),
-        F.collect_set(F.when(F.col("later"), F.col("category"))).alias("bought_later"),
-    )
-    menus = Dimension(materialize(_segment_menus(purchases, segments)), ["cluster_id"])
-    score = f"offer.rate * IF(array_contains(bought_bus, offer.bu), 1D, {UNTRIED_BU_WEIGHT}D)"
-    offers = materialize(
-        menus.attach(stores.join(segments, "cnpj"), spread_by="cnpj").select(
-            "cnpj",
-            "bought_later",
-            _best_offers(score, count).alias("offers"),
-            _best_offers("offer.buyers", count).alias("popular"),
-        )
-    )
-    report_quality(
-        offers,
-        output_folder(spark, output_dir),
-        "recommendation_model_report",
-        "hits",
-        model=F.sum(F.size(F.array_intersect("offers.category", "bought_later"))),
-        baseline=F.sum(F.size(F.array_intersect("popular.category", "bought_later"))),
-    )
-    return offers.select("cnpj", F.posexplode("offers")).selectExpr(
-        "cnpj", "pos + 1L AS rank_no", "col.category AS ppa", "-col.cost AS score"
+    return stores.join(F.broadcast(centres), "cluster_id").select(
+        "cnpj", F.col("amount").alias("faturamento"), "cluster_id", distance.alias("distance")
     )

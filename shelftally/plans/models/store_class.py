@@ -42,7 +42,8 @@ def _features() -> Column:
 def _with_prediction(buyers: DataFrame, classes: list[str]) -> DataFrame:
     """Add ``predicted_class``, one of the ``classes`` that occur among the training stores."""
     if len(classes) < 2:
-        return buyers.withColumn("predicted_class", F.lit(min(classes, default=None)).cast("string"))
+        only_class = F.lit(min(classes, default=None)).cast("string")
+        return buyers.withColumn("predicted_class", only_class)
     names = F.lit(classes)
     examples = buyers.withColumn("features", _features())
     training = examples.where("split_name = 'train'").withColumn(
@@ -75,9 +76,8 @@ def infer_store_class(
         .when(F.substring("cnpj", -1, 1).isin(*TEST_DIGITS), "test")
         .otherwise("train")
     )
-    buyers = materialize(
-        _buying_habits(tables[SALES]).join(classified, "cnpj", "left").withColumn("split_name", split)
-    )
+    buyers = _buying_habits(tables[SALES]).join(classified, "cnpj", "left")
+    buyers = materialize(buyers.withColumn("split_name", split))
     # One row per store class.
     sizes = dict(buyers.where("split_name = 'train'").groupBy("known_class").count().collect())
     predictions = _with_prediction(buyers, sorted(sizes)).select(

@@ -14,6 +14,7 @@ from shelftally.sinks.tables import publish_table
 log = logging.getLogger(__name__)
 
 SEED = 7
+HOLDOUT_MONTHS = 3
 EXAMPLES_PER_TASK = 200_000
 MIN_TASKS = 4
 

@@ -87,7 +87,8 @@ def repair_join_keys(spark: SparkSession, source: Source) -> DataFrame:
         for key, spec in KEY_TABLES.items()
     }
     on_record = stack(records, "key_kind")
-    unmatched = _sales_per_key(tables[SALES]).join(on_record, ["key_kind", "key_value"], "left_anti")
+    sold = _sales_per_key(tables[SALES])
+    unmatched = sold.join(on_record, ["key_kind", "key_value"], "left_anti")
     matches = (
         _with_repaired_form(on_record)
         .groupBy("key_kind", "repaired")
@@ -99,11 +100,12 @@ def repair_join_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _one_slip_away(buyers: DataFrame) -> DataFrame:
-    """The at most 139 other ids that one wrong digit or one swap of neighbours turns ``cnpj`` into."""
+    """The at most 139 other ids that lie one wrong digit or swap of neighbours from ``cnpj``."""
     digit, position = "CAST(new_digit AS STRING)", "CAST(slip_position AS INT)"
     before = f"left(cnpj, {position} - 1)"
     replaced = f"concat({before}, {digit}, substr(cnpj, {position} + 1))"
-    swapped = f"concat({before}, reverse(substr(cnpj, {position}, 2)), substr(cnpj, {position} + 2))"
+    neighbours = f"substr(cnpj, {position}, 2)"
+    swapped = f"concat({before}, reverse({neighbours}), substr(cnpj, {position} + 2))"
     return (
         buyers.withColumn("slip_position", F.expr(f"explode(sequence(1L, {TAX_ID_DIGITS}L))"))
         .withColumn("new_digit", F.expr("explode(array_append(sequence(0, 9), NULL))"))

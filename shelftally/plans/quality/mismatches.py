@@ -100,8 +100,8 @@ def unsold_products(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def idle_stores(spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """List the stores that never bought a BU they are enrolled in, or not in the latest two months."""
-    programme = Programme(spark, source, rules)
+    """List the enrolled stores that never bought a BU, or not in the latest two months."""
+    programme = Programme.load(spark, source, rules)
     history = programme.per_store(
         (), F.max("period").alias("period"), total("faturamento").alias("faturamento")
     )

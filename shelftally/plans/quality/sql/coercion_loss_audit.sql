@@ -20,7 +20,9 @@ texts AS (
     SELECT
         table_name, column_name, cell, count(*) AS copies,
         if(
-            regexp_matches(column_name, '^(vlr|ganho)_'), @read_money(cell), (@read_int(cell))::DOUBLE
+            regexp_matches(column_name, '^(vlr|ganho)_'),
+            @read_money(cell),
+            (@read_int(cell))::DOUBLE
         ) AS typed
     FROM cells
     GROUP BY table_name, column_name, cell

@@ -6,7 +6,8 @@ WITH raw AS (
             OR @read_int(quantidade) IS NULL AS bad_number,
         line_id > min(line_id) OVER (
             PARTITION BY source_file, ano, mes, mes_num, cnpj, codigo, ean_regular, vlr_venda,
-                vlr_faturamento, quantidade, codigo_rca, nome_rca, codigo_supervisor, nome_supervisor
+                vlr_faturamento, quantidade, codigo_rca, nome_rca,
+                codigo_supervisor, nome_supervisor
         ) AS repeated
     FROM sellout_lines
 ),

@@ -24,9 +24,7 @@ from shelftally.sources.schemas import (
     THRESHOLDS,
     TableSpec,
 )
-from shelftally.sources.tables import InputTables, Source
-
-TypedTables = InputTables | Mapping[TableSpec, DataFrame]
+from shelftally.sources.tables import InputTables, Source, TypedTables
 
 DETAIL_INPUTS = (SALES, CATALOG, REGISTRY, THRESHOLDS, FOCUS, CATEGORIES)
 

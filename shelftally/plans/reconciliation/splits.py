@@ -1,7 +1,6 @@
 """Separate the sales lines whose product or buyer is on record from all others."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelftally.functions.money import VALUE_COLUMNS, with_exact_values
 from shelftally.operators.joins import key_set

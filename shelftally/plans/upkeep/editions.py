@@ -126,11 +126,11 @@ def store_history(spark: SparkSession, source: Source, output_dir: str | None =
 def revenue_as_registered(
     spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
-    """Restate each month's revenue under the edition in force on its first day, beside today's view.
+    """Restate each month's revenue under the edition in force on its first day, beside today's.
 
     ``gained`` counts only under today's registry, and ``lost`` only under that edition.
     """
-    programme = Programme(spark, source, rules)
+    programme = Programme.load(spark, source, rules)
     editions = programme.tables[EDITIONS]
     flags = sorted({flag for _, flag in rules.enrolment})
     first_day = F.make_date(year_of(F.col("period")), month_of(F.col("period")), F.lit(1))

@@ -1,4 +1,4 @@
-"""Corrected exports. A resent file holds the complete new lines of each store-month that it names."""
+"""Corrected exports. A resent file holds the complete new lines of each store-month it names."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,7 @@ from shelftally.plans.kpis.consolidation import (
 )
 from shelftally.plans.kpis.programme import Programme
 from shelftally.rules import STANDARD_RULES, Rules
-from shelftally.session import materialize, output_folder
-from shelftally.sinks.tables import publish_table
+from shelftally.session import in_parallel, materialize, output_folder
 from shelftally.sinks.versioned import AppendTable, KeyedTable
 from shelftally.sources.schemas import RESENDS, SALES
 from shelftally.sources.tables import InputTables, Source
@@ -101,10 +100,19 @@ def merge_sales_resends(
     folder = output_folder(spark, output_dir)
     resends = tables.raw(RESENDS)
     table = stored_sales(spark, folder)
-    if table.latest_version() is None:
-        table.replace(0, _with_origin(tables[SALES], "original", "line_id"))
-    publish_table(rejected_resends(resends), folder, "rejected_resends")
-    merge_resends_into(table, accepted_resends(resends))
+    quarantine = AppendTable(spark, f"{folder}/rejected_resends", REJECTED_SCHEMA)
+
+    def merge() -> None:
+        if table.latest_version() is None:
+            table.replace(0, _with_origin(tables[SALES], "original", "line_id"))
+        merge_resends_into(table, accepted_resends(resends))
+
+    def set_aside() -> None:
+        rejected = quarantine.unseen(rejected_resends(resends), "resend_id")
+        if quarantine.latest_version() is None or not rejected.isEmpty():
+            quarantine.append(quarantine.next_version(), rejected)
+
+    in_parallel(spark, merge, set_aside)
     return table.read().drop("source_file", "received_at")
 
 
@@ -137,7 +145,7 @@ def refresh_consolidated_base(
     alone, so a refresh never reads the sales again; it does need all resends received so far. The
     changes are also kept in a log, and a refresh that finds none writes nothing.
     """
-    programme = Programme(spark, source, rules)
+    programme = Programme.load(spark, source, rules)
     folder = output_folder(spark, output_dir)
     base = KeyedTable(spark, f"{folder}/consolidated_base", CONSOLIDATED_SCHEMA, CONSOLIDATED_KEY)
     log = AppendTable(spark, f"{folder}/consolidated_changes", _CHANGE_SCHEMA, confirmed_by=base)

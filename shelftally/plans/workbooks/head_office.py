@@ -18,7 +18,7 @@ from shelftally.sources.workbooks import workbook_files
 def import_workbooks(
     spark: SparkSession, source: Source, folder: str, layout: Layout = STANDARD_LAYOUT
 ) -> dict[str, DataFrame]:
-    """Stack the inputs of all sound folders into raw tables, making ``folder`` a source for any job.
+    """Stack the sound folders' inputs into raw tables, making ``folder`` a source for any job.
 
     Row ids ascend by office, file, sheet and row, so where offices disagree the first one wins.
     """

@@ -1,4 +1,4 @@
-"""Decode the chosen workbooks once, judge their layout, and line their rows up under the headers."""
+"""Decode the chosen workbooks once, judge their layout, and line their rows up by header."""
 
 from functools import cached_property
 
@@ -60,7 +60,7 @@ class Workbooks:
 
     @cached_property
     def _layout_rows(self) -> DataFrame:
-        """The rows that mark files and sheets, and header rows with their normalized ``headers``."""
+        """The rows that mark files and sheets, and header rows with normalized ``headers``."""
         headers = F.transform(F.map_values("cells"), normalized_header)
         return self._rows.where("part = 'layout'").withColumn("headers", headers)
 
@@ -72,7 +72,7 @@ class Workbooks:
 
     @cached_property
     def file_status(self) -> DataFrame:
-        """The ``status`` of each chosen file for each of its inputs, with any decoding ``error``."""
+        """The ``status`` of each chosen file for each of its inputs, with any ``error``."""
         # Each of a file's sheets adds at most the declared headers to this set.
         found = F.flatten(F.collect_set(F.array_intersect(self.declared, "headers")))
         status = (

@@ -13,6 +13,8 @@ from shelftally.sources.workbooks import workbook_files
 
 EXTENSION = ".xlsx"
 
+_SETTINGS = "prefix string, all_files boolean, sheet string, header_row int, declared array<string>"
+
 
 def input_settings(layout: Layout) -> Column:
     """The layout as a constant map from each input's name to its settings."""
@@ -26,8 +28,7 @@ def input_settings(layout: Layout) -> Column:
         }
         for item in layout
     }
-    fields = "prefix string, all_files boolean, sheet string, header_row int, declared array<string>"
-    return F.from_json(F.lit(json.dumps(settings)), f"map<string, struct<{fields}>>")
+    return F.from_json(F.lit(json.dumps(settings)), f"map<string, struct<{_SETTINGS}>>")
 
 
 def matching_files(files: DataFrame, layout: Layout) -> DataFrame:

@@ -38,8 +38,8 @@ def read_sheets(
         skip_faulty: leave out an office whose workbook is unreadable or lacks the sheet or a
             header, instead of raising :class:`MissingInputError`.
     """
-    untyped = TableSpec(prefix, provenance={}, cells={})
-    item = WorkbookInput("sheets", untyped, prefix, sheet, header_row, (*(headers or ()),), all_files)
+    untyped, required = TableSpec(prefix, provenance={}, cells={}), tuple(headers or ())
+    item = WorkbookInput("sheets", untyped, prefix, sheet, header_row, required, all_files)
     workbooks = Workbooks(workbook_files(spark, source), (item,))
     faults = workbooks.input_status.where(~F.col("status").isin(OK, "no_file"))
     if not skip_faulty and (fault := faults.orderBy("folder").first()):

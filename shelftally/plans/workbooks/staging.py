@@ -29,6 +29,13 @@ def stack_sales_sheets(
     return _read_input(spark, source, only(layout, "sales")).drop("sheet_name")
 
 
+def stack_store_sheets(
+    spark: SparkSession, source: Source, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
+    """Stack the store sheets of the offices' current registry workbooks, below their banners."""
+    return _read_input(spark, source, only(layout, "stores")).drop("sheet_index", "sheet_name")
+
+
 def stack_catalog_files(
     spark: SparkSession, source: Source, layout: Layout = STANDARD_LAYOUT
 ) -> DataFrame:

@@ -102,6 +102,10 @@ class AppendTable(_SteppedTable):
         step = f"{self.path}/{_step_name(version, CHANGE)}"
         return self.spark.read.schema(self.schema).parquet(step)
 
+    def unseen(self, rows: DataFrame, key: str, as_of: int | None = None) -> DataFrame:
+        """Those of ``rows`` whose ``key`` the table does not hold yet."""
+        return rows.join(self.look_up(rows.select(key), as_of), key, "left_anti")
+
     def read(self, as_of: int | None = None) -> DataFrame:
         steps = self._steps(as_of)
         return self.spark.read.schema(self.schema).parquet(*steps) if steps else self.empty

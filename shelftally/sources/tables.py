@@ -80,6 +80,10 @@ class InputTables:
         raise MissingInputError(f"Input {spec.name} is missing")
 
 
+# Tables with their cells typed, by spec: those of a source, or any others with the same columns.
+TypedTables = InputTables | Mapping[TableSpec, DataFrame]
+
+
 def _declared_columns(table: DataFrame, spec: TableSpec) -> DataFrame:
     if table.dtypes == list(spec.raw_types.items()):
         return table

@@ -5,14 +5,15 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelftally import filesystem
 from shelftally.session import deal_to_tasks
 from shelftally.sources import xlsx
 from shelftally.sources.schemas import WORKBOOK_FILES
-from shelftally.sources.tables import InputTables, Source
+from shelftally.sources.tables import InputTables, MissingInputError, Source
 
 # Executors receive the decoder with their task and need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -20,6 +21,7 @@ cloudpickle.register_pickle_by_value(xlsx)
 TOP_FOLDER = "."
 ROWS_PER_BATCH = 5_000
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _DECODED_COLUMNS = {
     "sheet_index": ("bigint", pa.int64()),
     "sheet_name": ("string", pa.string()),
@@ -38,13 +40,18 @@ def workbook_files(spark: SparkSession, source: Source) -> DataFrame:
     return scan_folders(spark, str(source))
 
 
-def scan_folders(spark: SparkSession, root: str) -> DataFrame:
+def scan_folders(
+    spark: SparkSession, root: str, reader: DataFrameReader | DataStreamReader | None = None
+) -> DataFrame:
     """List a folder tree as ``folder``, ``file_name``, ``modified_at`` and ``content``.
 
     Each folder directly inside ``root`` is an office, and files that lie in ``root`` itself form
     the office ``.``. Spark does not list empty files or names that start with ``_`` or ``.``.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    if not filesystem.exists(spark, root):
+        raise MissingInputError(f"Input folder {root} is missing")
+    reader = (reader or spark.read).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    files = reader.load(root, recursiveFileLookup=True)
     skipped = len(filesystem.qualified(spark, root).rstrip("/")) + 1
     parts = F.split(F.substr("path", F.lit(skipped + 1)), "/", 2)
     return files.select(

@@ -1,8 +1,8 @@
 """Activation as the lines arrive.
 
 Totals per buyer can never expire, since a line may be months late, and one buyer may hold much of a
-batch. They are therefore kept in stored tables and updated by joins and aggregations, not by a state
-function that would receive each buyer's lines in a single task.
+batch. They are therefore kept in stored tables and updated by joins and aggregations, not by a
+state function that would receive each buyer's lines in a single task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +43,7 @@ class ActivationAlerts:
     """Running totals per weighted chain, BU and month, and the alerts that they have raised."""
 
     def __init__(self, programme: Programme, folder: str) -> None:
-        spark = programme.tables.spark
+        spark = programme.spark
         self.programme = programme
         self.lines = AppendTable(spark, f"{folder}/weighted_lines", _LINE_SCHEMA)
         self.totals = KeyedTable(spark, f"{folder}/chain_totals", _TOTAL_SCHEMA, _CHAIN_MONTH)
@@ -111,7 +111,7 @@ def stream_activation_alerts(
     it and the total at that point; ``still_active`` is false if returns have since undone it.
     """
     folder = output_folder(spark, output_dir)
-    tracker = ActivationAlerts(Programme(spark, input_dir, rules, needs=[THRESHOLDS]), folder)
+    tracker = ActivationAlerts(Programme.load(spark, input_dir, rules, needs=[THRESHOLDS]), folder)
     stream = typed_sales_stream(spark, input_dir, files_per_batch).drop(*_UNUSED_CELLS)
     catch_up(folder, activation_alerts=each_batch(stream, tracker.add))
     return tracker.totals.read().where("line_id IS NOT NULL").drop("last_arrival")
@@ -121,7 +121,7 @@ class RollingCoverage:
     """Each numeric store's total per rolling window, and the coverage that follows from them."""
 
     def __init__(self, programme: Programme, folder: str) -> None:
-        spark = programme.tables.spark
+        spark = programme.spark
         self.programme = programme
         self.stores = KeyedTable(spark, f"{folder}/store_windows", _STORE_SCHEMA, _STORE_WINDOW)
         self.coverage = KeyedTable(spark, f"{folder}/bimester_coverage", _COVERAGE_SCHEMA, _WINDOW)
@@ -173,7 +173,7 @@ def stream_bimester_coverage(
     a store out again.
     """
     folder = output_folder(spark, output_dir)
-    tracker = RollingCoverage(Programme(spark, input_dir, rules, needs=[THRESHOLDS]), folder)
+    tracker = RollingCoverage(Programme.load(spark, input_dir, rules, needs=[THRESHOLDS]), folder)
     stream = typed_sales_stream(spark, input_dir, files_per_batch).drop(*_UNUSED_CELLS)
     catch_up(folder, bimester_coverage=each_batch(stream, tracker.add))
     return tracker.coverage.read()

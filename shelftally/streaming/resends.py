@@ -55,14 +55,11 @@ def stream_resend_upserts(
     quarantine = AppendTable(spark, f"{folder}/quarantined_resends", REJECTED_SCHEMA)
     totals = KeyedTable(spark, f"{folder}/resent_store_months", _TOTAL_SCHEMA, STORE_MONTH)
 
-    def append_unseen(table: AppendTable, rows: DataFrame, batch: int) -> DataFrame:
-        seen = table.look_up(rows.select("resend_id"), as_of=batch - 1)
-        return table.append(batch, rows.join(seen, "resend_id", "left_anti"))
-
     def upsert(resends: DataFrame, batch: int) -> None:
-        append_unseen(quarantine, rejected_resends(resends), batch)
+        rejected = quarantine.unseen(rejected_resends(resends), "resend_id", as_of=batch - 1)
+        quarantine.append(batch, rejected)
         accepted = with_exact_values(accepted_resends(resends)).select(*lines.empty.columns)
-        added = append_unseen(lines, accepted.distinct(), batch)
+        added = lines.append(batch, lines.unseen(accepted, "resend_id", as_of=batch - 1).distinct())
         earlier = lines.look_up(added.select(*STORE_MONTH), as_of=batch - 1)
         totals.replace(batch, _newest_totals(added.unionByName(earlier)))
 

@@ -4,15 +4,22 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from shelftally import filesystem
-from shelftally.sources.schemas import TableSpec
-from shelftally.sources.tables import MissingInputError
+from shelftally.sources.schemas import WORKBOOK_FILES, TableSpec
+from shelftally.sources.tables import InputTables, MissingInputError
+from shelftally.sources.workbooks import scan_folders
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # A file that was copied with its old timestamp must not be skipped for its age.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def read_stream(
     spark: SparkSession, input_dir: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -26,16 +33,20 @@ def read_stream(
     if filesystem.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
         path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(input_dir)) + f"/{{{spec.name}}}.parquet"
-    reader = spark.readStream.schema(spec.raw_schema)
-    # A file that was copied with its old timestamp must not be skipped for its age.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return _file_reader(spark, files_per_batch).schema(spec.raw_schema).parquet(path)
+
+
+def workbook_stream(
+    spark: SparkSession, input_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The offices' files as they arrive in a ``workbook_files`` table, or else in the folder."""
+    if WORKBOOK_FILES in InputTables(spark, input_dir):
+        return read_stream(spark, input_dir, WORKBOOK_FILES, files_per_batch)
+    return scan_folders(spark, input_dir, _file_reader(spark, files_per_batch))
 
 
 def catch_up(folder: str, **writers: DataStreamWriter) -> None:
-    """Run the named queries side by side over all waiting input; their progress lives in ``folder``."""
+    """Run the named queries side by side over all waiting input, keeping progress in ``folder``."""
     queries = []
     try:
         for name, writer in writers.items():
@@ -49,5 +60,5 @@ def catch_up(folder: str, **writers: DataStreamWriter) -> None:
 
 
 def each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
-    """A writer that hands the new or, for an aggregate, the changed rows of each batch to ``handle``."""
+    """A writer that gives ``handle`` each batch's new rows, or an aggregate's changed ones."""
     return stream.writeStream.outputMode("update").foreachBatch(handle)

@@ -44,10 +44,11 @@ def stream_flag_sales(
 ) -> DataFrame:
     """Match each arriving line with its product and store, and route it by its ``outcome``.
 
-    Lines that count go to ``programme_lines``; all others go to ``mismatched_lines`` to be corrected.
+    Lines that count go to ``programme_lines``; all others go to ``mismatched_lines`` to be
+    corrected.
     """
     folder = output_folder(spark, output_dir)
-    programme = Programme(spark, input_dir, rules, needs=())
+    programme = Programme.load(spark, input_dir, rules, needs=())
     counted = AppendTable(spark, f"{folder}/programme_lines", _FLAGGED_SCHEMA)
     mismatched = AppendTable(spark, f"{folder}/mismatched_lines", _FLAGGED_SCHEMA)
 
@@ -84,14 +85,15 @@ def stream_monthly_revenue(
     def upsert(changed: DataFrame, batch: int) -> None:
         changed = materialize(changed)
         stored = table.read(as_of=batch - 1)
-        months = stored.drop("faturamento_ytd").join(changed, month, "left_anti").unionByName(changed)
+        unchanged = stored.drop("faturamento_ytd").join(changed, month, "left_anti")
+        months = unchanged.unionByName(changed)
         running = year_to_date(F.col("faturamento"), "bu").alias("faturamento_ytd")
         current = months.withColumn("period", period()).select(*months.columns, running)
         table.replace(batch, current.join(stored, stored.columns, "left_anti"))
 
     stream = typed_sales_stream(spark, input_dir, files_per_batch)
     totals = (
-        Programme(spark, input_dir, rules, needs=())
+        Programme.load(spark, input_dir, rules, needs=())
         .applied_to(stream)
         .lines()
         .groupBy("bu", *year_and_month())

@@ -17,4 +17,5 @@ SELECT
     in_all > 0 AND in_all >= minimum AS still_active
 FROM running
 WHERE so_far > 0 AND so_far >= minimum
-QUALIFY row_number() OVER (PARTITION BY chain_id, bu, ano, mes_num ORDER BY received_at, line_id) = 1
+QUALIFY
+    row_number() OVER (PARTITION BY chain_id, bu, ano, mes_num ORDER BY received_at, line_id) = 1

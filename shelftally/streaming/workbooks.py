@@ -8,8 +8,8 @@ from shelftally.plans.workbooks.reading import FILE, OK, Workbooks, only, typed_
 from shelftally.plans.workbooks.selection import matching_files
 from shelftally.session import materialize, output_folder
 from shelftally.sinks.versioned import AppendTable
-from shelftally.sources.schemas import SALES, STANDARD_LAYOUT, WORKBOOK_FILES, Layout
-from shelftally.streaming.runner import catch_up, each_batch, read_stream
+from shelftally.sources.schemas import SALES, STANDARD_LAYOUT, Layout
+from shelftally.streaming.runner import catch_up, each_batch, workbook_stream
 
 _FILE_SCHEMA = "folder string, file_name string"
 _LINE_SCHEMA = f"{_FILE_SCHEMA}, sheet_index bigint, row_index bigint, {SALES.typed_cell_schema}"
@@ -51,6 +51,6 @@ def stream_workbook_sales(
         entries = verdicts.join(loaded, FILE, "left").fillna(0, ["data_rows", *VALUE_COLUMNS])
         ledger.append(batch, entries)
 
-    files = read_stream(spark, input_dir, WORKBOOK_FILES, files_per_batch)
+    files = workbook_stream(spark, input_dir, files_per_batch)
     catch_up(folder, workbook_sales=each_batch(matching_files(files, (sales,)), load))
     return ledger.read()

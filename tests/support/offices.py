@@ -3,6 +3,7 @@
 import io
 import zipfile
 from datetime import datetime
+from pathlib import Path
 from xml.sax.saxutils import escape
 
 from shelftally.sources.schemas import STANDARD_LAYOUT
@@ -23,8 +24,9 @@ def package(sheets: dict[str, str], shared_strings: str = "") -> bytes:
         f'<Relationship Id="r{n}" Type="{LINKS}/worksheet" Target="worksheets/sheet{n}.xml"/>'
         for n in numbers.values()
     )
+    book = f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{tabs}</sheets></workbook>'
     members = {
-        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{tabs}</sheets></workbook>',
+        "xl/workbook.xml": book,
         "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{PACKAGE}">{links}</Relationships>',
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{shared_strings}</sst>',
     }
@@ -45,7 +47,8 @@ def grid(rows: list) -> str:
         cells = ""
         for letter, value in zip("ABCDEFGHIJKLMNOPQRSTUVWXYZ", row):
             if isinstance(value, str):
-                cells += f'<c r="{letter}{number}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
+                text = f"<is><t>{escape(value)}</t></is>"
+                cells += f'<c r="{letter}{number}" t="inlineStr">{text}</c>'
             elif value is not None:
                 cells += f'<c r="{letter}{number}"><v>{value}</v></c>'
         xml += f'<row r="{number}">{cells}</row>' if cells else ""
@@ -55,13 +58,17 @@ def grid(rows: list) -> str:
 def sheet(name: str, rows: list, headers: tuple | None = None) -> dict[str, str]:
     item = INPUTS[name]
     banner = [["Banner"], *[[]] * item.header_row][: item.header_row]
-    return {item.sheet or "Vendas": grid([*banner, item.headers if headers is None else headers, *rows])}
+    return {
+        item.sheet or "Vendas": grid([*banner, item.headers if headers is None else headers, *rows])
+    }
 
 
 def programme_sheets(catalog: list | None = None) -> dict[str, str]:
     return {
         **sheet("targets", [["FATURAMENTO", "HC", "R$", 200.555, "1,5"], [], ["X"]]),
-        **sheet("catalog", catalog or [[11, "Sabão", "HC"], [], ["012", "Molho", "FR"], [13, "Chá"]]),
+        **sheet(
+            "catalog", catalog or [[11, "Sabão", "HC"], [], ["012", "Molho", "FR"], [13, "Chá"]]
+        ),
         **sheet("thresholds", [["HC"], ["HC", 500], [None, 3], ["FR", 50.9]]),
         **sheet("focus_items", [["HC", 11, "14"]]),
         **sheet("numeric_categories", [["HC", " Molho "]]),
@@ -89,7 +96,7 @@ def sound_office() -> dict[str, bytes]:
 
 
 def files() -> list[dict]:
-    """All offices' files. Those that a folder changes or adds arrive in April, the rest in March."""
+    """All offices' files. What a folder changes or adds arrives in April, the rest in March."""
     sound = sound_office()
     headers = INPUTS["stores"].headers
     no_targets = dict(list(programme_sheets().items())[1:])
@@ -115,3 +122,12 @@ def files() -> list[dict]:
         for name, content in (sound | changed).items()
     ]
     return [*rows, {"folder": "notes", "file_name": "a.txt", "modified_at": MARCH, "content": b"x"}]
+
+
+def write_tree(root: Path, rows: list[dict]) -> str:
+    """Put files on disk, each office in a folder of its own, and return the root."""
+    for row in rows:
+        path = root / row["folder"] / row["file_name"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(row["content"])
+    return str(root)

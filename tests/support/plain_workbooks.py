@@ -15,7 +15,9 @@ BLANKS = ("", "NA", "N/A", "#N/A", "NULL", "None", "nan")
 
 
 def _text(node, tag: str) -> str:
-    return "".join(part.data for found in node.getElementsByTagName(tag) for part in found.childNodes)
+    return "".join(
+        part.data for found in node.getElementsByTagName(tag) for part in found.childNodes
+    )
 
 
 def _cells(sheet, strings: list[str]) -> dict[tuple[int, int], str]:
@@ -71,7 +73,9 @@ class Input:
         for file_name, book in self.books.items():
             for index, (name, cells) in enumerate((book or {}).items()):
                 if self.item.sheet in (None, name):
-                    headers = {c: text for (r, c), text in cells.items() if r == self.item.header_row}
+                    headers = {
+                        c: text for (r, c), text in cells.items() if r == self.item.header_row
+                    }
                     yield file_name, index, name, headers, cells
 
     @property

@@ -28,7 +28,9 @@ def add_file(folder: Path | str, name: str, rows: list[dict]) -> None:
     """Add one more Parquet file to a table; columns that a row leaves out are null."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in SPECS[name].raw_types.items()})
+    schema = pa.schema(
+        {column: ARROW_TYPES[kind] for column, kind in SPECS[name].raw_types.items()}
+    )
     part = len(list(table.iterdir()))
     pq.write_table(pa.Table.from_pylist(rows, schema), table / f"part-{part:03d}.parquet")
 
@@ -83,7 +85,9 @@ def example_rows() -> dict[str, list[dict]]:
         "bu_thresholds": [("HC", "100"), ("HC", "500"), ("FR", "50.9"), ("BW", None), ("BW", "70")],
         "focus_products": [("HC", "E1", None), ("PC", "E7", "E4")],
         "numeric_categories": [("HC", "Sabao"), ("HC", " Maionese ")],
-        "kpi_targets": [("FATURAMENTO", "HC", "R$", "1800", "900", "540"), ("FATURAMENTO", "FR", "R$")],
+        "kpi_targets": [
+            ("FATURAMENTO", "HC", "R$", "1800", "900", "540"), ("FATURAMENTO", "FR", "R$")
+        ],
         "store_registry": [
             ("C1", "R1", "1", "1", "0", "PONDERADA", "A"),
             ("C2", "R1", "1", "0", "1", "PONDERADA", "A"),
@@ -125,7 +129,7 @@ class _Mess:
     def key(self, key: str) -> str | None:
         if not self.rarely(0.1):
             return key
-        slips = (key[:5] + "7" + key[6:], key[:8] + key[9] + key[8] + key[10:])
+        slips = (key[:5] + "7" + key[6:], key[:8] + key[8:10][::-1] + key[10:])
         spellings = (f" {key}", f"{key}\n", f"{key}.0", f"{key[:2]}.{key[2:8]}/{key[8:]}")
         return self.pick(None, "", "000", key.lstrip("0"), f"0{key}", *slips, *spellings)
 
@@ -141,7 +145,9 @@ class _Mess:
 
     def line(self) -> dict:
         month = self.pick(202412, 202510, 202511, 202512, 202601, 202603)
-        received = datetime(month // 100, month % 100, 1) + timedelta(hours=self.pick(*range(0, 1500, 47)))
+        received = datetime(month // 100, month % 100, 1) + timedelta(
+            hours=self.pick(*range(0, 1500, 47))
+        )
         product = self.random.randrange(len(self.barcodes) - 2)
         units = self.pick(-2, 0, 1, 1, 2, 3, 12)
         sold = round(units * self.pick(9.99, 10, 10, 12.5, 30, 30.01, 3.33), 2)
@@ -153,7 +159,9 @@ class _Mess:
             "ano": self.number(month // 100),
             "mes": self.pick("JAN", None),
             "mes_num": self.number(month % 100) if month < 202600 else str(month % 100),
-            "cnpj": self.key(self.stores[0] if self.rarely(1 / 3) else self.pick(*self.stores[:-3])),
+            "cnpj": self.key(
+                self.stores[0] if self.rarely(1 / 3) else self.pick(*self.stores[:-3])
+            ),
             "codigo": self.number(100 + product + (product % 5 < 3 and self.rarely(0.3))),
             "ean_regular": self.key(self.barcodes[product]),
             "vlr_venda": self.number(sold),
@@ -167,7 +175,7 @@ class _Mess:
 
 
 def messy_rows(seed: int, line_count: int = 2500) -> dict[str, list[dict]]:
-    """All sheet tables with nulls, repeats and damaged cells; one store has a third of the lines."""
+    """The tables with nulls, repeats and damaged cells; one store has a third of the lines."""
     mess = _Mess(seed)
     pick, barcodes, stores = mess.pick, mess.barcodes, mess.stores
     categories = ("Sabão", " Sabão\t", "sabão", "Molho", "Chá", "Creme", None)
@@ -183,12 +191,18 @@ def messy_rows(seed: int, line_count: int = 2500) -> dict[str, list[dict]]:
     cells = {
         "store_registry": registry,
         "product_catalog": [*products, (None, "Molho", "FR"), (None, None, None)],
-        "bu_thresholds": [("HC", "40"), ("FR", "25.9"), (None, "5"), ("BW",), ("BW", "9"), ("PC ", "1")],
+        "bu_thresholds": [
+            ("HC", "40"), ("FR", "25.9"), (None, "5"), ("BW",), ("BW", "9"), ("PC ", "1")
+        ],
         "focus_products": [
-            (pick(*units), mess.key(pick(*barcodes)), pick(None, mess.key(pick(*barcodes))))
-            for _ in range(14)
-        ]
-        + [("HC", None, barcodes[11]), ("HC", barcodes[4], barcodes[12]), ("HC", "1", barcodes[12])],
+            *[
+                (pick(*units), mess.key(pick(*barcodes)), pick(None, mess.key(pick(*barcodes))))
+                for _ in range(14)
+            ],
+            ("HC", None, barcodes[11]),
+            ("HC", barcodes[4], barcodes[12]),
+            ("HC", "1", barcodes[12]),
+        ],
         "numeric_categories": [("HC", "Sabão "), ("FR", "Chá"), ("FR", "Chá"), ("PC", None)],
         "kpi_targets": [
             (kpi, bu, "R$", *[mess.number(pick(0, 1, 2, 4, 300.555)) for _ in range(3)])
@@ -213,7 +227,9 @@ def messy_rows(seed: int, line_count: int = 2500) -> dict[str, list[dict]]:
         if not mess.rarely(0.15)
     ]
     listed = numbered("store_editions", [store for _, store in editions])
-    rows["store_editions"] = [{**row, "edition_date": day} for row, (day, _) in zip(listed, editions)]
+    rows["store_editions"] = [
+        {**row, "edition_date": day} for row, (day, _) in zip(listed, editions)
+    ]
     for table in rows.values():
         mess.random.shuffle(table)
     return rows

@@ -25,7 +25,9 @@ class Expected:
     def __init__(self, source, tmp_path_factory):
         self.files = read_rows(source, "workbook_files")
         self.folders = plain.folders(self.files)
-        self.sound = {name: own for name, own in sorted(self.folders.items()) if plain.is_sound(own)}
+        self.sound = {
+            name: own for name, own in sorted(self.folders.items()) if plain.is_sound(own)
+        }
         self.new_folder = lambda: tmp_path_factory.mktemp("office")
         self.detail = cache(lambda name: self.defined("reconciliation_detail", self.sound[name]))
 
@@ -69,6 +71,11 @@ class Expected:
             for place, values in each.typed_rows():
                 yield folder, *place, *values
 
+    def stack_store_sheets(self):
+        for folder, each in self.inputs("stores", "ok"):
+            for (file_name, _, row), values in each.typed_rows():
+                yield folder, file_name, row, *values
+
     def stack_catalog_files(self):
         for folder, each in self.inputs("catalog", "ok"):
             for order, ((file_name, _, row), values) in enumerate(each.typed_rows(), start=1):
@@ -84,6 +91,12 @@ class Expected:
     def reconcile_workbook_folders(self):
         return [(folder, *row) for folder in self.sound for row in rows_of(self.detail(folder))]
 
+    def office_scorecards(self):
+        for folder, inputs in self.sound.items():
+            sheet_rows = [row for (*_, row), _ in inputs["targets"].raw_rows()]
+            for row_id, *scores in rows_of(self.defined("target_scorecard", inputs)):
+                yield folder, sheet_rows[row_id], *scores
+
     def update_changed_folders(self):
         for folder, inputs in self.folders.items():
             if folder in self.sound:
@@ -131,7 +144,9 @@ def expected(sources, tmp_path_factory):
 @pytest.fixture(scope="module")
 def actual(request, spark, spark_at_scale, sources):
     def run(job, offices):
-        return rows_of(JOBS[job](spark_at_scale if offices == "faulty" else spark, sources[offices]))
+        return rows_of(
+            JOBS[job](spark_at_scale if offices == "faulty" else spark, sources[offices])
+        )
 
     with ahead_of_time(run, selected_cases(request, "job", "offices")) as result:
         yield result
