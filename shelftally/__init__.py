@@ -1,6 +1,23 @@
-"""Sales reconciliation and incentive-programme KPIs for distributors, as Spark jobs."""
+"""Sales reconciliation and incentive-programme KPIs for distributors, as Spark jobs.
 
+The jobs are in :mod:`shelftally.jobs`. The steps exported here work on any workbook or DataFrame.
+"""
+
+from shelftally.functions.cells import apply_types
+from shelftally.functions.headers import normalize_column_names
+from shelftally.plans.workbooks.sheets import read_sheets
 from shelftally.rules import STANDARD_RULES, Rules
 from shelftally.session import build_session
+from shelftally.sinks.tables import publish_tables
+from shelftally.sinks.workbooks import export_tables
 
-__all__ = ["STANDARD_RULES", "Rules", "build_session"]
+__all__ = [
+    "STANDARD_RULES",
+    "Rules",
+    "apply_types",
+    "build_session",
+    "export_tables",
+    "normalize_column_names",
+    "publish_tables",
+    "read_sheets",
+]

@@ -1,6 +1,7 @@
 """Exact money. Typed cells are doubles that stand for whole cents; every sum is a decimal."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,18 @@ VALUE_TYPES = (SOLD, INVOICED)
 VALUE_COLUMNS = tuple(value_type.lower() for value_type in VALUE_TYPES)
 
 
-def exact(name: str) -> Column:
+def _column(amount: Column | str) -> Column:
+    return F.col(amount) if isinstance(amount, str) else amount
+
+
+def cents(amount: Column | str) -> Column:
+    """A typed money column as a whole number of cents."""
+    return F.rint(_column(amount) * 100).cast("bigint")
+
+
+def exact(amount: Column | str) -> Column:
     """A typed money column as a decimal, by way of its cents: a direct cast prints each double."""
-    cents = f"CAST(CAST(rint({name} * 100) AS BIGINT) AS DECIMAL(18, 0))"
-    return F.expr(f"CAST({cents} * 0.01BD AS {AMOUNT})")
+    return (cents(amount).cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast(AMOUNT)
 
 
 def with_exact_values(sales: DataFrame) -> DataFrame:
@@ -33,8 +42,7 @@ def or_zero(amount: Column | str) -> Column:
 
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """The exact sum over the rows that meet ``where``; 0 if there are none."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return or_zero(F.sum(amount if where is None else F.when(where, amount)))
+    return or_zero(F.sum(amount if where is None else F.when(where, _column(amount))))
 
 
 def value_totals(suffix: str = "", where: Column | None = None) -> list[Column]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.functions.cells import all_digits
+from shelftally.functions.money import cents
 from shelftally.functions.months import valid_month
 from shelftally.operators.filters import keep_where
 from shelftally.operators.joins import Dimension
@@ -46,8 +47,8 @@ def unit_price_outliers(
     of them in the year. Medians and comparisons are exact.
     """
     priced = valid_month() & all_digits("ean_regular") & F.expr("vlr_venda > 0 AND quantidade > 0")
-    cents = F.expr("CAST(rint(vlr_venda * 100) AS BIGINT)")
-    lines = keep_where(InputTables(spark, source)[SALES], priced).withColumn("cents", cents)
+    lines = keep_where(InputTables(spark, source)[SALES], priced)
+    lines = lines.withColumn("cents", cents("vlr_venda"))
     medians = Dimension(materialize(_lower_medians(lines, min_lines)), _GROUP)
     own = F.expr(f"CAST(cents AS {_WIDE}) * CAST(median_units AS {_WIDE})")
     usual = F.expr(f"CAST(median_cents AS {_WIDE}) * CAST(quantidade AS {_WIDE})")

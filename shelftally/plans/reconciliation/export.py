@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftally.functions.money import exact, total
+from shelftally.functions.money import TOTAL, exact, or_zero, total
 from shelftally.operators.ranking import number_rows
 from shelftally.plans.reconciliation.detail import (
     DETAIL_COLUMNS,
@@ -21,9 +21,8 @@ from shelftally.sinks.tables import publish_table
 from shelftally.sinks.workbooks import (
     MAX_DATA_ROWS,
     ROWS_PER_WORKBOOK,
+    Sheet,
     in_shards,
-    rendered_sheet,
-    sharded_sheet,
     sheet_totals,
     workbook_name,
     write_workbooks,
@@ -34,21 +33,19 @@ from shelftally.sources.tables import Source
 MANIFEST_TABLE = "workbook_manifest"
 
 
-def export_sheets(sheets: Sequence[DataFrame], folder: str) -> DataFrame:
+def export_sheets(sheets: Sequence[Sheet], folder: str) -> DataFrame:
     """Write detail and target sheets, and return each one's control totals as read back."""
     checked = [DETAIL_COLUMNS.index(name) for name in ("id", "faturamento")]
-    numbers = (
-        write_workbooks(sheets, folder, checked)
-        .withColumns({"id": F.col("numbers")[0], "amount": F.col("numbers")[1]})
-        .select("*", F.posexplode_outer(F.arrays_zip("id", "amount")).alias("place", "cells"))
-        .selectExpr("sheet_name", "shard", "file_name", "IF(place > 0, 0, rows) AS rows", "cells.*")
+    ids, amounts = F.col("numbers")[0].cast("array<bigint>"), F.col("numbers")[1]
+    invoiced = F.aggregate(
+        amounts, F.lit(0).cast(TOTAL), lambda so_far, amount: or_zero(so_far + exact(amount))
     )
     is_detail = F.col("sheet_name") == DETAIL_TABLE
     return sheet_totals(
-        numbers,
-        F.when(is_detail, F.min("id").cast("bigint")).alias("first_id"),
-        F.when(is_detail, F.max("id").cast("bigint")).alias("last_id"),
-        F.when(is_detail, total(exact("amount"))).alias("faturamento"),
+        write_workbooks(sheets, folder, checked),
+        F.when(is_detail, F.min(F.array_min(ids))).alias("first_id"),
+        F.when(is_detail, F.max(F.array_max(ids))).alias("last_id"),
+        F.when(is_detail, total(invoiced)).alias("faturamento"),
     )
 
 
@@ -70,7 +67,7 @@ def export_detail_workbooks(
     detail = detail.select("*", workbook_name(F.lit("detalhe")))
     targets = in_shards(number_rows(tables[TARGETS], ["row_id"], "place"), "place", MAX_DATA_ROWS)
     sheets = [
-        rendered_sheet(detail, detail.where("row_no = 2"), DETAIL_TABLE, DETAIL_HEADERS),
-        sharded_sheet(targets, "metas", TARGET_TABLE, TARGET_HEADERS),
+        Sheet(DETAIL_TABLE, DETAIL_HEADERS, detail, files=detail.where("row_no = 2")),
+        Sheet.of_shards(TARGET_TABLE, TARGET_HEADERS, targets, "metas"),
     ]
     return publish_table(export_sheets(sheets, folder), folder, MANIFEST_TABLE)

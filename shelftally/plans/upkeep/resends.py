@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelftally.functions.cells import apply_types
 from shelftally.functions.months import valid_month
+from shelftally.operators.filters import keep_where
 from shelftally.operators.joins import join_on
 from shelftally.plans.kpis.consolidation import (
     CONSOLIDATED_KEY,
@@ -43,7 +44,7 @@ def _rejection() -> Column:
 
 def accepted_resends(raw: DataFrame) -> DataFrame:
     """The resent lines that name a store and a valid month, typed."""
-    return apply_types(raw, RESENDS.cells).where(_rejection().isNull())
+    return keep_where(apply_types(raw, RESENDS.cells), _rejection().isNull())
 
 
 def rejected_resends(raw: DataFrame) -> DataFrame:
@@ -149,12 +150,12 @@ def refresh_consolidated_base(
     folder = output_folder(spark, output_dir)
     base = KeyedTable(spark, f"{folder}/consolidated_base", CONSOLIDATED_SCHEMA, CONSOLIDATED_KEY)
     log = AppendTable(spark, f"{folder}/consolidated_changes", _CHANGE_SCHEMA, confirmed_by=base)
-    resends = materialize(accepted_resends(programme.tables.raw(RESENDS)).distinct())
+    resends = accepted_resends(programme.tables.raw(RESENDS))
     if base.latest_version() is None:
         base.replace(0, consolidated_base(programme))
 
-    lines = winning_lines(resends).withColumnRenamed("resend_id", "line_id")
-    before = base.look_up(resends.select(*STORE_MONTH))
+    lines = materialize(winning_lines(resends).distinct()).withColumnRenamed("resend_id", "line_id")
+    before = base.look_up(lines.select(*STORE_MONTH))
     changes = materialize(_differences(before, consolidated_base(programme.applied_to(lines))))
     if changes.isEmpty():
         return log.empty

@@ -18,7 +18,7 @@ from shelftally.plans.reconciliation.export import MANIFEST_TABLE, export_sheets
 from shelftally.plans.workbooks.reading import OK, SOURCE_ORDER, Workbooks, typed_cells
 from shelftally.session import in_parallel, output_folder, stage
 from shelftally.sinks.tables import publish_table
-from shelftally.sinks.workbooks import ROWS_PER_WORKBOOK, in_shards, rendered_sheet, workbook_name
+from shelftally.sinks.workbooks import ROWS_PER_WORKBOOK, Sheet, in_shards, workbook_name
 from shelftally.sources.schemas import SALES, STANDARD_LAYOUT, TARGETS, Layout, TableSpec
 from shelftally.sources.tables import Source
 from shelftally.sources.workbooks import workbook_files
@@ -110,10 +110,9 @@ def export_folder_workbooks(
         rows.select("folder", "shard").union(sound).distinct().select("folder", name)
         for rows in (detail, targets)
     )
-    detail, targets = detail.select("*", name), targets.select("*", name)
     sheets = [
-        rendered_sheet(detail, detail_files, DETAIL_TABLE, DETAIL_HEADERS),
-        rendered_sheet(targets, target_files, TARGET_TABLE, TARGET_HEADERS),
+        Sheet(DETAIL_TABLE, DETAIL_HEADERS, detail.select("*", name), detail_files),
+        Sheet(TARGET_TABLE, TARGET_HEADERS, targets.select("*", name), target_files),
     ]
     totals = export_sheets(sheets, folder)
     owners = detail_files.union(target_files).distinct().withColumnRenamed("file_name", "name")

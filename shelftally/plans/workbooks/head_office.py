@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftally.operators.joins import Dimension
 from shelftally.operators.ranking import number_rows
 from shelftally.plans.kpis.dashboard import kpis_by_bu
 from shelftally.plans.workbooks.folders import report_rejected
@@ -25,7 +26,8 @@ def import_workbooks(
     files = workbook_files(spark, source)
     workbooks = Workbooks(files, layout)
     report_rejected(workbooks, folder)
-    rows = workbooks.rows_of_sound_folders().join(files.select(*FILE, "modified_at"), FILE)
+    file_times = Dimension(files.select(*FILE, "modified_at"), FILE)
+    rows = file_times.attach(workbooks.rows_of_sound_folders(), spread_by="row_index")
     rows = number_rows(rows, ["input_name", "folder", *SOURCE_ORDER], "row_id").withColumns(
         {
             "line_id": F.col("row_id"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelftally.functions.cells import apply_types
 from shelftally.functions.headers import normalized_header
+from shelftally.operators.joins import Dimension
 from shelftally.operators.unions import union_all
 from shelftally.plans.workbooks.selection import input_settings, selected_files
 from shelftally.session import materialize, stage
@@ -21,6 +22,8 @@ FILE = ["folder", "file_name"]
 ORIGIN = [*FILE, "sheet_index", "sheet_name", "row_index"]
 SOURCE_ORDER = ["file_name", "sheet_index", "row_index"]
 
+_SHEET = [*FILE, "input_name", "sheet_index"]
+
 
 class Workbooks:
     """The inputs of many folders, read side by side.
@@ -111,24 +114,30 @@ class Workbooks:
         ``wanted`` is a list of normalized headers to take the place of the declared ones. Blank
         rows, which workbooks do not store, are restored up to the last row that has a value.
         """
-        sheet = [*FILE, "input_name", "sheet_index"]
-        columns = F.map_keys("cells")
-        positions = F.transform(
-            self.declared if wanted is None else wanted,
-            lambda name: F.get(columns, (F.array_position("headers", name) - 1).cast("int")),
-        )
-        headers = self._layout_rows.where("row_index IS NOT NULL")
         first_row = F.greatest("previous_row", self._own.header_row) + 1
         stored = F.col("row_index") == F.col("stored_row")
         values = F.transform("positions", lambda position: F.col("cells")[position])
         return (
-            self._rows.where("part = 'data'")
-            .join(accepted, accepted.columns, "left_semi")
-            .join(headers.select(*sheet, positions.alias("positions")), sheet, "left")
+            self._column_positions(accepted, self.declared if wanted is None else wanted)
+            .attach(self._rows.where("part = 'data'"), spread_by="row_index")
             .withColumnRenamed("row_index", "stored_row")
             .withColumn("row_index", F.explode(F.sequence(first_row, "stored_row")))
-            .select(*sheet, "sheet_name", "row_index", F.when(stored, values).alias("values"))
+            .select(*_SHEET, "sheet_name", "row_index", F.when(stored, values).alias("values"))
+        )
+
+    def _column_positions(self, accepted: DataFrame, wanted: Column) -> Dimension:
+        """Each accepted sheet with the ``positions`` of the ``wanted`` headers, null if absent."""
+        columns = F.map_keys("cells")
+        positions = F.transform(
+            wanted, lambda name: F.get(columns, (F.array_position("headers", name) - 1).cast("int"))
+        )
+        sheets = (
+            self._layout_rows.where("sheet_index IS NOT NULL")
+            .join(accepted, accepted.columns, "left_semi")
+            .groupBy(*_SHEET)
+            .agg(F.max_by(positions, "row_index").alias("positions"))
         )
+        return Dimension(materialize(sheets), _SHEET)
 
     def rows_of_sound_inputs(self, wanted: Column | None = None) -> DataFrame:
         """The data rows of each input that is ok, whatever the state of the folder's others."""

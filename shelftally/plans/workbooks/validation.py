@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.functions.headers import normalized_header
+from shelftally.operators.joins import Dimension
 from shelftally.plans.workbooks.reading import FILE, Workbooks
 from shelftally.plans.workbooks.selection import EXTENSION
 from shelftally.session import output_folder, stage
@@ -20,11 +21,10 @@ def decode_workbook_cells(
     files = workbook_files(spark, source).where(F.col("file_name").endswith(EXTENSION))
     rows = stage(decode_rows(files.select(*FILE, "content")))
     folder = output_folder(spark, output_dir)
-    unreadable = publish_table(
-        rows.where("error IS NOT NULL").select(*FILE, "error"), folder, "unreadable_workbooks"
-    )
+    errors = rows.where("error IS NOT NULL").groupBy(*FILE).agg(F.max("error").alias("error"))
+    unreadable = Dimension(publish_table(errors, folder, "unreadable_workbooks"), FILE)
     cells = (
-        rows.join(unreadable, FILE, "left_anti")
+        unreadable.attach(rows, "left_anti", spread_by="row_index")
         .select(
             *FILE,
             "sheet_index",

@@ -1,15 +1,19 @@
-"""Write tables as many workbooks at once: Spark renders and sorts the rows, and tasks zip them.
+"""Write tables as many workbooks at once: Spark places and sorts the rows, and tasks zip them.
 
 A table is cut into shards that each fit a sheet, and one task writes each workbook. Every export
 goes to a new folder, so it can never mix with the workbooks of an earlier or a failed one.
 """
 
+import math
 import re
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
+from typing import Self
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -31,8 +35,6 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 ROWS_PER_WORKBOOK = 50_000
 MAX_DATA_ROWS = MAX_ROWS - 1
-MAX_CELL_CHARACTERS = 32_767
-ROWS_PER_PIECE = 500
 
 # What spreadsheet programs accept as the name of a tab.
 _SHEET_NAME = re.compile(r"[^\[\]:*?/\\]{1,31}")
@@ -64,96 +66,95 @@ def _shard_of_file() -> Column:
 
 def _file_number() -> Column:
     """Consecutive for the shards of one stem, and starting anywhere for each stem."""
-    return F.hash(F.rtrim("file_name", F.lit("0123456789.xls"))) + _shard_of_file()
+    stem = F.replace("file_name", F.substring_index("file_name", "-", -1))
+    return F.hash(stem) + _shard_of_file()
 
 
-def _column_letters(index: int) -> str:
-    quotient, remainder = divmod(index, 26)
-    return (_column_letters(quotient - 1) if quotient else "") + chr(ord("A") + remainder)
+def _cell_text(name: str, data_type: DataType) -> Column:
+    value = F.col(quoted(name))
+    if isinstance(data_type, (DoubleType, FloatType)):
+        value = F.when(F.abs(value) < math.inf, value)
+    return value.cast("string")
 
 
-def _cell_sql(name: str, index: int, data_type: DataType) -> str:
-    """SQL for one cell's XML, null for an empty cell. It needs the row number as ``_row``."""
-    start, value = f"""'<c r="{_column_letters(index)}', _row""", quoted(name)
-    if isinstance(data_type, (DoubleType, FloatType)):
-        value = f"IF(abs({value}) < DOUBLE('Infinity'), {value}, NULL)"
-    text = f"CAST({value} AS STRING)"
-    if isinstance(data_type, NumericType):
-        return f"""concat({start}, '"><v>', {text}, '</v></c>')"""
-    text = f"substring({text}, 1, {MAX_CELL_CHARACTERS})"
-    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
-        text = f"replace({text}, '{character}', '{entity}')"
-    opening = """'" t="inlineStr"><is><t xml:space="preserve">'"""
-    return f"concat({start}, {opening}, {text}, '</t></is></c>')"
-
-
-def _rendered_rows(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    schema = frame.schema
-    cells = [_cell_sql(name, index, schema[name].dataType) for index, name in enumerate(columns)]
-    xml = f"""concat_ws('', '<row r="', _row, '">', {", ".join(cells)}, '</row>') AS xml"""
-    numbered = frame.withColumn("_row", F.col("row_no").cast("string"))
-    return numbered.selectExpr("file_name", "row_no", xml)
-
-
-def rendered_sheet(
-    rows: DataFrame, files: DataFrame, sheet_name: str, headers: Mapping[str, str]
-) -> DataFrame:
-    """A header row for each ``file_name`` of ``files``, and the ``rows`` as sheet rows.
+@dataclass(frozen=True)
+class Sheet:
+    """A table that has been placed in the sheets of one name.
+
+    Numbers become number cells and all else text. Nulls and non-finite numbers are left empty.
 
-    Each row goes to row ``row_no`` of workbook ``file_name``, with the columns that ``headers``
-    gives a title. Numbers become number cells and all else text; nulls and non-finite numbers
-    leave the cell empty.
+    Attributes:
+        name: the name of the tab.
+        headers: the columns to write, each with its title.
+        rows: the table, with the ``file_name`` and the ``row_no``, from 2, that each row goes to.
+        files: each ``file_name`` that gets the sheet, even if only with its header row.
     """
-    if not _SHEET_NAME.fullmatch(sheet_name):
-        raise ValueError(f"{sheet_name!r} cannot be the name of a sheet")
-    titles = [F.lit(title).alias(name) for name, title in headers.items()]
-    header_rows = files.select("file_name", F.lit(1).cast("bigint").alias("row_no"), *titles)
-    rendered = union_all(_rendered_rows(part, list(headers)) for part in (header_rows, rows))
-    return rendered.withColumn("sheet_name", F.lit(sheet_name))
 
+    name: str
+    headers: Mapping[str, str]
+    rows: DataFrame
+    files: DataFrame
 
-def sharded_sheet(
-    rows: DataFrame, stem: str, sheet_name: str, headers: Mapping[str, str]
-) -> DataFrame:
-    """Render rows that are :func:`in_shards`. The first workbook is there even without rows."""
-    name = workbook_name(F.lit(stem))
-    later_shards = rows.where("row_no = 2 AND shard > 1").select("shard")
-    files = later_shards.union(rows.sparkSession.range(1, 2, numPartitions=1)).select(name)
-    return rendered_sheet(rows.select("*", name), files, sheet_name, headers)
+    def __post_init__(self) -> None:
+        if not _SHEET_NAME.fullmatch(self.name):
+            raise ValueError(f"{self.name!r} cannot be the name of a sheet")
+
+    @classmethod
+    def of_shards(cls, name: str, headers: Mapping[str, str], rows: DataFrame, stem: str) -> Self:
+        """Place rows that are :func:`in_shards`. The first workbook is there even without rows."""
+        file_name = workbook_name(F.lit(stem))
+        later_shards = rows.where("row_no = 2 AND shard > 1").select("shard")
+        shards = later_shards.union(rows.sparkSession.range(1, 2, numPartitions=1))
+        return cls(name, headers, rows.select("*", file_name), shards.select(file_name))
+
+    def number_columns(self) -> set[int]:
+        """The positions of the columns whose values are numbers."""
+        types = (self.rows.schema[name].dataType for name in self.headers)
+        return {index for index, kind in enumerate(types) if isinstance(kind, NumericType)}
+
+    def cells(self) -> DataFrame:
+        """The header rows and the data rows, each with its ``cells`` as a list of text."""
+        titles = F.lit(list(self.headers.values())).alias("cells")
+        texts = [_cell_text(name, self.rows.schema[name].dataType) for name in self.headers]
+        header_rows = self.files.select("file_name", F.lit(1).alias("row_no"), titles)
+        return header_rows.union(self.rows.select("file_name", "row_no", F.array(*texts)))
 
 
 def write_workbooks(
-    sheets: Sequence[DataFrame], folder: str, checked_columns: Sequence[int] = ()
+    sheets: Sequence[Sheet], folder: str, checked_columns: Sequence[int] = ()
 ) -> DataFrame:
-    """Write rendered sheets, in tab order, to a new folder inside ``folder``, and read them back.
+    """Write the sheets, in tab order, to a new folder inside ``folder``, and read them back.
 
     Returns one row for each stretch of each stored sheet: ``file_name``, relative to ``folder``,
     ``shard``, ``sheet_name``, its ``rows``, headers included, and in ``numbers`` a list of the
     number cells found at each of the positions ``checked_columns``.
     """
-    rows = union_all(sheet.withColumn("tab", F.lit(tab)) for tab, sheet in enumerate(sheets))
+    rows = union_all(sheet.cells().withColumn("tab", F.lit(n)) for n, sheet in enumerate(sheets))
     root = filesystem.qualified(rows.sparkSession, folder)
     export = f"workbooks-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    letters = [_column_letters(index) for index in checked_columns]
+    tabs = [(sheet.name, sheet.number_columns()) for sheet in sheets]
     schema = to_arrow_schema(StructType.fromDDL(_READ_BACK_SCHEMA))
 
-    def pieces(records: Iterator[tuple]) -> Iterator[str]:
-        while piece := "".join(map(itemgetter(2), islice(records, ROWS_PER_PIECE))):
-            yield piece
+    def rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, bytes]]:
+        for batch in batches:
+            places = zip(*batch.select(["file_name", "tab", "is_header"]).to_pydict().values())
+            start = 0
+            for (file_name, tab, is_header), size in Counter(places).items():
+                run, start = batch.slice(start, size), start + size
+                sheet_name, numbers = tabs[tab]
+                xml = xlsx.rows_xml(run["row_no"], run["cells"], () if is_header else numbers)
+                yield f"{export}/{file_name}", sheet_name, xml
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in batches for record in zip(*batch.to_pydict().values()))
-        for file_name, in_file in groupby(records, itemgetter(0)):
-            path = f"{export}/{file_name}"
-            tabs = ((name, pieces(in_tab)) for name, in_tab in groupby(in_file, itemgetter(1)))
-            xlsx.save_workbook(f"{root}/{path}", tabs)
-            stored = [(path, *stretch) for stretch in xlsx.read_back(f"{root}/{path}", letters)]
+        for path, pieces in groupby(rendered(batches), itemgetter(0)):
+            xlsx.save_workbook(f"{root}/{path}", (piece[1:] for piece in pieces))
+            stored = [(path, *part) for part in xlsx.read_back(f"{root}/{path}", checked_columns)]
             yield pa.record_batch(list(zip(*stored)), schema)
 
     stretches = (
         deal_to_tasks(rows, _file_number())
         .sortWithinPartitions("file_name", "tab", "row_no")
-        .select("file_name", "sheet_name", "xml")
+        .withColumn("is_header", F.col("row_no") == 1)
         .mapInArrow(write, _READ_BACK_SCHEMA)
     )
     return materialize(stretches).withColumn("shard", _shard_of_file())
@@ -181,5 +182,5 @@ def export_tables(
         headers = {f"cell_{index}": title for index, title in enumerate(table.columns)}
         numbered = number_rows(table.toDF(*headers), list(headers), "place")
         rows = in_shards(numbered, "place", rows_per_workbook)
-        sheets.append(sharded_sheet(rows, stem, sheet_name, headers))
+        sheets.append(Sheet.of_shards(sheet_name, headers, rows, stem))
     return sheet_totals(write_workbooks(sheets, folder))

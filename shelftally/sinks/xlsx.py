@@ -1,16 +1,22 @@
-"""The part of workbook writing that runs inside a task: zip rendered rows into a finished file."""
+"""The part of workbook writing that runs inside a task: from rows of text to a finished file."""
 
 import re
 import uuid
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import suppress
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.sax.saxutils import quoteattr
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 
+MAX_CELL_CHARACTERS = 32_767
+
 # Namespaces and media types of the Office Open XML standard.
 _SHEETS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
@@ -24,11 +30,40 @@ _UNSAFE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 _CONTROL_BYTES = bytes(code for code in range(32) if code not in b"\t\n")
 _STRETCH_BYTES = 4 * 1024 * 1024
 
-Sheet = tuple[str, Iterable[str]]
+# A sheet's name and the XML of some of its rows.
+Piece = tuple[str, bytes]
+
+
+def rows_xml(row_numbers: pa.Array, cells: pa.ListArray, number_columns: Collection[int]) -> bytes:
+    """Render equally long lists of text as sheet rows, a whole column at a time."""
+    join = pc.binary_join_element_wise
+    row, parts = row_numbers.cast(pa.string()), []
+    for index in range(len(cells[0])):
+        texts = pc.list_element(cells, index).cast(pa.string())
+        if index in number_columns:
+            content = '"><v>', texts, "</v></c>"
+        else:
+            opening = '" t="inlineStr"><is><t xml:space="preserve">'
+            content = opening, _escaped(texts), "</t></is></c>"
+        parts.append(join(f'<c r="{_column_letters(index)}', row, *content, ""))
+    rows = join('<row r="', row, '">', *parts, "</row>", "", null_handling="skip")
+    return _encoded("".join(rows.to_pylist()))
+
+
+def _escaped(texts: pa.Array) -> pa.Array:
+    texts = pc.utf8_slice_codeunits(texts, 0, MAX_CELL_CHARACTERS)
+    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+        texts = pc.replace_substring(texts, character, entity)
+    return texts
+
+
+def _column_letters(index: int) -> str:
+    quotient, remainder = divmod(index, 26)
+    return (_column_letters(quotient - 1) if quotient else "") + chr(ord("A") + remainder)
 
 
-def save_workbook(uri: str, sheets: Iterable[Sheet]) -> None:
-    """Write sheets, each a name and pieces of row XML; the file appears whole or not at all.
+def save_workbook(uri: str, pieces: Iterable[Piece]) -> None:
+    """Write the pieces of one sheet after the other; the file appears whole or not at all.
 
     The bytes go to a hidden draft that is renamed at the end, so a retried or duplicated task
     merely replaces the file with an equal one.
@@ -39,7 +74,7 @@ def save_workbook(uri: str, sheets: Iterable[Sheet]) -> None:
     system.create_dir(folder)
     try:
         with system.open_output_stream(draft) as stream:
-            _write_archive(stream, sheets)
+            _write_archive(stream, pieces)
         system.move(draft, path)
     except BaseException:
         with suppress(OSError):
@@ -47,12 +82,12 @@ def save_workbook(uri: str, sheets: Iterable[Sheet]) -> None:
         raise
 
 
-def read_back(uri: str, columns: Sequence[str]) -> Iterator[tuple[str, int, list[list[float]]]]:
+def read_back(uri: str, columns: Sequence[int]) -> Iterator[tuple[str, int, list[list[float]]]]:
     """Reopen a saved workbook: each stretch's sheet, row count and the numbers in ``columns``.
 
     Unzipping checks every byte. Our own markup is so regular that it need not be parsed for this.
     """
-    cells = [re.compile(rf'<c r="{letters}\d+"><v>([^<]+)'.encode()) for letters in columns]
+    cells = [re.compile(rf'<c r="{_column_letters(n)}\d+"><v>([^<]+)'.encode()) for n in columns]
     system, path = _locate(uri)
     with system.open_input_file(path) as file, zipfile.ZipFile(file) as archive:
         tabs = ElementTree.fromstring(archive.read("xl/workbook.xml")).iterfind(".//{*}sheet")
@@ -77,16 +112,16 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/") + path
 
 
-def _write_archive(stream: BinaryIO, sheets: Iterable[Sheet]) -> None:
+def _write_archive(stream: BinaryIO, pieces: Iterable[Piece]) -> None:
     names = []
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
-        for name, pieces in sheets:
+        for name, in_sheet in groupby(pieces, itemgetter(0)):
             names.append(name)
             member = f"xl/worksheets/sheet{len(names)}.xml"
             with archive.open(member, "w", force_zip64=True) as part:
                 part.write(f'{_DECLARATION}<worksheet xmlns="{_SHEETS}"><sheetData>'.encode())
-                for piece in pieces:
-                    part.write(_encoded(piece))
+                for _, xml in in_sheet:
+                    part.write(xml)
                 part.write(b"</sheetData></worksheet>")
         for member, xml in _index_parts(names).items():
             archive.writestr(member, _DECLARATION + xml)

@@ -20,6 +20,9 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 TOP_FOLDER = "."
 ROWS_PER_BATCH = 5_000
+# A workbook is decoded by one more task for each of this many bytes, up to a limit.
+BYTES_PER_SHARE = 2 * 1024 * 1024
+MAX_SHARES = 16
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _DECODED_COLUMNS = {
@@ -70,11 +73,12 @@ def decode_rows(files: DataFrame, sheets: Column | None = None) -> DataFrame:
     - one per sheet, with ``sheet_index`` and ``sheet_name`` but no ``row_index``;
     - one per sheet row that holds a value, with its ``cells`` by column position and the position
       of the last such row above it, or -1, as ``previous_row``;
-    - one per file, without a sheet. It has an ``error`` if the file is not an intact workbook. Rows
-      are streamed, so those that came before the damage are there too and must be discarded.
+    - at least one per file, without a sheet. It has an ``error`` if the file is not an intact
+      workbook. Rows are streamed, so some of such a file's are there too and must be discarded.
 
-    ``sheets`` gives each file's list of wanted sheet names, null for all. A workbook cannot be
-    split, so whole files are dealt to the tasks by a hash of ``folder`` and ``file_name``.
+    ``sheets`` gives each file's list of wanted sheet names, null for all. Files are dealt to the
+    tasks by a hash of ``folder`` and ``file_name``, and the sheets of a large file to several
+    tasks. A sheet cannot be split, but the format limits its rows.
     """
     carried = files.drop("content")
     names = carried.columns
@@ -82,10 +86,10 @@ def decode_rows(files: DataFrame, sheets: Column | None = None) -> DataFrame:
     arrow_types = [arrow_type for _, arrow_type in _DECODED_COLUMNS.values()]
 
     def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for position, (content, wanted) in enumerate(zip(batch["content"], batch["_sheets"])):
+        for position, (content, work) in enumerate(zip(batch["content"], batch["_work"])):
             problem = None
             try:
-                for row in xlsx.workbook_rows(content.as_py(), wanted.as_py()):
+                for row in xlsx.workbook_rows(content.as_py(), **work.as_py()):
                     yield position, *row, None
             except xlsx.UNREADABLE as error:
                 problem = f"{type(error).__name__}: {error}"
@@ -101,6 +105,12 @@ def decode_rows(files: DataFrame, sheets: Column | None = None) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(arrays, [name for name, _ in types])
 
     wanted = (F.lit(None) if sheets is None else sheets).cast("array<string>")
-    dealt = deal_to_tasks(files, F.xxhash64("folder", "file_name"))
+    shares = F.least(F.floor(F.length("content") / BYTES_PER_SHARE) + 1, F.lit(MAX_SHARES))
+    work = (
+        files.withColumn("shares", shares)
+        .withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+        .transform(deal_to_tasks, F.hash("folder", "file_name") + F.col("share"))
+        .withColumn("_work", F.struct(wanted.alias("sheets"), "share", "shares"))
+    )
     schema = ", ".join(f"{name} {ddl}" for name, ddl in types)
-    return dealt.withColumn("_sheets", wanted).mapInArrow(decode, schema)
+    return work.mapInArrow(decode, schema)

@@ -12,6 +12,7 @@ import zlib
 from collections import deque
 from collections.abc import Collection, Iterator
 from decimal import Decimal
+from itertools import islice
 from xml.etree import ElementTree
 
 MAX_ROWS = 1_048_576
@@ -41,13 +42,16 @@ _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 SheetRow = tuple[int, str, int | None, int | None, dict[int, str]]
 
 
-def workbook_rows(content: bytes, sheets: Collection[str] | None = None) -> Iterator[SheetRow]:
+def workbook_rows(
+    content: bytes, sheets: Collection[str] | None = None, share: int = 0, shares: int = 1
+) -> Iterator[SheetRow]:
     """Yield for each sheet a row without a position, then its rows that hold a value.
 
-    Sheets outside ``sheets`` give nothing but must still be intact.
+    Sheets outside ``sheets`` give nothing but must still be intact. If the tabs are dealt to
+    several ``shares``, only those of one ``share``, counted from 0, are opened.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        if damaged := archive.testzip():
+        if share == 0 and (damaged := archive.testzip()):
             raise zipfile.BadZipFile(f"Wrong checksum for {damaged}")
         book = _links(archive, "").get("officeDocument", "xl/workbook.xml")
         links = _links(archive, book)
@@ -56,7 +60,7 @@ def workbook_rows(content: bytes, sheets: Collection[str] | None = None) -> Iter
         if strings_part in archive.namelist():
             strings = [_joined_runs(item) for item in _children(archive, strings_part, "*")]
         tabs = ElementTree.fromstring(archive.read(book)).iterfind("{*}sheets/{*}sheet")
-        for sheet_index, tab in enumerate(tabs):
+        for sheet_index, tab in islice(enumerate(tabs), share, None, shares):
             attributes = {key.rpartition("}")[2]: value for key, value in tab.items()}
             name = attributes["name"]
             rows = _children(archive, links[attributes["id"]], "*/{*}sheetData")

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from shelftally.functions.cells import apply_types
 from shelftally.functions.money import exact, total, value_totals
 from shelftally.functions.months import period, period_of_date, year_and_month
+from shelftally.operators.filters import keep_where
 from shelftally.plans.kpis.programme import COUNTED, Programme
 from shelftally.plans.kpis.revenue import year_to_date
 from shelftally.rules import STANDARD_RULES, Rules
-from shelftally.session import materialize, output_folder
+from shelftally.session import in_parallel, materialize, output_folder
 from shelftally.sinks.versioned import AppendTable, KeyedTable
 from shelftally.sources.schemas import SALES
 from shelftally.streaming.runner import catch_up, each_batch, read_stream
@@ -56,8 +57,11 @@ def stream_flag_sales(
         matched = programme.applied_to(sales).matched_lines()
         lines = programme.with_outcome(matched, spread_by="line_id")
         lines = materialize(lines.select(*counted.empty.columns))
-        counted.append(batch, lines.where(F.col("outcome") == COUNTED))
-        mismatched.append(batch, lines.where(F.col("outcome") != COUNTED))
+        in_parallel(
+            spark,
+            lambda: counted.append(batch, lines.where(F.col("outcome") == COUNTED)),
+            lambda: mismatched.append(batch, lines.where(F.col("outcome") != COUNTED)),
+        )
 
     stream = typed_sales_stream(spark, input_dir, files_per_batch)
     catch_up(folder, flag_sales=each_batch(stream, route))
@@ -132,7 +136,7 @@ def stream_late_arrivals(
         # The state is saved only if the batch is computed, also when its step is already stored.
         table.replace(batch, materialize(changed))
 
-    side_table = lines.where(is_late).drop("period").writeStream.format("parquet")
+    side_table = keep_where(lines, is_late).drop("period").writeStream.format("parquet")
     catch_up(
         folder,
         weekly_arrivals=each_batch(weeks, upsert),

@@ -1,6 +1,7 @@
 """Running jobs by name, with their settings in a file."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -20,6 +21,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(f"  {name}: " in listing for name in jobs.JOBS)
 
 
+def test_every_job_is_documented():
+    catalog = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert [name for name in jobs.JOBS if f"\n| `{name}` |" not in catalog] == []
+
+
 def test_a_report_is_published_under_the_name_of_its_job(spark, example, tmp_path):
     assert run("first_threshold_per_bu", example, tmp_path, "--format", "csv") == 0
     stored = spark.read.csv(f"{tmp_path}/first_threshold_per_bu", header=True)

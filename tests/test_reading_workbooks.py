@@ -120,6 +120,13 @@ def test_no_matching_file_gives_an_empty_table(spark, price_lists):
     assert table.isEmpty()
 
 
+@pytest.mark.parametrize("job", [jobs.decode_workbook_cells, jobs.validate_workbook_folders])
+def test_sharing_a_workbook_between_tasks_changes_nothing(spark, messy, monkeypatch, job):
+    whole = job(spark, messy)
+    monkeypatch.setattr("shelftally.sources.workbooks.BYTES_PER_SHARE", 3_000)
+    assert_same_rows(job(spark, messy), whole)
+
+
 def test_a_single_folder_of_workbooks_is_an_office(spark, tmp_path):
     for name, content in sound_office().items():
         (tmp_path / name).write_bytes(content)

@@ -114,9 +114,9 @@ def test_what_no_workbook_can_hold_is_refused(spark, tmp_path, name, rows):
 
 def test_a_failed_write_leaves_no_partial_workbook(tmp_path):
     def pieces():
-        yield '<row r="1"></row>'
+        yield "Sheet", b'<row r="1"></row>'
         raise OSError("lost the input")
 
     with pytest.raises(OSError, match="lost the input"):
-        xlsx.save_workbook(f"file:{tmp_path}/book.xlsx", [("Sheet", pieces())])
+        xlsx.save_workbook(f"file:{tmp_path}/book.xlsx", pieces())
     assert not list(tmp_path.iterdir())
