@@ -1,5 +1,7 @@
 """Metadata calls on any file system that Spark can read: local, HDFS or an object store."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -19,12 +21,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names directly inside a folder; none if the folder does not exist."""
-    system, location = _locate(spark, path)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def literal_pattern(path: str) -> str:
+    """A path as a glob pattern that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def subfolders_with(spark: SparkSession, path: str, file_name: str) -> list[str]:
+    """The sorted names of the folders directly inside ``path`` that hold a file of this name."""
+    system, pattern = _locate(spark, f"{literal_pattern(path)}/*/{file_name}")
+    return sorted(file.getPath().getParent().getName() for file in system.globStatus(pattern))
 
 
 def delete_on_exit(spark: SparkSession, path: str) -> None:

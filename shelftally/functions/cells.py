@@ -116,8 +116,8 @@ def as_text(name: str, data_type: DataType) -> Column:
     value = F.col(quoted(name))
     if not isinstance(data_type, FractionalType):
         return value.cast("string")
-    whole = value.try_cast("decimal(38,0)")
-    return F.when(whole == value, whole.cast("string")).when(~F.isnan(value), value.cast("string"))
+    whole = F.when(value % 1 == 0, value.try_cast("decimal(38,0)"))
+    return F.coalesce(whole.cast("string"), F.when(~F.isnan(value), value.cast("string")))
 
 
 CONVERSIONS: dict[str, Callable[[str], Column]] = {

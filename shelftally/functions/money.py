@@ -50,6 +50,11 @@ def value_totals(suffix: str = "", where: Column | None = None) -> list[Column]:
     return [total(name, where).alias(name + suffix) for name in VALUE_COLUMNS]
 
 
+def total_units() -> Column:
+    """The sum of ``quantidade`` as a decimal, which one absurdly large cell cannot overflow."""
+    return F.sum(F.col("quantidade").cast("decimal(28,0)"))
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double; null if ``whole`` is 0."""
     return F.try_divide(part.cast("double"), whole.cast("double"))

@@ -17,6 +17,7 @@ from shelftally.plans.insights.revenue import (
     top_products_per_bu,
 )
 from shelftally.plans.kpis.assortment import numeric_assortment, weighted_assortment
+from shelftally.plans.kpis.comparison import compare_with_manufacturer_figures
 from shelftally.plans.kpis.consolidation import (
     consolidate_store_bu,
     item_activation,
@@ -40,7 +41,7 @@ from shelftally.plans.kpis.revenue import (
     sales_force_breakdown,
     wholesale_revenue_split,
 )
-from shelftally.plans.kpis.scorecard import compare_with_manufacturer_figures, target_scorecard
+from shelftally.plans.kpis.scorecard import target_scorecard
 from shelftally.plans.models.activation import predict_activation
 from shelftally.plans.models.forecast import forecast_category_revenue
 from shelftally.plans.models.recommendations import recommend_categories

@@ -14,7 +14,6 @@ BROADCAST_LIMIT_SETTING = "spark.shelftally.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 BYTES_PER_FIELD = 16
 HOT_KEY_SAMPLE = 0.02
-STREAM_SALTS = 16
 
 
 def join_on(
@@ -91,7 +90,7 @@ class Dimension:
         self.small = fits_broadcast(rows if sized_by is None else sized_by)
 
     def with_rows(self, rows: DataFrame) -> "Dimension":
-        """The same table with a few more or fewer columns, which need not be measured again."""
+        """Some of the table, or the table with a few more columns: no need to measure again."""
         other = copy.copy(self)
         other.rows = rows
         return other
@@ -122,9 +121,6 @@ class Dimension:
 
     def _with_salt_counts(self, facts: DataFrame) -> list[DataFrame]:
         """Both sides with ``_salts``, the number of tasks over which the row's key is spread."""
-        if facts.isStreaming:
-            # Rows that have yet to arrive cannot be sampled, so every key is spread alike.
-            return [side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (facts, self.rows)]
         hot = F.broadcast(materialize(self._hot_keys(facts)))
         return [
             side.join(hot, F.xxhash64(*self.keys) == F.col("_key_hash"), "left")

@@ -26,15 +26,18 @@ def activation_gap_list(
     programme = Programme.load(spark, source, rules)
     numeric = in_segment(rules.numeric_segment)
     visit = F.when(F.col("codigo_rca").isNotNull(), F.struct("period", "line_id", "codigo_rca"))
-    history = programme.per_store((), F.max("period").alias("period"), F.max(visit).alias("visit"))
-    history = materialize(history.select("cnpj", "period", "visit"))
+    months = programme.per_store(
+        ["period"], total("faturamento").alias("valor"), F.max(visit).alias("visit")
+    )
+    months = materialize(months.select("cnpj", "tipo", "bu", "period", "valor", "visit"))
+    history = months.where(numeric)
     sellers = history.groupBy("cnpj").agg(F.max("visit").codigo_rca.alias("codigo_rca"))
-    current = F.col("period") > latest_period(history) - rules.numeric_months
-    spent = programme.per_store((), total("faturamento").alias("valor"), where=current)
+    current = history.where(F.col("period") > latest_period(months) - rules.numeric_months)
+    spent = current.groupBy("cnpj", "bu").agg(total("valor").alias("valor"))
     needed = F.greatest(F.col("meta_positivada").cast(TOTAL), F.expr("0.01BD"))
     gaps = (
         programme.with_minimum(programme.enrolments().where(numeric))
-        .join(spent.select("cnpj", "bu", "valor"), ["cnpj", "bu"], "left")
+        .join(spent, ["cnpj", "bu"], "left")
         .join(sellers, "cnpj", "left")
         .withColumn("valor", or_zero("valor"))
         .withColumn("gap", (needed - F.col("valor")).cast(TOTAL))
@@ -61,7 +64,7 @@ def focus_assortment_gaps(
         programme.facts("focus_item", where=F.col("period") == F.lit(programme.latest_period()))
         .where(weighted)
         .groupBy(buyer, "bu", F.col("focus_item").alias("ean_regular"))
-        .agg(F.sum("quantidade").alias("quantidade"))
+        .agg(F.sum("quantidade").cast("bigint").alias("quantidade"))
     )
     wanted = Dimension(items.select("bu", "ean_regular"), ["bu"], sized_by=programme.tables[FOCUS])
     return (

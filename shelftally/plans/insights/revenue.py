@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelftally.functions.money import VALUE_COLUMNS, or_zero, ratio, total, value_totals
+from shelftally.functions.money import (
+    VALUE_COLUMNS,
+    or_zero,
+    ratio,
+    total,
+    total_units,
+    value_totals,
+)
 from shelftally.functions.months import year_and_month, year_of
 from shelftally.operators.joins import join_on
 from shelftally.operators.ranking import running_sums, top_per_group
@@ -27,7 +34,7 @@ def top_products_per_bu(
     products = materialize(
         programme.facts("ean_regular")
         .groupBy(*month, "ean_regular")
-        .agg(total("faturamento").alias("faturamento"), F.sum("quantidade").alias("quantidade"))
+        .agg(total("faturamento").alias("faturamento"), total_units().alias("quantidade"))
     )
     months = products.groupBy(*month).agg(total("faturamento").alias("month_total"))
     return (
@@ -40,7 +47,7 @@ def top_products_per_bu(
             "rank_no",
             "ean_regular",
             "faturamento",
-            "quantidade",
+            F.col("quantidade").cast("bigint"),
             ratio(F.col("faturamento"), F.col("month_total")).alias("revenue_share"),
             "sortimento",
         )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftally.functions.money import total_units
 from shelftally.functions.months import in_rolling_windows, year_and_month
 from shelftally.plans.kpis.programme import Programme, in_segment, month_grid
 from shelftally.rules import STANDARD_RULES, Rules
@@ -19,7 +20,7 @@ def weighted_item_counts(programme: Programme, facts: DataFrame, *by: str) -> Da
     return (
         facts.where(in_segment(rules.weighted_segment) & F.col("focus_item").isNotNull())
         .groupBy(*month, rules.weighted_unit, "focus_item")
-        .agg(F.sum("quantidade").alias("units"))
+        .agg(total_units().alias("units"))
         .where(F.col("units") >= rules.min_units)
         .groupBy(*month)
         .agg(
@@ -37,7 +38,7 @@ def numeric_category_counts(programme: Programme, facts: DataFrame, *by: str) ->
         facts.where(in_segment(rules.numeric_segment) & F.col("numeric_category").isNotNull())
         .transform(in_rolling_windows, rules.numeric_months)
         .groupBy(*window, "cnpj", *NUMERIC_DETAIL)
-        .agg(F.sum("quantidade").alias("units"))
+        .agg(total_units().alias("units"))
         .where(F.col("units") >= rules.min_units)
         .groupBy(*window)
         .agg(

@@ -100,8 +100,8 @@ def item_activation(
         "ean_regular",
         *year_and_month(),
         "bu",
-        "quantidade",
+        F.col("quantidade").cast("bigint"),
         (F.col("quantidade") >= rules.min_units).cast("bigint").alias("positivado"),
-        F.col("rolling").alias("quantidade_bimestre"),
+        F.col("rolling").cast("bigint").alias("quantidade_bimestre"),
         (F.col("rolling") >= rules.min_units).cast("bigint").alias("positivado_bimestre"),
     )

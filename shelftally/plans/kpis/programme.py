@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.functions.cells import stripped
-from shelftally.functions.money import VALUE_COLUMNS, value_totals, with_exact_values
+from shelftally.functions.money import VALUE_COLUMNS, total_units, value_totals, with_exact_values
 from shelftally.functions.months import period, year_and_month
 from shelftally.operators.filters import keep_where
 from shelftally.operators.grouping import first_per_key
@@ -112,7 +112,7 @@ class Programme:
         return self.tables[SALES] if self._sales is None else self._sales
 
     def applied_to(self, sales: DataFrame | None = None, rules: Rules | None = None) -> Self:
-        """The same products and stores for other typed sales, possibly a stream, or other rules."""
+        """The same products and stores for other typed sales, such as a batch, or other rules."""
         other = copy.copy(self)
         other.rules = rules or self.rules
         other._sales = self._sales if sales is None else sales
@@ -155,7 +155,7 @@ class Programme:
 
     def totals(self, *detail: str, where: Column | None = None) -> DataFrame:
         """Both values, the units and ``line_count`` per store, BU, ``period`` and ``detail``."""
-        units, lines = F.sum("quantidade").alias("quantidade"), F.count("*").alias("line_count")
+        units, lines = total_units().alias("quantidade"), F.count("*").alias("line_count")
         return self.per_store(("period", *detail), *value_totals(), units, lines, where=where)
 
     def facts(self, *detail: str, where: Column | None = None) -> DataFrame:

@@ -1,51 +1,30 @@
-"""The latest month's KPIs against the programme's goals and the manufacturer's own figures."""
-
-from dataclasses import replace
+"""The latest month's KPIs against the programme's goals."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftally.functions.money import INVOICED, SOLD, TOTAL, exact, or_zero, ratio
+from shelftally.functions.money import INVOICED, exact, or_zero, ratio
 from shelftally.functions.months import month_of, period, year_of
-from shelftally.operators.unions import stack
-from shelftally.plans.kpis.dashboard import (
-    NUMERIC_ASSORTMENT,
-    NUMERIC_COVERAGE,
-    REVENUE,
-    REVENUE_YTD,
-    UNITS,
-    WEIGHTED_ASSORTMENT,
-    WEIGHTED_COVERAGE,
-    kpi_facts,
-    kpi_table,
-)
-from shelftally.plans.kpis.programme import Programme, in_segment
+from shelftally.plans.kpis.dashboard import UNITS, kpi_facts, kpi_table
+from shelftally.plans.kpis.programme import Programme
 from shelftally.plans.reconciliation.detail import DETAIL_INPUTS
 from shelftally.rules import STANDARD_RULES, Rules
-from shelftally.session import materialize, output_folder
+from shelftally.session import output_folder
 from shelftally.sinks.tables import publish_table
-from shelftally.sources.schemas import FIGURES, TARGETS
-from shelftally.sources.tables import InputTables, Source
+from shelftally.sources.schemas import TARGETS
+from shelftally.sources.tables import Source
 
 # The shares of the payout, in percent, for which the target sheet sets a goal; highest first.
 PAYOUT_BANDS = (100, 50, 30)
 
-# Other ways to read the programme's rules: what each one changes, and the KPIs that it affects.
-RULE_READINGS = {
-    "stores_not_chains": ({"weighted_unit": "cnpj"}, (WEIGHTED_COVERAGE, WEIGHTED_ASSORTMENT)),
-    "single_month": ({"numeric_months": 1}, (NUMERIC_COVERAGE, NUMERIC_ASSORTMENT)),
-    "no_minimum": ({"minimum_applies": False}, (WEIGHTED_COVERAGE, NUMERIC_COVERAGE)),
-    "any_quantity": ({"min_units": 1}, (WEIGHTED_ASSORTMENT, NUMERIC_ASSORTMENT)),
-}
-
 
-def _facts_needed_from(programme: Programme, month: Column) -> DataFrame:
+def facts_needed_from(programme: Programme, month: Column) -> DataFrame:
     """Only the facts that the KPIs of ``month`` and later depend on: its year and its window."""
     first_needed = F.least(year_of(month) * 12, month - (programme.rules.numeric_months - 1))
     return kpi_facts(programme, where=F.col("period") >= first_needed)
 
 
-def _scored(kpis: DataFrame, month: Column, value_type: str = INVOICED) -> DataFrame:
+def scored_values(kpis: DataFrame, month: Column, value_type: str = INVOICED) -> DataFrame:
     """The one value per KPI and BU by which ``month`` is judged."""
     scored = kpis.where((period() == month) & F.col("tipo_vlr").isin(value_type, UNITS))
     return scored.select("kpi", "bu", "realizado")
@@ -93,7 +72,7 @@ def target_scorecard(
     """
     programme = Programme.load(spark, source, rules, needs=(*DETAIL_INPUTS, TARGETS))
     month = F.lit(programme.latest_period()).cast("bigint")
-    actuals = _scored(kpi_table(programme, _facts_needed_from(programme, month)), month)
+    actuals = scored_values(kpi_table(programme, facts_needed_from(programme, month)), month)
     # One row per KPI and business unit.
     targets = programme.tables[TARGETS].join(F.broadcast(actuals), ["kpi", "bu"], "left")
     stored = publish_table(
@@ -104,87 +83,3 @@ def target_scorecard(
         keep_other_partitions=True,
     )
     return stored.where(period().eqNullSafe(month))
-
-
-def _manufacturer_figures(tables: InputTables) -> DataFrame:
-    if FIGURES in tables:
-        figures, kind, column = tables[FIGURES], "reported", "realizado"
-    else:
-        figures, kind, column = tables[TARGETS], "goal", "ganho_100"
-    return figures.select(
-        "row_id", "kpi", "bu", F.lit(kind).alias("figure_kind"), exact(column).alias("figure")
-    )
-
-
-def _values_by_reading(programme: Programme, month: Column) -> DataFrame:
-    """Each KPI's ``computed`` value and the list of its values under the other ``readings``."""
-    rules = programme.rules
-    facts = _facts_needed_from(programme, month - 1)
-    standard = materialize(kpi_table(programme, facts))
-    retail_only = F.when(~in_segment(rules.wholesale_segment), F.col("faturamento"))
-    retail_facts = facts.withColumn("faturamento", retail_only)
-    retail = kpi_table(programme, retail_facts, kpis=(REVENUE, REVENUE_YTD))
-    readings = {
-        "sold_not_invoiced": _scored(standard, month, SOLD),
-        "previous_month": _scored(standard, month - 1),
-        "without_wholesale": _scored(retail, month),
-    }
-    for name, (changes, kpis) in RULE_READINGS.items():
-        variant = programme.applied_to(rules=replace(rules, **changes))
-        readings[name] = _scored(kpi_table(variant, facts, kpis=kpis), month)
-    others = (
-        stack(readings, "name")
-        .groupBy("kpi", "bu")
-        .agg(F.collect_list(F.struct("name", "realizado")).alias("readings"))
-    )
-    computed = _scored(standard, month).withColumnRenamed("realizado", "computed")
-    return computed.join(others, ["kpi", "bu"])
-
-
-def compare_with_manufacturer_figures(
-    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
-) -> DataFrame:
-    """Hold the latest month's KPIs against the manufacturer's figures and explain each difference.
-
-    The figures are the table ``manufacturer_figures`` if the source has one, and otherwise the
-    full-payout goals of the target sheet; ``figure_kind`` says which. Each KPI is recomputed under
-    other readings of the rules, and ``closest_reading`` is the one that comes nearest to the
-    figure, if any beats the standard rules. ``verdict`` is ``agrees``, ``explained`` (that reading
-    gives exactly the figure), ``narrowed``, ``unexplained``, or ``not_computed`` for an unknown KPI
-    or BU.
-    """
-    programme = Programme.load(spark, source, rules, needs=DETAIL_INPUTS)
-    month = F.lit(programme.latest_period()).cast("bigint")
-    # One row per KPI and business unit.
-    values = F.broadcast(_values_by_reading(programme, month))
-    figure = F.col("figure")
-    difference = figure - F.col("computed")
-    with_miss = "reading -> struct(abs(figure - reading.realizado) AS miss, reading AS of)"
-    nearest = F.expr(f"array_min(transform(readings, {with_miss}))")
-    closest = F.col("closest")
-    verdict = (
-        F.when(difference.isNull(), "not_computed")
-        .when(difference == 0, "agrees")
-        .when(closest.isNull(), "unexplained")
-        .when(closest.miss == 0, "explained")
-        .otherwise("narrowed")
-    )
-    return (
-        _manufacturer_figures(programme.tables)
-        .join(values, ["kpi", "bu"], "left")
-        .withColumn("closest", F.when(nearest.miss < F.abs(difference), nearest))
-        .select(
-            "row_id",
-            "kpi",
-            "bu",
-            year_of(month).alias("ano"),
-            month_of(month).alias("mes_num"),
-            "figure_kind",
-            "figure",
-            "computed",
-            difference.cast(TOTAL).alias("difference"),
-            verdict.alias("verdict"),
-            F.col("closest.of.name").alias("closest_reading"),
-            F.col("closest.of.realizado").alias("closest_value"),
-        )
-    )

@@ -12,7 +12,7 @@ from shelftally.plans.reconciliation.products import (
     mark_focus_items,
     mark_numeric_categories,
 )
-from shelftally.session import in_parallel, output_folder
+from shelftally.session import in_parallel, materialize, output_folder
 from shelftally.sinks.tables import publish_table
 from shelftally.sources.schemas import (
     CATALOG,
@@ -27,6 +27,8 @@ from shelftally.sources.schemas import (
 from shelftally.sources.tables import InputTables, Source, TypedTables
 
 DETAIL_INPUTS = (SALES, CATALOG, REGISTRY, THRESHOLDS, FOCUS, CATEGORIES)
+# The ids of the input rows that were paired. Together they identify a row of the detail.
+SOURCE_ROWS = ("catalog_row", "line_id", "registry_row")
 
 # The names of the two published tables and of their columns, which the dashboard relies on.
 DETAIL_TABLE = "dataFrame_principal_detalhe"
@@ -71,19 +73,14 @@ def _yes_or_no(condition: Column) -> Column:
     return F.when(condition, "SIM").otherwise("NAO")
 
 
-def _product_dimension(tables: TypedTables, scope: Sequence[str], match_nulls: bool) -> Dimension:
-    catalog = tables[CATALOG].withColumnRenamed("row_id", "catalog_row")
-    products = (
-        catalog.transform(mark_focus_items, tables[FOCUS], scope)
+def _marked_products(tables: TypedTables, scope: Sequence[str]) -> DataFrame:
+    return materialize(
+        tables[CATALOG]
+        .withColumnRenamed("row_id", "catalog_row")
+        .transform(mark_focus_items, tables[FOCUS], scope)
         .transform(mark_numeric_categories, tables[CATEGORIES], scope)
         .join(bu_minimums(tables[THRESHOLDS], scope), [*scope, "bu"], "left")
     )
-    return Dimension(products, [*scope, "ean_regular"], match_nulls, sized_by=catalog)
-
-
-def _store_dimension(tables: TypedTables, scope: Sequence[str], match_nulls: bool) -> Dimension:
-    registry = tables[REGISTRY].withColumnRenamed("row_id", "registry_row")
-    return Dimension(registry, [*scope, "cnpj"], match_nulls)
 
 
 def reconcile(
@@ -100,13 +97,21 @@ def reconcile(
     sales = tables[SALES].withColumnsRenamed(
         {"vlr_venda": "venda", "vlr_faturamento": "faturamento"}
     )
-    products, stores = in_parallel(
+
+    def with_unmatched(rows: DataFrame, key: str) -> tuple[Dimension, DataFrame]:
+        dimension = Dimension(rows, [*scope, key], match_null_keys)
+        return dimension, materialize(dimension.unmatched(sales))
+
+    registry = tables[REGISTRY].withColumnRenamed("row_id", "registry_row")
+    (products, unsold), (stores, without_sales) = in_parallel(
         sales.sparkSession,
-        lambda: _product_dimension(tables, scope, match_null_keys),
-        lambda: _store_dimension(tables, scope, match_null_keys),
+        lambda: with_unmatched(_marked_products(tables, scope), "ean_regular"),
+        lambda: with_unmatched(registry, "cnpj"),
     )
+    # An unsold product has no buyer, and so pairs with the registry rows that have no tax id.
+    unsold = unsold.withColumn("cnpj", F.lit(None).cast("string"))
+    idle = stores.with_rows(without_sales).unmatched(unsold)
 
-    unsold = products.unmatched(sales)
     with_products = (
         products.attach(sales, "left", spread_by="line_id")
         .unionByName(unsold, allowMissingColumns=True)
@@ -117,8 +122,6 @@ def reconcile(
             }
         )
     )
-    # An unsold product has no buyer, and so pairs with the registry rows that have no tax id.
-    idle = stores.unmatched(sales.unionByName(unsold, allowMissingColumns=True))
     return (
         stores.attach(with_products, "left", spread_by="line_id")
         .unionByName(idle, allowMissingColumns=True)
@@ -131,30 +134,26 @@ def reconcile(
     )
 
 
+def detail_order() -> list[Column]:
+    """The order in which ``id`` counts: by store, barcode and then the inputs' own order."""
+    return [F.asc_nulls_last(key) for key in ("cnpj", "ean_regular", *SOURCE_ROWS)]
+
+
 def numbered_detail(
     tables: TypedTables, scope: Sequence[str] = (), match_null_keys: bool = True
 ) -> DataFrame:
-    """The 30 detail columns; ``id`` counts by store, barcode and then the inputs' own order."""
-    source_order = ("catalog_row", "line_id", "registry_row")
-    order = [F.asc_nulls_last(key) for key in ("cnpj", "ean_regular", *source_order)]
+    """The 30 detail columns, with an ``id`` that counts from 1 within the ``scope``."""
     rows = reconcile(tables, scope, match_null_keys)
-    rows = rows.selectExpr(*scope, *DETAIL_COLUMNS[1:], *source_order)
-    numbered = number_rows(rows, order, "id", within=scope, drop=source_order)
+    rows = rows.selectExpr(*scope, *DETAIL_COLUMNS[1:], *SOURCE_ROWS)
+    numbered = number_rows(rows, detail_order(), "id", within=scope, drop=SOURCE_ROWS)
     return numbered.selectExpr(*scope, *DETAIL_COLUMNS)
 
 
-def publish_with_headers(
-    frame: DataFrame,
-    headers: Mapping[str, str],
-    folder: str,
-    name: str,
-    scope: Sequence[str] = (),
-    file_format: str = "parquet",
+def with_headers(
+    frame: DataFrame, headers: Mapping[str, str], scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Publish the columns under their headers, partitioned by ``scope``, and read them back."""
-    table = frame.selectExpr(*scope, *headers).toDF(*scope, *headers.values())
-    stored = publish_table(table, folder, name, partition_by=scope, file_format=file_format)
-    return stored.toDF(*scope, *headers)
+    """The ``scope`` and the columns that ``headers`` lists, under their published names."""
+    return frame.selectExpr(*scope, *headers).toDF(*scope, *headers.values())
 
 
 def reconciliation_detail(
@@ -172,14 +171,16 @@ def reconciliation_detail(
     """
     tables = detail_inputs(spark, source)
     folder = output_folder(spark, output_dir)
-    detail = numbered_detail(tables, match_null_keys=match_null_keys)
-    return publish_with_headers(detail, DETAIL_HEADERS, folder, DETAIL_TABLE, (), file_format)
+    detail = with_headers(numbered_detail(tables, match_null_keys=match_null_keys), DETAIL_HEADERS)
+    published = publish_table(detail, folder, DETAIL_TABLE, file_format=file_format)
+    return published.toDF(*DETAIL_COLUMNS)
 
 
 def publish_targets(
     spark: SparkSession, source: Source, output_dir: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Publish the programme's goals, every row as it stands, with the amounts typed as money."""
-    targets = InputTables(spark, source)[TARGETS].orderBy("row_id")
+    targets = with_headers(InputTables(spark, source)[TARGETS].orderBy("row_id"), TARGET_HEADERS)
     folder = output_folder(spark, output_dir)
-    return publish_with_headers(targets, TARGET_HEADERS, folder, TARGET_TABLE, (), file_format)
+    published = publish_table(targets, folder, TARGET_TABLE, file_format=file_format)
+    return published.toDF(*TARGET_HEADERS)

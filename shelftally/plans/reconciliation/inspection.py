@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.functions.money import VALUE_COLUMNS, exact, total
-from shelftally.operators.joins import join_on
-from shelftally.operators.ranking import top_per_group
+from shelftally.operators.joins import Dimension, join_on
+from shelftally.operators.ranking import number_rows, top_per_group
 from shelftally.plans.reconciliation.detail import (
     DETAIL_COLUMNS,
     FLAGS,
+    SOURCE_ROWS,
     detail_inputs,
-    numbered_detail,
+    detail_order,
     reconcile,
 )
+from shelftally.session import materialize
 from shelftally.sources.tables import Source
 
 
@@ -34,12 +36,22 @@ def audit_sample(spark: SparkSession, source: Source, per_stratum: int = 50) ->
     SHA-256 digests, so an auditor can redraw them. ``sample_weight`` is the number of detail rows
     that a drawn row stands for.
     """
-    detail = numbered_detail(detail_inputs(spark, source))
-    digests = detail.withColumn("digest", F.sha2(F.col("id").cast("string"), 256))
+    rows = reconcile(detail_inputs(spark, source))
+    # Only keys and flags are sorted and numbered. The other columns are fetched for the rows drawn.
+    keys = rows.select(*FLAGS, "cnpj", "ean_regular", *SOURCE_ROWS)
+    numbered = number_rows(keys, detail_order(), "id", drop=["cnpj", "ean_regular"])
+    drawn = materialize(_draw(numbered, per_stratum))
+    drawn_lines = Dimension(drawn.select("line_id"), ["line_id"], match_nulls=True)
+    sample = join_on(drawn_lines.attach(rows, "left_semi"), drawn, SOURCE_ROWS)
+    return sample.select(*DETAIL_COLUMNS, "stratum_rows", "sample_weight")
+
+
+def _draw(numbered: DataFrame, per_stratum: int) -> DataFrame:
+    digests = numbered.withColumn("digest", F.sha2(F.col("id").cast("string"), 256))
     drawn = top_per_group(digests, ["digest"], "draw", FLAGS, per_stratum)
     # Each flag is SIM, NAO or null, so there are at most 81 strata.
-    strata = F.broadcast(detail.groupBy(*FLAGS).agg(F.count("*").alias("stratum_rows")))
+    strata = F.broadcast(numbered.groupBy(*FLAGS).agg(F.count("*").alias("stratum_rows")))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(per_stratum))
     return join_on(drawn, strata, FLAGS).select(
-        *DETAIL_COLUMNS, "stratum_rows", weight.alias("sample_weight")
+        "id", *SOURCE_ROWS, "stratum_rows", weight.alias("sample_weight")
     )

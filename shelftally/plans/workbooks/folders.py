@@ -12,12 +12,12 @@ from shelftally.plans.reconciliation.detail import (
     TARGET_HEADERS,
     TARGET_TABLE,
     numbered_detail,
-    publish_with_headers,
+    with_headers,
 )
 from shelftally.plans.reconciliation.export import MANIFEST_TABLE, export_sheets
 from shelftally.plans.workbooks.reading import OK, SOURCE_ORDER, Workbooks, typed_cells
 from shelftally.session import in_parallel, output_folder, stage
-from shelftally.sinks.tables import publish_table
+from shelftally.sinks.tables import publish_table, write_table
 from shelftally.sinks.workbooks import ROWS_PER_WORKBOOK, Sheet, in_shards, workbook_name
 from shelftally.sources.schemas import SALES, STANDARD_LAYOUT, TARGETS, Layout, TableSpec
 from shelftally.sources.tables import Source
@@ -66,11 +66,14 @@ def reconcile_workbook_folders(
 
     def publish_detail() -> DataFrame:
         detail = numbered_detail(tables, PER_FOLDER)
-        return publish_with_headers(detail, DETAIL_HEADERS, folder, DETAIL_TABLE, PER_FOLDER)
+        table = with_headers(detail, DETAIL_HEADERS, PER_FOLDER)
+        return publish_table(table, folder, DETAIL_TABLE, PER_FOLDER).toDF(*detail.columns)
 
     def publish_the_rest() -> None:
         report_rejected(workbooks, folder)
-        publish_with_headers(tables[TARGETS], TARGET_HEADERS, folder, TARGET_TABLE, PER_FOLDER)
+        targets = tables[TARGETS].sortWithinPartitions("folder", "row_id")
+        table = with_headers(targets, TARGET_HEADERS, PER_FOLDER)
+        write_table(table, folder, TARGET_TABLE, PER_FOLDER)
 
     published, _ = in_parallel(spark, publish_detail, publish_the_rest)
     # Spark reads the partition of an empty name back as null.

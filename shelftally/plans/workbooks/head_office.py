@@ -52,6 +52,9 @@ def kpis_from_workbooks(
     layout: Layout = STANDARD_LAYOUT,
     rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
-    """Import the offices' raw workbooks into ``output_dir``, and compute their joint KPIs by BU."""
-    tables = import_workbooks(spark, source, output_folder(spark, output_dir), layout)
+    """Import the offices' raw workbooks as input tables, and compute their joint KPIs by BU.
+
+    The tables go to ``imported`` inside ``output_dir``, which any other job can take as its source.
+    """
+    tables = import_workbooks(spark, source, f"{output_folder(spark, output_dir)}/imported", layout)
     return kpis_by_bu(spark, tables, rules)

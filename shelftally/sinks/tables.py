@@ -21,29 +21,40 @@ FORMAT_OPTIONS = {
 }
 
 
-def publish_table(
+def write_table(
     frame: DataFrame,
     folder: str,
     name: str,
     partition_by: Sequence[str] = (),
     keep_other_partitions: bool = False,
     file_format: str = "parquet",
-) -> DataFrame:
-    """Write ``frame`` as table ``name`` and return the table as read back. A failed write raises.
+) -> None:
+    """Write ``frame`` as table ``name`` in place of an earlier one. A failed write raises.
 
     With ``keep_other_partitions``, only the partitions that ``frame`` has rows for are replaced.
     """
-    path = f"{folder}/{name}"
-    options = FORMAT_OPTIONS[file_format]
     frame.write.save(
-        path,
+        f"{folder}/{name}",
         format=file_format,
         mode="overwrite",
         partitionBy=list(partition_by),
         partitionOverwriteMode="dynamic" if keep_other_partitions else "static",
-        **options,
+        **FORMAT_OPTIONS[file_format],
     )
-    table = frame.sparkSession.read.load(path, format=file_format, schema=frame.schema, **options)
+
+
+def publish_table(
+    frame: DataFrame,
+    folder: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    keep_other_partitions: bool = False,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """:func:`write_table`, returning the table as read back."""
+    write_table(frame, folder, name, partition_by, keep_other_partitions, file_format)
+    reader = frame.sparkSession.read.schema(frame.schema).options(**FORMAT_OPTIONS[file_format])
+    table = reader.load(f"{folder}/{name}", file_format)
     return table.selectExpr(*map(quoted, frame.columns)) if partition_by else table
 
 

@@ -49,48 +49,43 @@ class _SteppedTable(ABC):
 
     def latest_version(self) -> int | None:
         """The number of the last finished step; None if there is none."""
-        names = reversed(filesystem.child_names(self.spark, self.path))
-        return next((_version_of(name) for name in names if self._finished(name)), None)
+        return max(self._finished(), default=None)
 
     def next_version(self) -> int:
-        latest = self.latest_version()
-        return 0 if latest is None else latest + 1
+        """The number after that of the last finished step."""
+        return max(self._finished(), default=-1) + 1
 
-    def has_version(self, version: int) -> bool:
-        return any(self._finished(_step_name(version, kind)) for kind in (SNAPSHOT, CHANGE))
-
-    def _finished(self, name: str) -> bool:
-        if not filesystem.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-            return False
-        return self.confirmed_by is None or self.confirmed_by.has_version(_version_of(name))
+    def _finished(self) -> dict[int, str]:
+        """The folder of each finished step, by ascending version."""
+        names = filesystem.subfolders_with(self.spark, self.path, "_SUCCESS")
+        steps = {int(name.split(".")[0]): f"{self.path}/{name}" for name in names}
+        confirmed = self.confirmed_by._finished() if self.confirmed_by else steps
+        return {version: folder for version, folder in steps.items() if version in confirmed}
 
     def _steps(self, as_of: int | None) -> list[str]:
-        """The folders of the finished steps, from the last snapshot on."""
+        """The folders of the finished steps up to ``as_of``, from the last snapshot on."""
         steps = []
-        for name in reversed(filesystem.child_names(self.spark, self.path)):
-            if self._finished(name) and (as_of is None or _version_of(name) <= as_of):
-                steps.append(f"{self.path}/{name}")
-                if name.endswith(SNAPSHOT):
-                    break
-        return steps[::-1]
+        for version, folder in self._finished().items():
+            if as_of is not None and version > as_of:
+                break
+            if folder.endswith(SNAPSHOT):
+                steps.clear()
+            steps.append(folder)
+        return steps
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
             *[f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.empty.dtypes]
         )
 
-    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        if not self.has_version(version):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.path}/{_step_name(version, kind)}", mode="overwrite")
-
-
-def _step_name(version: int, kind: str) -> str:
-    return f"{version:012d}.{kind}"
-
-
-def _version_of(step_name: str) -> int:
-    return int(step_name.split(".")[0])
+    def _write(self, version: int, kind: str, rows: DataFrame) -> str:
+        """Write a step, unless it is already finished, and return its folder."""
+        if finished := self._finished().get(version):
+            return finished
+        folder = f"{self.path}/{version:012d}.{kind}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder, mode="overwrite")
+        return folder
 
 
 class AppendTable(_SteppedTable):
@@ -98,8 +93,7 @@ class AppendTable(_SteppedTable):
 
     def append(self, version: int, rows: DataFrame) -> DataFrame:
         """Add ``rows`` as step ``version`` and return that step as stored."""
-        self._write(version, CHANGE, self._conform(rows))
-        step = f"{self.path}/{_step_name(version, CHANGE)}"
+        step = self._write(version, CHANGE, self._conform(rows))
         return self.spark.read.schema(self.schema).parquet(step)
 
     def unseen(self, rows: DataFrame, key: str, as_of: int | None = None) -> DataFrame:

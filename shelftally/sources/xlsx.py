@@ -160,6 +160,8 @@ def _unescaped(text: str) -> str:
 
 def _number_text(stored: str) -> str:
     """A whole number as plain digits, so that a barcode stored as 7.89E+12 stays a barcode."""
+    if stored.isdigit() and stored[0] in "123456789":
+        return stored
     try:
         number = Decimal(stored)
     except ArithmeticError:

@@ -18,7 +18,7 @@ from shelftally.session import materialize, output_folder
 from shelftally.sinks.versioned import AppendTable, KeyedTable
 from shelftally.sources.schemas import THRESHOLDS
 from shelftally.streaming.runner import catch_up, each_batch
-from shelftally.streaming.sales import typed_sales_stream
+from shelftally.streaming.sales import kpi_sales_stream
 
 _CHAIN_MONTH = ["chain_id", "bu", "ano", "mes_num"]
 _CHAIN_MONTH_SCHEMA = "chain_id string, bu string, ano bigint, mes_num bigint"
@@ -35,9 +35,6 @@ _WINDOW_SCHEMA = "bu string, ano bigint, mes_num bigint"
 _STORE_SCHEMA = f"cnpj string, {_WINDOW_SCHEMA}, valor decimal(28,2), activated boolean"
 _COVERAGE_SCHEMA = f"{_WINDOW_SCHEMA}, buying_stores bigint, activated_stores bigint"
 
-# A batch is handed over as finished rows, so unused columns have to be dropped before that.
-_UNUSED_CELLS = ("mes", "codigo", "codigo_rca", "nome_rca", "codigo_supervisor", "nome_supervisor")
-
 
 class ActivationAlerts:
     """Running totals per weighted chain, BU and month, and the alerts that they have raised."""
@@ -112,7 +109,7 @@ def stream_activation_alerts(
     """
     folder = output_folder(spark, output_dir)
     tracker = ActivationAlerts(Programme.load(spark, input_dir, rules, needs=[THRESHOLDS]), folder)
-    stream = typed_sales_stream(spark, input_dir, files_per_batch).drop(*_UNUSED_CELLS)
+    stream = kpi_sales_stream(spark, input_dir, files_per_batch)
     catch_up(folder, activation_alerts=each_batch(stream, tracker.add))
     return tracker.totals.read().where("line_id IS NOT NULL").drop("last_arrival")
 
@@ -174,6 +171,6 @@ def stream_bimester_coverage(
     """
     folder = output_folder(spark, output_dir)
     tracker = RollingCoverage(Programme.load(spark, input_dir, rules, needs=[THRESHOLDS]), folder)
-    stream = typed_sales_stream(spark, input_dir, files_per_batch).drop(*_UNUSED_CELLS)
+    stream = kpi_sales_stream(spark, input_dir, files_per_batch)
     catch_up(folder, bimester_coverage=each_batch(stream, tracker.add))
     return tracker.coverage.read()

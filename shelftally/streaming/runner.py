@@ -1,6 +1,5 @@
 """Read an input table as a stream of files, and run a query over it until it has caught up."""
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +31,7 @@ def read_stream(
         raise MissingInputError(f"Input {spec.name} is missing")
     if filesystem.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
-        path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(input_dir)) + f"/{{{spec.name}}}.parquet"
+        path = f"{filesystem.literal_pattern(str(input_dir))}/{{{spec.name}}}.parquet"
     return _file_reader(spark, files_per_batch).schema(spec.raw_schema).parquet(path)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.functions.cells import apply_types
-from shelftally.functions.money import exact, total, value_totals
+from shelftally.functions.money import VALUE_COLUMNS, exact, total, value_totals
 from shelftally.functions.months import period, period_of_date, year_and_month
 from shelftally.operators.filters import keep_where
 from shelftally.plans.kpis.programme import COUNTED, Programme
@@ -19,6 +19,7 @@ _TYPED_LINE_SCHEMA = (
     f"line_id bigint, source_file string, received_at timestamp_ntz, {SALES.typed_cell_schema}"
 )
 _FLAGGED_SCHEMA = f"{_TYPED_LINE_SCHEMA}, bu string, tipo string, outcome string"
+_BU_MONTH = ["bu", "ano", "mes_num"]
 _REVENUE_SCHEMA = (
     "bu string, ano bigint, mes_num bigint, line_count bigint, "
     "venda decimal(28,2), faturamento decimal(28,2), faturamento_ytd decimal(28,2)"
@@ -36,6 +37,17 @@ def typed_sales_stream(
     return apply_types(read_stream(spark, input_dir, SALES, files_per_batch), SALES.cells)
 
 
+def kpi_sales_stream(
+    spark: SparkSession, input_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The typed stream without the cells that no KPI uses.
+
+    A batch is handed over as finished rows, so Spark cannot leave them out of the scan by itself.
+    """
+    unused = ("mes", "codigo", "codigo_rca", "nome_rca", "codigo_supervisor", "nome_supervisor")
+    return typed_sales_stream(spark, input_dir, files_per_batch).drop("source_file", *unused)
+
+
 def stream_flag_sales(
     spark: SparkSession,
     input_dir: str,
@@ -79,31 +91,28 @@ def stream_monthly_revenue(
 ) -> DataFrame:
     """Keep each BU's monthly and year-to-date revenue current; a late line corrects its own month.
 
-    The stream's state is one row per BU and month, so it needs no watermark. After each batch, the
-    months whose totals or year-to-date changed are upserted into ``monthly_revenue``.
+    Each batch is summed as in the batch jobs, so a large registry meets store totals, not lines.
+    The months whose totals or year-to-date it changes are upserted into ``monthly_revenue``.
     """
     folder = output_folder(spark, output_dir)
-    month = ["bu", "ano", "mes_num"]
-    table = KeyedTable(spark, f"{folder}/monthly_revenue", _REVENUE_SCHEMA, month)
+    programme = Programme.load(spark, input_dir, rules, needs=())
+    table = KeyedTable(spark, f"{folder}/monthly_revenue", _REVENUE_SCHEMA, _BU_MONTH)
 
-    def upsert(changed: DataFrame, batch: int) -> None:
-        changed = materialize(changed)
+    def upsert(sales: DataFrame, batch: int) -> None:
+        facts = programme.applied_to(sales).facts()
         stored = table.read(as_of=batch - 1)
-        unchanged = stored.drop("faturamento_ytd").join(changed, month, "left_anti")
-        months = unchanged.unionByName(changed)
-        running = year_to_date(F.col("faturamento"), "bu").alias("faturamento_ytd")
-        current = months.withColumn("period", period()).select(*months.columns, running)
-        table.replace(batch, current.join(stored, stored.columns, "left_anti"))
+        months = (
+            facts.select("bu", *year_and_month(), "line_count", *VALUE_COLUMNS)
+            .unionByName(stored.drop("faturamento_ytd"))
+            .groupBy(*_BU_MONTH)
+            .agg(F.sum("line_count").alias("line_count"), *value_totals())
+            .withColumn("period", period())
+            .withColumn("faturamento_ytd", year_to_date(F.col("faturamento"), "bu"))
+        )
+        table.replace(batch, months.join(stored, stored.columns, "left_anti"))
 
-    stream = typed_sales_stream(spark, input_dir, files_per_batch)
-    totals = (
-        Programme.load(spark, input_dir, rules, needs=())
-        .applied_to(stream)
-        .lines()
-        .groupBy("bu", *year_and_month())
-        .agg(F.count("*").alias("line_count"), *value_totals())
-    )
-    catch_up(folder, monthly_revenue=each_batch(totals, upsert))
+    stream = kpi_sales_stream(spark, input_dir, files_per_batch)
+    catch_up(folder, monthly_revenue=each_batch(stream, upsert))
     return table.read()
 
 

@@ -95,6 +95,12 @@ def test_numbers_that_arrive_typed_become_plain_text(spark):
     ]
 
 
+def test_wide_decimals_keep_their_cents(spark):
+    frame = spark.sql("SELECT 27.75::DECIMAL(28, 2) AS amount, 12::DECIMAL(38, 18) AS code")
+    kinds = {"amount": cells.MONEY, "code": cells.TEXT}
+    assert cells.apply_types(frame, kinds).collect() == [(27.75, "12")]
+
+
 @pytest.mark.parametrize(
     ("kinds", "warning"), [({"gone": cells.INT}, "gone is absent"), ({"a": "date"}, "unknown kind")]
 )

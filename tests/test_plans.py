@@ -7,8 +7,11 @@ import pytest
 from pyspark import SparkContext
 
 from shelftally import jobs
+from shelftally.operators.joins import Dimension
+from shelftally.operators.ranking import top_per_group
 from shelftally.plans.reconciliation.detail import detail_inputs, reconcile
 from shelftally.session import in_parallel, output_folder, shared_folder, stage
+from shelftally.sources.schemas import CATALOG, REGISTRY, SALES
 
 
 @pytest.fixture
@@ -26,11 +29,16 @@ def sales_scans(plan):
     return [set(re.findall(r"(\w+)#", columns)) for columns in scans]
 
 
-def test_with_small_lookups_only_keys_of_the_sales_are_shuffled(spark, sample, plan_of):
+def test_with_small_lookups_reconciling_shuffles_no_sales_line(spark, sample, plan_of):
     plan = plan_of(reconcile(detail_inputs(spark, sample)))
     assert "FullOuter" not in plan
     assert not re.search(r"\) Exchange\nInput.*line_id", plan)
-    assert {"cnpj"} in sales_scans(plan) and {"ean_regular"} in sales_scans(plan)
+
+
+@pytest.mark.parametrize(("spec", "key"), [(REGISTRY, "cnpj"), (CATALOG, "ean_regular")])
+def test_finding_unmatched_rows_reads_only_the_key_of_the_sales(spark, sample, plan_of, spec, key):
+    tables = detail_inputs(spark, sample)
+    assert sales_scans(plan_of(Dimension(tables[spec], [key]).unmatched(tables[SALES]))) == [{key}]
 
 
 def test_with_large_lookups_the_joins_are_salted(spark_at_scale, messy, plan_of):
@@ -53,8 +61,9 @@ def test_grids_and_lookups_need_no_cross_join_or_python(spark, example, plan_of,
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(job(spark, example)))
 
 
-def test_a_sample_is_cut_down_in_each_task_before_the_shuffle(spark, example, plan_of):
-    assert re.search(r"row_number\(\), 50, Partial", plan_of(jobs.audit_sample(spark, example)))
+def test_top_rows_are_chosen_in_each_task_before_the_shuffle(spark, plan_of):
+    rows = spark.range(1_000).selectExpr("id", "id % 3 AS kind")
+    assert "row_number(), 50, Partial" in plan_of(top_per_group(rows, ["id"], "n", ["kind"], 50))
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):

@@ -6,7 +6,7 @@ import pytest
 
 from shelftally import Rules, jobs
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import example_rows, numbered, write_tables
+from tests.support.tables import example_rows, numbered, sale, write_tables
 
 Y, N = "SIM", "NAO"
 
@@ -93,6 +93,12 @@ def test_a_repeated_barcode_inflates_the_detail_but_no_kpi(spark, tmp_path, stan
     assert home_care_kpis(spark, source) == standard_kpis
 
 
+def test_absurd_quantities_do_not_fail_the_kpis(spark, tmp_path, standard_kpis):
+    rows = example_rows()
+    rows["sellout_lines"] += [sale(n, 202601, "C1", "E1", 0, units=2**63 - 1) for n in (9, 10)]
+    assert home_care_kpis(spark, write_tables(tmp_path, rows)) == standard_kpis
+
+
 @pytest.mark.parametrize(("match_null_keys", "rows"), [(True, 11), (False, 12)])
 def test_blank_stores_can_pair_with_unsold_products(spark, tmp_path, match_null_keys, rows):
     source = with_more_rows(tmp_path, "store_registry", (None, "R8"), (None, "R9"))
@@ -114,14 +120,14 @@ def test_the_manufacturers_figures_are_explained_by_other_readings(spark, tmp_pa
     )
     comparison = jobs.compare_with_manufacturer_figures(spark, source)
     assert_same_rows(
-        comparison.select("row_id", "figure_kind", "difference", "verdict", "closest_reading"),
+        comparison.select("row_id", "difference", "verdict", "closest_reading"),
         [
-            (1, "reported", 0, "agrees", None),
-            (2, "reported", -900, "explained", "without_wholesale"),
-            (3, "reported", 40, "explained", "sold_not_invoiced"),
-            (4, "reported", 1, "explained", "no_minimum"),
-            (5, "reported", Decimal("-789.5"), "narrowed", "previous_month"),
-            (6, "reported", 50, "unexplained", None),
-            (7, "reported", None, "not_computed", None),
+            (1, 0, "agrees", None),
+            (2, -900, "explained", "without_wholesale"),
+            (3, 40, "explained", "sold_not_invoiced"),
+            (4, 1, "explained", "no_minimum"),
+            (5, Decimal("-789.5"), "narrowed", "previous_month"),
+            (6, 50, "unexplained", None),
+            (7, None, "not_computed", None),
         ],
     )
