@@ -38,6 +38,8 @@ def job_options(job: Callable, settings: dict) -> dict:
     ``rules`` overrides fields of the rules, ``layout`` fields of each named workbook input, and an
     entry with the job's own name gives its further options.
     """
+    if unknown := set(settings) - {"rules", "layout", *JOBS}:
+        raise ValueError(f"There is no job or section called {', '.join(sorted(unknown))}")
     changes = settings.get("layout", {})
     if unknown := set(changes) - {item.name for item in STANDARD_LAYOUT}:
         raise ValueError(f"The layout has no input called {', '.join(sorted(unknown))}")
@@ -47,7 +49,10 @@ def job_options(job: Callable, settings: dict) -> dict:
     }
     accepted = inspect.signature(job).parameters
     options = {name: value for name, value in shared.items() if name in accepted}
-    return options | settings.get(job.__name__, {})
+    own = settings.get(job.__name__, {})
+    if unknown := set(own) - set(accepted):
+        raise ValueError(f"{job.__name__} has no option called {', '.join(sorted(unknown))}")
+    return options | own
 
 
 def _list_jobs() -> None:
@@ -68,8 +73,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = JOBS[args.job]
     accepted = inspect.signature(job).parameters
     writes_tables = "output_dir" in accepted
-    settings = json.loads(args.settings.read_text("utf-8")) if args.settings else {}
-    options = job_options(job, settings)
+    try:
+        settings = json.loads(args.settings.read_text("utf-8")) if args.settings else {}
+        options = job_options(job, settings)
+    except (OSError, TypeError, ValueError) as error:
+        parser.error(f"cannot use {args.settings}: {error}")
     if writes_tables:
         options["output_dir"] = args.output
     if writes_tables and args.format:

@@ -10,11 +10,10 @@ from shelftally.functions.months import year_and_month
 from shelftally.operators.joins import join_on
 from shelftally.operators.unions import stack
 from shelftally.plans.kpis import assortment, coverage
-from shelftally.plans.kpis.programme import STORE_COLUMNS, Programme, month_grid
+from shelftally.plans.kpis.programme import Programme, month_grid
 from shelftally.plans.kpis.revenue import monthly_revenue, year_to_date
 from shelftally.plans.reconciliation.detail import DETAIL_INPUTS
 from shelftally.rules import STANDARD_RULES, Rules
-from shelftally.session import materialize
 from shelftally.sources.tables import Source
 
 # The KPI names of the target sheet, and the value type of the two that count units.
@@ -37,11 +36,9 @@ KPI_VALUE_TYPES = {
 
 
 def kpi_facts(programme: Programme, where: Column | None = None) -> DataFrame:
-    """One pass over the sales, stored with only the columns from which every KPI follows."""
+    """One pass over the sales, stored as the totals from which every KPI follows."""
     detail = (*assortment.WEIGHTED_DETAIL, *assortment.NUMERIC_DETAIL)
-    grain = (*programme.scope, "cnpj", *STORE_COLUMNS, "bu", "period", *detail)
-    facts = programme.facts(*detail, where=where)
-    return materialize(facts.select(*grain, *VALUE_COLUMNS, "quantidade"))
+    return programme.stored_totals([*VALUE_COLUMNS, "quantidade"], *detail, where=where)
 
 
 def _monthly_actuals(

@@ -39,8 +39,8 @@ STORE_COLUMNS = ("chain_id", "tipo", "classificacao_pdv")
 
 def enrolled(rules: Rules) -> Column:
     """Whether a row's registry flags enrol its store in the row's ``bu``; never null."""
-    cases = " ".join(f"WHEN '{bu}' THEN {flag}" for bu, flag in rules.enrolment)
-    return F.expr(f"CASE bu {cases} END <=> 1")
+    flags = [F.when(F.col("bu") == bu, F.col(flag)) for bu, flag in rules.enrolment]
+    return F.coalesce(*flags).eqNullSafe(1)
 
 
 def in_segment(segment: str) -> Column:
@@ -168,10 +168,12 @@ class Programme:
         lines = self.lines(*detail).withColumn("line_count", F.lit(1).cast("bigint"))
         return lines if where is None else lines.where(where)
 
-    def stored_totals(self, measures: Sequence[str], *detail: str) -> DataFrame:
+    def stored_totals(
+        self, measures: Sequence[str], *detail: str, where: Column | None = None
+    ) -> DataFrame:
         """Some of the :meth:`totals`, stored, so that a plan can use them twice for one scan."""
         grain = (*self.scope, "cnpj", *STORE_COLUMNS, "bu", "period", *detail)
-        return materialize(self.totals(*detail).select(*grain, *measures))
+        return materialize(self.totals(*detail, where=where).select(*grain, *measures))
 
     def latest_period(self) -> int | None:
         """The last month with a programme line; None if there is none."""

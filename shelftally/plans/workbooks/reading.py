@@ -1,4 +1,4 @@
-"""Decode the chosen workbooks once, judge their layout, and line their rows up by header."""
+"""Decode the chosen workbooks once, check their layout, and line their rows up by header."""
 
 from functools import cached_property
 

@@ -9,9 +9,7 @@ from shelftally.functions.headers import normalized_name
 from shelftally.operators.joins import mark_members
 from shelftally.sources.schemas import STANDARD_LAYOUT, Layout
 from shelftally.sources.tables import Source
-from shelftally.sources.workbooks import workbook_files
-
-EXTENSION = ".xlsx"
+from shelftally.sources.workbooks import EXTENSION, workbook_files
 
 _SETTINGS = "prefix string, all_files boolean, sheet string, header_row int, declared array<string>"
 

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from shelftally.functions.headers import normalized_header
 from shelftally.operators.joins import Dimension
 from shelftally.plans.workbooks.reading import FILE, Workbooks
-from shelftally.plans.workbooks.selection import EXTENSION
 from shelftally.session import output_folder, stage
 from shelftally.sinks.tables import publish_table
 from shelftally.sources.schemas import STANDARD_LAYOUT, Layout
 from shelftally.sources.tables import Source
-from shelftally.sources.workbooks import decode_rows, workbook_files
+from shelftally.sources.workbooks import EXTENSION, decode_rows, workbook_files
 
 
 def decode_workbook_cells(

@@ -26,7 +26,7 @@ from shelftally import filesystem
 from shelftally.functions.cells import quoted
 from shelftally.operators.ranking import number_rows
 from shelftally.operators.unions import union_all
-from shelftally.session import deal_to_tasks, materialize
+from shelftally.session import materialize, shuffle_partitions
 from shelftally.sinks import xlsx
 from shelftally.sources.xlsx import MAX_ROWS
 
@@ -64,10 +64,11 @@ def _shard_of_file() -> Column:
     return F.substring_index(F.substring_index("file_name", "-", -1), ".", 1).cast("bigint")
 
 
-def _file_number() -> Column:
-    """Consecutive for the shards of one stem, and starting anywhere for each stem."""
+def _dealt_to_tasks(rows: DataFrame) -> DataFrame:
+    """Give consecutive shards to consecutive tasks; a hash would put some of a few together."""
     stem = F.replace("file_name", F.substring_index("file_name", "-", -1))
-    return F.hash(stem) + _shard_of_file()
+    tasks = shuffle_partitions(rows.sparkSession)
+    return rows.repartitionById(tasks, F.pmod(F.hash(stem) + _shard_of_file(), tasks).cast("int"))
 
 
 def _cell_text(name: str, data_type: DataType) -> Column:
@@ -152,7 +153,7 @@ def write_workbooks(
             yield pa.record_batch(list(zip(*stored)), schema)
 
     stretches = (
-        deal_to_tasks(rows, _file_number())
+        _dealt_to_tasks(rows)
         .sortWithinPartitions("file_name", "tab", "row_no")
         .withColumn("is_header", F.col("row_no") == 1)
         .mapInArrow(write, _READ_BACK_SCHEMA)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelftally import filesystem
-from shelftally.session import deal_to_tasks
 from shelftally.sources import xlsx
 from shelftally.sources.schemas import WORKBOOK_FILES
 from shelftally.sources.tables import InputTables, MissingInputError, Source
@@ -18,7 +17,9 @@ from shelftally.sources.tables import InputTables, MissingInputError, Source
 # Executors receive the decoder with their task and need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
+EXTENSION = ".xlsx"
 TOP_FOLDER = "."
+MAX_FILE_BYTES = 2_000_000_000
 ROWS_PER_BATCH = 5_000
 # A workbook is decoded by one more task for each of this many bytes, up to a limit.
 BYTES_PER_SHARE = 2 * 1024 * 1024
@@ -49,12 +50,16 @@ def scan_folders(
     """List a folder tree as ``folder``, ``file_name``, ``modified_at`` and ``content``.
 
     Each folder directly inside ``root`` is an office, and files that lie in ``root`` itself form
-    the office ``.``. Spark does not list empty files or names that start with ``_`` or ``.``.
+    the office ``.``. Spark does not list empty files or names that start with ``_`` or ``.``. Files
+    that are not workbooks, or too large to load, are not opened and have an empty ``content``.
     """
     if not filesystem.exists(spark, root):
         raise MissingInputError(f"Input folder {root} is missing")
     reader = (reader or spark.read).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     files = reader.load(root, recursiveFileLookup=True)
+    is_workbook = F.col("_metadata.file_name").endswith(EXTENSION)
+    loadable = is_workbook & (F.col("length") <= MAX_FILE_BYTES)
+    files = files.where(loadable).union(files.where(~loadable).withColumn("content", F.lit(b"")))
     skipped = len(filesystem.qualified(spark, root).rstrip("/")) + 1
     parts = F.split(F.substr("path", F.lit(skipped + 1)), "/", 2)
     return files.select(
@@ -109,7 +114,7 @@ def decode_rows(files: DataFrame, sheets: Column | None = None) -> DataFrame:
     work = (
         files.withColumn("shares", shares)
         .withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
-        .transform(deal_to_tasks, F.hash("folder", "file_name") + F.col("share"))
+        .repartition("folder", "file_name", "share")
         .withColumn("_work", F.struct(wanted.alias("sheets"), "share", "shares"))
     )
     schema = ", ".join(f"{name} {ddl}" for name, ddl in types)

@@ -47,8 +47,15 @@ def test_each_job_takes_only_the_settings_that_it_knows():
     expected = {"rules": Rules(min_units=6), "count": 3}
     assert job_options(jobs.top_products_per_bu, settings) == expected
     assert job_options(jobs.product_base, settings) == {}
-    with pytest.raises(ValueError, match="no input called prices"):
-        job_options(jobs.product_base, {"layout": {"prices": {}}})
+
+
+@pytest.mark.parametrize("section", ["layout", "rules", "product_base", "misspelt"])
+def test_a_misspelt_setting_is_named(tmp_path, capsys, section):
+    settings = tmp_path / "settings.json"
+    settings.write_text(json.dumps({section: {"misspelt": {}}}))
+    with pytest.raises(SystemExit):
+        run("product_base", tmp_path, tmp_path, "--settings", settings)
+    assert "misspelt" in capsys.readouterr().err.rpartition("settings.json")[2]
 
 
 @pytest.mark.usefixtures("spark")

@@ -127,6 +127,14 @@ def test_sharing_a_workbook_between_tasks_changes_nothing(spark, messy, monkeypa
     assert_same_rows(job(spark, messy), whole)
 
 
+def test_files_too_large_to_load_do_not_stop_the_job(spark, tmp_path):
+    for name in ("Base_1.xlsx", "backup.zip"):
+        with open(tmp_path / name, "wb") as sparse_file:
+            sparse_file.truncate(3 * 10**9)
+    report = jobs.validate_workbook_folders(spark, str(tmp_path)).where("status != 'no_file'")
+    assert_same_rows(report, [(".", "stores", "unreadable", False)])
+
+
 def test_a_single_folder_of_workbooks_is_an_office(spark, tmp_path):
     for name, content in sound_office().items():
         (tmp_path / name).write_bytes(content)
