@@ -54,10 +54,11 @@ def rejected_resends(raw: DataFrame) -> DataFrame:
     return judged.select("raw.*", _rejection().alias("reason")).dropna(subset="reason").distinct()
 
 
-def winning_lines(resends: DataFrame) -> DataFrame:
-    """The lines of each store-month's greatest version."""
-    winners = resends.groupBy(*STORE_MONTH).agg(F.max(version()).alias("winner"))
-    return join_on(resends, winners, STORE_MONTH).where(version() == F.col("winner")).drop("winner")
+def winning_lines(lines: DataFrame, line_version: Column) -> DataFrame:
+    """The lines of each store-month's greatest version; all of them if none has a version."""
+    winners = lines.groupBy(*STORE_MONTH).agg(F.max(line_version).alias("winner"))
+    wins = line_version.eqNullSafe(F.col("winner"))
+    return keep_where(join_on(lines, winners, STORE_MONTH), wins).drop("winner")
 
 
 def stored_sales(spark: SparkSession, folder: str) -> KeyedTable:
@@ -69,44 +70,53 @@ def _with_origin(lines: DataFrame, origin: str, id_column: str) -> DataFrame:
     return lines.withColumn("origin", F.lit(origin)).withColumnRenamed(id_column, "source_id")
 
 
-def merge_resends_into(table: KeyedTable, resends: DataFrame) -> None:
-    """Replace, in one step, each store-month whose winning version gains lines from ``resends``.
+def _merge_into(table: KeyedTable, stored: DataFrame, incoming: DataFrame) -> None:
+    """Replace, in one step, each store-month whose winning lines include an ``incoming`` one.
 
-    Resent lines that are already stored compete with the new ones, so files may come in any order,
-    in parts, or more than once.
+    The ``stored`` lines compete with the incoming ones, so files may come in any order, in parts,
+    or more than once. Original lines have no version, and so lose to any resent line.
     """
-    stored = table.read().where("origin = 'resend'")
-    incoming = _with_origin(resends, "resend", "resend_id")
     candidates = materialize(
         stored.withColumn("is_stored", F.lit(True))
         .unionByName(incoming.withColumn("is_stored", F.lit(False)))
         .groupBy(*stored.columns)
         .agg(F.bool_or("is_stored").alias("is_stored"))
     )
-    winners = winning_lines(candidates)
+    winners = winning_lines(candidates, F.when(F.col("origin") == "resend", version()))
     changed = materialize(winners.where("NOT is_stored").select(*STORE_MONTH).distinct())
     if not changed.isEmpty():
         table.replace(table.next_version(), join_on(winners, changed, STORE_MONTH, "left_semi"))
 
 
+def _update_stored_sales(table: KeyedTable, sales: DataFrame, resends: DataFrame) -> None:
+    originals = _with_origin(sales, "original", "line_id")
+    if table.latest_version() is None:
+        table.replace(0, originals)
+    else:
+        last_id = table.read().where("origin = 'original'").agg(F.max("source_id")).first()[0]
+        added = originals if last_id is None else originals.where(F.col("source_id") > last_id)
+        _merge_into(table, table.look_up(added.select(*STORE_MONTH)), added)
+    stored_resends = table.read().where("origin = 'resend'")
+    _merge_into(table, stored_resends, _with_origin(resends, "resend", "resend_id"))
+
+
 def merge_sales_resends(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Merge corrected exports into the stored sales, so that only the newest version counts.
 
-    The first run stores the typed sales. Every run then writes only the store-months that change,
-    all of them or none, and quarantines resent lines without a store or a valid month.
+    The first run stores the typed sales, and later ones add the lines beyond the last stored
+    ``line_id``. Only store-months that change are written, all of them or none. Resent lines
+    without a store or a valid month are quarantined.
     """
     tables = InputTables(spark, source)
     folder = output_folder(spark, output_dir)
-    resends = tables.raw(RESENDS)
+    sales, resends = tables[SALES], tables.raw(RESENDS)
     table = stored_sales(spark, folder)
     quarantine = AppendTable(spark, f"{folder}/rejected_resends", REJECTED_SCHEMA)
 
     def merge() -> None:
-        if table.latest_version() is None:
-            table.replace(0, _with_origin(tables[SALES], "original", "line_id"))
-        merge_resends_into(table, accepted_resends(resends))
+        _update_stored_sales(table, sales, accepted_resends(resends))
 
     def set_aside() -> None:
         rejected = quarantine.unseen(rejected_resends(resends), "resend_id")
@@ -154,7 +164,8 @@ def refresh_consolidated_base(
     if base.latest_version() is None:
         base.replace(0, consolidated_base(programme))
 
-    lines = materialize(winning_lines(resends).distinct()).withColumnRenamed("resend_id", "line_id")
+    lines = materialize(winning_lines(resends, version()).distinct())
+    lines = lines.withColumnRenamed("resend_id", "line_id")
     before = base.look_up(lines.select(*STORE_MONTH))
     changes = materialize(_differences(before, consolidated_base(programme.applied_to(lines))))
     if changes.isEmpty():

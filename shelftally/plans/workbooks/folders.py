@@ -45,8 +45,8 @@ def report_rejected(workbooks: Workbooks, folder: str) -> None:
     """Publish the failing inputs of the folders that cannot be used, and warn if there are any."""
     failing = workbooks.input_status.where(F.col("status") != OK)
     report = publish_table(failing.select("folder", "input_name", "status"), folder, REJECTED_TABLE)
-    if not report.isEmpty():
-        log.warning("Some folders were rejected; see %s/%s", folder, REJECTED_TABLE)
+    if rejected := report.select("folder").distinct().count():
+        log.warning("%d folders were rejected; see %s/%s", rejected, folder, REJECTED_TABLE)
 
 
 def reconcile_workbook_folders(

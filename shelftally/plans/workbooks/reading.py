@@ -13,6 +13,7 @@ from shelftally.plans.workbooks.selection import input_settings, selected_files
 from shelftally.session import materialize, stage
 from shelftally.sources.schemas import Layout, WorkbookInput
 from shelftally.sources.workbooks import decode_rows
+from shelftally.sources.xlsx import MAX_ROWS
 
 OK = "ok"
 # What can be wrong with an input, gravest first.
@@ -33,12 +34,20 @@ class Workbooks:
         layout: the inputs to read.
         chosen: ``folder``, ``file_name`` and ``input_name`` of what to read, if that is not the
             usual selection.
+        headers_only: check the files to their end, but keep none of their data rows.
     """
 
-    def __init__(self, files: DataFrame, layout: Layout, chosen: DataFrame | None = None) -> None:
+    def __init__(
+        self,
+        files: DataFrame,
+        layout: Layout,
+        chosen: DataFrame | None = None,
+        headers_only: bool = False,
+    ) -> None:
         self.files = files
         self.layout = layout
         self.chosen = selected_files(files, layout) if chosen is None else chosen
+        self._last_row = max(item.header_row for item in layout) if headers_only else MAX_ROWS
         self._settings = input_settings(layout)
         self._own = self._settings[F.col("input_name")]
         self.declared = self._own.declared
@@ -51,6 +60,7 @@ class Workbooks:
         decoded = decode_rows(
             self.files.select(*FILE, "content").join(inputs, FILE),
             sheets=F.when(~F.exists(sheets, F.isnull), sheets),
+            last_row=self._last_row,
         )
         return stage(
             decoded.withColumn("input_name", F.explode("inputs"))

@@ -40,7 +40,7 @@ def normalize_headers(
     spark: SparkSession, source: Source, layout: Layout = STANDARD_LAYOUT
 ) -> DataFrame:
     """Show each header cell in its standard form, and whether it is declared or given twice."""
-    workbooks = Workbooks(workbook_files(spark, source), layout)
+    workbooks = Workbooks(workbook_files(spark, source), layout, headers_only=True)
     header = F.col("header")
     return (
         workbooks.header_rows.select("*", F.explode("cells").alias("column_index", "raw_header"))
@@ -69,5 +69,6 @@ def validate_workbook_folders(
     ``status`` is the gravest finding in the input's selected files: ``no_file``, ``unreadable``,
     ``no_sheet``, ``header_twice``, ``no_header`` or ``ok``. A broken file never stops the job.
     """
-    report = Workbooks(workbook_files(spark, source), layout).input_status.drop("file_count")
+    workbooks = Workbooks(workbook_files(spark, source), layout, headers_only=True)
+    report = workbooks.input_status.drop("file_count")
     return publish_table(report, output_folder(spark, output_dir), "validation_report")

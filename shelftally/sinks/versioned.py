@@ -96,9 +96,9 @@ class AppendTable(_SteppedTable):
         step = self._write(version, CHANGE, self._conform(rows))
         return self.spark.read.schema(self.schema).parquet(step)
 
-    def unseen(self, rows: DataFrame, key: str, as_of: int | None = None) -> DataFrame:
-        """Those of ``rows`` whose ``key`` the table does not hold yet."""
-        return rows.join(self.look_up(rows.select(key), as_of), key, "left_anti")
+    def unseen(self, rows: DataFrame, *keys: str, as_of: int | None = None) -> DataFrame:
+        """Those of ``rows`` whose ``keys`` the table does not hold yet."""
+        return rows.join(self.look_up(rows.select(*keys), as_of), list(keys), "left_anti")
 
     def read(self, as_of: int | None = None) -> DataFrame:
         steps = self._steps(as_of)

@@ -70,7 +70,9 @@ def scan_folders(
     )
 
 
-def decode_rows(files: DataFrame, sheets: Column | None = None) -> DataFrame:
+def decode_rows(
+    files: DataFrame, sheets: Column | None = None, last_row: int = xlsx.MAX_ROWS
+) -> DataFrame:
     """Decode each file's ``content``; its other columns are repeated on the rows that it gives.
 
     There are three kinds of row:
@@ -81,9 +83,9 @@ def decode_rows(files: DataFrame, sheets: Column | None = None) -> DataFrame:
     - at least one per file, without a sheet. It has an ``error`` if the file is not an intact
       workbook. Rows are streamed, so some of such a file's are there too and must be discarded.
 
-    ``sheets`` gives each file's list of wanted sheet names, null for all. Files are dealt to the
-    tasks by a hash of ``folder`` and ``file_name``, and the sheets of a large file to several
-    tasks. A sheet cannot be split, but the format limits its rows.
+    ``sheets`` gives each file's list of wanted sheet names, null for all. Rows below ``last_row``
+    are checked but not returned. Files go to the tasks by ``folder`` and ``file_name``, and the
+    sheets of a large file to several tasks. A sheet cannot be split, but the format limits it.
     """
     carried = files.drop("content")
     names = carried.columns
@@ -95,7 +97,8 @@ def decode_rows(files: DataFrame, sheets: Column | None = None) -> DataFrame:
             problem = None
             try:
                 for row in xlsx.workbook_rows(content.as_py(), **work.as_py()):
-                    yield position, *row, None
+                    if (row.row_index or 0) <= last_row:
+                        yield position, *row, None
             except xlsx.UNREADABLE as error:
                 problem = f"{type(error).__name__}: {error}"
             yield position, None, None, None, None, {}, problem

@@ -13,6 +13,7 @@ from collections import deque
 from collections.abc import Collection, Iterator
 from decimal import Decimal
 from itertools import islice
+from typing import NamedTuple
 from xml.etree import ElementTree
 
 MAX_ROWS = 1_048_576
@@ -38,8 +39,15 @@ _CHUNK_BYTES = 16 * 1024
 _LARGEST_EXPONENT = 308
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
-# Sheet position, sheet name, row position, position of the filled row before it, text by column.
-SheetRow = tuple[int, str, int | None, int | None, dict[int, str]]
+
+class SheetRow(NamedTuple):
+    """A row's text by column, and the position of the filled row before it. All count from 0."""
+
+    sheet_index: int
+    sheet_name: str
+    row_index: int | None
+    previous_row: int | None
+    cells: dict[int, str]
 
 
 def workbook_rows(
@@ -67,9 +75,9 @@ def workbook_rows(
             if sheets is not None and name not in sheets:
                 deque(rows, maxlen=0)
                 continue
-            yield sheet_index, name, None, None, {}
+            yield SheetRow(sheet_index, name, None, None, {})
             for row in _filled_rows(rows, strings):
-                yield sheet_index, name, *row
+                yield SheetRow(sheet_index, name, *row)
 
 
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:

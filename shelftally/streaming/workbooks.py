@@ -30,7 +30,8 @@ def stream_workbook_sales(
     """Load every sales workbook exactly once, and return the ledger of loads.
 
     The typed lines of a sound workbook are appended to a table; any other workbook is quarantined.
-    The ledger has each file's status and the control totals of its stored lines.
+    The ledger has each file's status and the control totals of its stored lines. A file that is
+    delivered again under the same name is skipped.
     """
     folder = output_folder(spark, output_dir)
     sales = only(layout, "sales")
@@ -38,7 +39,8 @@ def stream_workbook_sales(
     quarantine = AppendTable(spark, f"{folder}/quarantined_workbooks", _QUARANTINE_SCHEMA)
     ledger = AppendTable(spark, f"{folder}/load_ledger", _LEDGER_SCHEMA)
 
-    def load(files: DataFrame, batch: int) -> None:
+    def load(arrived: DataFrame, batch: int) -> None:
+        files = ledger.unseen(arrived, *FILE, as_of=batch - 1).dropDuplicates(FILE)
         workbooks = Workbooks(files, (sales,), chosen=files.select(*FILE, "input_name"))
         verdicts, is_sound = materialize(workbooks.file_status), F.col("status") == OK
         rows = workbooks.data_rows(verdicts.where(is_sound).select(*FILE))

@@ -71,7 +71,7 @@ def test_a_rejected_line_is_quarantined_once_however_often_it_comes(spark, rows,
     assert_same_rows(quarantined, zip(rejected))
 
 
-def test_workbooks_dropped_into_folders_are_loaded_once(spark, messy, tmp_path):
+def test_workbooks_are_loaded_once_from_folders_or_from_a_table(spark, tmp_path):
     files, drop, out = offices.files(), tmp_path / "drop", str(tmp_path / "out")
     offices.write_tree(drop, files[:12])
     with stop_while_writing(f"{out}/load_ledger"):
@@ -79,7 +79,9 @@ def test_workbooks_dropped_into_folders_are_loaded_once(spark, messy, tmp_path):
     offices.write_tree(drop, files[12:])
     ledger = jobs.stream_workbook_sales(spark, str(drop), out).collect()
 
-    assert_same_rows(ledger, jobs.stream_workbook_sales(spark, messy))
+    table = write_tables(tmp_path / "table", {"workbook_files": files[:12] * 2})
+    add_file(table, "workbook_files", files)
+    assert_same_rows(ledger, jobs.stream_workbook_sales(spark, table, files_per_batch=1))
     lines = spark.read.parquet(f"{out}/workbook_sales/*")
     assert lines.count() == sum(load.data_rows for load in ledger)
     quarantined = rows_of(spark.read.parquet(f"{out}/quarantined_workbooks/*").drop("error"))

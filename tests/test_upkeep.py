@@ -49,6 +49,15 @@ def test_resends_may_come_in_any_order_and_twice(spark, rows, tmp_path, out):
     assert stored_files(out) == before
 
 
+def test_later_sales_are_added_unless_their_month_was_resent(spark, rows, tmp_path, out):
+    lines = sorted(rows["sellout_lines"], key=lambda line: line["line_id"])
+    source = write_tables(tmp_path / "in", rows | {"sellout_lines": lines[:400]})
+    jobs.merge_sales_resends(spark, source, out)
+    add_file(source, "sellout_lines", lines[400:])
+    merged = jobs.merge_sales_resends(spark, source, out)
+    assert_same_rows(merged, by_definition("merge_sales_resends", source))
+
+
 def test_refreshing_in_steps_equals_consolidating_the_merged_sales(spark, rows, tmp_path, out):
     resends = rows["sellout_resends"]
     source = write_tables(tmp_path / "in", rows | {"sellout_resends": resends[:90]})
