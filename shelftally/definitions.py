@@ -65,6 +65,7 @@ def _used_by(name: str) -> dict[str, None]:
 
 
 def has_definition(name: str) -> bool:
+    """Whether there is a SQL statement of this job or intermediate result."""
     return name in _queries()
 
 

@@ -12,11 +12,13 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether an existing ``path`` is a file rather than a folder."""
     system, location = _locate(spark, path)
     return system.getFileStatus(location).isFile()
 

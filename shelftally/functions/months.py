@@ -15,10 +15,12 @@ def period() -> Column:
 
 
 def year_of(month: Column) -> Column:
+    """The calendar year of a period."""
     return F.floor(month / 12)
 
 
 def month_of(month: Column) -> Column:
+    """The month of a period within its year, from 1 to 12."""
     return (month % 12 + 1).cast("bigint")
 
 
@@ -33,6 +35,7 @@ def month_label(name: str) -> Column:
 
 
 def period_of_date(day: Column) -> Column:
+    """The period that a date falls in."""
     return (F.year(day) * 12 + F.month(day) - 1).cast("bigint")
 
 

@@ -64,6 +64,37 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return frame.selectExpr(f"zeroifnull(sum({' + '.join(sizes)}))").collect()[0][0] <= limit
 
 
+def _hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more than one task's share of the rows: fewer keys than there are tasks.
+
+    The sample only decides how the work is spread. Every row is joined, hot or not.
+    """
+    hashes = frame.select(F.xxhash64(*keys).alias("_key_hash"))
+    counts = hashes.sample(HOT_KEY_SAMPLE, seed=0).groupBy("_key_hash").count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    salts = F.ceil(share * shuffle_partitions(frame.sparkSession))
+    return materialize(counts.select("_key_hash", salts.alias("_salts")).where("_salts > 1"))
+
+
+def _with_salt_count(frame: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add ``_salts``, the number of tasks over which the row's key is spread."""
+    counted = frame.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
+    return counted.fillna(1, ["_salts"]).drop("_key_hash")
+
+
+def _salted(
+    facts: DataFrame, rows: DataFrame, keys: Sequence[str], spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal each hot key's facts to several values of ``_salt``, and repeat its rows for each."""
+    hot = _hot_keys(facts, keys)
+    salt = F.pmod(F.xxhash64(spread_by), F.col("_salts"))
+    every_salt = F.explode(F.expr("sequence(0, _salts - 1)"))
+    return (
+        _with_salt_count(facts, keys, hot).withColumn("_salt", salt).drop("_salts"),
+        _with_salt_count(rows, keys, hot).withColumn("_salt", every_salt).drop("_salts"),
+    )
+
+
 class Dimension:
     """A lookup table for a much larger fact table.
 
@@ -75,6 +106,7 @@ class Dimension:
         keys: the join columns, named alike on both sides.
         match_nulls: whether a null key matches a null key.
         sized_by: a table at least as large as ``rows`` that is cheaper to measure.
+        row_id: for a table that may repeat a key very often, a column that tells its rows apart.
     """
 
     def __init__(
@@ -83,10 +115,12 @@ class Dimension:
         keys: Sequence[str],
         match_nulls: bool = False,
         sized_by: DataFrame | None = None,
+        row_id: str | None = None,
     ) -> None:
         self.rows = rows
         self.keys = list(keys)
         self.match_nulls = match_nulls
+        self.row_id = row_id
         self.small = fits_broadcast(rows if sized_by is None else sized_by)
 
     def with_rows(self, rows: DataFrame) -> "Dimension":
@@ -108,37 +142,28 @@ class Dimension:
             return join_on(facts, F.broadcast(self.rows), self.keys, how, self.match_nulls)
         if spread_by is None:
             return join_on(facts, self.rows, self.keys, how, self.match_nulls)
-        facts, rows = self._with_salt_counts(facts)
-        facts = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.col("_salts")))
-        rows = rows.withColumn("_salt", F.explode(F.expr("sequence(0, _salts - 1)")))
-        keys = [*self.keys, "_salt"]
-        return join_on(facts, rows, keys, how, self.match_nulls).drop("_salt", "_salts")
+        rows, keys = self.rows, self.keys
+        if self.row_id and how in ("inner", "left"):
+            (facts, rows), keys = self._in_parts(facts), [*keys, "_part"]
+        facts, rows = _salted(facts, rows, keys, spread_by)
+        return join_on(facts, rows, [*keys, "_salt"], how, self.match_nulls).drop("_salt", "_part")
 
     def unmatched(self, facts: DataFrame) -> DataFrame:
         """The table's rows that no fact refers to; only the facts' distinct keys are shuffled."""
         used = facts.select(*self.keys).distinct()
         return join_on(self.rows, used, self.keys, "left_anti", self.match_nulls)
 
-    def _with_salt_counts(self, facts: DataFrame) -> list[DataFrame]:
-        """Both sides with ``_salts``, the number of tasks over which the row's key is spread."""
-        hot = F.broadcast(materialize(self._hot_keys(facts)))
-        return [
-            side.join(hot, F.xxhash64(*self.keys) == F.col("_key_hash"), "left")
-            .fillna(1, ["_salts"])
-            .drop("_key_hash")
-            for side in (facts, self.rows)
-        ]
-
-    def _hot_keys(self, facts: DataFrame) -> DataFrame:
-        """The keys with more than one task's share of the facts: fewer keys than there are tasks.
+    def _in_parts(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Cut the rows of the table's own hot keys by ``_part``, and repeat their facts for each.
 
-        The sample only decides how the work is spread. Every row is joined, hot or not.
+        Only the parts that have rows are listed, so that a left join adds no unmatched copies.
         """
-        hashes = facts.select(F.xxhash64(*self.keys).alias("_key_hash"))
-        counts = hashes.sample(HOT_KEY_SAMPLE, seed=0).groupBy("_key_hash").count()
-        share = F.col("count") / counts.agg(F.sum("count")).scalar()
-        salts = F.ceil(share * shuffle_partitions(facts.sparkSession))
-        return counts.select("_key_hash", salts.alias("_salts")).where("_salts > 1")
+        rows = _with_salt_count(self.rows, self.keys, _hot_keys(self.rows, self.keys))
+        rows = rows.withColumn("_part", F.pmod(F.xxhash64(self.row_id), F.col("_salts")))
+        # At most two rows per task.
+        parts = materialize(rows.where("_salts > 1").select(*self.keys, "_part").distinct())
+        repeated = join_on(facts, F.broadcast(parts), self.keys, "left", self.match_nulls)
+        return repeated.fillna(0, ["_part"]), rows.drop("_salts")
 
 
 def key_set(table: DataFrame, key: str, marker: str) -> Dimension:

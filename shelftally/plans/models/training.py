@@ -20,6 +20,7 @@ MIN_TASKS = 4
 
 
 def feature_vector(*features: Column) -> Column:
+    """Numeric or boolean columns as the vector that Spark's estimators take."""
     return array_to_vector(F.array(*[feature.cast("double") for feature in features]))
 
 

@@ -13,7 +13,7 @@ from shelftally.functions.cells import (
 )
 from shelftally.functions.money import exact, or_zero, total
 from shelftally.operators.filters import keep_where
-from shelftally.operators.grouping import commonest
+from shelftally.operators.grouping import commonest, first_per_key
 from shelftally.operators.joins import join_on, mark_members
 from shelftally.operators.unions import stack
 from shelftally.session import materialize
@@ -83,7 +83,7 @@ def repair_join_keys(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = InputTables(spark, source)
     records = {
-        key: tables[spec].select("row_id", F.col(key).alias("key_value"))
+        key: first_per_key(tables[spec], [key]).select("row_id", F.col(key).alias("key_value"))
         for key, spec in KEY_TABLES.items()
     }
     on_record = stack(records, "key_kind")
@@ -120,7 +120,7 @@ def suggest_store_matches(spark: SparkSession, source: Source) -> DataFrame:
     The possible slips of an id are spelled out and looked up, so ids are never compared in pairs.
     """
     tables = InputTables(spark, source)
-    registered = tables[REGISTRY].select(F.col("cnpj").alias("registered"))
+    registered = tables[REGISTRY].select(F.col("cnpj").alias("registered")).distinct()
     buyers = (
         tables[SALES]
         .groupBy("cnpj")

@@ -68,7 +68,7 @@ def unregistered_buyers(spark: SparkSession, source: Source) -> DataFrame:
             total("faturamento", where=F.col("listed")).alias("listed_faturamento"),
             F.max_by("codigo_rca", arrival).alias("codigo_rca"),
         )
-        .join(tables[REGISTRY], "cnpj", "left_anti")
+        .join(tables[REGISTRY].select("cnpj").distinct(), "cnpj", "left_anti")
     )
     return number_rows(buyers, [F.desc("listed_faturamento"), "cnpj"], "rank_no")
 

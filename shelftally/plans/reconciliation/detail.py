@@ -98,18 +98,21 @@ def reconcile(
         {"vlr_venda": "venda", "vlr_faturamento": "faturamento"}
     )
 
-    def with_unmatched(rows: DataFrame, key: str) -> tuple[Dimension, DataFrame]:
-        dimension = Dimension(rows, [*scope, key], match_null_keys)
-        return dimension, materialize(dimension.unmatched(sales))
+    def product_side() -> tuple[Dimension, DataFrame]:
+        rows = _marked_products(tables, scope)
+        products = Dimension(rows, [*scope, "ean_regular"], match_null_keys, row_id="catalog_row")
+        no_buyer = F.lit(None).cast("string")
+        return products, materialize(products.unmatched(sales).withColumn("cnpj", no_buyer))
+
+    def store_side() -> tuple[Dimension, DataFrame]:
+        rows = tables[REGISTRY].withColumnRenamed("row_id", "registry_row")
+        stores = Dimension(rows, [*scope, "cnpj"], match_null_keys, row_id="registry_row")
+        return stores, materialize(stores.unmatched(sales))
 
-    registry = tables[REGISTRY].withColumnRenamed("row_id", "registry_row")
     (products, unsold), (stores, without_sales) = in_parallel(
-        sales.sparkSession,
-        lambda: with_unmatched(_marked_products(tables, scope), "ean_regular"),
-        lambda: with_unmatched(registry, "cnpj"),
+        sales.sparkSession, product_side, store_side
     )
     # An unsold product has no buyer, and so pairs with the registry rows that have no tax id.
-    unsold = unsold.withColumn("cnpj", F.lit(None).cast("string"))
     idle = stores.with_rows(without_sales).unmatched(unsold)
 
     with_products = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.functions.money import VALUE_COLUMNS, exact, total
-from shelftally.operators.joins import Dimension, join_on
+from shelftally.operators.joins import join_on
 from shelftally.operators.ranking import number_rows, top_per_group
 from shelftally.plans.reconciliation.detail import (
     DETAIL_COLUMNS,
@@ -29,6 +29,17 @@ def reconciliation_flag_summary(spark: SparkSession, source: Source) -> DataFram
     )
 
 
+def _draw(numbered: DataFrame, per_stratum: int) -> DataFrame:
+    digests = numbered.withColumn("digest", F.sha2(F.col("id").cast("string"), 256))
+    drawn = top_per_group(digests, ["digest"], "draw", FLAGS, per_stratum)
+    # Each flag is SIM, NAO or null, so there are at most 81 strata.
+    strata = F.broadcast(numbered.groupBy(*FLAGS).agg(F.count("*").alias("stratum_rows")))
+    weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(per_stratum))
+    return join_on(drawn, strata, FLAGS).select(
+        "id", *SOURCE_ROWS, "stratum_rows", weight.alias("sample_weight")
+    )
+
+
 def audit_sample(spark: SparkSession, source: Source, per_stratum: int = 50) -> DataFrame:
     """Draw a repeatable sample of every kind of detail row, to be checked by hand.
 
@@ -41,17 +52,8 @@ def audit_sample(spark: SparkSession, source: Source, per_stratum: int = 50) ->
     keys = rows.select(*FLAGS, "cnpj", "ean_regular", *SOURCE_ROWS)
     numbered = number_rows(keys, detail_order(), "id", drop=["cnpj", "ean_regular"])
     drawn = materialize(_draw(numbered, per_stratum))
-    drawn_lines = Dimension(drawn.select("line_id"), ["line_id"], match_nulls=True)
-    sample = join_on(drawn_lines.attach(rows, "left_semi"), drawn, SOURCE_ROWS)
+    # No more ids than the sample has rows. As a filter they reach the scan of the sales.
+    line_ids = [row.line_id for row in drawn.select("line_id").dropna().collect()]
+    candidates = rows.where(F.col("line_id").isNull() | F.col("line_id").isin(line_ids))
+    sample = join_on(candidates, drawn, SOURCE_ROWS)
     return sample.select(*DETAIL_COLUMNS, "stratum_rows", "sample_weight")
-
-
-def _draw(numbered: DataFrame, per_stratum: int) -> DataFrame:
-    digests = numbered.withColumn("digest", F.sha2(F.col("id").cast("string"), 256))
-    drawn = top_per_group(digests, ["digest"], "draw", FLAGS, per_stratum)
-    # Each flag is SIM, NAO or null, so there are at most 81 strata.
-    strata = F.broadcast(numbered.groupBy(*FLAGS).agg(F.count("*").alias("stratum_rows")))
-    weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(per_stratum))
-    return join_on(drawn, strata, FLAGS).select(
-        "id", *SOURCE_ROWS, "stratum_rows", weight.alias("sample_weight")
-    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelftally.functions.cells import apply_types
 from shelftally.functions.months import valid_month
 from shelftally.operators.filters import keep_where
-from shelftally.operators.joins import join_on
+from shelftally.operators.joins import Dimension
 from shelftally.plans.kpis.consolidation import (
     CONSOLIDATED_KEY,
     CONSOLIDATED_SCHEMA,
@@ -54,11 +54,17 @@ def rejected_resends(raw: DataFrame) -> DataFrame:
     return judged.select("raw.*", _rejection().alias("reason")).dropna(subset="reason").distinct()
 
 
-def winning_lines(lines: DataFrame, line_version: Column) -> DataFrame:
-    """The lines of each store-month's greatest version; all of them if none has a version."""
-    winners = lines.groupBy(*STORE_MONTH).agg(F.max(line_version).alias("winner"))
-    wins = line_version.eqNullSafe(F.col("winner"))
-    return keep_where(join_on(lines, winners, STORE_MONTH), wins).drop("winner")
+def _lines_of(versions: DataFrame, lines: DataFrame, line_id: str) -> DataFrame:
+    """The ``lines`` whose store-month and ``version`` are among ``versions``."""
+    wanted = Dimension(versions, [*STORE_MONTH, "version"], match_nulls=True)
+    return wanted.attach(lines, "left_semi", spread_by=line_id)
+
+
+def winning_lines(resends: DataFrame) -> DataFrame:
+    """The lines of each store-month's greatest version, each once."""
+    lines = materialize(resends.distinct()).withColumn("version", version())
+    winners = lines.groupBy(*STORE_MONTH).agg(F.max("version").alias("version"))
+    return _lines_of(materialize(winners), lines, "resend_id").drop("version")
 
 
 def stored_sales(spark: SparkSession, folder: str) -> KeyedTable:
@@ -77,15 +83,20 @@ def _merge_into(table: KeyedTable, stored: DataFrame, incoming: DataFrame) -> No
     or more than once. Original lines have no version, and so lose to any resent line.
     """
     candidates = materialize(
-        stored.withColumn("is_stored", F.lit(True))
-        .unionByName(incoming.withColumn("is_stored", F.lit(False)))
+        stored.withColumn("is_new", F.lit(False))
+        .unionByName(incoming.withColumn("is_new", F.lit(True)))
         .groupBy(*stored.columns)
-        .agg(F.bool_or("is_stored").alias("is_stored"))
+        .agg(F.bool_and("is_new").alias("is_new"))
+        .withColumn("version", F.when(F.col("origin") == "resend", version()))
+    )
+    changed = materialize(
+        candidates.groupBy(*STORE_MONTH)
+        .agg(F.max(F.struct("version", "is_new")).alias("winner"))
+        .where("winner.is_new")
+        .select(*STORE_MONTH, "winner.version")
     )
-    winners = winning_lines(candidates, F.when(F.col("origin") == "resend", version()))
-    changed = materialize(winners.where("NOT is_stored").select(*STORE_MONTH).distinct())
     if not changed.isEmpty():
-        table.replace(table.next_version(), join_on(winners, changed, STORE_MONTH, "left_semi"))
+        table.replace(table.next_version(), _lines_of(changed, candidates, "source_id"))
 
 
 def _update_stored_sales(table: KeyedTable, sales: DataFrame, resends: DataFrame) -> None:
@@ -164,8 +175,7 @@ def refresh_consolidated_base(
     if base.latest_version() is None:
         base.replace(0, consolidated_base(programme))
 
-    lines = materialize(winning_lines(resends, version()).distinct())
-    lines = lines.withColumnRenamed("resend_id", "line_id")
+    lines = materialize(winning_lines(resends)).withColumnRenamed("resend_id", "line_id")
     before = base.look_up(lines.select(*STORE_MONTH))
     changes = materialize(_differences(before, consolidated_base(programme.applied_to(lines))))
     if changes.isEmpty():

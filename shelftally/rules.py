@@ -42,6 +42,7 @@ class Rules:
 
     @property
     def business_units(self) -> tuple[str, ...]:
+        """The BUs that the KPIs are reported for."""
         return tuple(bu for bu, _ in self.enrolment)
 
 

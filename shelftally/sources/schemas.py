@@ -22,18 +22,22 @@ class TableSpec:
 
     @property
     def columns(self) -> list[str]:
+        """The names of all declared columns."""
         return [*self.provenance, *self.cells]
 
     @property
     def raw_types(self) -> dict[str, str]:
+        """Each column's Spark type while the cells are still text."""
         return {**self.provenance, **dict.fromkeys(self.cells, "string")}
 
     @property
     def raw_schema(self) -> str:
+        """:attr:`raw_types` as a DDL string."""
         return ", ".join(f"{name} {data_type}" for name, data_type in self.raw_types.items())
 
     @property
     def typed_cell_schema(self) -> str:
+        """The cell columns after typing, as a DDL string."""
         types = {INT: "bigint", MONEY: "double"}
         return ", ".join(f"{name} {types.get(kind, 'string')}" for name, kind in self.cells.items())
 

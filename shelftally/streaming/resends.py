@@ -59,7 +59,7 @@ def stream_resend_upserts(
         rejected = quarantine.unseen(rejected_resends(resends), "resend_id", as_of=batch - 1)
         quarantine.append(batch, rejected)
         accepted = with_exact_values(accepted_resends(resends)).select(*lines.empty.columns)
-        added = lines.append(batch, lines.unseen(accepted, "resend_id", as_of=batch - 1).distinct())
+        added = lines.append(batch, lines.unseen(accepted.distinct(), "resend_id", as_of=batch - 1))
         earlier = lines.look_up(added.select(*STORE_MONTH), as_of=batch - 1)
         totals.replace(batch, _newest_totals(added.unionByName(earlier)))
 

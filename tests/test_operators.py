@@ -69,12 +69,14 @@ def test_top_rows_of_each_group(facts, count):
 
 
 @pytest.mark.parametrize("match_nulls", [False, True])
-def test_broadcast_and_salted_joins_give_every_match(session, facts, match_nulls):
+def test_broadcast_and_salted_joins_give_every_match(session, facts, match_nulls, monkeypatch):
+    monkeypatch.setattr("shelftally.operators.joins.HOT_KEY_SAMPLE", 1.0)
+
     def matches(key):
         return [value for other, value in LOOKUP if other == key and (match_nulls or key)]
 
     rows = session.createDataFrame(LOOKUP, "key string, value bigint")
-    lookup = Dimension(rows, ["key"], match_nulls)
+    lookup = Dimension(rows, ["key"], match_nulls, row_id="value")
     joined = [(*fact, value) for fact in FACTS for value in matches(fact[1]) or [None]]
     assert_same_rows(lookup.attach(facts, "left", spread_by="line"), joined)
     unknown = [fact for fact in FACTS if not matches(fact[1])]
@@ -82,15 +84,18 @@ def test_broadcast_and_salted_joins_give_every_match(session, facts, match_nulls
     assert_same_rows(lookup.unmatched(facts), LOOKUP[-1:] if match_nulls else LOOKUP[-2:])
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
+@pytest.mark.parametrize("hot_side", ["lines", "rows"])
+def test_a_key_with_a_third_of_either_side_is_spread_over_tasks(spark, hot_side):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "40")
-    lines = session.range(60_000).selectExpr("id AS line", "IF(id % 3 = 0, 0, id % 5000) AS key")
-    lookup = Dimension(session.range(5_000).toDF("key"), ["key"])
-    tasks = lookup.attach(lines, spread_by="line").groupBy(F.spark_partition_id()).count()
-    sizes = [row["count"] for row in tasks.collect()]
+    skewed = session.range(60_000).selectExpr("id", "IF(id % 3 = 0, 0, id % 5000)")
+    unique = session.range(5_000).selectExpr("id", "id AS key")
+    lines, rows = (skewed, unique) if hot_side == "lines" else (unique, skewed)
+    lookup = Dimension(rows.toDF("row", "key"), ["key"], row_id="row")
+    joined = lookup.attach(lines.toDF("line", "key"), "left", spread_by="line")
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 60_000
     assert max(sizes) < 60_000 / 8
 

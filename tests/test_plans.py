@@ -31,7 +31,7 @@ def sales_scans(plan):
 
 def test_with_small_lookups_reconciling_shuffles_no_sales_line(spark, sample, plan_of):
     plan = plan_of(reconcile(detail_inputs(spark, sample)))
-    assert "FullOuter" not in plan
+    assert not re.search("FullOuter|NestedLoop", plan)
     assert not re.search(r"\) Exchange\nInput.*line_id", plan)
 
 
