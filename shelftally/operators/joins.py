@@ -2,6 +2,7 @@
 
 import copy
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,7 +124,7 @@ class Dimension:
         self.row_id = row_id
         self.small = fits_broadcast(rows if sized_by is None else sized_by)
 
-    def with_rows(self, rows: DataFrame) -> "Dimension":
+    def with_rows(self, rows: DataFrame) -> Self:
         """Some of the table, or the table with a few more columns: no need to measure again."""
         other = copy.copy(self)
         other.rows = rows

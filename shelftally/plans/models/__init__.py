@@ -1 +1,4 @@
-"""Learned answers. Each predictive model is judged on held-out data, beside a simple baseline."""
+"""Learned answers. Each predictive model is tested on held-out data, beside a simple baseline.
+
+Once that score is good enough, ``hold_out=False`` learns from all months and looks ahead instead.
+"""

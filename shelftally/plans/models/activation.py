@@ -18,11 +18,11 @@ LOOK_BACK_MONTHS = (1, 3, 12)
 COEFFICIENT_DIGITS = 6
 
 
-def _examples(programme: Programme) -> DataFrame:
-    """Each numeric store and BU as it looked before the latest month and each training month.
+def _examples(programme: Programme, hold_out: bool) -> DataFrame:
+    """Each numeric store and BU as it looked before the target month and each training month.
 
-    ``months_ago`` is 0 for the latest month. ``activated`` is that month's outcome; all other
-    columns describe earlier months only.
+    ``months_ago`` is 0 for the target month: the latest if that is held out, else the next.
+    ``activated`` is a month's outcome; all other columns describe earlier months only.
     """
     totals = programme.per_store(["period"], total("faturamento").alias("valor"))
     months = materialize(
@@ -31,13 +31,13 @@ def _examples(programme: Programme) -> DataFrame:
         )
     )
     age, active = F.col("age"), F.col("active")
-    past = age > 0
+    past, target = age > 0, latest_period(months) + (0 if hold_out else 1)
     # At most one row per business unit.
     store = Window.partitionBy("cnpj", "months_ago")
     return (
         months.where(in_segment(programme.rules.numeric_segment))
         .withColumn("months_ago", F.explode(F.lit(list(range(TRAINING_MONTHS + 1)))))
-        .withColumn("age", latest_period(months) - F.col("months_ago") - F.col("period"))
+        .withColumn("age", target - F.col("months_ago") - F.col("period"))
         .groupBy("cnpj", "bu", "classificacao_pdv", "months_ago")
         .agg(
             F.count_if(active & (age == 0)).alias("activated"),
@@ -82,9 +82,7 @@ def _fitted_probability(training: DataFrame, features: list[Column]) -> Column:
     regression = GeneralizedLinearRegression(
         family="binomial", labelCol="activated", regParam=0.01, maxIter=8, tol=1e-3
     )
-    model = regression.fit(
-        training.select("activated", feature_vector(*features).alias("features"))
-    )
+    model = regression.fit(training.withColumn("features", feature_vector(*features)))
     weights = model.coefficients.toArray().round(COEFFICIENT_DIGITS).tolist()
     log_odds = F.lit(round(model.intercept, COEFFICIENT_DIGITS))
     for feature, weight in zip(features, weights):
@@ -97,16 +95,20 @@ def predict_activation(
     source: Source,
     output_dir: str | None = None,
     rules: Rules = STANDARD_RULES,
+    hold_out: bool = True,
 ) -> DataFrame:
     """Predict each numeric store's activation per BU in the latest month, from earlier months.
 
     A logistic regression learns from the six months before, using how often and how recently a
     store bought and its class. ``activated`` is what then happened. The mean squared error is
-    reported beside that of predicting the previous month's share for everyone.
+    reported beside that of predicting the previous month's share for everyone. Without
+    ``hold_out``, the prediction is for the month after the latest.
     """
-    examples = materialize(_examples(Programme.load(spark, source, rules)))
+    examples = materialize(_examples(Programme.load(spark, source, rules), hold_out))
     probability = _fitted_probability(examples.where("months_ago > 0"), _features(rules))
     scored = examples.where("months_ago = 0").withColumn("probability", probability)
+    if not hold_out:
+        return scored.select("cnpj", "bu", "probability")
     outcome, last_share = F.col("activated"), F.avg("active_in_last_1")
     report_quality(
         scored,

@@ -73,11 +73,13 @@ def forecast_category_revenue(
     source: Source,
     output_dir: str | None = None,
     rules: Rules = STANDARD_RULES,
+    hold_out: bool = True,
 ) -> DataFrame:
     """Forecast each category's invoiced revenue in the latest three months, from the months before.
 
     ``actual`` is what was then invoiced. The summed absolute error is reported beside that of
-    repeating each series' last known month.
+    repeating each series' last known month. Without ``hold_out``, the forecast is for the three
+    months after the latest.
     """
     months = materialize(
         Programme.load(spark, source, rules)
@@ -86,7 +88,7 @@ def forecast_category_revenue(
         .agg(total("faturamento").alias("faturamento"))
     )
     first, latest = months.agg(F.min("period"), F.max("period")).first()
-    last_known = (latest or 0) - HOLDOUT_MONTHS
+    last_known = (latest or 0) - (HOLDOUT_MONTHS if hold_out else 0)
     months_known = max(1, last_known - (first or 0) + 1)
     age = last_known - F.col("period")
     history = months.withColumn("age", age).where("age >= 0 AND category IS NOT NULL")
@@ -94,10 +96,10 @@ def forecast_category_revenue(
 
     angle = age * math.pi / 6
     seasonal = F.col("level") + F.col("cosine") * F.cos(angle) + F.col("sine") * F.sin(angle)
-    held_out = F.lit([last_known + step + 1 for step in range(HOLDOUT_MONTHS)])
+    ahead = F.lit([last_known + step + 1 for step in range(HOLDOUT_MONTHS)])
     forecasts = (
         _fitted_series(history, months_known, growth)
-        .withColumn("period", F.explode(held_out))
+        .withColumn("period", F.explode(ahead))
         .join(months, [*_SERIES, "period"], "left")
         .select(
             "bu",
@@ -108,6 +110,8 @@ def forecast_category_revenue(
             "last_value",
         )
     )
+    if not hold_out:
+        return forecasts.drop("actual", "last_value")
     forecasts = materialize(forecasts)
     report_quality(
         forecasts,

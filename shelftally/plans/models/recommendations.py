@@ -20,7 +20,7 @@ PRIOR_STORES = 20
 UNTRIED_BU_WEIGHT = 0.05
 
 
-def _purchase_history(programme: Programme) -> DataFrame:
+def _purchase_history(programme: Programme, held_out_months: int) -> DataFrame:
     """Numeric stores' ``lines`` per category before the holdout, and if more came ``later``."""
     lines = F.count_if(F.col("quantidade") > 0).alias("lines")
     months = programme.per_store(["period", "category"], lines)
@@ -28,7 +28,7 @@ def _purchase_history(programme: Programme) -> DataFrame:
     return materialize(
         months.where(in_segment(programme.rules.numeric_segment))
         .where("lines > 0 AND category IS NOT NULL")
-        .withColumn("later", F.col("period") > latest_period(months) - HOLDOUT_MONTHS)
+        .withColumn("later", F.col("period") > latest_period(months) - held_out_months)
         .groupBy("cnpj", "bu", "category")
         .agg(F.expr("sum(IF(later, 0, lines)) AS lines"), F.bool_or("later").alias("later"))
     )
@@ -85,14 +85,17 @@ def recommend_categories(
     output_dir: str | None = None,
     rules: Rules = STANDARD_RULES,
     count: int = 5,
+    hold_out: bool = True,
 ) -> DataFrame:
     """Recommend to each numeric store five categories that it has not bought and its peers have.
 
     Stores are grouped by taste, and ``score`` is the share of a store's group that buys the
     category. The latest three months are held out; the recommendations that stores took up then are
-    reported beside those of recommending the most widely bought categories.
+    reported beside those of recommending the most widely bought categories. Without ``hold_out``,
+    all months are used and nothing is reported.
     """
-    history = _purchase_history(Programme.load(spark, source, rules))
+    programme = Programme.load(spark, source, rules)
+    history = _purchase_history(programme, HOLDOUT_MONTHS if hold_out else 0)
     earlier = F.col("lines") > 0
     purchases = history.where(earlier)
     segments = _taste_segments(purchases)
@@ -111,14 +114,15 @@ def recommend_categories(
             _best_offers("offer.buyers", count).alias("popular"),
         )
     )
-    report_quality(
-        offers,
-        output_folder(spark, output_dir),
-        "recommendation_model_report",
-        "hits",
-        model=F.sum(F.size(F.array_intersect("offers.category", "bought_later"))),
-        baseline=F.sum(F.size(F.array_intersect("popular.category", "bought_later"))),
-    )
+    if hold_out:
+        report_quality(
+            offers,
+            output_folder(spark, output_dir),
+            "recommendation_model_report",
+            "hits",
+            model=F.sum(F.size(F.array_intersect("offers.category", "bought_later"))),
+            baseline=F.sum(F.size(F.array_intersect("popular.category", "bought_later"))),
+        )
     return offers.select("cnpj", F.posexplode("offers")).selectExpr(
         "cnpj", "pos + 1L AS rank_no", "col.category AS ppa", "-col.cost AS score"
     )

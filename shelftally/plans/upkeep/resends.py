@@ -111,6 +111,12 @@ def _update_stored_sales(table: KeyedTable, sales: DataFrame, resends: DataFrame
     _merge_into(table, stored_resends, _with_origin(resends, "resend", "resend_id"))
 
 
+def _set_aside(quarantine: AppendTable, rejected: DataFrame) -> None:
+    unseen = quarantine.unseen(rejected, "resend_id")
+    if quarantine.latest_version() is None or not unseen.isEmpty():
+        quarantine.append(quarantine.next_version(), unseen)
+
+
 def merge_sales_resends(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
@@ -126,15 +132,11 @@ def merge_sales_resends(
     table = stored_sales(spark, folder)
     quarantine = AppendTable(spark, f"{folder}/rejected_resends", REJECTED_SCHEMA)
 
-    def merge() -> None:
-        _update_stored_sales(table, sales, accepted_resends(resends))
-
-    def set_aside() -> None:
-        rejected = quarantine.unseen(rejected_resends(resends), "resend_id")
-        if quarantine.latest_version() is None or not rejected.isEmpty():
-            quarantine.append(quarantine.next_version(), rejected)
-
-    in_parallel(spark, merge, set_aside)
+    in_parallel(
+        spark,
+        lambda: _update_stored_sales(table, sales, accepted_resends(resends)),
+        lambda: _set_aside(quarantine, rejected_resends(resends)),
+    )
     return table.read().drop("source_file", "received_at")
 
 

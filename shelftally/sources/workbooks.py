@@ -83,7 +83,7 @@ def decode_rows(
     - at least one per file, without a sheet. It has an ``error`` if the file is not an intact
       workbook. Rows are streamed, so some of such a file's are there too and must be discarded.
 
-    ``sheets`` gives each file's list of wanted sheet names, null for all. Rows below ``last_row``
+    ``sheets`` gives each file's list of wanted sheet names, null for all. Rows after ``last_row``
     are checked but not returned. Files go to the tasks by ``folder`` and ``file_name``, and the
     sheets of a large file to several tasks. A sheet cannot be split, but the format limits it.
     """

@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 
 from shelftally import jobs
+from shelftally.functions import cells
+from shelftally.session import in_parallel
 from tests.support.background import ahead_of_time, selected_cases
 from tests.support.compare import assert_same_rows, by_definition
 from tests.support.plain_cells import as_int
@@ -133,6 +135,24 @@ def test_recommended_categories(spark, sample, lines, latest, altered, tmp_path)
     assert_same_rows(jobs.recommend_categories(spark, other), result)
 
 
+@pytest.mark.parametrize(
+    ("job", "held_out_months"),
+    [
+        (jobs.predict_activation, 1),
+        (jobs.forecast_category_revenue, 3),
+        (jobs.recommend_categories, 3),
+    ],
+)
+def test_looking_ahead_gives_what_the_holdout_tested(spark, sample, latest, job, held_out_months):
+    tables = {name: spark.read.parquet(f"{sample}/{name}.parquet") for name in MODEL_INPUTS}
+    month = cells.as_int("ano") * 12 + cells.as_int("mes_num") - 1
+    tables["sellout_lines"] = tables["sellout_lines"].where(month <= latest - held_out_months)
+    ahead, tested = in_parallel(
+        spark, lambda: job(spark, tables, hold_out=False), lambda: job(spark, sample)
+    )
+    assert_same_rows(ahead, tested.drop("activated", "actual"))
+
+
 def test_store_clusters(spark, spark_at_scale, sample, lines, tmp_path):
     revenue = defaultdict(Counter)
     for line in lines:
