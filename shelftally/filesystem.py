@@ -40,6 +40,13 @@ def delete_on_exit(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def delete_now(spark: SparkSession, path: str) -> None:
+    """Remove a working folder early. A path not given to :func:`delete_on_exit` is left alone."""
+    system, location = _locate(spark, path)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path`` with its scheme, as Spark reports the files that it reads."""
     system, location = _locate(spark, path)

@@ -71,7 +71,8 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def _new_folder(spark: SparkSession, label: str) -> str:
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path inside the shared folder that no other run or step uses."""
     return f"{shared_folder(spark)}/shelftally/{label}-{uuid.uuid4().hex}"
 
 
@@ -79,7 +80,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: ``output_dir``, or a new folder inside the shared one."""
     if output_dir:
         return str(output_dir).rstrip("/")
-    folder = _new_folder(spark, "output")
+    folder = new_folder(spark, "output")
     log.info("No output folder was given; writing to %s", folder)
     return folder
 
@@ -93,7 +94,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 def stage(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, for readers that each need only a part of it."""
     spark = frame.sparkSession
-    path = _new_folder(spark, "stage")
+    path = new_folder(spark, "stage")
     frame.write.partitionBy(*partition_by).parquet(path)
     filesystem.delete_on_exit(spark, path)
     return spark.read.schema(frame.schema).parquet(path)
