@@ -15,9 +15,11 @@ all passages by their min-hash, their *signature*. Then:
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,17 +122,27 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     )
 
 
-def _words(column: pa.Array) -> tuple[Spans, np.ndarray]:
-    texts = Texts.of(column).lower()
-    words = texts.runs()
-    return words, texts.hashes(words)
+class _Words(NamedTuple):
+    spans: Spans
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.Array) -> "_Words":
+        texts = Texts.of(column).lower()
+        spans = texts.runs()
+        return cls(spans, texts.hashes(spans))
+
+    def passages(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, the first word and the hash of every passage."""
+        starts, bounds = window_starts(self.spans.bounds, width)
+        return owners(np.diff(bounds)), starts, shingle_hashes(self.hashes, width)[starts]
 
 
 def _windows(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The compact windows, each with the number of ``passages`` that start from ``lead`` before."""
     multipliers = mix(np.arange(rules.hashes)) | np.uint64(1)
     for block in text_blocks(batches, _BLOCK_BYTES):
-        words, word_hashes = _words(block["text"])
+        words, word_hashes = _Words.of(block["text"])
         tokens = shingle_hashes(word_hashes, rules.shingle_words)
         starts, _ = window_starts(words.bounds, rules.words)
         ids, text_hashes = columns(block, *ROW_KEY)
@@ -182,13 +194,13 @@ def _join_intervals(matches: pa.Table, rules: PassageRules) -> pa.Table:
     shifts, starts, passages = columns(matches, "shift", "start", "passages")
     ends, ones = starts + passages, np.ones(len(starts), np.int32)
     # An alignment is a run of matches with one partner whose shifts lie close together.
-    opens = changes(*keys.values()) | (np.diff(shifts, prepend=0) > rules.drift)
+    is_first = np.all([shifts == 0, *(keys[k] == keys[f"other_{k}"] for k in ROW_KEY)], axis=0)
+    opens = changes(*keys.values(), is_first) | (np.diff(shifts, prepend=0) > rules.drift)
     alignments = np.cumsum(opens) - 1
     chosen, first, end = covered(alignments, starts, ends, ones, rules.votes)
     bounds = run_bounds(alignments)
     lowest, highest = bounds[chosen], bounds[chosen + 1] - 1
     is_copy = keys["other_id"][lowest] < keys["id"][lowest]
-    is_original = ~is_copy & (shifts[lowest] <= 0) & (shifts[highest] >= 0)
     last = end + rules.words - 2
     other_first = np.maximum(first + shifts[lowest] - rules.drift, 0)
     other_last = last + shifts[highest] + rules.drift
@@ -205,7 +217,7 @@ def _join_intervals(matches: pa.Table, rules: PassageRules) -> pa.Table:
 
     # A document is named by its first row. A passage that is accounted for outweighs all votes.
     documents = np.maximum.accumulate(np.arange(len(ones)) * changes(*columns(matches, *ROW_KEY)))
-    known = is_copy | is_original
+    known = is_copy | is_first[lowest]
     rows, first, end = covered(
         np.concatenate([documents, documents[lowest[known]]]),
         np.concatenate([starts, first[known]]),
@@ -254,40 +266,39 @@ def _verdicts(
 
 def _verify(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, 4 * _BLOCK_BYTES):
-        words, word_hashes = _words(block["text"])
-        partners = _partners(block, words, word_hashes, rules)
-        starts, _ = window_starts(words.bounds, rules.words)
+        own, other = _Words.of(block["text"]), _Words.of(block["other_text"].fill_null(b""))
+        partners = _partners(block, own, other, rules)
+        rows, starts, keys = own.passages(rules.words)
         similar = similar_passages(partners, rules.tokens, rules.threshold)[starts]
-        rows, confirmed = owners(np.diff(words.bounds)), starts[similar]
 
-        ones = np.ones(len(confirmed), np.int32)
-        _, first, end = covered(rows[confirmed], confirmed, confirmed + rules.tokens, ones, 1)
+        begins, ones = starts[similar], np.ones(similar.sum(), np.int32)
+        texts, first, end = covered(rows[similar], begins, begins + rules.tokens, ones, 1)
         shared = np.flatnonzero(partners >= 0)
         first = shared[np.searchsorted(shared, first)]
         last = shared[np.searchsorted(shared, end) - 1] + rules.shingle_words - 1
-        found = _byte_ranges(block, words, rows[first], first, last)
-        found |= {"other_id": block["other_id"].take(rows[first])}
+        found = _byte_ranges(block, own.spans, texts, first, last)
+        found |= {"other_id": block["other_id"].take(texts)}
         yield pa.record_batch(found | {"key": pa.nulls(len(first), pa.int64())})
 
-        first = starts[~similar]
-        rest = _byte_ranges(block, words, rows[first], first, first + rules.words - 1)
-        keys = shingle_hashes(word_hashes, rules.words)[first].view(np.int64)
-        yield pa.record_batch(rest | {"other_id": pa.nulls(len(first), pa.int64()), "key": keys})
+        # In periodic text the alignment can pass over a passage that the partner has word for word.
+        rows, starts, keys = rows[~similar], starts[~similar], keys[~similar]
+        other_rows, _, other_keys = other.passages(rules.words)
+        verbatim = pc.is_in(keys + mix(rows), pa.array(other_keys + mix(other_rows)))
+        rest = _byte_ranges(block, own.spans, rows, starts, starts + rules.words - 1)
+        rest |= {"other_id": pc.if_else(verbatim, block["other_id"].take(rows), None)}
+        yield pa.record_batch(rest | {"key": keys.view(np.int64)})
 
 
-def _partners(
-    block: pa.RecordBatch, words: Spans, word_hashes: np.ndarray, rules: PassageRules
-) -> np.ndarray:
+def _partners(block: pa.RecordBatch, own: _Words, other: _Words, rules: PassageRules) -> np.ndarray:
     """For each shingle of the candidates, the place of its equal in the partner's range, or -1."""
-    other_words, other_hashes = _words(block["other_text"].fill_null(b""))
-    own, other = (shingle_hashes(each, rules.shingle_words) for each in (word_hashes, other_hashes))
-    partners, tail = np.full(len(own), -1), rules.shingle_words - 1
+    ours, theirs = (shingle_hashes(side.hashes, rules.shingle_words) for side in (own, other))
+    partners, tail = np.full(len(ours), -1), rules.shingle_words - 1
     for row, pair in enumerate(block.select(["first", "other_first", "shift"]).to_pylist()):
         if pair["shift"] is not None:
-            here = slice(words.bounds[row], words.bounds[row + 1] - tail)
-            there = slice(other_words.bounds[row], max(other_words.bounds[row + 1] - tail, 0))
+            here = slice(own.spans.bounds[row], own.spans.bounds[row + 1] - tail)
+            there = slice(other.spans.bounds[row], max(other.spans.bounds[row + 1] - tail, 0))
             shift = pair["first"] + pair["shift"] - pair["other_first"]
-            partners[here] = aligned(own[here], other[there], shift, rules.tokens)
+            partners[here] = aligned(ours[here], theirs[there], shift, rules.tokens)
     return partners
 
 

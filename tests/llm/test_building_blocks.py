@@ -44,7 +44,9 @@ def test_packed_records_come_back(count):
 
 
 @examples
-@given(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 40]), max_size=30), st.integers(1, 99))
+@given(
+    st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 40]), max_size=30), st.integers(1, 99)
+)
 def test_suffix_array_and_common_prefixes(parts, limit):
     text = b"".join(parts)
     order = suffix_array(text)
@@ -55,7 +57,9 @@ def test_suffix_array_and_common_prefixes(parts, limit):
 
 
 @examples
-@given(st.lists(st.lists(st.integers(0, 9), max_size=30), min_size=1, max_size=3), st.integers(2, 6))
+@given(
+    st.lists(st.lists(st.integers(0, 9), max_size=30), min_size=1, max_size=3), st.integers(2, 6)
+)
 def test_compact_windows_are_the_wide_nodes_of_the_cartesian_trees(texts, width):
     values = [value for text in texts for value in text]
     bounds = np.cumsum([0, *map(len, texts)])

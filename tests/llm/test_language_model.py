@@ -46,7 +46,7 @@ class PlainModel:
         assert (n_tokens, n_known) == (len(tokens), sum(word in self.words for word in tokens))
         assert unigram == pytest.approx(sum(math.log10(self.unigram(word)) for word in tokens))
         stream = [None, END, *tokens]
-        exact = sum(math.log10(self.probability(*three)) for three in zip(stream, stream[1:], tokens))
+        exact = sum(map(math.log10, map(self.probability, stream, stream[1:], tokens)))
         # A code is off by at most 0.04, and the errors mostly cancel.
         assert score == pytest.approx(exact, abs=0.05 * len(tokens) ** 0.5 + 0.008 * len(tokens))
 
@@ -73,7 +73,8 @@ def test_scores_are_those_of_a_model_in_dictionaries(spark_at_scale, tmp_path):
 def test_shards_may_be_empty(spark):
     model = train_language_model(documents(spark, [(1, "a a a a a b c")]), shard_size=1)
     text = prose(1, 60)
-    PlainModel(["a a a a a b c"]).check(text, *model.score(documents(spark, [(2, text)])).first()[1:])
+    (scores,) = model.score(documents(spark, [(2, text)])).collect()
+    PlainModel(["a a a a a b c"]).check(text, *scores[1:])
 
 
 def test_a_model_of_nothing_finds_every_text_certain(spark):

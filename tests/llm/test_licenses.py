@@ -54,9 +54,9 @@ def test_pruning_loses_no_match(spark_at_scale, threshold):
         for percent in range(30, 320, 10)
         for edits in (0, 1, 2)
     ]
-    expected = []
+    known, expected = [(name, bigrams(text)) for name, text in templates], []
     for doc_id, own in enumerate(map(bigrams, texts)):
-        scores = [(2 * len(own & bigrams(t)) / (len(own) + len(bigrams(t))), n) for n, t in templates]
+        scores = [(2 * len(own & other) / (len(own) + len(other)), name) for name, other in known]
         dice, name = min(scores, key=lambda score: (-score[0], score[1]))
         expected += [(doc_id, name, dice)] * (dice >= threshold)
     found = find_license_passages(documents(spark_at_scale, enumerate(texts)), templates, threshold)

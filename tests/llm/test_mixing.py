@@ -16,12 +16,13 @@ def test_excess_is_reshared_until_no_target_is_above_its_cap(spark):
     sizes = {"B": 2, "a": 9, "é": 69, None: 50}
     rows = [row for n, s in enumerate(sizes) for row in source_of(s, 100 * n, sizes[s], 10)]
     mix = mix_sources(documents(spark, rows), repeating_weights([5, 2, 1]))
-    assert_same_rows(
-        mix.groupBy("source", "source_size", "target").sum("taken").selectExpr(
-            "source", "source_size", "round(target, 2)", "`sum(taken)`"
-        ),
-        [("B", 20, 60.0, 60), ("a", 90, 270.0, 270), ("é", 690, 161.67, 160), (None, 500, 808.33, 810)],
-    )
+    totals = mix.groupBy("source", "source_size", "target").sum("taken").collect()
+    assert {source: (size, round(target, 2), taken) for source, size, target, taken in totals} == {
+        "B": (20, 60, 60),
+        "a": (90, 270, 270),
+        "é": (690, 161.67, 160),
+        None: (500, 808.33, 810),
+    }
 
 
 def test_budgets_nest_and_a_crowded_bucket_is_refined_to_the_word(spark_at_scale):

@@ -8,7 +8,8 @@ def unique_words(prefix: str, count: int) -> list[str]:
 
 
 def between(seed: int, words: list[str]) -> str:
-    return " ".join([*unique_words(f"<{seed}", 40 + seed % 30), *words, *unique_words(f">{seed}", 60)])
+    before, after = unique_words(f"<{seed}", 40 + seed % 30), unique_words(f">{seed}", 60)
+    return " ".join([*before, *words, *after])
 
 
 def removed_words(text: str, spans: list) -> set[int]:

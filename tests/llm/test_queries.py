@@ -99,7 +99,8 @@ def test_repeated_passages(spark, sample, rows):
 
 
 def test_benchmark_leaks(spark, sample, rows):
-    items = [(n, " ".join(plain(t))) for n, t in rows_of(pq.read_table(f"{sample}/benchmark.parquet"))]
+    benchmark = rows_of(pq.read_table(f"{sample}/benchmark.parquet"))
+    items = [(item_id, " ".join(plain(text))) for item_id, text in benchmark]
     flags = by_id(queries.benchmark_leaks(spark, sample))
     for doc_id, text in ((doc_id, " ".join(plain(text))) for doc_id, text in rows):
         assert flags[doc_id].item_ids == sorted(n for n, item in items if item in text)

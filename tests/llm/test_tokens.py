@@ -47,7 +47,8 @@ def test_fragments_have_the_tokens_of_their_text(fragment_tokenizer, texts):
         return [np.array(ids_of(library, text), "<u2").tobytes() for text in fragments]
 
     assert fragment_tokenizer.cuts_words
-    distinct, found, bounds = fragment_tokenizer.convert(Texts.of(pa.array(texts, pa.utf8())), spell)
+    block = Texts.of(pa.array(texts, pa.string()))
+    distinct, found, bounds = fragment_tokenizer.convert(block, spell)
     parts = distinct.take(found).to_pylist()
     joined = [b"".join(parts[first:end]) for first, end in zip(bounds, bounds[1:])]
     assert joined == spell(fragment_tokenizer.library, texts)
