@@ -12,13 +12,12 @@ from shelftally.rules import STANDARD_RULES, Rules
 from shelftally.session import materialize, output_folder
 from shelftally.sources.tables import Source
 
-TRAINING_MONTHS = 6
 LOOK_BACK_MONTHS = (1, 3, 12)
 # The last digits of a fitted model depend on the order in which tasks finish.
 COEFFICIENT_DIGITS = 6
 
 
-def _examples(programme: Programme, hold_out: bool) -> DataFrame:
+def _examples(programme: Programme, hold_out: bool, training_months: int) -> DataFrame:
     """Each numeric store and BU as it looked before the target month and each training month.
 
     ``months_ago`` is 0 for the target month: the latest if that is held out, else the next.
@@ -36,7 +35,7 @@ def _examples(programme: Programme, hold_out: bool) -> DataFrame:
     store = Window.partitionBy("cnpj", "months_ago")
     return (
         months.where(in_segment(programme.rules.numeric_segment))
-        .withColumn("months_ago", F.explode(F.lit(list(range(TRAINING_MONTHS + 1)))))
+        .withColumn("months_ago", F.explode(F.lit(list(range(training_months + 1)))))
         .withColumn("age", target - F.col("months_ago") - F.col("period"))
         .groupBy("cnpj", "bu", "classificacao_pdv", "months_ago")
         .agg(
@@ -96,15 +95,20 @@ def predict_activation(
     output_dir: str | None = None,
     rules: Rules = STANDARD_RULES,
     hold_out: bool = True,
+    training_months: int = 6,
 ) -> DataFrame:
     """Predict each numeric store's activation per BU in the latest month, from earlier months.
 
-    A logistic regression learns from the six months before, using how often and how recently a
-    store bought and its class. ``activated`` is what then happened. The mean squared error is
-    reported beside that of predicting the previous month's share for everyone. Without
-    ``hold_out``, the prediction is for the month after the latest.
+    A logistic regression learns from every store's outcome in each of the ``training_months``
+    before. Its features are the store's class, and how often and how recently it bought, over its
+    whole history. ``activated`` is what then happened. The mean squared error is reported beside
+    that of predicting the previous month's share for everyone. Without ``hold_out``, the prediction
+    is for the month after the latest.
     """
-    examples = materialize(_examples(Programme.load(spark, source, rules), hold_out))
+    if training_months < 1:
+        raise ValueError("training_months must be at least 1")
+    programme = Programme.load(spark, source, rules)
+    examples = materialize(_examples(programme, hold_out, training_months))
     probability = _fitted_probability(examples.where("months_ago > 0"), _features(rules))
     scored = examples.where("months_ago = 0").withColumn("probability", probability)
     if not hold_out:

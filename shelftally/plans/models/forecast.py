@@ -13,23 +13,19 @@ from shelftally.rules import STANDARD_RULES, Rules
 from shelftally.session import materialize, output_folder
 from shelftally.sources.tables import Source
 
-# Growth is trusted up to this factor a year, and is applied over at most this many years.
-MAX_GROWTH = 1.5
-GROWTH_YEARS = 3
-
 _SERIES = ["bu", "category"]
 
 
-def _yearly_growth(history: DataFrame, months_known: int) -> float:
+def _yearly_growth(history: DataFrame, months_known: int, max_growth: float) -> float:
     """All revenue of the last months, up to twelve, over that of the same months a year earlier."""
     age, compared = F.col("age"), min(12, months_known - 12)
     recent = total("faturamento", where=age < compared)
     earlier = total("faturamento", where=age.between(12, 11 + compared))
     growth = history.agg(F.when((recent > 0) & (earlier > 0), ratio(recent, earlier))).first()[0]
-    return min(max(growth or 1.0, 1 / MAX_GROWTH), MAX_GROWTH)
+    return min(max(growth or 1.0, 1 / max_growth), max_growth)
 
 
-def _fitted_series(history: DataFrame, months_known: int, growth: float) -> DataFrame:
+def _fitted_series(history: DataFrame, months_known: int, growth: float, years: float) -> DataFrame:
     """Each series' ``level``, and the ``cosine`` and ``sine`` weights of its yearly wave.
 
     Values are restated at today's volume and averaged per calendar month. The wave is shrunk by the
@@ -37,7 +33,7 @@ def _fitted_series(history: DataFrame, months_known: int, growth: float) -> Data
     """
     age = F.col("age")
     years_seen = F.ceil((months_known - age % 12) / 12)
-    restated = F.col("faturamento") * F.pow(growth, F.least(age / 12, F.lit(GROWTH_YEARS)))
+    restated = F.col("faturamento") * F.pow(growth, F.least(age / 12, F.lit(years)))
     # Summing decimals makes the result independent of the order of the rows.
     means = [
         total((restated / years_seen).cast("decimal(38,2)"), where=age % 12 == month)
@@ -74,13 +70,20 @@ def forecast_category_revenue(
     output_dir: str | None = None,
     rules: Rules = STANDARD_RULES,
     hold_out: bool = True,
+    max_growth: float = 1.5,
+    growth_years: float = 3,
 ) -> DataFrame:
     """Forecast each category's invoiced revenue in the latest three months, from the months before.
 
     ``actual`` is what was then invoiced. The summed absolute error is reported beside that of
     repeating each series' last known month. Without ``hold_out``, the forecast is for the three
     months after the latest.
+
+    The measured yearly growth or decline is trusted up to the factor ``max_growth``, and old months
+    are restated by at most ``growth_years`` of it. Pass ``math.inf`` to lift either limit.
     """
+    if max_growth < 1:
+        raise ValueError("max_growth must be at least 1")
     months = materialize(
         Programme.load(spark, source, rules)
         .facts("category")
@@ -92,13 +95,13 @@ def forecast_category_revenue(
     months_known = max(1, last_known - (first or 0) + 1)
     age = last_known - F.col("period")
     history = months.withColumn("age", age).where("age >= 0 AND category IS NOT NULL")
-    growth = _yearly_growth(history, months_known)
+    growth = _yearly_growth(history, months_known, max_growth)
 
     angle = age * math.pi / 6
     seasonal = F.col("level") + F.col("cosine") * F.cos(angle) + F.col("sine") * F.sin(angle)
     ahead = F.lit([last_known + step + 1 for step in range(HOLDOUT_MONTHS)])
     forecasts = (
-        _fitted_series(history, months_known, growth)
+        _fitted_series(history, months_known, growth, growth_years)
         .withColumn("period", F.explode(ahead))
         .join(months, [*_SERIES, "period"], "left")
         .select(
