@@ -12,7 +12,7 @@ from shelftally.operators.unions import union_all
 from shelftally.plans.workbooks.selection import input_settings, selected_files
 from shelftally.session import materialize, stage
 from shelftally.sources.schemas import Layout, WorkbookInput
-from shelftally.sources.workbooks import decode_rows
+from shelftally.sources.workbooks import FILE_BYTES, decode_rows
 from shelftally.sources.xlsx import MAX_ROWS
 
 OK = "ok"
@@ -30,7 +30,7 @@ class Workbooks:
     """The inputs of many folders, read side by side.
 
     Args:
-        files: all files of the folders, with their ``content``.
+        files: all files of the folders, with their bytes or paths.
         layout: the inputs to read.
         chosen: ``folder``, ``file_name`` and ``input_name`` of what to read, if that is not the
             usual selection.
@@ -58,7 +58,7 @@ class Workbooks:
         inputs = self.chosen.groupBy(*FILE).agg(F.collect_set("input_name").alias("inputs"))
         sheets = F.transform("inputs", lambda name: self._settings[name].sheet)
         decoded = decode_rows(
-            self.files.select(*FILE, "content").join(inputs, FILE),
+            self.files.select(*FILE, *FILE_BYTES).join(inputs, FILE),
             sheets=F.when(~F.exists(sheets, F.isnull), sheets),
             last_row=self._last_row,
         )

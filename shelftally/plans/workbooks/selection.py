@@ -61,11 +61,11 @@ def select_input_files(
 ) -> DataFrame:
     """List each input's matching workbooks in every folder, and mark those that a run reads."""
     files = workbook_files(spark, source)
-    matches = matching_files(files.withColumn("size_bytes", F.length("content")), layout)
+    matches = matching_files(files, layout)
     return mark_members(matches, selected_files(files, layout), "selected").select(
         "folder",
         "input_name",
         "file_name",
         F.col("selected").cast("boolean"),
-        F.col("size_bytes").cast("bigint"),
+        "size_bytes",
     )

@@ -10,7 +10,7 @@ from shelftally.session import output_folder, stage
 from shelftally.sinks.tables import publish_table
 from shelftally.sources.schemas import STANDARD_LAYOUT, Layout
 from shelftally.sources.tables import Source
-from shelftally.sources.workbooks import EXTENSION, decode_rows, workbook_files
+from shelftally.sources.workbooks import EXTENSION, FILE_BYTES, decode_rows, workbook_files
 
 
 def decode_workbook_cells(
@@ -18,7 +18,7 @@ def decode_workbook_cells(
 ) -> DataFrame:
     """Land every filled cell of every workbook as raw text, and quarantine unreadable files."""
     files = workbook_files(spark, source).where(F.col("file_name").endswith(EXTENSION))
-    rows = stage(decode_rows(files.select(*FILE, "content")))
+    rows = stage(decode_rows(files.select(*FILE, *FILE_BYTES)))
     folder = output_folder(spark, output_dir)
     errors = rows.where("error IS NOT NULL").groupBy(*FILE).agg(F.max("error").alias("error"))
     unreadable = Dimension(publish_table(errors, folder, "unreadable_workbooks"), FILE)

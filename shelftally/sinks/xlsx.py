@@ -13,7 +13,8 @@ from xml.sax.saxutils import quoteattr
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
+
+from shelftally.task_files import locate
 
 MAX_CELL_CHARACTERS = 32_767
 
@@ -68,7 +69,7 @@ def save_workbook(uri: str, pieces: Iterable[Piece]) -> None:
     The bytes go to a hidden draft that is renamed at the end, so a retried or duplicated task
     merely replaces the file with an equal one.
     """
-    system, path = _locate(uri)
+    system, path = locate(uri)
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     system.create_dir(folder)
@@ -88,7 +89,7 @@ def read_back(uri: str, columns: Sequence[int]) -> Iterator[tuple[str, int, list
     Unzipping checks every byte. Our own markup is so regular that it need not be parsed for this.
     """
     cells = [re.compile(rf'<c r="{_column_letters(n)}\d+"><v>([^<]+)'.encode()) for n in columns]
-    system, path = _locate(uri)
+    system, path = locate(uri)
     with system.open_input_file(path) as file, zipfile.ZipFile(file) as archive:
         tabs = ElementTree.fromstring(archive.read("xl/workbook.xml")).iterfind(".//{*}sheet")
         for tab in tabs:
@@ -105,13 +106,6 @@ def _whole_rows(part: BinaryIO) -> Iterator[bytes]:
         yield rows
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Open a path in Hadoop's notation, which is not percent-encoded and calls S3 ``s3a``."""
-    scheme, host, path = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", uri, re.DOTALL).groups("")
-    system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
-    return system, root.rstrip("/") + path
-
-
 def _write_archive(stream: BinaryIO, pieces: Iterable[Piece]) -> None:
     names = []
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:

@@ -1,31 +1,34 @@
 """Workbooks as a table of files, and that table decoded into sheet rows across the cluster."""
 
 from collections.abc import Iterator, Mapping
+from datetime import datetime
 from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from shelftally import filesystem
+from shelftally.session import materialize, shuffle_partitions
 from shelftally.sources import xlsx
 from shelftally.sources.schemas import WORKBOOK_FILES
 from shelftally.sources.tables import InputTables, MissingInputError, Source
+from shelftally.task_files import list_folder, read_file
 
 # Executors receive the decoder with their task and need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
 EXTENSION = ".xlsx"
 TOP_FOLDER = "."
-MAX_FILE_BYTES = 2_000_000_000
+# Where a file's bytes are: in the table itself, or at a path that the decoding task opens.
+FILE_BYTES = ("content", "path", "size_bytes")
 ROWS_PER_BATCH = 5_000
 # A workbook is decoded by one more task for each of this many bytes, up to a limit.
 BYTES_PER_SHARE = 2 * 1024 * 1024
 MAX_SHARES = 16
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_SCHEMA = "name string, is_file boolean, size_bytes bigint, modified_at timestamp_ntz"
 _DECODED_COLUMNS = {
     "sheet_index": ("bigint", pa.int64()),
     "sheet_name": ("string", pa.string()),
@@ -40,40 +43,60 @@ def workbook_files(spark: SparkSession, source: Source) -> DataFrame:
     """The offices' files, from a ``workbook_files`` table or else from the folder itself."""
     tables = InputTables(spark, source)
     if isinstance(source, Mapping) or WORKBOOK_FILES in tables:
-        return tables.raw(WORKBOOK_FILES)
+        return embedded_files(tables.raw(WORKBOOK_FILES))
     return scan_folders(spark, str(source))
 
 
-def scan_folders(
-    spark: SparkSession, root: str, reader: DataFrameReader | DataStreamReader | None = None
-) -> DataFrame:
-    """List a folder tree as ``folder``, ``file_name``, ``modified_at`` and ``content``.
+def embedded_files(table: DataFrame) -> DataFrame:
+    """A ``workbook_files`` table with all of the :data:`FILE_BYTES`."""
+    size = F.length("content").cast("bigint")
+    return table.withColumns({"path": F.lit(None).cast("string"), "size_bytes": size})
+
+
+def scan_folders(spark: SparkSession, root: str) -> DataFrame:
+    """List a folder tree as ``folder``, ``file_name``, ``modified_at`` and :data:`FILE_BYTES`.
 
     Each folder directly inside ``root`` is an office, and files that lie in ``root`` itself form
-    the office ``.``. Spark does not list empty files or names that start with ``_`` or ``.``. Files
-    that are not workbooks, or too large to load, are not opened and have an empty ``content``.
+    the office ``.``. The offices are listed by tasks, whatever the names and sizes of their files,
+    and no file is opened. Times are in UTC.
     """
     if not filesystem.exists(spark, root):
         raise MissingInputError(f"Input folder {root} is missing")
-    reader = (reader or spark.read).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.load(root, recursiveFileLookup=True)
-    is_workbook = F.col("_metadata.file_name").endswith(EXTENSION)
-    loadable = is_workbook & (F.col("length") <= MAX_FILE_BYTES)
-    files = files.where(loadable).union(files.where(~loadable).withColumn("content", F.lit(b"")))
-    skipped = len(filesystem.qualified(spark, root).rstrip("/")) + 1
-    parts = F.split(F.substr("path", F.lit(skipped + 1)), "/", 2)
+    root = filesystem.qualified(spark, root).rstrip("/")
+
+    def listed(folders: DataFrame, recursive: bool) -> DataFrame:
+        def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for folder in (name for batch in batches for name in batch["name"].to_pylist()):
+                found = [
+                    (f"{folder}/{name}", True, it.size, it.mtime.replace(tzinfo=None))
+                    if it.is_file
+                    else (f"{folder}/{name}", False, 0, datetime.min)
+                    for name, it in list_folder(root + folder, recursive)
+                ]
+                if found:
+                    names = ["name", "is_file", "size_bytes", "modified_at"]
+                    yield pa.record_batch(dict(zip(names, zip(*found))))
+
+        return materialize(folders.mapInArrow(entries, _LISTING_SCHEMA))
+
+    top = listed(spark.range(1, numPartitions=1).selectExpr("'' AS name"), recursive=False)
+    offices = top.where("NOT is_file").repartition(shuffle_partitions(spark), "name")
+    files = top.union(listed(offices, recursive=True)).where("is_file")
+    parts = F.split(F.substr("name", F.lit(2)), "/", 2)
     return files.select(
         F.when(F.size(parts) > 1, parts[0]).otherwise(TOP_FOLDER).alias("folder"),
         F.element_at(parts, -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
+        "modified_at",
+        F.lit(None).cast("binary").alias("content"),
+        F.concat(F.lit(root), "name").alias("path"),
+        "size_bytes",
     )
 
 
 def decode_rows(
     files: DataFrame, sheets: Column | None = None, last_row: int = xlsx.MAX_ROWS
 ) -> DataFrame:
-    """Decode each file's ``content``; its other columns are repeated on the rows that it gives.
+    """Decode each file's :data:`FILE_BYTES`; its other columns are repeated on its rows.
 
     There are three kinds of row:
 
@@ -87,16 +110,18 @@ def decode_rows(
     are checked but not returned. Files go to the tasks by ``folder`` and ``file_name``, and the
     sheets of a large file to several tasks. A sheet cannot be split, but the format limits it.
     """
-    carried = files.drop("content")
+    carried = files.drop(*FILE_BYTES)
     names = carried.columns
     types = [*carried.dtypes, *[(name, ddl) for name, (ddl, _) in _DECODED_COLUMNS.items()]]
     arrow_types = [arrow_type for _, arrow_type in _DECODED_COLUMNS.values()]
 
     def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for position, (content, work) in enumerate(zip(batch["content"], batch["_work"])):
+        for position, (path, work) in enumerate(zip(batch["path"].to_pylist(), batch["_work"])):
+            # A file that cannot be fetched is not a damaged workbook: that fails the task.
+            content = read_file(path) if path else batch["content"][position].as_buffer()
             problem = None
             try:
-                for row in xlsx.workbook_rows(content.as_py(), **work.as_py()):
+                for row in xlsx.workbook_rows(content, **work.as_py()):
                     if (row.row_index or 0) <= last_row:
                         yield position, *row, None
             except xlsx.UNREADABLE as error:
@@ -113,11 +138,11 @@ def decode_rows(
                 yield pa.RecordBatch.from_arrays(arrays, [name for name, _ in types])
 
     wanted = (F.lit(None) if sheets is None else sheets).cast("array<string>")
-    shares = F.least(F.floor(F.length("content") / BYTES_PER_SHARE) + 1, F.lit(MAX_SHARES))
+    shares = F.least(F.floor(F.col("size_bytes") / BYTES_PER_SHARE) + 1, F.lit(MAX_SHARES))
     work = (
         files.withColumn("shares", shares)
         .withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
-        .repartition("folder", "file_name", "share")
+        .repartition(shuffle_partitions(files.sparkSession), "folder", "file_name", "share")
         .withColumn("_work", F.struct(wanted.alias("sheets"), "share", "shares"))
     )
     schema = ", ".join(f"{name} {ddl}" for name, ddl in types)

@@ -3,7 +3,6 @@
 Choosing files, finding headers, validating, stacking and typing are all left to Spark.
 """
 
-import io
 import posixpath
 import re
 import struct
@@ -16,6 +15,8 @@ from itertools import islice
 from typing import NamedTuple
 from xml.etree import ElementTree
 
+import pyarrow as pa
+
 MAX_ROWS = 1_048_576
 
 # Texts that spreadsheets and their exporters use for "no value".
@@ -51,24 +52,30 @@ class SheetRow(NamedTuple):
 
 
 def workbook_rows(
-    content: bytes, sheets: Collection[str] | None = None, share: int = 0, shares: int = 1
+    content: bytes | pa.Buffer,
+    sheets: Collection[str] | None = None,
+    share: int = 0,
+    shares: int = 1,
 ) -> Iterator[SheetRow]:
     """Yield for each sheet a row without a position, then its rows that hold a value.
 
     Sheets outside ``sheets`` give nothing but must still be intact. If the tabs are dealt to
     several ``shares``, only those of one ``share``, counted from 0, are opened.
     """
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    with zipfile.ZipFile(pa.BufferReader(content)) as archive:
         if share == 0 and (damaged := archive.testzip()):
             raise zipfile.BadZipFile(f"Wrong checksum for {damaged}")
         book = _links(archive, "").get("officeDocument", "xl/workbook.xml")
         links = _links(archive, book)
+        tabs = ElementTree.fromstring(archive.read(book)).iterfind("{*}sheets/{*}sheet")
+        own_tabs = list(islice(enumerate(tabs), share, None, shares))
+        if share > 0 and not own_tabs:
+            return
         strings_part = links.get("sharedStrings", "xl/sharedStrings.xml")
         strings = []
         if strings_part in archive.namelist():
             strings = [_joined_runs(item) for item in _children(archive, strings_part, "*")]
-        tabs = ElementTree.fromstring(archive.read(book)).iterfind("{*}sheets/{*}sheet")
-        for sheet_index, tab in islice(enumerate(tabs), share, None, shares):
+        for sheet_index, tab in own_tabs:
             attributes = {key.rpartition("}")[2]: value for key, value in tab.items()}
             name = attributes["name"]
             rows = _children(archive, links[attributes["id"]], "*/{*}sheetData")

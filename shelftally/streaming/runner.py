@@ -1,22 +1,27 @@
 """Read an input table as a stream of files, and run a query over it until it has caught up."""
 
+import re
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from shelftally import filesystem
-from shelftally.sources.schemas import WORKBOOK_FILES, TableSpec
-from shelftally.sources.tables import InputTables, MissingInputError
-from shelftally.sources.workbooks import scan_folders
+from shelftally.sources.schemas import TableSpec
+from shelftally.sources.tables import MissingInputError
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-
-def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    # A file that was copied with its old timestamp must not be skipped for its age.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+# For each type, a value that no input holds. It is read in place of a column that a file lacks.
+_ABSENT = {
+    "string": r"'\u0000absent column'",
+    "binary": "X'00616273656E74'",
+    "bigint": "-9223372036854775807L",
+    "timestamp_ntz": "TIMESTAMP_NTZ '0001-01-01 00:00:00.000001'",
+}
+_LACKING = re.compile(r"Input \w+ lacks column \w+ in file [^\s,']+")
 
 
 def read_stream(
@@ -24,7 +29,8 @@ def read_stream(
 ) -> DataFrame:
     """The raw rows of ``<table>.parquet``, a file or a growing folder, with their declared schema.
 
-    Without ``files_per_batch``, all files that are waiting form one micro-batch.
+    Without ``files_per_batch``, all files that are waiting form one micro-batch. A file that lacks
+    a column that the query uses fails its batch, which is taken up again once the file is mended.
     """
     path = f"{input_dir}/{spec.name}.parquet"
     if not filesystem.exists(spark, path):
@@ -32,16 +38,16 @@ def read_stream(
     if filesystem.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
         path = f"{filesystem.literal_pattern(str(input_dir))}/{{{spec.name}}}.parquet"
-    return _file_reader(spark, files_per_batch).schema(spec.raw_schema).parquet(path)
-
-
-def workbook_stream(
-    spark: SparkSession, input_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The offices' files as they arrive in a ``workbook_files`` table, or else in the folder."""
-    if WORKBOOK_FILES in InputTables(spark, input_dir):
-        return read_stream(spark, input_dir, WORKBOOK_FILES, files_per_batch)
-    return scan_folders(spark, input_dir, _file_reader(spark, files_per_batch))
+    # A file that was copied with its old timestamp must not be skipped for its age.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    schema, checked = StructType.fromDDL(spec.raw_schema), []
+    for name, data_type in spec.raw_types.items():
+        schema[name].metadata = {"EXISTS_DEFAULT": _ABSENT[data_type]}
+        problem = f"'Input {spec.name} lacks column {name} in file ' || _metadata.file_name"
+        checked.append(f"IF({name} = {_ABSENT[data_type]}, raise_error({problem}), {name}) {name}")
+    return reader.schema(schema).parquet(path).selectExpr(*checked)
 
 
 def catch_up(folder: str, **writers: DataStreamWriter) -> None:
@@ -53,6 +59,10 @@ def catch_up(folder: str, **writers: DataStreamWriter) -> None:
             queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
+    except StreamingQueryException as failure:
+        if lacking := _LACKING.search(str(failure)):
+            raise MissingInputError(lacking[0]) from failure
+        raise
     finally:
         for query in queries:
             query.stop()

@@ -8,12 +8,14 @@ from shelftally.plans.workbooks.reading import FILE, OK, Workbooks, only, typed_
 from shelftally.plans.workbooks.selection import matching_files
 from shelftally.session import materialize, output_folder
 from shelftally.sinks.versioned import AppendTable
-from shelftally.sources.schemas import SALES, STANDARD_LAYOUT, Layout
-from shelftally.streaming.runner import catch_up, each_batch, workbook_stream
+from shelftally.sources.schemas import SALES, STANDARD_LAYOUT, WORKBOOK_FILES, Layout
+from shelftally.sources.tables import InputTables
+from shelftally.sources.workbooks import embedded_files, scan_folders
+from shelftally.streaming.runner import catch_up, each_batch, read_stream
 
 _FILE_SCHEMA = "folder string, file_name string"
 _LINE_SCHEMA = f"{_FILE_SCHEMA}, sheet_index bigint, row_index bigint, {SALES.typed_cell_schema}"
-_QUARANTINE_SCHEMA = f"{_FILE_SCHEMA}, status string, error string"
+_FAULT_SCHEMA = f"{_FILE_SCHEMA}, status string, error string"
 _LEDGER_SCHEMA = (
     f"{_FILE_SCHEMA}, status string, data_rows bigint, "
     "venda decimal(28,2), faturamento decimal(28,2)"
@@ -35,9 +37,10 @@ def stream_workbook_sales(
     """
     folder = output_folder(spark, output_dir)
     sales = only(layout, "sales")
-    lines = AppendTable(spark, f"{folder}/workbook_sales", _LINE_SCHEMA)
-    quarantine = AppendTable(spark, f"{folder}/quarantined_workbooks", _QUARANTINE_SCHEMA)
     ledger = AppendTable(spark, f"{folder}/load_ledger", _LEDGER_SCHEMA)
+    options = {"max_changes": None, "confirmed_by": ledger}
+    lines = AppendTable(spark, f"{folder}/workbook_sales", _LINE_SCHEMA, **options)
+    quarantine = AppendTable(spark, f"{folder}/quarantined_workbooks", _FAULT_SCHEMA, **options)
 
     def load(arrived: DataFrame, batch: int) -> None:
         files = ledger.unseen(arrived, *FILE, as_of=batch - 1).dropDuplicates(FILE)
@@ -53,6 +56,15 @@ def stream_workbook_sales(
         entries = verdicts.join(loaded, FILE, "left").fillna(0, ["data_rows", *VALUE_COLUMNS])
         ledger.append(batch, entries)
 
-    files = workbook_stream(spark, input_dir, files_per_batch)
-    catch_up(folder, workbook_sales=each_batch(matching_files(files, (sales,)), load))
+    if WORKBOOK_FILES in InputTables(spark, input_dir):
+        files = embedded_files(read_stream(spark, input_dir, WORKBOOK_FILES, files_per_batch))
+        catch_up(folder, workbook_sales=each_batch(matching_files(files, (sales,)), load))
+        return ledger.read()
+
+    # Spark's file stream passes over empty files and some names, so here the ledger keeps track.
+    listed = matching_files(scan_folders(spark, input_dir), (sales,))
+    while not (waiting := ledger.unseen(listed, *FILE)).isEmpty():
+        if files_per_batch:
+            waiting = waiting.orderBy("modified_at", *FILE).limit(files_per_batch)
+        load(materialize(waiting), ledger.next_version())
     return ledger.read()

@@ -7,7 +7,8 @@ from shelftally.plans.workbooks.sheets import read_sheets
 from shelftally.sources import xlsx
 from shelftally.sources.tables import MissingInputError
 from tests.support.compare import assert_same_rows
-from tests.support.offices import grid, package, sound_office, write_tree
+from tests.support.offices import MARCH, grid, package, sound_office, write_tree
+from tests.support.tables import write_tables
 
 SHARED_STRINGS = (
     "<si><t>plain</t></si>"
@@ -127,12 +128,28 @@ def test_sharing_a_workbook_between_tasks_changes_nothing(spark, messy, monkeypa
     assert_same_rows(job(spark, messy), whole)
 
 
-def test_files_too_large_to_load_do_not_stop_the_job(spark, tmp_path):
-    for name in ("Base_1.xlsx", "backup.zip"):
-        with open(tmp_path / name, "wb") as sparse_file:
-            sparse_file.truncate(3 * 10**9)
-    report = jobs.validate_workbook_folders(spark, str(tmp_path)).where("status != 'no_file'")
-    assert_same_rows(report, [(".", "stores", "unreadable", False)])
+def test_a_workbook_of_any_size_is_read(spark, tmp_path):
+    # An archive may begin anywhere in its file, so a sparse gap makes a sound workbook huge.
+    workbook = sound_office()["Base_2.xlsx"]
+    with open(tmp_path / "Base_1.xlsx", "wb") as sparse_file:
+        sparse_file.seek(3 * 10**9)
+        sparse_file.write(workbook)
+    assert jobs.select_input_files(spark, str(tmp_path)).first().size_bytes > 3 * 10**9
+    assert jobs.stack_store_sheets(spark, str(tmp_path)).count() == 4
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.select_input_files, jobs.validate_workbook_folders, jobs.stream_workbook_sales]
+)
+def test_a_folder_gives_the_same_report_as_a_table_of_its_files(spark, tmp_path, job):
+    empty_newest = sound_office() | {"Padrão_de_Vendas_3.xlsx": b""}
+    files = [
+        {"folder": folder, "file_name": name, "modified_at": MARCH, "content": content}
+        for folder, own in {"a": empty_newest, "_b": sound_office(), ".c": {"_x": b""}}.items()
+        for name, content in own.items()
+    ]
+    from_table = job(spark, write_tables(tmp_path / "table", {"workbook_files": files}))
+    assert_same_rows(job(spark, write_tree(tmp_path / "tree", files)), from_table)
 
 
 def test_a_single_folder_of_workbooks_is_an_office(spark, tmp_path):
