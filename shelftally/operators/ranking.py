@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from shelftally.functions.cells import quoted
 from shelftally.operators.joins import Dimension, join_on
-from shelftally.session import materialize
+from shelftally.session import materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
+# A monotonically increasing id counts a task's rows in its low 33 bits.
+_ROWS_PER_TASK = 2**33
 
 
 def number_rows(
@@ -23,38 +25,56 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name``, counting from 1 without gaps in ``order``, separately in each group.
 
-    Rows that ``order`` does not tell apart are numbered in any order. ``drop`` names the columns
-    that only served to sort and need not be stored.
+    Rows that ``order`` does not tell apart are numbered in any order; without any, the frame's own
+    is kept. ``drop`` names the columns that only served to sort and need not be stored.
     """
     position = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    placed = materialize(frame.orderBy(*within, *order).withColumns(position).drop(*drop))
+    ordered = frame.orderBy(*within, *order) if within or order else frame
+    placed = materialize(ordered.withColumns(position).drop(*drop))
     pieces = placed.groupBy("_slice", *within).agg(
         F.min("_place").alias("_first"), F.count("*").alias("_size")
     )
-    if within:
-        shifted = _piece_shifts(pieces, within).attach(placed)
-    else:
-        shifted = placed.withColumn("_shift", _slice_shift(pieces))
+    # A group has at most one piece per task.
+    so_far = F.sum("_size").over(Window.partitionBy(*within).orderBy("_slice"))
+    keys = ["_slice", *within]
+    shift = (so_far - F.expr("_size + _first - 1")).alias("_shift")
+    shifts = Dimension(materialize(pieces.select(*keys, shift)), keys, match_nulls=True)
     columns = [quoted(column) for column in frame.columns if column not in drop]
-    return shifted.selectExpr(*columns, f"_place + _shift AS {name}")
-
+    return shifts.attach(placed).selectExpr(*columns, f"_place + _shift AS {name}")
 
-def _slice_shift(slices: DataFrame) -> Column:
-    """What turns a place in a slice into a row number. ``slices`` has one row per task."""
-    shifts, next_number = {}, 1
-    for index, first_place, size in sorted(slices.collect()):
-        shifts[index] = next_number - first_place
-        next_number += size
-    by_slice = (f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
-    return F.expr(f"array({', '.join(by_slice)})[_slice]")
 
+def number_by_keys(
+    frame: DataFrame, keys: Sequence[str], name: str, sample: DataFrame
+) -> DataFrame:
+    """Add ``name``, counting from 1 without gaps by ascending ``keys`` with nulls last.
 
-def _piece_shifts(pieces: DataFrame, within: Sequence[str]) -> Dimension:
-    """The same for each group's piece of each slice. A group has at most one piece per task."""
-    so_far = F.sum("_size").over(Window.partitionBy(*within).orderBy("_slice"))
-    keys = ["_slice", *within]
-    shifts = pieces.select(*keys, (so_far - F.expr("_size + _first - 1")).alias("_shift"))
-    return Dimension(materialize(shifts), keys, match_nulls=True)
+    This is for wide rows that are the same whenever ``frame`` is computed. The slices are cut at
+    keys of a ``sample`` of some hundred rows per task, which need not be rows of ``frame``, and are
+    counted from the keys alone. So the rows themselves are computed once and never stored.
+    """
+    slices = shuffle_partitions(frame.sparkSession)
+    parts = (f"{key} IS NULL AS null_{n}, {key} AS key_{n}" for n, key in enumerate(keys))
+    key = F.expr(f"struct({', '.join(parts)})")
+    cuts = sample.agg(F.sort_array(F.collect_list(key)).alias("all")).selectExpr(
+        f"transform(sequence(1L, {slices}), n -> get(all, int(n * size(all) DIV {slices})))"
+    )
+    sliced = frame.withColumns({"_key": key, "_cuts": materialize(cuts).scalar()})
+    sliced = sliced.withColumn("_slice", F.lit(0))
+    # A binary search, one bit of the slice at a time. The last cut and those beyond it are null.
+    for bit in reversed(range((slices - 1).bit_length())):
+        beyond = f"_key >= get(_cuts, _slice + {2**bit - 1})"
+        sliced = sliced.withColumn("_slice", F.expr(f"IF({beyond}, _slice + {2**bit}, _slice)"))
+    # One row per task.
+    before = F.sum("count").over(Window.orderBy("_slice")) - F.col("count")
+    shifts = materialize(sliced.groupBy("_slice").count().select("_slice", before.alias("_before")))
+    return (
+        sliced.drop("_key", "_cuts")
+        .repartitionById(slices, "_slice")
+        .sortWithinPartitions(*map(F.asc_nulls_last, keys))
+        .withColumn("_place", F.monotonically_increasing_id() % _ROWS_PER_TASK)
+        .join(F.broadcast(shifts), "_slice")
+        .selectExpr(*map(quoted, frame.columns), f"_before + _place + 1 AS {name}")
+    )
 
 
 def running_sums(

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.operators.joins import Dimension
-from shelftally.operators.ranking import number_rows
+from shelftally.operators.ranking import number_by_keys, number_rows
 from shelftally.plans.reconciliation.products import (
     bu_minimums,
     mark_focus_items,
     mark_numeric_categories,
 )
-from shelftally.session import in_parallel, materialize, output_folder
+from shelftally.session import in_parallel, materialize, output_folder, shuffle_partitions
 from shelftally.sinks.tables import publish_table
 from shelftally.sources.schemas import (
     CATALOG,
@@ -29,6 +29,8 @@ from shelftally.sources.tables import InputTables, Source, TypedTables
 DETAIL_INPUTS = (SALES, CATALOG, REGISTRY, THRESHOLDS, FOCUS, CATEGORIES)
 # The ids of the input rows that were paired. Together they identify a row of the detail.
 SOURCE_ROWS = ("catalog_row", "line_id", "registry_row")
+_ORDER_KEYS = ("cnpj", "ean_regular", *SOURCE_ROWS)
+_SAMPLED_PER_TASK = 100
 
 # The names of the two published tables and of their columns, which the dashboard relies on.
 DETAIL_TABLE = "dataFrame_principal_detalhe"
@@ -139,7 +141,14 @@ def reconcile(
 
 def detail_order() -> list[Column]:
     """The order in which ``id`` counts: by store, barcode and then the inputs' own order."""
-    return [F.asc_nulls_last(key) for key in ("cnpj", "ean_regular", *SOURCE_ROWS)]
+    return [F.asc_nulls_last(key) for key in _ORDER_KEYS]
+
+
+def _sample_of_keys(rows: DataFrame, sales: DataFrame) -> DataFrame:
+    """The rows of a few sales lines per task, which only decide how the detail is sliced."""
+    wanted = _SAMPLED_PER_TASK * shuffle_partitions(sales.sparkSession)
+    sampled = F.pmod(F.xxhash64("line_id"), F.lit(sales.count() // wanted + 1)) == 0
+    return rows.where(F.col("line_id").isNotNull() & sampled)
 
 
 def numbered_detail(
@@ -148,7 +157,10 @@ def numbered_detail(
     """The 30 detail columns, with an ``id`` that counts from 1 within the ``scope``."""
     rows = reconcile(tables, scope, match_null_keys)
     rows = rows.selectExpr(*scope, *DETAIL_COLUMNS[1:], *SOURCE_ROWS)
-    numbered = number_rows(rows, detail_order(), "id", within=scope, drop=SOURCE_ROWS)
+    if scope:
+        numbered = number_rows(rows, detail_order(), "id", within=scope, drop=SOURCE_ROWS)
+    else:
+        numbered = number_by_keys(rows, _ORDER_KEYS, "id", _sample_of_keys(rows, tables[SALES]))
     return numbered.selectExpr(*scope, *DETAIL_COLUMNS)
 
 

@@ -11,7 +11,7 @@ from shelftally.operators.filters import keep_where
 from shelftally.operators.graphs import connected_components, follow_to_roots
 from shelftally.operators.grouping import commonest, first_per_key
 from shelftally.operators.joins import BROADCAST_LIMIT_SETTING, Dimension, mark_members
-from shelftally.operators.ranking import number_rows, running_sums, top_per_group
+from shelftally.operators.ranking import number_by_keys, number_rows, running_sums, top_per_group
 from shelftally.operators.unions import stack
 from tests.support.compare import assert_same_rows
 
@@ -166,3 +166,13 @@ def test_roots_of_long_paths_circles_and_unknown_parents(spark):
     assert max(Counter(root for _, root, _ in expected).values()) >= 100
     frame = spark.createDataFrame(list(parents.items()), "node int, parent int")
     assert_same_rows(follow_to_roots(frame), expected)
+
+
+@pytest.mark.parametrize("sampled", ["true", "line % 50 = 0", "false"])
+def test_numbering_by_keys_is_the_same_for_any_sample(spark_at_scale, sampled):
+    rows = spark_at_scale.range(600).selectExpr("nullif(id % 7 DIV 3, 1) AS key", "-id AS line")
+    in_order = sorted(rows.collect(), key=lambda row: (row.key is None, row.key, row.line))
+    numbered = number_by_keys(rows, ["key", "line"], "place", rows.where(sampled))
+    assert_same_rows(numbered, [(*row, place) for place, row in enumerate(in_order, start=1)])
+    if sampled == "true":
+        assert_same_rows(numbered.groupBy(F.spark_partition_id()).count(), enumerate([120] * 5))
