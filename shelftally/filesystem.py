@@ -28,10 +28,17 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def subfolders_with(spark: SparkSession, path: str, file_name: str) -> list[str]:
-    """The sorted names of the folders directly inside ``path`` that hold a file of this name."""
-    system, pattern = _locate(spark, f"{literal_pattern(path)}/*/{file_name}")
-    return sorted(file.getPath().getParent().getName() for file in system.globStatus(pattern))
+def matches(spark: SparkSession, path: str, pattern: str) -> list[tuple[str, str]]:
+    """The parent's name and the name of everything below ``path`` that matches a glob pattern."""
+    system, location = _locate(spark, f"{literal_pattern(path)}/{pattern}")
+    found = (status.getPath().toString() for status in system.globStatus(location) or ())
+    return [tuple(name.split("/")[-2:]) for name in found]
+
+
+def partition_folder(spark: SparkSession, column: str, value: object) -> str:
+    """The name that Spark gives to the folder of a partition."""
+    names = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return names.getPartitionPathString(column, None if value is None else str(value))
 
 
 def delete_on_exit(spark: SparkSession, path: str) -> None:

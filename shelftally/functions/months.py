@@ -34,6 +34,14 @@ def month_label(name: str) -> Column:
     return year_of(F.col(name)) * 100 + month_of(F.col(name))
 
 
+def period_of_label(label: int) -> int:
+    """The period of a month that is written like 202603."""
+    year, month = divmod(label, 100)
+    if not (1000 <= year <= 9999 and 1 <= month <= 12):
+        raise ValueError(f"{label} is not a month; write March 2026 as 202603")
+    return year * 12 + month - 1
+
+
 def period_of_date(day: Column) -> Column:
     """The period that a date falls in."""
     return (F.year(day) * 12 + F.month(day) - 1).cast("bigint")

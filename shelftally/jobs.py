@@ -36,11 +36,9 @@ from shelftally.plans.kpis.programme import (
     revenue_exclusion_bridge,
 )
 from shelftally.plans.kpis.publishing import export_kpi_workbooks, publish_kpi_tables
-from shelftally.plans.kpis.revenue import (
-    revenue_ytd,
-    sales_force_breakdown,
-    wholesale_revenue_split,
-)
+from shelftally.plans.kpis.rescoring import rescore_closed_months
+from shelftally.plans.kpis.revenue import revenue_ytd, wholesale_revenue_split
+from shelftally.plans.kpis.sales_force import kpis_by_sales_force, sales_force_breakdown
 from shelftally.plans.kpis.scorecard import target_scorecard
 from shelftally.plans.models.activation import predict_activation
 from shelftally.plans.models.forecast import forecast_category_revenue
@@ -65,14 +63,18 @@ from shelftally.plans.reconciliation.export import export_detail_workbooks
 from shelftally.plans.reconciliation.inspection import audit_sample, reconciliation_flag_summary
 from shelftally.plans.reconciliation.products import first_threshold_per_bu, product_base
 from shelftally.plans.reconciliation.splits import split_sales_by_catalog, split_sales_by_store
+from shelftally.plans.upkeep.base import refresh_consolidated_base
 from shelftally.plans.upkeep.editions import (
     revenue_as_registered,
     store_history,
     upsert_store_master,
 )
-from shelftally.plans.upkeep.resends import merge_sales_resends, refresh_consolidated_base
+from shelftally.plans.upkeep.resends import merge_sales_resends
+from shelftally.plans.upkeep.restating import restate_kpis_after_corrections
+from shelftally.plans.workbooks.editions import diff_workbook_editions
 from shelftally.plans.workbooks.folders import export_folder_workbooks, reconcile_workbook_folders
 from shelftally.plans.workbooks.head_office import kpis_from_workbooks
+from shelftally.plans.workbooks.office_kpis import publish_office_kpi_tables
 from shelftally.plans.workbooks.reruns import rerun_changed_folders, update_changed_folders
 from shelftally.plans.workbooks.scorecards import office_scorecards
 from shelftally.plans.workbooks.selection import select_input_files
@@ -101,6 +103,7 @@ JOBS_BY_AREA = {
         reconcile_workbook_folders,
         export_folder_workbooks,
         office_scorecards,
+        publish_office_kpi_tables,
         kpis_from_workbooks,
         update_changed_folders,
         rerun_changed_folders,
@@ -112,6 +115,7 @@ JOBS_BY_AREA = {
         decode_workbook_cells,
         normalize_headers,
         validate_workbook_folders,
+        diff_workbook_editions,
     ),
     "Reconciliation": (
         reconciliation_detail,
@@ -157,7 +161,9 @@ JOBS_BY_AREA = {
         revenue_ytd,
         wholesale_revenue_split,
         sales_force_breakdown,
+        kpis_by_sales_force,
         target_scorecard,
+        rescore_closed_months,
         compare_with_manufacturer_figures,
     ),
     "Insights": (
@@ -180,6 +186,7 @@ JOBS_BY_AREA = {
         revenue_as_registered,
         merge_sales_resends,
         refresh_consolidated_base,
+        restate_kpis_after_corrections,
     ),
     "Streaming": (
         stream_activation_alerts,

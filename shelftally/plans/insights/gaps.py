@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.functions.cells import stripped
-from shelftally.functions.money import TOTAL, or_zero, total
+from shelftally.functions.money import TOTAL, or_zero, total, total_units
 from shelftally.functions.months import latest_period
 from shelftally.operators.joins import Dimension
 from shelftally.operators.ranking import number_rows
@@ -64,13 +64,14 @@ def focus_assortment_gaps(
         programme.facts("focus_item", where=F.col("period") == F.lit(programme.latest_period()))
         .where(weighted)
         .groupBy(buyer, "bu", F.col("focus_item").alias("ean_regular"))
-        .agg(F.sum("quantidade").cast("bigint").alias("quantidade"))
+        .agg(total_units().alias("quantidade"))
     )
     wanted = Dimension(items.select("bu", "ean_regular"), ["bu"], sized_by=programme.tables[FOCUS])
     return (
         wanted.attach(chains, spread_by=buyer)
         .join(bought, [buyer, "bu", "ean_regular"], "left")
         .select(buyer, "ean_regular", "bu", F.zeroifnull("quantidade").alias("quantidade"))
+        .where(F.col("quantidade") < rules.min_units)
+        .withColumn("quantidade", F.col("quantidade").cast("bigint"))
         .withColumn("units_missing", rules.min_units - F.col("quantidade"))
-        .where("units_missing > 0")
     )

@@ -62,7 +62,8 @@ def weighted_assortment(
     Alternate barcodes count as their item, and returns subtract.
     """
     programme = Programme.load(spark, source, rules)
-    facts = programme.stored_totals(["quantidade"], *WEIGHTED_DETAIL)
+    units = total_units().alias("quantidade")
+    facts = programme.segment_totals(rules.weighted_segment, [units], *WEIGHTED_DETAIL)
     return _in_every_month(weighted_item_counts(programme, facts), facts, rules)
 
 
@@ -74,5 +75,6 @@ def numeric_assortment(
     It takes three units of one barcode; units of different barcodes are not added.
     """
     programme = Programme.load(spark, source, rules)
-    facts = programme.stored_totals(["quantidade"], *NUMERIC_DETAIL)
+    units = total_units().alias("quantidade")
+    facts = programme.segment_totals(rules.numeric_segment, [units], *NUMERIC_DETAIL)
     return _in_every_month(numeric_category_counts(programme, facts), facts, rules)

@@ -1,121 +1,116 @@
 """Why the manufacturer's figures differ from ours: it usually reads some rule differently."""
 
 from dataclasses import replace
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftally.functions.money import SOLD, TOTAL, exact
-from shelftally.functions.months import month_of, year_of
+from shelftally.functions.money import SOLD, TOTAL, exact, total
+from shelftally.operators.joins import join_on
 from shelftally.operators.unions import stack
 from shelftally.plans.kpis.dashboard import (
     NUMERIC_ASSORTMENT,
     NUMERIC_COVERAGE,
-    REVENUE,
-    REVENUE_YTD,
     WEIGHTED_ASSORTMENT,
     WEIGHTED_COVERAGE,
+    kpi_facts,
     kpi_table,
 )
-from shelftally.plans.kpis.programme import Programme, in_segment
-from shelftally.plans.kpis.scorecard import facts_needed_from, scored_values
+from shelftally.plans.kpis.programme import Programme, month_grid
 from shelftally.plans.reconciliation.detail import DETAIL_INPUTS
 from shelftally.rules import STANDARD_RULES, Rules
-from shelftally.session import materialize
+from shelftally.session import materialize, output_folder
+from shelftally.sinks.tables import publish_table
 from shelftally.sources.schemas import FIGURES
 from shelftally.sources.tables import InputTables, Source
 
+STANDARD, SOLD_VALUE = "standard", "sold_value"
+_COVERAGE = WEIGHTED_COVERAGE, NUMERIC_COVERAGE
+_ASSORTMENT = WEIGHTED_ASSORTMENT, NUMERIC_ASSORTMENT
 # Other ways to read the programme's rules: what each one changes, and the KPIs that it affects.
 RULE_READINGS = {
-    "stores_not_chains": ({"weighted_unit": "cnpj"}, (WEIGHTED_COVERAGE, WEIGHTED_ASSORTMENT)),
+    "per_store": ({"weighted_unit": "cnpj"}, (WEIGHTED_COVERAGE, WEIGHTED_ASSORTMENT)),
     "single_month": ({"numeric_months": 1}, (NUMERIC_COVERAGE, NUMERIC_ASSORTMENT)),
-    "no_minimum": ({"minimum_applies": False}, (WEIGHTED_COVERAGE, NUMERIC_COVERAGE)),
-    "any_quantity": ({"min_units": 1}, (WEIGHTED_ASSORTMENT, NUMERIC_ASSORTMENT)),
+    "no_minimum": ({"minimum_applies": False, "min_units": 1}, (*_COVERAGE, *_ASSORTMENT)),
 }
+# Of readings that come equally near a figure, the first is named.
+READINGS = (STANDARD, SOLD_VALUE, *RULE_READINGS)
 
+_KEY = ["kpi", "bu", "ano", "mes_num"]
 
-def _values_by_reading(programme: Programme, month: Column) -> DataFrame:
-    """Each KPI's ``computed`` value and the list of its values under the other ``readings``."""
-    rules = programme.rules
-    facts = facts_needed_from(programme, month - 1)
-    standard = materialize(kpi_table(programme, facts))
-    retail_only = F.when(~in_segment(rules.wholesale_segment), F.col("faturamento"))
-    retail_facts = facts.withColumn("faturamento", retail_only)
-    retail = kpi_table(programme, retail_facts, kpis=(REVENUE, REVENUE_YTD))
-    readings = {
-        "sold_not_invoiced": scored_values(standard, month, SOLD),
-        "previous_month": scored_values(standard, month - 1),
-        "without_wholesale": scored_values(retail, month),
-    }
-    for name, (changes, kpis) in RULE_READINGS.items():
-        variant = programme.applied_to(rules=replace(rules, **changes))
-        readings[name] = scored_values(kpi_table(variant, facts, kpis=kpis), month)
-    others = (
-        stack(readings, "name")
-        .groupBy("kpi", "bu")
-        .agg(F.collect_list(F.struct("name", "realizado")).alias("readings"))
-    )
-    computed = scored_values(standard, month).withColumnRenamed("realizado", "computed")
-    return computed.join(others, ["kpi", "bu"])
 
+def _values_by_reading(programme: Programme) -> DataFrame:
+    """Every KPI, BU and month, with one column for each reading."""
+    facts = kpi_facts(programme)
+    grid = materialize(month_grid(facts, programme.rules))
+    tables = {STANDARD: kpi_table(programme, facts, grid=grid)}
+    for name, (changes, kpis) in RULE_READINGS.items():
+        variant = programme.applied_to(rules=replace(programme.rules, **changes))
+        tables[name] = kpi_table(variant, facts, kpis=kpis, grid=grid)
 
-def _closest_value(figure: Column) -> Column:
-    """The value of the nearest reading; null unless it is nearer than the standard rules."""
-
-    def with_miss(value: Column) -> Column:
-        return F.struct(F.abs(figure - value).alias("miss"), value.alias("value"))
+    def value(reading: str) -> Column:
+        table, sold = (STANDARD, True) if reading == SOLD_VALUE else (reading, False)
+        is_own = (F.col("reading") == table) & ((F.col("tipo_vlr") == SOLD) == sold)
+        return F.max(F.when(is_own, F.col("realizado")))
 
-    nearest = F.array_min(F.transform("readings.realizado", with_miss))
-    return F.when(nearest["miss"] < F.abs(figure - F.col("computed")), nearest["value"])
+    values = [F.coalesce(value(name), value(STANDARD)).alias(name) for name in READINGS]
+    return stack(tables, "reading").groupBy(*_KEY).agg(*values)
 
 
-def _readings_that_give(value: Column) -> Column:
-    names = F.filter("readings", lambda reading: reading["realizado"] == value)["name"]
-    return F.when(value.isNotNull(), F.array_join(F.sort_array(names), ", "))
+def _reported(tables: InputTables) -> DataFrame:
+    if FIGURES in tables:
+        figures = tables[FIGURES]
+    else:
+        figures = tables.spark.createDataFrame([], FIGURES.typed_cell_schema).limit(0)
+    return figures.groupBy(*_KEY).agg(total(exact("realizado")).alias("reported"))
 
 
 def compare_with_manufacturer_figures(
     spark: SparkSession,
     source: Source,
-    figures: DataFrame | None = None,
+    output_dir: str | None = None,
     rules: Rules = STANDARD_RULES,
+    tolerance_percent: float = 2,
 ) -> DataFrame:
-    """Hold the latest month's KPIs against the manufacturer's figures and explain each difference.
+    """Hold each month's KPIs against the manufacturer's figures and explain each difference.
 
-    ``figures`` is by default the source's ``manufacturer_figures`` table. Each KPI is recomputed
-    under other readings of the rules, and ``closest_reading`` names those that come nearest to the
-    figure, if any beat the standard rules. ``verdict`` is ``agrees``, ``explained`` (they
-    give exactly the figure), ``narrowed``, ``unexplained``, or ``not_computed`` for an unknown KPI
-    or BU.
+    ``reported`` adds up the rows of ``manufacturer_figures``, which may be absent. Each KPI is
+    recomputed under other readings of the rules, and ``best_reading`` comes nearest. ``verdict`` is
+    ``no_figure``, ``not_computed``, ``agrees`` (our value is within the tolerance of the figure),
+    ``explained`` (the best reading is) or ``unexplained``.
     """
-    reported = InputTables(spark, source if figures is None else {FIGURES.name: figures})[FIGURES]
     programme = Programme.load(spark, source, rules, needs=DETAIL_INPUTS)
-    month = F.lit(programme.latest_period()).cast("bigint")
-    # One row per KPI and business unit.
-    values = F.broadcast(_values_by_reading(programme, month))
-    figure, closest = exact("realizado"), F.col("closest_value")
-    difference = figure - F.col("computed")
+    reported = materialize(_reported(programme.tables))
+    folder = output_folder(spark, output_dir)
+    values = publish_table(_values_by_reading(programme), folder, "kpi_readings")
+    unknown = join_on(reported, values, _KEY, "left_anti")
+    both = values.join(reported, _KEY, "left").unionByName(unknown, allowMissingColumns=True)
+
+    figure = F.col("reported")
+    options = ", ".join(
+        f"struct(abs(reported - {name}) AS miss, {n} AS place, '{name}' AS name, {name} AS value)"
+        for n, name in enumerate(READINGS)
+    )
+    best = F.when((figure - F.col(STANDARD)).isNotNull(), F.expr(f"least({options})"))
+
+    def is_close(value: Column) -> Column:
+        return F.abs(figure - value) * 100 <= F.abs(figure) * Decimal(str(tolerance_percent))
+
     verdict = (
-        F.when(difference.isNull(), "not_computed")
-        .when(difference == 0, "agrees")
-        .when(closest.isNull(), "unexplained")
-        .when(closest == figure, "explained")
-        .otherwise("narrowed")
+        F.when(figure.isNull(), "no_figure")
+        .when(F.col(STANDARD).isNull(), "not_computed")
+        .when(is_close(F.col(STANDARD)), "agrees")
+        .when(is_close(best["value"]), "explained")
+        .otherwise("unexplained")
     )
-    return (
-        reported.join(values, ["kpi", "bu"], "left")
-        .withColumn("closest_value", _closest_value(figure))
-        .select(
-            "row_id",
-            "kpi",
-            "bu",
-            year_of(month).alias("ano"),
-            month_of(month).alias("mes_num"),
-            figure.alias("figure"),
-            "computed",
-            difference.cast(TOTAL).alias("difference"),
-            verdict.alias("verdict"),
-            _readings_that_give(closest).alias("closest_reading"),
-            closest,
-        )
+    comparison = both.select(
+        *_KEY,
+        figure,
+        F.col(STANDARD).alias("computed"),
+        (figure - F.col(STANDARD)).cast(TOTAL).alias("difference"),
+        best["name"].alias("best_reading"),
+        best["value"].alias("best_value"),
+        verdict.alias("verdict"),
     )
+    return publish_table(comparison, folder, "manufacturer_comparison")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelftally.functions.money import VALUE_COLUMNS, per_value_type, value_totals
+from shelftally.functions.money import per_value_type, value_totals
 from shelftally.functions.months import in_rolling_windows, latest_period, year_and_month
 from shelftally.plans.kpis.programme import (
     STORE_COLUMNS,
@@ -27,6 +27,7 @@ def consolidated_base(programme: Programme, totals: DataFrame | None = None) ->
     """The consolidated base, from ``totals`` per store, BU and month if those are at hand."""
     totals = programme.totals() if totals is None else totals
     return per_value_type(programme.with_minimum(totals)).select(
+        *programme.scope,
         "cnpj",
         "bu",
         *year_and_month(),
@@ -71,7 +72,7 @@ def rolling_bimester(
     A window is named by its closing month, and is held against the monthly minimum, not double.
     """
     programme = Programme.load(spark, source, rules)
-    facts = programme.stored_totals(VALUE_COLUMNS)
+    facts = programme.segment_totals(rules.numeric_segment, value_totals())
     windows = numeric_store_windows(programme, facts)
     return windows.where(F.col("period") <= latest_period(facts)).select(
         "cnpj",

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftally.functions.money import VALUE_COLUMNS, VALUE_TYPES, per_value_type, value_totals
+from shelftally.functions.money import VALUE_TYPES, per_value_type, value_totals
 from shelftally.functions.months import year_and_month
 from shelftally.plans.kpis.consolidation import numeric_store_windows
 from shelftally.plans.kpis.programme import Programme, activates, in_segment, month_grid
@@ -59,7 +59,7 @@ def weighted_coverage(
     A chain's weighted stores are added up, so it can be activated although none of them is alone.
     """
     programme = Programme.load(spark, source, rules)
-    facts = programme.stored_totals(VALUE_COLUMNS)
+    facts = programme.segment_totals(rules.weighted_segment, value_totals())
     return _in_every_month(weighted_buyer_counts(programme, facts), facts, rules)
 
 
@@ -71,7 +71,7 @@ def numeric_coverage(
     ``enrolled_stores`` is the number that could be.
     """
     programme = Programme.load(spark, source, rules)
-    facts = programme.stored_totals(VALUE_COLUMNS)
+    facts = programme.segment_totals(rules.numeric_segment, value_totals())
     enrolled_stores = (
         programme.enrolments()
         .where(in_segment(rules.numeric_segment))

@@ -5,15 +5,23 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftally.functions.money import TOTAL, VALUE_COLUMNS, VALUE_TYPES, or_zero, per_value_type
+from shelftally.functions.money import (
+    TOTAL,
+    VALUE_TYPES,
+    or_zero,
+    per_value_type,
+    total_units,
+    value_totals,
+)
 from shelftally.functions.months import year_and_month
 from shelftally.operators.joins import join_on
 from shelftally.operators.unions import stack
 from shelftally.plans.kpis import assortment, coverage
-from shelftally.plans.kpis.programme import Programme, month_grid
+from shelftally.plans.kpis.programme import Programme, in_segment, month_grid
 from shelftally.plans.kpis.revenue import monthly_revenue, year_to_date
 from shelftally.plans.reconciliation.detail import DETAIL_INPUTS
 from shelftally.rules import STANDARD_RULES, Rules
+from shelftally.session import stage
 from shelftally.sources.tables import Source
 
 # The KPI names of the target sheet, and the value type of the two that count units.
@@ -34,11 +42,56 @@ KPI_VALUE_TYPES = {
     NUMERIC_ASSORTMENT: (UNITS,),
 }
 
+# The grains of the stored facts. Every line is in one of the first three, with its values.
+_OTHER_VALUES, _WEIGHTED_VALUES, _NUMERIC_VALUES = "other", "weighted", "numeric"
+_FOCUS_UNITS, _LISTED_UNITS = "focus_units", "listed_units"
+# For each KPI that counts: the grain that it reads, what counts it, and the column of the count.
+_COUNTS = {
+    WEIGHTED_COVERAGE: (_WEIGHTED_VALUES, coverage.weighted_buyer_counts, "activated_chains"),
+    NUMERIC_COVERAGE: (_NUMERIC_VALUES, coverage.numeric_buyer_counts, "activated_bimester"),
+    WEIGHTED_ASSORTMENT: (_FOCUS_UNITS, assortment.weighted_item_counts, "activated_items"),
+    NUMERIC_ASSORTMENT: (_LISTED_UNITS, assortment.numeric_category_counts, "activated_categories"),
+}
+
+
+def kpi_facts(
+    programme: Programme,
+    by: Sequence[str] = (),
+    where: Column | None = None,
+    every_store: bool = False,
+) -> DataFrame:
+    """One pass over the sales, stored as the totals from which every KPI follows.
 
-def kpi_facts(programme: Programme, where: Column | None = None) -> DataFrame:
-    """One pass over the sales, stored as the totals from which every KPI follows."""
-    detail = (*assortment.WEIGHTED_DETAIL, *assortment.NUMERIC_DETAIL)
-    return programme.stored_totals([*VALUE_COLUMNS, "quantidade"], *detail, where=where)
+    They are partitioned by ``grain``, so that each KPI reads only its own: values per store and
+    month for either coverage, and units per store, month and item for either assortment. Other
+    segments count for revenue only and lose their stores, unless ``every_store`` is needed.
+    """
+    rules = programme.rules
+    weighted, numeric = in_segment(rules.weighted_segment), in_segment(rules.numeric_segment)
+    values = F.when(weighted, _WEIGHTED_VALUES).when(numeric, _NUMERIC_VALUES)
+    units = F.when(weighted & F.col("focus_item").isNotNull(), _FOCUS_UNITS).when(
+        numeric & F.col("numeric_category").isNotNull(), _LISTED_UNITS
+    )
+    stores = ("cnpj", "chain_id", "tipo")
+    kept_where = {
+        **dict.fromkeys(stores, "true" if every_store else f"grain != '{_OTHER_VALUES}'"),
+        **dict.fromkeys(assortment.WEIGHTED_DETAIL, f"grain = '{_FOCUS_UNITS}'"),
+        **dict.fromkeys(assortment.NUMERIC_DETAIL, f"grain = '{_LISTED_UNITS}'"),
+    }
+    keys = [F.expr(f"IF({kept}, {name}, NULL) AS {name}") for name, kept in kept_where.items()]
+    return stage(
+        programme.facts(*by, *assortment.WEIGHTED_DETAIL, *assortment.NUMERIC_DETAIL, where=where)
+        .withColumn("grain", F.explode(F.array(values.otherwise(_OTHER_VALUES), units)))
+        .where("grain IS NOT NULL")
+        .groupBy("grain", *programme.scope, *by, "classificacao_pdv", "bu", "period", *keys)
+        .agg(*value_totals(), total_units().alias("quantidade")),
+        partition_by=["grain"],
+    )
+
+
+def value_facts(facts: DataFrame) -> DataFrame:
+    """Those of the :func:`kpi_facts` that hold the values of every line exactly once."""
+    return facts.where(F.col("grain").isin(_OTHER_VALUES, _WEIGHTED_VALUES, _NUMERIC_VALUES))
 
 
 def _monthly_actuals(
@@ -46,15 +99,10 @@ def _monthly_actuals(
 ) -> DataFrame:
     """One KPI in the months where anything counts for it."""
     if kpi == REVENUE:
-        values, column = per_value_type(monthly_revenue(facts, *by)), "valor"
+        values, column = per_value_type(monthly_revenue(value_facts(facts), *by)), "valor"
     else:
-        count, column = {
-            WEIGHTED_COVERAGE: (coverage.weighted_buyer_counts, "activated_chains"),
-            NUMERIC_COVERAGE: (coverage.numeric_buyer_counts, "activated_bimester"),
-            WEIGHTED_ASSORTMENT: (assortment.weighted_item_counts, "activated_items"),
-            NUMERIC_ASSORTMENT: (assortment.numeric_category_counts, "activated_categories"),
-        }[kpi]
-        values = count(programme, facts, *by)
+        grain, count, column = _COUNTS[kpi]
+        values = count(programme, facts.where(F.col("grain") == grain), *by)
     if UNITS in KPI_VALUE_TYPES[kpi]:
         values = values.withColumn("tipo_vlr", F.lit(UNITS))
     actual = F.col(column).cast(TOTAL).alias("actual")
@@ -72,9 +120,11 @@ def kpi_table(
 
     ``grid`` lists the groups ``by``, BUs and periods to report; by default all that the facts span.
     """
-    grid = month_grid(facts, programme.rules, by) if grid is None else grid
+    grid = month_grid(facts, programme.rules, by, programme.scope) if grid is None else grid
+    by = (*programme.scope, *by)
     monthly_kpi = {kpi: REVENUE if kpi == REVENUE_YTD else kpi for kpi in kpis}
-    actuals = {kpi: _monthly_actuals(kpi, programme, facts, by) for kpi in monthly_kpi.values()}
+    needed = dict.fromkeys(monthly_kpi.values())
+    actuals = {kpi: _monthly_actuals(kpi, programme, facts, by) for kpi in needed}
     series = ", ".join(
         f"struct('{kpi}' AS kpi, '{monthly_kpi[kpi]}' AS monthly_kpi, '{value_type}' AS tipo_vlr)"
         for kpi in kpis
@@ -95,9 +145,9 @@ def class_table(programme: Programme, facts: DataFrame) -> DataFrame:
     store_class = F.col("classificacao_pdv")
     order = F.when(store_class.isin(classes), F.array_position(F.lit(classes), store_class))
     table = kpi_table(programme, facts, by=["classificacao_pdv"])
-    return table.select(
-        store_class, order.otherwise(len(classes) + 1).alias("class_order"), *table.columns[1:]
-    )
+    order = order.otherwise(len(classes) + 1).alias("class_order")
+    rest = table.drop(*programme.scope, "classificacao_pdv").columns
+    return table.select(*programme.scope, store_class, order, *rest)
 
 
 def kpis_by_bu(spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES) -> DataFrame:

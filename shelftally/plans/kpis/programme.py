@@ -7,16 +7,22 @@ unlike in the reconciliation detail, no line is ever counted twice.
 
 import copy
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.functions.cells import stripped
-from shelftally.functions.money import VALUE_COLUMNS, total_units, value_totals, with_exact_values
+from shelftally.functions.money import (
+    TOTAL,
+    VALUE_COLUMNS,
+    total_units,
+    value_totals,
+    with_exact_values,
+)
 from shelftally.functions.months import period, year_and_month
-from shelftally.operators.filters import keep_where
 from shelftally.operators.grouping import first_per_key
 from shelftally.operators.joins import Dimension, join_on
 from shelftally.plans.reconciliation.products import bu_minimums
@@ -31,7 +37,7 @@ from shelftally.sources.schemas import (
     THRESHOLDS,
     TableSpec,
 )
-from shelftally.sources.tables import InputTables, Source, TypedTables
+from shelftally.sources.tables import InputTables, Source, TypedTables, dated
 
 COUNTED = "programme"
 STORE_COLUMNS = ("chain_id", "tipo", "classificacao_pdv")
@@ -137,8 +143,9 @@ class Programme:
 
     def listed_lines(self, *detail: str) -> DataFrame:
         """The lines with a valid month and a listed product, whoever bought them."""
-        dated = keep_where(self.sales.withColumn("period", period()), F.col("period").isNotNull())
-        return self._products_with(detail).attach(with_exact_values(dated), spread_by="line_id")
+        from_source = self._sales is None and isinstance(self.tables, InputTables)
+        sales = self.tables.dated_sales() if from_source else dated(self.sales)
+        return self._products_with(detail).attach(with_exact_values(sales), spread_by="line_id")
 
     def per_store(
         self, detail: Sequence[str], *aggregates: Column, where: Column | None = None
@@ -156,7 +163,8 @@ class Programme:
     def totals(self, *detail: str, where: Column | None = None) -> DataFrame:
         """Both values, the units and ``line_count`` per store, BU, ``period`` and ``detail``."""
         units, lines = total_units().alias("quantidade"), F.count("*").alias("line_count")
-        return self.per_store(("period", *detail), *value_totals(), units, lines, where=where)
+        totals = self.per_store(("period", *detail), *value_totals(), units, lines, where=where)
+        return totals.select(*self._grain(detail), *VALUE_COLUMNS, "quantidade", "line_count")
 
     def facts(self, *detail: str, where: Column | None = None) -> DataFrame:
         """The columns of :meth:`totals` at whichever grain is cheapest for summing further.
@@ -165,15 +173,25 @@ class Programme:
         """
         if not self.stores.small:
             return self.totals(*detail, where=where)
-        lines = self.lines(*detail).withColumn("line_count", F.lit(1).cast("bigint"))
-        return lines if where is None else lines.where(where)
+        lines = self.lines(*detail) if where is None else self.lines(*detail).where(where)
+        values = [f"CAST({name} AS {TOTAL}) AS {name}" for name in VALUE_COLUMNS]
+        units, count = "CAST(quantidade AS DECIMAL(38, 0)) AS quantidade", "1L AS line_count"
+        return lines.selectExpr(*self._grain(detail), *values, units, count)
 
-    def stored_totals(
-        self, measures: Sequence[str], *detail: str, where: Column | None = None
-    ) -> DataFrame:
+    def stored_totals(self, measures: Sequence[str]) -> DataFrame:
         """Some of the :meth:`totals`, stored, so that a plan can use them twice for one scan."""
-        grain = (*self.scope, "cnpj", *STORE_COLUMNS, "bu", "period", *detail)
-        return materialize(self.totals(*detail, where=where).select(*grain, *measures))
+        return materialize(self.totals().select(*self._grain(()), *measures))
+
+    def segment_totals(self, segment: str, sums: Sequence[Column], *detail: str) -> DataFrame:
+        """Stored ``sums`` per store of one segment, BU, ``period`` and non-null ``detail``.
+
+        All other lines only tell which months there are. They are reduced to one row per month,
+        with null keys, before they are shuffled.
+        """
+        wanted = reduce(and_, [F.col(name).isNotNull() for name in detail], in_segment(segment))
+        names = ("cnpj", "chain_id", "tipo", "bu", *detail)
+        keys = [F.when(wanted, F.col(name)).alias(name) for name in names]
+        return materialize(self.facts(*detail).groupBy("period", *keys).agg(*sums))
 
     def latest_period(self) -> int | None:
         """The last month with a programme line; None if there is none."""
@@ -209,9 +227,15 @@ class Programme:
         )
         return self.stores.attach(matched, "left", spread_by).withColumn("outcome", outcome)
 
+    def _grain(self, detail: Sequence[str]) -> tuple[str, ...]:
+        return (*self.scope, "cnpj", *STORE_COLUMNS, "bu", "period", *detail)
+
     def _first_products(self) -> Dimension:
         catalog, keys = self.tables[CATALOG], [*self.scope, "ean_regular"]
-        return Dimension(first_per_key(catalog, keys).drop("row_id"), keys, sized_by=catalog)
+        # The further product columns of lines() are at most these copies of its cells.
+        copies = enumerate(["ppa", "ppa", "ean_regular", "ean_regular", "ean_regular"])
+        widest = catalog.withColumns({f"_copy_{place}": F.col(name) for place, name in copies})
+        return Dimension(first_per_key(catalog, keys).drop("row_id"), keys, sized_by=widest)
 
     def _first_stores(self) -> Dimension:
         registry, keys = self.tables[REGISTRY].drop("grupo"), [*self.scope, "cnpj"]
@@ -261,9 +285,19 @@ def every_month(groups: DataFrame | None, facts: DataFrame) -> DataFrame:
     return span.withColumn("period", F.explode("periods")).drop("periods")
 
 
-def month_grid(facts: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
-    """Every BU in every month that ``facts`` span, for each group ``by``: a report without gaps."""
-    return for_each_bu(every_month(facts.select(*by).distinct() if by else None, facts), rules)
+def month_grid(
+    facts: DataFrame, rules: Rules, by: Sequence[str] = (), scope: Sequence[str] = ()
+) -> DataFrame:
+    """Every BU in every month that ``facts`` span, for each group ``by``: a report without gaps.
+
+    Each value of the ``scope`` has its own span of months.
+    """
+    groups = facts.select(*scope, *by).distinct() if by or scope else None
+    if not scope:
+        return for_each_bu(every_month(groups, facts), rules)
+    spans = facts.groupBy(*scope).agg(F.sequence(F.min("period"), F.max("period")).alias("period"))
+    months = groups.join(spans, list(scope)).withColumn("period", F.explode("period"))
+    return for_each_bu(months, rules)
 
 
 def expand_store_bus(

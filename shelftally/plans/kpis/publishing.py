@@ -1,16 +1,19 @@
 """The dashboard's three tables, published for the dashboard and exported for people to check."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftally.functions.money import total, value_totals
+from shelftally.functions.money import total
 from shelftally.operators.unions import stack
 from shelftally.plans.kpis.consolidation import consolidated_base
-from shelftally.plans.kpis.dashboard import REVENUE, class_table, kpi_facts, kpi_table
-from shelftally.plans.kpis.programme import STORE_COLUMNS, Programme
+from shelftally.plans.kpis.dashboard import REVENUE, class_table, kpi_facts, kpi_table, value_facts
+from shelftally.plans.kpis.programme import Programme
 from shelftally.plans.reconciliation.detail import DETAIL_INPUTS
 from shelftally.rules import STANDARD_RULES, Rules
-from shelftally.session import materialize, output_folder
+from shelftally.session import in_parallel, materialize, output_folder, stage
 from shelftally.sinks.tables import publish_table, publish_tables
 from shelftally.sinks.workbooks import ROWS_PER_WORKBOOK, export_tables
 from shelftally.sources.tables import Source
@@ -27,26 +30,58 @@ class ControlTotalError(RuntimeError):
     """Published tables that must show the same revenue do not."""
 
 
-def dashboard_tables(programme: Programme) -> dict[str, DataFrame]:
-    """The consolidated base and the KPIs by store class and by BU, from one pass over the sales."""
-    facts = kpi_facts(programme)
-    store_months = facts.groupBy("cnpj", *STORE_COLUMNS, "bu", "period").agg(*value_totals())
-    return {
-        BASE_TABLE: consolidated_base(programme, store_months),
+def dashboard_order(name: str) -> list[Column]:
+    """The order in which the dashboard shows the rows of one of its tables."""
+    leading = {
+        BASE_TABLE: ["cnpj"],
+        CLASS_TABLE: ["class_order", "classificacao_pdv", "kpi"],
+        BU_TABLE: ["kpi"],
+    }
+    return [F.asc_nulls_last(key) for key in (*leading[name], "bu", "ano", "mes_num", "tipo_vlr")]
+
+
+def dashboard_tables(programme: Programme, facts: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The consolidated base and the KPIs by store class and by BU, from one pass over the sales.
+
+    They are staged and checked here, so that nothing is published if they disagree on revenue.
+    """
+    facts = kpi_facts(programme, every_store=True) if facts is None else facts
+    tables = {
+        BASE_TABLE: consolidated_base(programme, value_facts(facts)),
         CLASS_TABLE: class_table(programme, facts),
         BU_TABLE: kpi_table(programme, facts),
     }
+    steps = [partial(stage, table) for table in tables.values()]
+    staged = dict(zip(tables, in_parallel(programme.spark, *steps)))
+    check_revenue_agrees(control_totals(staged, programme.scope), programme.scope)
+    return staged
+
 
+def sales_outside_catalog(programme: Programme) -> DataFrame:
+    """The lines whose barcode the catalog lacks."""
+    return programme.products.attach(programme.sales, "left_anti", spread_by="line_id")
 
-def check_revenue_agrees(control_totals: DataFrame) -> None:
+
+def control_totals(tables: Mapping[str, DataFrame], scope: Sequence[str] = ()) -> DataFrame:
+    """The rows and the total of the three tables, per KPI, value type and year."""
+    base = tables[BASE_TABLE].withColumns({"kpi": F.lit("VALOR"), "realizado": F.col("valor")})
+    checked = {BASE_TABLE: base, CLASS_TABLE: tables[CLASS_TABLE], BU_TABLE: tables[BU_TABLE]}
+    return (
+        stack(checked, "table_name")
+        .groupBy(*scope, "table_name", "kpi", "tipo_vlr", "ano")
+        .agg(F.count("*").alias("row_count"), total("realizado").alias("total"))
+    )
+
+
+def check_revenue_agrees(totals: DataFrame, scope: Sequence[str] = ()) -> None:
     """Raise unless the three tables show the same revenue for every value type and year."""
     revenues = [
         total("total", where=F.col("table_name") == name).alias(name)
         for name in (BASE_TABLE, CLASS_TABLE, BU_TABLE)
     ]
     disagreement = (
-        control_totals.where(F.col("kpi").isin("VALOR", REVENUE))
-        .groupBy("tipo_vlr", "ano")
+        totals.where(F.col("kpi").isin("VALOR", REVENUE))
+        .groupBy(*scope, "tipo_vlr", "ano")
         .agg(*revenues)
         .where(f"{BASE_TABLE} != {CLASS_TABLE} OR {BASE_TABLE} != {BU_TABLE}")
         .first()
@@ -65,22 +100,12 @@ def publish_kpi_tables(
     """Publish the dashboard's tables and return their control totals, as read back.
 
     These are the consolidated base and the KPIs by store class and by BU, with the sales outside
-    the catalog beside them. The run fails if the three disagree on revenue.
+    the catalog beside them. If the three disagree on revenue, the run fails and changes nothing.
     """
     programme = Programme.load(spark, source, rules, needs=DETAIL_INPUTS)
-    outside = programme.products.attach(programme.sales, "left_anti", spread_by="line_id")
-    tables = {**dashboard_tables(programme), SIDE_TABLE: outside}
+    tables = {**dashboard_tables(programme), SIDE_TABLE: sales_outside_catalog(programme)}
     published = publish_tables(tables, output_folder(spark, output_dir), file_format)
-
-    base = published[BASE_TABLE].withColumns({"kpi": F.lit("VALOR"), "realizado": F.col("valor")})
-    checked = {BASE_TABLE: base, CLASS_TABLE: published[CLASS_TABLE], BU_TABLE: published[BU_TABLE]}
-    control_totals = materialize(
-        stack(checked, "table_name")
-        .groupBy("table_name", "kpi", "tipo_vlr", "ano")
-        .agg(F.count("*").alias("row_count"), total("realizado").alias("total"))
-    )
-    check_revenue_agrees(control_totals)
-    return control_totals
+    return materialize(control_totals(published))
 
 
 def export_kpi_workbooks(
@@ -92,9 +117,10 @@ def export_kpi_workbooks(
 ) -> DataFrame:
     """Export the dashboard's three tables as sheets, so that the KPIs can be checked by hand.
 
-    Returns the manifest: the rows of every sheet as read back from the files.
+    Each sheet is in the dashboard's order. Returns the manifest: every sheet as read back.
     """
     tables = dashboard_tables(Programme.load(spark, source, rules, needs=DETAIL_INPUTS))
     folder = output_folder(spark, output_dir)
-    manifest = export_tables(tables, folder, "kpis", rows_per_workbook)
+    ordered = {name: table.orderBy(*dashboard_order(name)) for name, table in tables.items()}
+    manifest = export_tables(ordered, folder, "kpis", rows_per_workbook)
     return publish_table(manifest, folder, "kpi_workbook_manifest")

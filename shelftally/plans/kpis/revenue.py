@@ -1,4 +1,4 @@
-"""Programme revenue by BU and month, and its split by channel and by sales force."""
+"""Programme revenue by BU and month, and its split by channel."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,33 +59,3 @@ def wholesale_revenue_split(
         "wholesale_stores",
         "retail_stores",
     )
-
-
-def sales_force_breakdown(
-    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
-) -> DataFrame:
-    """Break revenue and distinct buyers down by supervisor and seller, with subtotals.
-
-    ``level_name`` tells a subtotal from the group of lines that name no seller or supervisor.
-    """
-    month, team = ["bu", "period"], ["codigo_supervisor", "codigo_rca"]
-    level = (
-        F.when(F.grouping("codigo_supervisor") == 1, "total")
-        .when(F.grouping("codigo_rca") == 1, "supervisor")
-        .otherwise("seller")
-    )
-    groups = (
-        Programme.load(spark, source, rules)
-        .totals(*team)
-        .groupingSets([month + team, month + team[:1], month], *month, *team)
-        .agg(level.alias("level_name"), *value_totals(), F.count_distinct("cnpj").alias("buyers"))
-    )
-    return per_value_type(groups).select(
-        "level_name",
-        "bu",
-        *year_and_month(),
-        "tipo_vlr",
-        *team,
-        "valor",
-        F.col("buyers").alias("buyer_count"),
-    )

@@ -1,16 +1,16 @@
-"""The latest month's KPIs against the programme's goals."""
+"""A month's KPIs against the programme's goals."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftally.functions.money import INVOICED, exact, or_zero, ratio
-from shelftally.functions.months import month_of, period, year_of
+from shelftally.functions.money import INVOICED, VALUE_TYPES, exact, or_zero, ratio
+from shelftally.functions.months import month_of, period, period_of_label, year_of
 from shelftally.plans.kpis.dashboard import UNITS, kpi_facts, kpi_table
-from shelftally.plans.kpis.programme import Programme
+from shelftally.plans.kpis.programme import Programme, for_each_bu
 from shelftally.plans.reconciliation.detail import DETAIL_INPUTS
 from shelftally.rules import STANDARD_RULES, Rules
-from shelftally.session import output_folder
-from shelftally.sinks.tables import publish_table
+from shelftally.session import materialize, output_folder
+from shelftally.sinks.tables import replace_partitions
 from shelftally.sources.schemas import TARGETS
 from shelftally.sources.tables import Source
 
@@ -18,14 +18,21 @@ from shelftally.sources.tables import Source
 PAYOUT_BANDS = (100, 50, 30)
 
 
-def facts_needed_from(programme: Programme, month: Column) -> DataFrame:
-    """Only the facts that the KPIs of ``month`` and later depend on: its year and its window."""
-    first_needed = F.least(year_of(month) * 12, month - (programme.rules.numeric_months - 1))
-    return kpi_facts(programme, where=F.col("period") >= first_needed)
+def checked_value_type(value_type: str) -> str:
+    """The name of a value type, if it is one."""
+    if value_type not in VALUE_TYPES:
+        raise ValueError(f"A value type is {' or '.join(VALUE_TYPES)}, not {value_type}")
+    return value_type
 
 
-def scored_values(kpis: DataFrame, month: Column, value_type: str = INVOICED) -> DataFrame:
-    """The one value per KPI and BU by which ``month`` is judged."""
+def _scored_values(programme: Programme, month: Column, value_type: str) -> DataFrame:
+    """The one value per KPI and BU by which ``month`` is judged, from its year and its window."""
+    january = year_of(month) * 12
+    first_needed = F.least(january, month - (programme.rules.numeric_months - 1))
+    facts = kpi_facts(programme, where=F.col("period").between(first_needed, month))
+    year_so_far = F.explode(F.sequence(january, month)).alias("period")
+    months = programme.spark.range(1, numPartitions=1).select(year_so_far)
+    kpis = kpi_table(programme, facts, grid=for_each_bu(months, programme.rules))
     scored = kpis.where((period() == month) & F.col("tipo_vlr").isin(value_type, UNITS))
     return scored.select("kpi", "bu", "realizado")
 
@@ -64,22 +71,24 @@ def target_scorecard(
     source: Source,
     output_dir: str | None = None,
     rules: Rules = STANDARD_RULES,
+    month: int | None = None,
+    value_type: str = INVOICED,
 ) -> DataFrame:
     """Answer whether the goals are being met: goal, actual, attainment, status and payout band.
 
-    Every row of the target sheet is judged on the latest month's invoiced values. The stored
-    scorecard keeps earlier months and replaces this one.
+    Every row of the target sheet is judged on one ``month``, written like 202603, and one
+    ``value_type``; by default the latest month's invoiced values. The stored scorecard replaces
+    that month's rows, even by none, and keeps the other months.
     """
     programme = Programme.load(spark, source, rules, needs=(*DETAIL_INPUTS, TARGETS))
-    month = F.lit(programme.latest_period()).cast("bigint")
-    actuals = scored_values(kpi_table(programme, facts_needed_from(programme, month)), month)
+    scored = programme.latest_period() if month is None else period_of_label(month)
+    scored = F.lit(scored).cast("bigint")
+    actuals = _scored_values(programme, scored, checked_value_type(value_type))
     # One row per KPI and business unit.
     targets = programme.tables[TARGETS].join(F.broadcast(actuals), ["kpi", "bu"], "left")
-    stored = publish_table(
-        targets.select("row_id", *scorecard_columns(month)),
-        output_folder(spark, output_dir),
-        "target_scorecard",
-        partition_by=["ano", "mes_num"],
-        keep_other_partitions=True,
+    scorecard = materialize(targets.select("row_id", *scorecard_columns(scored)))
+    partition = spark.range(1, numPartitions=1).select(
+        year_of(scored).alias("ano"), month_of(scored).alias("mes_num")
     )
-    return stored.where(period().eqNullSafe(month))
+    replace_partitions(scorecard, output_folder(spark, output_dir), "target_scorecard", partition)
+    return scorecard

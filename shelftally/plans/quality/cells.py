@@ -16,7 +16,7 @@ from shelftally.functions.cells import (
     read_money,
     read_number,
 )
-from shelftally.functions.months import valid_month
+from shelftally.functions.months import period, valid_month
 from shelftally.operators.filters import keep_where
 from shelftally.operators.grouping import commonest
 from shelftally.operators.joins import Dimension, join_on
@@ -24,7 +24,7 @@ from shelftally.operators.unions import stack
 from shelftally.session import materialize, output_folder
 from shelftally.sinks.tables import publish_table
 from shelftally.sources.schemas import REGISTRY, SALES, TARGETS, THRESHOLDS, TableSpec
-from shelftally.sources.tables import InputTables, Source
+from shelftally.sources.tables import TYPED_SALES, InputTables, Source
 
 MAX_BARCODE_DIGITS = 14
 # Lines that agree in all of these are copies.
@@ -34,11 +34,15 @@ LINE_CONTENT = ("source_file", *SALES.cells)
 def typed_sales(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Store the sales with their declared types, losing no line.
 
-    A declared column that the export lacks is reported in a warning and left out.
+    A declared column that the export lacks is reported in a warning and left out. The table is
+    partitioned by month. In a source folder it can take the place of the raw sales; jobs then type
+    nothing again, and read only the months that they need.
     """
-    lines = InputTables(spark, source).as_found(SALES).drop("source_file", "received_at")
-    typed = apply_types(lines, SALES.cells)
-    return publish_table(typed, output_folder(spark, output_dir), "typed_sales")
+    typed = apply_types(InputTables(spark, source).as_found(SALES), SALES.cells)
+    month = period() if {"ano", "mes_num"} <= set(typed.columns) else F.lit(None).cast("bigint")
+    folder = output_folder(spark, output_dir)
+    stored = publish_table(typed.withColumn("period", month), folder, TYPED_SALES, ["period"])
+    return stored.drop("source_file", "received_at", "period")
 
 
 def _numeric_cells(table: DataFrame, spec: TableSpec) -> DataFrame:

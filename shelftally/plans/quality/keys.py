@@ -82,13 +82,17 @@ def repair_join_keys(spark: SparkSession, source: Source) -> DataFrame:
     ``matched_key`` is the first key on record with the same digits.
     """
     tables = InputTables(spark, source)
+    return key_repairs(tables, tables[SALES])
+
+
+def key_repairs(tables: InputTables, sales: DataFrame) -> DataFrame:
+    """The rows of :func:`repair_join_keys` for any typed sales."""
     records = {
         key: first_per_key(tables[spec], [key]).select("row_id", F.col(key).alias("key_value"))
         for key, spec in KEY_TABLES.items()
     }
     on_record = stack(records, "key_kind")
-    sold = _sales_per_key(tables[SALES])
-    unmatched = sold.join(on_record, ["key_kind", "key_value"], "left_anti")
+    unmatched = _sales_per_key(sales).join(on_record, ["key_kind", "key_value"], "left_anti")
     matches = (
         _with_repaired_form(on_record)
         .groupBy("key_kind", "repaired")

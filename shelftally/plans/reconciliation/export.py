@@ -33,7 +33,7 @@ from shelftally.sources.tables import Source
 MANIFEST_TABLE = "workbook_manifest"
 
 
-def export_sheets(sheets: Sequence[Sheet], folder: str) -> DataFrame:
+def export_sheets(sheets: Sequence[Sheet], folder: str, export: str) -> DataFrame:
     """Write detail and target sheets, and return each one's control totals as read back."""
     checked = [DETAIL_COLUMNS.index(name) for name in ("id", "faturamento")]
     ids, amounts = F.col("numbers")[0].cast("array<bigint>"), F.col("numbers")[1]
@@ -42,7 +42,7 @@ def export_sheets(sheets: Sequence[Sheet], folder: str) -> DataFrame:
     )
     is_detail = F.col("sheet_name") == DETAIL_TABLE
     return sheet_totals(
-        write_workbooks(sheets, folder, checked),
+        write_workbooks(sheets, folder, export, checked),
         F.when(is_detail, F.min(F.array_min(ids))).alias("first_id"),
         F.when(is_detail, F.max(F.array_max(ids))).alias("last_id"),
         F.when(is_detail, total(invoiced)).alias("faturamento"),
@@ -57,8 +57,8 @@ def export_detail_workbooks(
 ) -> DataFrame:
     """Export the detail, in id order, and the targets as workbooks; return their manifest.
 
-    The manifest holds each sheet's control totals as read back from the files. It is replaced last,
-    so it always names one complete export.
+    The manifest holds each sheet's control totals as read back from the files, and is written last.
+    A rerun replaces every workbook; one that is no longer needed is left without rows.
     """
     tables = detail_inputs(spark, source, TARGETS)
     folder = output_folder(spark, output_dir)
@@ -70,4 +70,4 @@ def export_detail_workbooks(
         Sheet(DETAIL_TABLE, DETAIL_HEADERS, detail, files=detail.where("row_no = 2")),
         Sheet.of_shards(TARGET_TABLE, TARGET_HEADERS, targets, "metas"),
     ]
-    return publish_table(export_sheets(sheets, folder), folder, MANIFEST_TABLE)
+    return publish_table(export_sheets(sheets, folder, "detail_workbooks"), folder, MANIFEST_TABLE)

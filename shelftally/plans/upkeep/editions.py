@@ -1,7 +1,5 @@
 """The store registry over time. An edition is a complete registry with the date it took effect."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +19,9 @@ ATTRIBUTES = [name for name in REGISTRY.cells if name != "cnpj"]
 TRACKED_ATTRIBUTES = [name for name in ATTRIBUTES if name != "grupo"]
 
 _MASTER_SCHEMA = f"{REGISTRY.typed_cell_schema}, first_edition date, edition_count bigint"
-_REJECTED_SCHEMA = f"row_id bigint, edition_date date, {REGISTRY.typed_cell_schema}, reason string"
+_ROW_SCHEMA = f"row_id bigint, edition_date date, {REGISTRY.typed_cell_schema}"
+_REJECTED_SCHEMA = f"{_ROW_SCHEMA}, reason string"
+_ROW_KEY = ["edition_date", "row_id"]
 
 
 def _listings(editions: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def _edition_dates(editions: DataFrame) -> Column:
 
 def _rejected(rows: DataFrame, kept: DataFrame) -> DataFrame:
     reason = F.when(F.col("cnpj").isNull(), "blank_key").otherwise("repeated_key")
-    return rows.join(kept, "row_id", "left_anti").withColumn("reason", reason)
+    keys = [name for name in _ROW_KEY if name in rows.columns]
+    return rows.join(kept, keys, "left_anti").withColumn("reason", reason)
 
 
 def _upserted(master: DataFrame, listings: DataFrame) -> DataFrame:
@@ -56,23 +57,25 @@ def _upserted(master: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def apply_editions(editions: DataFrame, folder: str) -> KeyedTable:
-    """Upsert the editions dated after the last one applied into the stored master, and return it.
+    """Upsert the edition rows that have not been applied yet into the stored master, and return it.
 
-    A backlog of editions is applied in one step, with the result of applying them in date order.
-    The step is numbered by the day of its last edition, which is how the next run resumes.
+    The applied rows are kept, and each store that a new row names is worked out again from all of
+    its own. So an edition may come late or in several files, and the result is always that of
+    applying everything in date order.
     """
     spark = editions.sparkSession
     master = KeyedTable(spark, f"{folder}/edition_master", _MASTER_SCHEMA, ["cnpj"])
-    rejects = AppendTable(
-        spark, f"{folder}/rejected_edition_rows", _REJECTED_SCHEMA, confirmed_by=master
+    applied, rejects = (
+        AppendTable(spark, f"{folder}/{name}_edition_rows", schema, confirmed_by=master)
+        for name, schema in (("applied", _ROW_SCHEMA), ("rejected", _REJECTED_SCHEMA))
     )
-    if applied := master.latest_version():
-        editions = editions.where(F.col("edition_date") > date.fromordinal(applied))
-    newest = editions.agg(F.max("edition_date")).collect()[0][0]
-    if newest is not None:
-        listings = materialize(_listings(editions))
-        rejects.append(newest.toordinal(), _rejected(editions, listings))
-        master.replace(newest.toordinal(), _upserted(master.read(), listings).where("listed"))
+    new = materialize(applied.unseen(editions, *_ROW_KEY))
+    if not new.isEmpty():
+        step, rows = master.next_version(), applied.look_up(new.select("cnpj")).unionByName(new)
+        listings = materialize(_listings(rows))
+        applied.append(step, new)
+        rejects.append(step, rejects.unseen(_rejected(rows, listings), *_ROW_KEY))
+        master.replace(step, _upserted(master.empty, listings))
     return master
 
 

@@ -7,13 +7,7 @@ from shelftally.functions.cells import apply_types
 from shelftally.functions.months import valid_month
 from shelftally.operators.filters import keep_where
 from shelftally.operators.joins import Dimension
-from shelftally.plans.kpis.consolidation import (
-    CONSOLIDATED_KEY,
-    CONSOLIDATED_SCHEMA,
-    consolidated_base,
-)
-from shelftally.plans.kpis.programme import Programme
-from shelftally.rules import STANDARD_RULES, Rules
+from shelftally.plans.upkeep.deliveries import DeliveryLedger, lines_in
 from shelftally.session import in_parallel, materialize, output_folder
 from shelftally.sinks.versioned import AppendTable, KeyedTable
 from shelftally.sources.schemas import RESENDS, SALES
@@ -26,11 +20,6 @@ _STORED_SALES_SCHEMA = (
     "origin string, source_id bigint, source_file string, received_at timestamp_ntz, "
     + SALES.typed_cell_schema
 )
-_CHANGE_SCHEMA = (
-    "cnpj string, bu string, ano bigint, mes_num bigint, tipo_vlr string, change_type string, "
-    "valor_before decimal(28,2), positivado_before bigint, "
-    "valor_after decimal(28,2), positivado_after bigint"
-)
 
 
 def version() -> Column:
@@ -69,13 +58,22 @@ def winning_lines(resends: DataFrame) -> DataFrame:
 
 def stored_sales(spark: SparkSession, folder: str) -> KeyedTable:
     """The typed sales in which :func:`merge_sales_resends` replaces store-months."""
-    return KeyedTable(spark, f"{folder}/merged_sales", _STORED_SALES_SCHEMA, STORE_MONTH)
+    path = f"{folder}/merged_sales"
+    return KeyedTable(spark, path, _STORED_SALES_SCHEMA, STORE_MONTH, by_month=True)
 
 
 def _with_origin(lines: DataFrame, origin: str, id_column: str) -> DataFrame:
     return lines.withColumn("origin", F.lit(origin)).withColumnRenamed(id_column, "source_id")
 
 
+def merged_lines(sales: DataFrame, resends: DataFrame) -> DataFrame:
+    """What :func:`merge_sales_resends` stores for these typed sales and accepted resends."""
+    winners = _with_origin(winning_lines(resends), "resend", "resend_id")
+    resent = Dimension(materialize(winners.select(*STORE_MONTH).distinct()), STORE_MONTH)
+    kept = resent.attach(sales, "left_anti", spread_by="line_id")
+    return _with_origin(kept, "original", "line_id").unionByName(winners)
+
+
 def _merge_into(table: KeyedTable, stored: DataFrame, incoming: DataFrame) -> None:
     """Replace, in one step, each store-month whose winning lines include an ``incoming`` one.
 
@@ -99,16 +97,25 @@ def _merge_into(table: KeyedTable, stored: DataFrame, incoming: DataFrame) -> No
         table.replace(table.next_version(), _lines_of(changed, candidates, "source_id"))
 
 
-def _update_stored_sales(table: KeyedTable, sales: DataFrame, resends: DataFrame) -> None:
-    originals = _with_origin(sales, "original", "line_id")
-    if table.latest_version() is None:
-        table.replace(0, originals)
-    else:
-        last_id = table.read().where("origin = 'original'").agg(F.max("source_id")).first()[0]
-        added = originals if last_id is None else originals.where(F.col("source_id") > last_id)
-        _merge_into(table, table.look_up(added.select(*STORE_MONTH)), added)
-    stored_resends = table.read().where("origin = 'resend'")
-    _merge_into(table, stored_resends, _with_origin(resends, "resend", "resend_id"))
+def _update_stored_sales(
+    table: KeyedTable, ledger: DeliveryLedger, sales: DataFrame, resends: DataFrame
+) -> None:
+    def add_sales() -> None:
+        files = ledger.new_files(sales)
+        if table.latest_version() is None:
+            table.replace(0, _with_origin(sales, "original", "line_id"))
+        elif files.isEmpty():
+            return
+        else:
+            added = materialize(_with_origin(lines_in(files, sales), "original", "line_id"))
+            _merge_into(table, table.look_up(added.select(*STORE_MONTH)), added)
+        ledger.record(files)
+
+    resends = _with_origin(resends, "resend", "resend_id")
+    _, incoming = in_parallel(table.spark, add_sales, lambda: materialize(resends))
+    # Step 0 holds original lines only, which are no rivals.
+    rivals = table.look_up(incoming.select(*STORE_MONTH)) if table.latest_version() else table.empty
+    _merge_into(table, rivals.where("origin = 'resend'"), incoming)
 
 
 def _set_aside(quarantine: AppendTable, rejected: DataFrame) -> None:
@@ -122,68 +129,20 @@ def merge_sales_resends(
 ) -> DataFrame:
     """Merge corrected exports into the stored sales, so that only the newest version counts.
 
-    The first run stores the typed sales, and later ones add the lines beyond the last stored
-    ``line_id``. Only store-months that change are written, all of them or none. Resent lines
-    without a store or a valid month are quarantined.
+    The first run stores the typed sales, and later ones add the lines that have arrived since,
+    whatever their ids. Only the months that are named are read, and only store-months that change
+    are written, all of them or none. Resent lines without a store or a valid month are quarantined.
     """
     tables = InputTables(spark, source)
     folder = output_folder(spark, output_dir)
     sales, resends = tables[SALES], tables.raw(RESENDS)
     table = stored_sales(spark, folder)
+    ledger = DeliveryLedger(spark, f"{folder}/merged_sales_files")
     quarantine = AppendTable(spark, f"{folder}/rejected_resends", REJECTED_SCHEMA)
 
     in_parallel(
         spark,
-        lambda: _update_stored_sales(table, sales, accepted_resends(resends)),
+        lambda: _update_stored_sales(table, ledger, sales, accepted_resends(resends)),
         lambda: _set_aside(quarantine, rejected_resends(resends)),
     )
     return table.read().drop("source_file", "received_at")
-
-
-def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The keys whose value differs, as change log entries beside the row's new columns."""
-    key = list(CONSOLIDATED_KEY)
-    old = before.selectExpr(*key, "valor AS valor_before", "positivado AS positivado_before")
-    change_type = (
-        F.when(F.col("valor_before").isNull(), "insert")
-        .when(F.col("valor").isNull(), "delete")
-        .otherwise("update")
-    )
-    return (
-        old.join(after, key, "full")
-        .where("NOT valor_before <=> valor")
-        .withColumn("change_type", change_type)
-        .withColumns({"valor_after": F.col("valor"), "positivado_after": F.col("positivado")})
-    )
-
-
-def refresh_consolidated_base(
-    spark: SparkSession,
-    source: Source,
-    output_dir: str | None = None,
-    rules: Rules = STANDARD_RULES,
-) -> DataFrame:
-    """Update the stored consolidated base for the resent store-months, and return what changed.
-
-    The first run builds the base from the sales. A resent store-month depends on its winning lines
-    alone, so a refresh never reads the sales again; it does need all resends received so far. The
-    changes are also kept in a log, and a refresh that finds none writes nothing.
-    """
-    programme = Programme.load(spark, source, rules)
-    folder = output_folder(spark, output_dir)
-    base = KeyedTable(spark, f"{folder}/consolidated_base", CONSOLIDATED_SCHEMA, CONSOLIDATED_KEY)
-    log = AppendTable(spark, f"{folder}/consolidated_changes", _CHANGE_SCHEMA, confirmed_by=base)
-    resends = accepted_resends(programme.tables.raw(RESENDS))
-    if base.latest_version() is None:
-        base.replace(0, consolidated_base(programme))
-
-    lines = materialize(winning_lines(resends)).withColumnRenamed("resend_id", "line_id")
-    before = base.look_up(lines.select(*STORE_MONTH))
-    changes = materialize(_differences(before, consolidated_base(programme.applied_to(lines))))
-    if changes.isEmpty():
-        return log.empty
-    step = base.next_version()
-    logged = log.append(step, changes)
-    deleted = F.col("change_type") == "delete"
-    base.replace(step, changes.where(~deleted), cleared=changes.where(deleted))
-    return logged

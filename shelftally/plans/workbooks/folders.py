@@ -80,11 +80,11 @@ def reconcile_workbook_folders(
     return published.fillna("", ["folder"])
 
 
-def _office_stem() -> Column:
+def office_stem(prefix: str) -> Column:
     """A file name for each folder that is safe on any file system and that no other folder gets."""
     readable = F.substring(F.regexp_replace("folder", "[^A-Za-z0-9]+", "_"), 1, 80)
     digest = F.substring(F.sha2("folder", 256), 1, 16)
-    return F.concat_ws("-", F.lit("detalhe"), readable, digest)
+    return F.concat_ws("-", F.lit(prefix), readable, digest)
 
 
 def export_folder_workbooks(
@@ -104,7 +104,7 @@ def export_folder_workbooks(
     tables = folder_tables(workbooks)
     report_rejected(workbooks, folder)
 
-    name = workbook_name(_office_stem())
+    name = workbook_name(office_stem("detalhe"))
     detail = in_shards(numbered_detail(tables, PER_FOLDER), "id", rows_per_workbook)
     targets = number_rows(tables[TARGETS], ["row_id"], "place", PER_FOLDER)
     targets = in_shards(targets, "place", rows_per_workbook)
@@ -117,7 +117,7 @@ def export_folder_workbooks(
         Sheet(DETAIL_TABLE, DETAIL_HEADERS, detail.select("*", name), detail_files),
         Sheet(TARGET_TABLE, TARGET_HEADERS, targets.select("*", name), target_files),
     ]
-    totals = export_sheets(sheets, folder)
+    totals = export_sheets(sheets, folder, "office_workbooks")
     owners = detail_files.union(target_files).distinct().withColumnRenamed("file_name", "name")
     manifest = owners.join(totals, F.col("name") == F.substring_index("file_name", "/", -1))
     return publish_table(manifest.drop("name"), folder, MANIFEST_TABLE)

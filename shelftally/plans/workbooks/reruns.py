@@ -6,21 +6,26 @@ from pyspark.sql import functions as F
 from shelftally.functions.money import exact, or_zero, total
 from shelftally.operators.joins import mark_members
 from shelftally.plans.reconciliation.detail import (
+    DETAIL_HEADERS,
     DETAIL_SCHEMA,
     DETAIL_TABLE,
+    TARGET_HEADERS,
     TARGET_TABLE,
     numbered_detail,
+    with_headers,
 )
 from shelftally.plans.workbooks.folders import PER_FOLDER, folder_tables
 from shelftally.plans.workbooks.reading import FILE, Workbooks
 from shelftally.plans.workbooks.selection import selected_files
 from shelftally.session import materialize, output_folder
-from shelftally.sinks.versioned import KeyedTable
+from shelftally.sinks.tables import replace_partitions
+from shelftally.sinks.versioned import AppendTable, KeyedTable
 from shelftally.sources.schemas import STANDARD_LAYOUT, TARGETS, Layout
 from shelftally.sources.tables import Source
 from shelftally.sources.workbooks import workbook_files
 
 _USED_FILE = ["folder", "input_name", "file_name", "modified_at"]
+_STEP_SCHEMA = "folder string, step bigint"
 _LEDGER_SCHEMA = (
     "folder string, input_name string, file_name string, modified_at timestamp_ntz, "
     "status string, folder_ok boolean"
@@ -30,13 +35,19 @@ _LEDGER_SCHEMA = (
 class FolderPublisher:
     """The detail and target tables of all offices, with a ledger of the files behind them.
 
-    The ledger is written last and confirms the other two tables, so a run that stops half-way
-    publishes nothing, and the next run takes up the same folders.
+    The ledger is written after the two tables and confirms them, so a run that stops half-way
+    publishes nothing, and the next run takes up the same folders. Only confirmed folders are copied
+    into the plain tables that the dashboard reads; a copy that was cut short is made again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout = STANDARD_LAYOUT) -> None:
+        self.folder = folder
         self.layout = layout
         self.ledger = KeyedTable(spark, f"{folder}/folder_ledger", _LEDGER_SCHEMA, PER_FOLDER)
+        self.redone = AppendTable(
+            spark, f"{folder}/redone_folders", _STEP_SCHEMA, confirmed_by=self.ledger
+        )
+        self.copied = AppendTable(spark, f"{folder}/published_folders", _STEP_SCHEMA)
         self.detail, self.targets = (
             KeyedTable(
                 spark,
@@ -47,7 +58,7 @@ class FolderPublisher:
             )
             for name, schema in (
                 (DETAIL_TABLE, DETAIL_SCHEMA),
-                (TARGET_TABLE, TARGETS.typed_cell_schema),
+                (TARGET_TABLE, f"id bigint, {TARGETS.typed_cell_schema}"),
             )
         )
 
@@ -57,6 +68,21 @@ class FolderPublisher:
         A folder is redone if it is new or gone, or if a selected file has another name or time.
         Telling that takes only the listing: no other folder's files are decoded.
         """
+        changed = self._redo_changed(files)
+        pending = materialize(self.copied.unseen(self.redone.read(), "folder", "step"))
+        if not pending.isEmpty():
+            folders = pending.select("folder")
+            for table, name, headers in (
+                (self.detail, DETAIL_TABLE, DETAIL_HEADERS),
+                (self.targets, TARGET_TABLE, TARGET_HEADERS),
+            ):
+                rows = table.look_up(folders).sortWithinPartitions("folder", "id")
+                rows = with_headers(rows, headers, PER_FOLDER)
+                replace_partitions(rows, self.folder, name, folders)
+            self.copied.append(self.copied.next_version(), pending)
+        return changed
+
+    def _redo_changed(self, files: DataFrame) -> DataFrame:
         used = materialize(self._used_files(files))
         stored = self.ledger.read().select(*_USED_FILE)
         on_one_side = used.unionByName(stored).groupBy(*_USED_FILE).count().where("count = 1")
@@ -71,7 +97,9 @@ class FolderPublisher:
         entries = used.join(workbooks.input_status, ["folder", "input_name"])
         version = self.ledger.next_version()
         self.detail.replace(version, numbered_detail(tables, PER_FOLDER), cleared=changed)
-        self.targets.replace(version, tables[TARGETS], cleared=changed)
+        targets = tables[TARGETS].withColumn("id", F.col("row_id.row_index"))
+        self.targets.replace(version, targets, cleared=changed)
+        self.redone.append(version, changed.withColumn("step", F.lit(version)))
         self.ledger.replace(version, entries, cleared=changed)
         return changed
 

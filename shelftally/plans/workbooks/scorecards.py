@@ -41,7 +41,7 @@ def office_scorecards(
     year_so_far = F.explode(F.sequence(year_of(latest) * 12, latest)).alias("period")
     grid = for_each_bu(offices.select("folder", year_so_far), rules)
     actuals = (
-        kpi_table(programme, facts, by=PER_FOLDER, grid=grid)
+        kpi_table(programme, facts, grid=grid)
         .where(F.col("tipo_vlr").isin(INVOICED, UNITS))
         .select("folder", period().alias("latest"), "kpi", "bu", "realizado")
     )

@@ -5,7 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from shelftally import filesystem
 from shelftally.functions.cells import quoted
+from shelftally.operators.joins import join_on
 from shelftally.session import in_parallel
 
 # Options under which text keeps its quotes, line breaks and outer white space.
@@ -48,16 +50,34 @@ def publish_table(
     folder: str,
     name: str,
     partition_by: Sequence[str] = (),
-    keep_other_partitions: bool = False,
     file_format: str = "parquet",
 ) -> DataFrame:
     """:func:`write_table`, returning the table as read back."""
-    write_table(frame, folder, name, partition_by, keep_other_partitions, file_format)
+    write_table(frame, folder, name, partition_by, file_format=file_format)
     reader = frame.sparkSession.read.schema(frame.schema).options(**FORMAT_OPTIONS[file_format])
     table = reader.load(f"{folder}/{name}", file_format)
     return table.selectExpr(*map(quoted, frame.columns)) if partition_by else table
 
 
+def replace_partitions(frame: DataFrame, folder: str, name: str, replaced: DataFrame) -> None:
+    """Make ``frame`` the only rows of the partitions that ``replaced`` lists, and keep the others.
+
+    Spark replaces only partitions that get rows, so the others are written as empty. ``frame`` is
+    read twice and should be stored.
+    """
+    spark, keys = frame.sparkSession, replaced.columns
+    existed = filesystem.exists(spark, f"{folder}/{name}")
+    write_table(frame, folder, name, keys, keep_other_partitions=True)
+    if not existed:
+        return
+    emptied = join_on(replaced.distinct(), frame.select(*keys).distinct(), keys, "left_anti")
+    for values in emptied.toLocalIterator():
+        levels = (filesystem.partition_folder(spark, *level) for level in zip(keys, values))
+        partition = "/".join([name, *levels])
+        if filesystem.exists(spark, f"{folder}/{partition}"):
+            write_table(frame.drop(*keys).limit(0), folder, partition)
+
+
 def publish_tables(
     tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet"
 ) -> dict[str, DataFrame]:

@@ -2,24 +2,30 @@
 
 Each step is an ordinary Spark write into a folder of its own, and counts once Spark has left its
 ``_SUCCESS`` marker there. A job that stops in mid-write therefore leaves the table as it was, and
-writing a finished step again does nothing, which makes replayed micro-batches harmless. A step
-costs only the rows that it changes. A table has one writer at a time.
+writing a finished step again does nothing, which makes replayed micro-batches harmless. A table has
+one writer at a time.
+
+A table ``by_month`` is partitioned by its ``ano`` and ``mes_num``, so a look-up or a step costs
+only the months that it names. When a partition has had more than ``max_changes`` steps, the next
+one that touches it also stores a snapshot of it, and the earlier steps are no longer read there.
 
 Several tables change together if they name the one that is written last as ``confirmed_by``: their
 steps count only once that table has a step of the same number.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally import filesystem
+from shelftally.functions.months import valid_month
 from shelftally.operators.joins import Dimension, join_on
 
-SNAPSHOT = "snapshot"
-CHANGE = "change"
+SNAPSHOT = ".snapshot"
+CHANGE = ".change"
 
 
 class _SteppedTable(ABC):
@@ -28,24 +34,32 @@ class _SteppedTable(ABC):
         spark: SparkSession,
         path: str,
         schema: str,
+        by_month: bool = False,
+        max_changes: int | None = 20,
         confirmed_by: "_SteppedTable | None" = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.by_month = by_month
+        self.max_changes = max_changes
         self.confirmed_by = confirmed_by
         self.empty = spark.createDataFrame([], schema).limit(0)
+        month = F.when(valid_month(), F.expr("string(ano * 100 + mes_num)")).otherwise("undated")
+        self._partition = month if by_month else F.lit("all")
 
-    @abstractmethod
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those after step ``as_of``."""
+        histories = self._histories(as_of)
+        return self._rows(histories.values()) if histories else self.empty
 
     def look_up(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
         """The rows that agree with a row of ``keys``. For few keys, the table is not shuffled."""
-        rows = self.read(as_of)
-        if rows is self.empty:
-            return rows
-        return Dimension(keys.distinct(), keys.columns, match_nulls=True).attach(rows, "left_semi")
+        histories = self._named_by(keys, self._histories(as_of))
+        if not histories:
+            return self.empty
+        wanted = Dimension(keys.distinct(), keys.columns, match_nulls=True)
+        return wanted.attach(self._rows(histories), "left_semi")
 
     def latest_version(self) -> int | None:
         """The number of the last finished step; None if there is none."""
@@ -55,109 +69,102 @@ class _SteppedTable(ABC):
         """The number after that of the last finished step."""
         return max(self._finished(), default=-1) + 1
 
-    def _finished(self) -> dict[int, str]:
-        """The folder of each finished step, by ascending version."""
-        names = filesystem.subfolders_with(self.spark, self.path, "_SUCCESS")
-        steps = {int(name.split(".")[0]): f"{self.path}/{name}" for name in names}
-        confirmed = self.confirmed_by._finished() if self.confirmed_by else steps
-        return {version: folder for version, folder in steps.items() if version in confirmed}
-
-    def _steps(self, as_of: int | None) -> list[str]:
-        """The folders of the finished steps up to ``as_of``, from the last snapshot on."""
-        steps = []
-        for version, folder in self._finished().items():
-            if as_of is not None and version > as_of:
-                break
-            if folder.endswith(SNAPSHOT):
-                steps.clear()
-            steps.append(folder)
-        return steps
+    @abstractmethod
+    def _rows(self, histories: Collection[list[str]]) -> DataFrame:
+        """The current rows of some partitions."""
+
+    def _finished(self) -> set[int]:
+        markers = filesystem.matches(self.spark, self.path, "*/_SUCCESS")
+        steps = {int(step) for step, _ in markers}
+        return steps & self.confirmed_by._finished() if self.confirmed_by else steps
+
+    def _histories(self, as_of: int | None) -> dict[str, list[str]]:
+        """Each partition's folders in the finished steps up to ``as_of``, from its snapshot on."""
+        finished, histories = self._finished(), defaultdict(list)
+        folders = filesystem.matches(self.spark, self.path, "*/part=*")
+        for step, name in sorted(folders, key=lambda folder: (folder[0], CHANGE in folder[1])):
+            if int(step) in finished and (as_of is None or int(step) <= as_of):
+                history = histories[name.removeprefix("part=").partition(".")[0]]
+                if name.endswith(SNAPSHOT):
+                    history.clear()
+                history.append(f"{self.path}/{step}/{name}")
+        return histories
+
+    def _named_by(self, rows: DataFrame, histories: dict[str, list[str]]) -> list[list[str]]:
+        """Those of the partitions that ``rows`` can fall in. The calendar bounds their number."""
+        if not (histories and self.by_month and {"ano", "mes_num"} <= set(rows.columns)):
+            return list(histories.values())
+        named = rows.select(self._partition).distinct().collect()
+        return [histories[month] for (month,) in named if month in histories]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
             *[f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.empty.dtypes]
         )
 
-    def _write(self, version: int, kind: str, rows: DataFrame) -> str:
-        """Write a step, unless it is already finished, and return its folder."""
-        if finished := self._finished().get(version):
-            return finished
-        folder = f"{self.path}/{version:012d}.{kind}"
+    def _write(self, version: int, change: DataFrame) -> None:
+        """Write a step, unless it is already finished."""
+        if version in self._finished():
+            return
+        rows = change.withColumn("part", F.concat(self._partition, F.lit(CHANGE)))
+        if self.max_changes is not None:
+            before = self._histories(version - 1).items()
+            long = {name: folders for name, folders in before if len(folders) > self.max_changes}
+            if compacted := self._named_by(change, long):
+                part = F.concat(self._partition, F.lit(SNAPSHOT))
+                snapshot = self._rows(compacted).withColumn("part", part)
+                rows = rows.unionByName(snapshot, allowMissingColumns=True)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, mode="overwrite")
-        return folder
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy("part")
+        writer.parquet(f"{self.path}/{version:012d}", mode="overwrite")
 
 
 class AppendTable(_SteppedTable):
     """A table to which each step adds its rows exactly once."""
 
     def append(self, version: int, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` as step ``version`` and return that step as stored."""
-        step = self._write(version, CHANGE, self._conform(rows))
-        return self.spark.read.schema(self.schema).parquet(step)
+        """Add ``rows`` as step ``version`` and return them as stored."""
+        self._write(version, self._conform(rows))
+        own = filesystem.matches(self.spark, self.path, f"{version:012d}/part=*{CHANGE}")
+        folders = [f"{self.path}/{step}/{name}" for step, name in own]
+        return self._rows([folders]) if folders else self.empty
 
     def unseen(self, rows: DataFrame, *keys: str, as_of: int | None = None) -> DataFrame:
         """Those of ``rows`` whose ``keys`` the table does not hold yet."""
         return rows.join(self.look_up(rows.select(*keys), as_of), list(keys), "left_anti")
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        steps = self._steps(as_of)
-        return self.spark.read.schema(self.schema).parquet(*steps) if steps else self.empty
+    def _rows(self, histories: Collection[list[str]]) -> DataFrame:
+        folders = [folder for history in histories for folder in history]
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
 
 class KeyedTable(_SteppedTable):
     """A table in which each step replaces all rows of the keys that it names.
 
-    A key may have one row, as in an upsert, or many, such as the lines of a store and month. After
-    ``max_changes`` steps the next one stores the whole table, so that reading stays cheap.
+    A key may have one row, as in an upsert, or many, such as the lines of a store and month. The
+    keys of a table ``by_month`` include the month.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        max_changes: int = 20,
-        confirmed_by: _SteppedTable | None = None,
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], **options
     ) -> None:
-        super().__init__(spark, path, schema, confirmed_by)
+        super().__init__(spark, path, schema, **options)
         self.keys = list(keys)
-        self.max_changes = max_changes
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        steps = self._steps(as_of)
-        if not steps:
-            return self.empty
-        if len(steps) == 1:
-            return self._load(steps).select(*self.empty.columns)
-        return self._merged(self._load(steps), self._load(steps[1:]))
 
     def replace(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys. Other keys in ``cleared`` lose all rows."""
-        steps = self._steps(as_of=version - 1)
-        change = self._conform(rows).withColumn("_live", F.lit(True))
-        if cleared is not None and steps:
-            tombstones = cleared.select(*self.keys, F.lit(False).alias("_live"))
+        change = self._conform(rows)
+        if cleared is not None:
+            tombstones = cleared.select(*self.keys, F.lit(True).alias("_cleared"))
             change = change.unionByName(tombstones, allowMissingColumns=True)
-        stamp = F.lit(version).cast("bigint")
-        change = change.withColumn("_version", stamp)
-        if len(steps) > self.max_changes:
-            changes = self._load(steps[1:]).unionByName(change)
-            whole = self._merged(self._load(steps).unionByName(change), changes)
-            stamped = whole.withColumns({"_live": F.lit(True), "_version": stamp})
-            self._write(version, SNAPSHOT, stamped)
-        else:
-            self._write(version, CHANGE if steps else SNAPSHOT, change)
-
-    def _load(self, steps: Sequence[str]) -> DataFrame:
-        schema = f"{self.schema}, _live boolean, _version bigint"
-        return self.spark.read.schema(schema).parquet(*steps)
-
-    def _merged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
-        return (
-            join_on(rows, newest, self.keys, "left")
-            .where("_live AND _version = coalesce(_newest, _version)")
-            .select(*self.empty.columns)
-        )
+        self._write(version, change.withColumn("_version", F.lit(version).cast("bigint")))
+
+    def _rows(self, histories: Collection[list[str]]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _cleared boolean, _version bigint")
+        rows = reader.parquet(*[history[0] for history in histories])
+        if later := [folder for history in histories for folder in history[1:]]:
+            changes = reader.parquet(*later)
+            newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
+            rows = join_on(rows.unionByName(changes), newest, self.keys, "left")
+            rows = rows.where("_newest IS NULL OR _version = _newest")
+        return rows.where("_cleared IS NULL").select(*self.empty.columns)

@@ -1,16 +1,15 @@
 """Write tables as many workbooks at once: Spark places and sorts the rows, and tasks zip them.
 
-A table is cut into shards that each fit a sheet, and one task writes each workbook. Every export
-goes to a new folder, so it can never mix with the workbooks of an earlier or a failed one.
+A table is cut into shards that each fit a sheet, and one task writes each workbook. A rerun
+replaces the workbooks by name. Those that only an earlier, longer export needed are replaced by a
+workbook without data, so the folder always holds exactly what the latest export reports.
 """
 
 import math
 import re
-import uuid
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from itertools import groupby
 from operator import itemgetter
 from typing import Self
@@ -28,6 +27,7 @@ from shelftally.operators.ranking import number_rows
 from shelftally.operators.unions import union_all
 from shelftally.session import materialize, shuffle_partitions
 from shelftally.sinks import xlsx
+from shelftally.sources.workbooks import TOP_FOLDER, scan_folders
 from shelftally.sources.xlsx import MAX_ROWS
 
 # Executors receive the encoder with their task and need no copy of this package.
@@ -35,6 +35,7 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 ROWS_PER_WORKBOOK = 50_000
 MAX_DATA_ROWS = MAX_ROWS - 1
+UNUSED_SHEET = "Unused"
 
 # What spreadsheet programs accept as the name of a tab.
 _SHEET_NAME = re.compile(r"[^\[\]:*?/\\]{1,31}")
@@ -121,18 +122,29 @@ class Sheet:
         return header_rows.union(self.rows.select("file_name", "row_no", F.array(*texts)))
 
 
+def _unused_workbooks(sheets: Sequence[Sheet], path: str) -> Sheet:
+    """A sheet without rows for each exported workbook at ``path`` that gets none of ``sheets``."""
+    exported = (F.col("folder") == TOP_FOLDER) & F.col("file_name").rlike(r"^[^~].*-\d{5,}\.xlsx$")
+    found = scan_folders(sheets[0].rows.sparkSession, path).where(exported).select("file_name")
+    needed = union_all(sheet.files.select("file_name") for sheet in sheets)
+    unused = found.join(needed, "file_name", "left_anti")
+    no_rows = unused.selectExpr("file_name", "2 AS row_no", "'' AS note").limit(0)
+    return Sheet(UNUSED_SHEET, {"note": "The latest export has no rows here"}, no_rows, unused)
+
+
 def write_workbooks(
-    sheets: Sequence[Sheet], folder: str, checked_columns: Sequence[int] = ()
+    sheets: Sequence[Sheet], folder: str, export: str, checked_columns: Sequence[int] = ()
 ) -> DataFrame:
-    """Write the sheets, in tab order, to a new folder inside ``folder``, and read them back.
+    """Write the sheets, in tab order, to the folder ``export`` in ``folder``, and read them back.
 
     Returns one row for each stretch of each stored sheet: ``file_name``, relative to ``folder``,
     ``shard``, ``sheet_name``, its ``rows``, headers included, and in ``numbers`` a list of the
     number cells found at each of the positions ``checked_columns``.
     """
+    if filesystem.exists(sheets[0].rows.sparkSession, f"{folder}/{export}"):
+        sheets = [*sheets, _unused_workbooks(sheets, f"{folder}/{export}")]
     rows = union_all(sheet.cells().withColumn("tab", F.lit(n)) for n, sheet in enumerate(sheets))
     root = filesystem.qualified(rows.sparkSession, folder)
-    export = f"workbooks-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     tabs = [(sheet.name, sheet.number_columns()) for sheet in sheets]
     schema = to_arrow_schema(StructType.fromDDL(_READ_BACK_SCHEMA))
 
@@ -175,13 +187,14 @@ def export_tables(
 ) -> DataFrame:
     """Write any named tables as the sheets of a workbook; long ones continue in further workbooks.
 
-    Rows are sorted by their columns from left to right. Returns each stored sheet's row count.
+    Each table keeps the order of its rows. The files go to ``<stem>_workbooks`` inside ``folder``.
+    Returns each stored sheet's row count.
     """
     sheets = []
     for sheet_name, table in tables.items():
         # Neutral names keep the table's columns apart from those that place its rows.
         headers = {f"cell_{index}": title for index, title in enumerate(table.columns)}
-        numbered = number_rows(table.toDF(*headers), list(headers), "place")
+        numbered = number_rows(table.toDF(*headers), [], "place")
         rows = in_shards(numbered, "place", rows_per_workbook)
         sheets.append(Sheet.of_shards(sheet_name, headers, rows, stem))
-    return sheet_totals(write_workbooks(sheets, folder))
+    return sheet_totals(write_workbooks(sheets, folder, f"{stem}_workbooks"))

@@ -1,7 +1,7 @@
 """What each input must contain, and where in an office's workbooks it is found."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 
 from shelftally.functions.cells import BARCODE, INT, MONEY, TAX_ID, TEXT
 
@@ -41,6 +41,11 @@ class TableSpec:
         types = {INT: "bigint", MONEY: "double"}
         return ", ".join(f"{name} {types.get(kind, 'string')}" for name, kind in self.cells.items())
 
+    def with_text_cells(self, names: Iterable[str]) -> "TableSpec":
+        """The same table, which must also have these columns."""
+        more = {name: TEXT for name in names if name not in self.columns}
+        return replace(self, cells={**self.cells, **more}) if more else self
+
 
 _DELIVERY = {"source_file": "string", "received_at": "timestamp_ntz"}
 _ROW_ID = {"row_id": "bigint"}
@@ -92,7 +97,11 @@ TARGETS = TableSpec(
         "ganho_30": MONEY,
     },
 )
-FIGURES = TableSpec("manufacturer_figures", _ROW_ID, {"kpi": TEXT, "bu": TEXT, "realizado": MONEY})
+FIGURES = TableSpec(
+    "manufacturer_figures",
+    _ROW_ID,
+    {"kpi": TEXT, "bu": TEXT, "ano": INT, "mes_num": INT, "realizado": MONEY},
+)
 WORKBOOK_FILES = TableSpec(
     "workbook_files",
     {

@@ -4,15 +4,20 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelftally import filesystem
 from shelftally.functions.cells import apply_types, cells_as_text
 from shelftally.functions.headers import normalize_column_names
+from shelftally.functions.months import period
+from shelftally.operators.filters import keep_where
 from shelftally.session import in_parallel
-from shelftally.sources.schemas import TableSpec
+from shelftally.sources.schemas import SALES, TableSpec
 
 # A folder that holds <table>.parquet or <table>.csv, or the tables themselves by name.
 Source = str | Mapping[str, DataFrame]
+# The typed sales, partitioned by ``period``, which a folder may hold in place of the raw ones.
+TYPED_SALES = "typed_sales"
 
 
 class MissingInputError(ValueError):
@@ -30,7 +35,9 @@ class InputTables:
 
     def __getitem__(self, spec: TableSpec) -> DataFrame:
         if spec not in self._typed:
-            self._typed[spec] = apply_types(self.raw(spec), spec.cells)
+            raw, stored = self.raw(spec), self._stored_typed(spec)
+            typed = apply_types(raw, spec.cells) if stored is None else stored.drop("period")
+            self._typed[spec] = typed
         return self._typed[spec]
 
     def __contains__(self, spec: TableSpec) -> bool:
@@ -38,6 +45,11 @@ class InputTables:
             return spec.name in self._source
         return self._path(spec) is not None
 
+    def dated_sales(self) -> DataFrame:
+        """The sales of valid months, with a ``period`` that prunes the stored typed sales."""
+        stored = self._stored_typed(SALES)
+        return dated(self[SALES]) if stored is None else stored.where("period IS NOT NULL")
+
     def raw(self, spec: TableSpec) -> DataFrame:
         """Exactly the declared columns of a table, with its cells still text."""
         self.require(spec)
@@ -64,9 +76,19 @@ class InputTables:
         return f"Input {spec.name} lacks column {', '.join(absent)}" if absent else None
 
     def _path(self, spec: TableSpec) -> str | None:
-        paths = (f"{self._source}/{spec.name}.{extension}" for extension in ("parquet", "csv"))
+        names = [f"{spec.name}.parquet", f"{spec.name}.csv", *[TYPED_SALES] * (spec is SALES)]
+        paths = (f"{self._source}/{name}" for name in names)
         return next((path for path in paths if filesystem.exists(self.spark, path)), None)
 
+    def _stored_typed(self, spec: TableSpec) -> DataFrame | None:
+        if spec is not SALES or isinstance(self._source, Mapping):
+            return None
+        if (path := self._path(spec)) != f"{self._source}/{TYPED_SALES}":
+            return None
+        provenance = ", ".join(f"{name} {kind}" for name, kind in spec.provenance.items())
+        schema = f"{provenance}, {spec.typed_cell_schema}, period bigint"
+        return self.spark.read.schema(schema).parquet(path)
+
     def _open(self, spec: TableSpec) -> DataFrame:
         if isinstance(self._source, Mapping):
             if spec.name in self._source:
@@ -84,6 +106,11 @@ class InputTables:
 TypedTables = InputTables | Mapping[TableSpec, DataFrame]
 
 
+def dated(sales: DataFrame) -> DataFrame:
+    """The typed sales of valid months, with their ``period``."""
+    return keep_where(sales.withColumn("period", period()), F.col("period").isNotNull())
+
+
 def _declared_columns(table: DataFrame, spec: TableSpec) -> DataFrame:
     if table.dtypes == list(spec.raw_types.items()):
         return table

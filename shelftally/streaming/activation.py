@@ -42,20 +42,28 @@ class ActivationAlerts:
     def __init__(self, programme: Programme, folder: str) -> None:
         spark = programme.spark
         self.programme = programme
-        self.lines = AppendTable(spark, f"{folder}/weighted_lines", _LINE_SCHEMA)
-        self.totals = KeyedTable(spark, f"{folder}/chain_totals", _TOTAL_SCHEMA, _CHAIN_MONTH)
-        self.alerts = AppendTable(spark, f"{folder}/activation_alerts", _ALERT_SCHEMA)
+        self.lines = AppendTable(spark, f"{folder}/weighted_lines", _LINE_SCHEMA, by_month=True)
+        self.totals, self.alerts = (
+            KeyedTable(spark, f"{folder}/{name}", schema, _CHAIN_MONTH, by_month=True)
+            for name, schema in (
+                ("chain_totals", _TOTAL_SCHEMA),
+                ("activation_alerts", _ALERT_SCHEMA),
+            )
+        )
 
     def add(self, sales: DataFrame, batch: int) -> None:
-        """Advance the totals by one batch of typed lines, and append the alerts that are new."""
+        """Advance the totals by one batch of typed lines, and store the alerts that are new.
+
+        An alert that lines out of order prove wrong is corrected or withdrawn.
+        """
         weighted = self.programme.applied_to(sales).lines()
         weighted = weighted.where(in_segment(self.programme.rules.weighted_segment))
         arrived = weighted.withColumn("arrival", F.struct("received_at", "line_id"))
         entries = self._with_history(self.lines.append(batch, arrived), batch)
         totals = materialize(self._totals_after(entries))
         raised = self.alerts.look_up(totals.select(*_CHAIN_MONTH), as_of=batch - 1)
-        alerts = totals.where("line_id IS NOT NULL").join(raised, _CHAIN_MONTH, "left_anti")
-        self.alerts.append(batch, alerts)
+        due = totals.where("line_id IS NOT NULL").select(*raised.columns)
+        self.alerts.replace(batch, due.subtract(raised), cleared=raised.subtract(due))
         self.totals.replace(batch, totals)
 
     def _with_history(self, lines: DataFrame, batch: int) -> DataFrame:
@@ -120,7 +128,9 @@ class RollingCoverage:
     def __init__(self, programme: Programme, folder: str) -> None:
         spark = programme.spark
         self.programme = programme
-        self.stores = KeyedTable(spark, f"{folder}/store_windows", _STORE_SCHEMA, _STORE_WINDOW)
+        self.stores = KeyedTable(
+            spark, f"{folder}/store_windows", _STORE_SCHEMA, _STORE_WINDOW, by_month=True
+        )
         self.coverage = KeyedTable(spark, f"{folder}/bimester_coverage", _COVERAGE_SCHEMA, _WINDOW)
 
     def add(self, sales: DataFrame, batch: int) -> None:

@@ -51,15 +51,18 @@ def stream_resend_upserts(
     later, and a version may span batches. Lines without a store or a valid month are quarantined.
     """
     folder = output_folder(spark, output_dir)
-    lines = AppendTable(spark, f"{folder}/resent_lines", _LINE_SCHEMA)
+    lines = AppendTable(spark, f"{folder}/resent_lines", _LINE_SCHEMA, by_month=True)
     quarantine = AppendTable(spark, f"{folder}/quarantined_resends", REJECTED_SCHEMA)
-    totals = KeyedTable(spark, f"{folder}/resent_store_months", _TOTAL_SCHEMA, STORE_MONTH)
+    totals = KeyedTable(
+        spark, f"{folder}/resent_store_months", _TOTAL_SCHEMA, STORE_MONTH, by_month=True
+    )
 
     def upsert(resends: DataFrame, batch: int) -> None:
         rejected = quarantine.unseen(rejected_resends(resends), "resend_id", as_of=batch - 1)
         quarantine.append(batch, rejected)
         accepted = with_exact_values(accepted_resends(resends)).select(*lines.empty.columns)
-        added = lines.append(batch, lines.unseen(accepted.distinct(), "resend_id", as_of=batch - 1))
+        unseen = lines.unseen(accepted.distinct(), "resend_id", "ano", "mes_num", as_of=batch - 1)
+        added = lines.append(batch, unseen)
         earlier = lines.look_up(added.select(*STORE_MONTH), as_of=batch - 1)
         totals.replace(batch, _newest_totals(added.unionByName(earlier)))
 

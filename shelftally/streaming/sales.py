@@ -62,8 +62,8 @@ def stream_flag_sales(
     """
     folder = output_folder(spark, output_dir)
     programme = Programme.load(spark, input_dir, rules, needs=())
-    counted = AppendTable(spark, f"{folder}/programme_lines", _FLAGGED_SCHEMA)
-    mismatched = AppendTable(spark, f"{folder}/mismatched_lines", _FLAGGED_SCHEMA)
+    counted = AppendTable(spark, f"{folder}/programme_lines", _FLAGGED_SCHEMA, max_changes=None)
+    mismatched = AppendTable(spark, f"{folder}/mismatched_lines", _FLAGGED_SCHEMA, max_changes=None)
 
     def route(sales: DataFrame, batch: int) -> None:
         matched = programme.applied_to(sales).matched_lines()

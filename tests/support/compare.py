@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelftally.definitions import definition
 from tests.support.tables import SPECS
@@ -41,3 +41,8 @@ def assert_same_rows(actual, expected) -> None:
 def stored_files(folder: Path | str) -> dict[Path, int]:
     """Every file under a folder with its time, to show that a run changed nothing."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def all_steps(spark: SparkSession, folder: Path | str) -> DataFrame:
+    """Every row that was ever written to a table that changes in steps."""
+    return spark.read.parquet(str(folder), recursiveFileLookup=True)

@@ -100,6 +100,7 @@ def files() -> list[dict]:
     sound = sound_office()
     headers = INPUTS["stores"].headers
     no_targets = dict(list(programme_sheets().items())[1:])
+    older_sales = {**sales_sheets(), "Shifted": grid([["ANO", "MES_NUM"], [2025, 12], [2026, 1]])}
     changes = {
         "sound": {},
         "001": {"Base_1.xlsx": b"older and unreadable", "Base_3.XLSX": b"x", "a/Base_4.xlsx": b"x"},
@@ -109,7 +110,10 @@ def files() -> list[dict]:
         "bad last sheet": {SALES_FILE: package({**sales_sheets(), "Last": "<row><c></row>"})},
         "no sheet": {"Programa_2.xlsx": package(no_targets), SALES_FILE: package({})},
         "header twice": {"Base_2.xlsx": package(sheet("stores", [], (*headers[1:], "(tipo)")))},
-        "no header": {"Base_2.xlsx": package(sheet("stores", [headers], ()))},
+        "no header": {
+            "Base_2.xlsx": package(sheet("stores", [headers], ())),
+            "Padrão_de_Vendas_1.xlsx": package(older_sales),
+        },
     }
     rows = [
         {

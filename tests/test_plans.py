@@ -1,17 +1,22 @@
 """Properties of the plans and the session that small results would not show."""
 
 import re
+import shutil
 from unittest.mock import PropertyMock, patch
 
 import pytest
 from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from shelftally import jobs
 from shelftally.operators.joins import Dimension
 from shelftally.operators.ranking import top_per_group
+from shelftally.plans.kpis.dashboard import WEIGHTED_COVERAGE, kpi_facts, kpi_table
+from shelftally.plans.kpis.programme import Programme
 from shelftally.plans.reconciliation.detail import detail_inputs, reconcile
 from shelftally.session import in_parallel, output_folder, shared_folder, stage
 from shelftally.sources.schemas import CATALOG, REGISTRY, SALES
+from tests.support.compare import assert_same_rows, by_definition
 
 
 @pytest.fixture
@@ -88,3 +93,24 @@ def test_a_failure_in_a_parallel_step_is_raised(spark):
     assert in_parallel(spark, lambda: 1, lambda: 2) == [1, 2]
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_typed_sales_take_the_place_of_the_raw_ones_and_are_pruned(spark, messy, tmp_path, plan_of):
+    source = shutil.copytree(messy, tmp_path / "typed", ignore=lambda *_: ["sellout_lines.parquet"])
+    jobs.typed_sales(spark, messy, str(source))
+    for job in (jobs.consolidate_store_bu, jobs.unlisted_barcodes):
+        assert_same_rows(job(spark, str(source)), by_definition(job.__name__, messy))
+    plan = plan_of(Programme.load(spark, str(source)).facts(where=F.col("period") == 24312))
+    assert re.search(r"PartitionFilters: .*period#\w+ = 24312", plan)
+    assert not re.search(r"RLIKE\(vlr_", plan)
+
+
+def test_each_kpi_reads_only_its_own_grain(spark, example, plan_of):
+    programme = Programme.load(spark, example)
+    coverage = kpi_table(programme, kpi_facts(programme), kpis=[WEIGHTED_COVERAGE])
+    assert re.search(r"PartitionFilters: .*grain#\w+ = weighted", plan_of(coverage))
+
+
+def test_facts_have_one_schema_whatever_the_size_of_the_registry(spark, spark_at_scale, example):
+    small, large = (Programme.load(one, example).facts("ppa") for one in (spark, spark_at_scale))
+    assert small.dtypes == large.dtypes

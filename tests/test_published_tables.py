@@ -1,14 +1,16 @@
 """What the batch jobs leave in their output folder."""
 
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from shelftally import jobs
+from shelftally.plans.kpis import publishing
 from shelftally.plans.kpis.publishing import ControlTotalError, check_revenue_agrees
 from shelftally.sources.schemas import SALES
-from tests.support.compare import assert_same_rows, by_definition, rows_of
+from tests.support.compare import assert_same_rows, by_definition, rows_of, stored_files
 from tests.support.tables import add_file, example_rows, read_rows, sale, write_tables
 
 
@@ -75,6 +77,21 @@ def test_the_scorecard_replaces_its_own_month_only(spark, tmp_path, out, table):
     stored = table("target_scorecard").where("bu = 'HC'").select("mes_num", "realizado", "status")
     assert_same_rows(stored, [(2, 900, "NAO_ATINGIDO"), (3, 1800, "ATINGIDO")])
 
+    no_goals = write_tables(tmp_path / "no goals", example_rows() | {"kpi_targets": []})
+    assert jobs.target_scorecard(spark, no_goals, out).isEmpty()
+    assert_same_rows(table("target_scorecard").select("mes_num"), [(3,), (3,)])
+
+
+def test_a_failed_revenue_check_leaves_the_published_tables(spark, example, messy, out):
+    jobs.publish_kpi_tables(spark, example, out)
+    before = stored_files(out)
+    with (
+        patch.object(publishing, "value_facts", lambda facts: facts.limit(0)),
+        pytest.raises(ControlTotalError),
+    ):
+        jobs.publish_kpi_tables(spark, messy, out)
+    assert stored_files(out) == before
+
 
 @pytest.mark.parametrize(
     ("job", "halves"),

@@ -24,9 +24,9 @@ def test_a_step_is_appended_once(spark, rows, tmp_path):
     assert_same_rows(table.read(as_of=0), [("a", 1)])
 
 
-@pytest.mark.parametrize(("max_changes", "snapshots"), [(20, 1), (1, 2)])
+@pytest.mark.parametrize(("max_changes", "snapshots"), [(20, 0), (2, 1), (1, 2)])
 def test_keys_are_replaced_whole_or_cleared(spark, rows, tmp_path, max_changes, snapshots):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes=max_changes)
     table.replace(0, rows(("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5)))
     table.replace(1, rows(("a", 6), (None, 7)), cleared=rows(("a", 0), ("b", 0)))
     table.replace(2, rows(("b", 8), ("b", 8)), cleared=rows(("c", 0)))
@@ -35,7 +35,7 @@ def test_keys_are_replaced_whole_or_cleared(spark, rows, tmp_path, max_changes,
     assert_same_rows(table.read(as_of=1), [("a", 6), (None, 7), ("c", 5)])
     wanted = rows(("b", 0), ("b", 0), ("c", 0), (None, 0)).select("key")
     assert_same_rows(table.look_up(wanted), [(None, 7), ("b", 8), ("b", 8)])
-    assert len(list(tmp_path.glob("*.snapshot"))) == snapshots
+    assert len(list(tmp_path.glob("*/*.snapshot"))) == snapshots
 
 
 def test_an_unfinished_step_is_invisible_and_can_be_written_again(spark, rows, tmp_path):
@@ -56,3 +56,18 @@ def test_a_step_counts_only_once_it_is_confirmed(spark, rows, tmp_path):
     lines.append(0, rows(("second try", 2)))
     ledger.append(0, rows())
     assert_same_rows(lines.read(), [("second try", 2)])
+
+
+def test_a_step_reads_and_compacts_only_its_own_months(spark, tmp_path):
+    schema = "ano bigint, mes_num bigint, value bigint"
+    table = AppendTable(spark, str(tmp_path), schema, by_month=True, max_changes=1)
+    steps = [[(2025, 12, n), (2026, 1, n), (0, 13, n)] for n in (0, 1)] + [[(2026, 1, 2)]]
+    for version, step in enumerate(steps):
+        assert_same_rows(table.append(version, spark.createDataFrame(step, schema)), step)
+    assert_same_rows(table.read(), sum(steps, []))
+    last_step = sorted(tmp_path.glob("*2/part=*"))
+    assert [folder.name for folder in last_step] == ["part=202601.change", "part=202601.snapshot"]
+
+    january = table.look_up(spark.createDataFrame([(2026, 1)], ["ano", "mes_num"]))
+    assert_same_rows(january, [(2026, 1, n) for n in range(3)])
+    assert all("2/part=202601" in file for file in january.inputFiles())

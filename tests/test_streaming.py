@@ -2,11 +2,15 @@
 
 from operator import itemgetter
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelftally import jobs
+from shelftally.plans.kpis.programme import Programme
+from shelftally.sources.tables import MissingInputError
+from shelftally.streaming.activation import ActivationAlerts
 from tests.support import offices
-from tests.support.compare import assert_same_rows, by_definition, rows_of
+from tests.support.compare import all_steps, assert_same_rows, by_definition, rows_of
 from tests.support.stops import stop_while_writing
 from tests.support.tables import add_file, messy_rows, write_tables
 
@@ -38,6 +42,23 @@ def test_shuffled_batches_with_a_stop_in_between(spark, rows, tmp_path, name, fo
     expected = by_definition(name, source)
     assert_same_rows(job(spark, source, out, files_per_batch=1), expected)
     assert_same_rows(job(spark, source, out), expected)
+    if job is jobs.stream_activation_alerts:
+        alerts = ActivationAlerts(Programme.load(spark, source), out).alerts.read()
+        assert_same_rows(alerts, expected.select(alerts.columns))
+
+
+@pytest.mark.parametrize("column", ["vlr_faturamento", "received_at"])
+def test_a_file_that_lacks_a_column_fails_until_it_is_mended(spark, rows, tmp_path, column):
+    source, out = write_tables(tmp_path / "in", rows), tmp_path / "out"
+    whole = pq.read_table(f"{source}/sellout_lines.parquet")
+    second_file = f"{source}/sellout_lines.parquet/second.parquet"
+    pq.write_table(whole.rename_columns({column: "Spelled Otherwise"}), second_file)
+    with pytest.raises(MissingInputError, match=f"lacks column {column} in file second.parquet"):
+        jobs.stream_monthly_revenue(spark, source, str(out))
+    assert not list(out.rglob("_SUCCESS"))
+    pq.write_table(whole, second_file)
+    revenue = jobs.stream_monthly_revenue(spark, source, str(out))
+    assert_same_rows(revenue, by_definition("stream_monthly_revenue", source))
 
 
 def test_lines_in_order_raise_each_alert_once(spark, rows, tmp_path):
@@ -49,7 +70,7 @@ def test_lines_in_order_raise_each_alert_once(spark, rows, tmp_path):
 
     expected = by_definition("stream_activation_alerts", source)
     assert_same_rows(result, expected)
-    alerts = spark.read.parquet(f"{tmp_path}/activation_alerts/*")
+    alerts = all_steps(spark, f"{tmp_path}/activation_alerts").drop("_cleared", "_version")
     assert_same_rows(alerts, expected.select(alerts.columns))
 
 
@@ -66,7 +87,7 @@ def test_a_rejected_line_is_quarantined_once_however_often_it_comes(spark, rows,
 
     accepted = set(by_definition("accepted_resends", source)["resend_id"].to_pylist())
     rejected = {line["resend_id"] for line in rows["sellout_resends"]} - accepted
-    quarantined = spark.read.parquet(f"{tmp_path}/quarantined_resends/*").select("resend_id")
+    quarantined = all_steps(spark, f"{tmp_path}/quarantined_resends").select("resend_id")
     assert rejected
     assert_same_rows(quarantined, zip(rejected))
 
@@ -82,7 +103,7 @@ def test_workbooks_are_loaded_once_from_folders_or_from_a_table(spark, tmp_path)
     table = write_tables(tmp_path / "table", {"workbook_files": files[:12] * 2})
     add_file(table, "workbook_files", files)
     assert_same_rows(ledger, jobs.stream_workbook_sales(spark, table, files_per_batch=1))
-    lines = spark.read.parquet(f"{out}/workbook_sales/*")
+    lines = all_steps(spark, f"{out}/workbook_sales")
     assert lines.count() == sum(load.data_rows for load in ledger)
-    quarantined = rows_of(spark.read.parquet(f"{out}/quarantined_workbooks/*").drop("error"))
+    quarantined = rows_of(all_steps(spark, f"{out}/quarantined_workbooks").drop("error"))
     assert_same_rows(quarantined, [load[:3] for load in ledger if load.status != "ok"])

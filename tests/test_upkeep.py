@@ -6,13 +6,13 @@ from unittest.mock import patch
 import pytest
 
 from shelftally import jobs
-from shelftally.plans.kpis.consolidation import CONSOLIDATED_KEY, CONSOLIDATED_SCHEMA
+from shelftally.plans.upkeep.base import stored_base
 from shelftally.plans.upkeep.resends import stored_sales
 from shelftally.plans.workbooks import reading
 from shelftally.plans.workbooks.reruns import FolderPublisher
-from shelftally.sinks.versioned import KeyedTable
+from shelftally.sources.tables import MissingInputError
 from tests.support import offices
-from tests.support.compare import assert_same_rows, by_definition, rows_of, stored_files
+from tests.support.compare import all_steps, assert_same_rows, by_definition, rows_of, stored_files
 from tests.support.stops import stop_while_writing
 from tests.support.tables import add_file, messy_rows, sale, write_tables
 
@@ -41,7 +41,7 @@ def test_resends_may_come_in_any_order_and_twice(spark, rows, tmp_path, out):
     only_news = write_tables(tmp_path / "news", {"sellout_resends": resends[60:]})
     merged = jobs.merge_sales_resends(spark, only_news, out)
     assert_same_rows(merged, by_definition("merge_sales_resends", source))
-    reasons = spark.read.parquet(f"{out}/rejected_resends/*").select("reason").distinct()
+    reasons = all_steps(spark, f"{out}/rejected_resends").select("reason").distinct()
     assert_same_rows(reasons, [("no_cnpj",), ("bad_month",)])
 
     before = stored_files(out)
@@ -49,8 +49,9 @@ def test_resends_may_come_in_any_order_and_twice(spark, rows, tmp_path, out):
     assert stored_files(out) == before
 
 
-def test_later_sales_are_added_unless_their_month_was_resent(spark, rows, tmp_path, out):
-    lines = sorted(rows["sellout_lines"], key=lambda line: line["line_id"])
+@pytest.mark.parametrize("order", ["line_id", "received_at"])
+def test_later_sales_are_added_unless_their_month_was_resent(spark, rows, tmp_path, out, order):
+    lines = sorted(rows["sellout_lines"], key=lambda line: line[order])
     source = write_tables(tmp_path / "in", rows | {"sellout_lines": lines[:400]})
     jobs.merge_sales_resends(spark, source, out)
     add_file(source, "sellout_lines", lines[400:])
@@ -58,6 +59,48 @@ def test_later_sales_are_added_unless_their_month_was_resent(spark, rows, tmp_pa
     assert_same_rows(merged, by_definition("merge_sales_resends", source))
 
 
+def test_one_resent_store_month_touches_only_its_own_month(spark, rows, tmp_path, out):
+    jobs.merge_sales_resends(spark, write_tables(tmp_path / "in", rows), out)
+    table = tmp_path / "out" / "merged_sales"
+    for file in table.glob("*/*/*.parquet"):
+        if "202601" not in file.parent.name:
+            file.write_bytes(b"made unreadable by the test")
+    before = stored_files(table)
+    news = rows | {"sellout_resends": [sale(-1, 202601, "C1", "E1", 5)]}
+    jobs.merge_sales_resends(spark, write_tables(tmp_path / "news", news), out)
+    written = stored_files(table).items() - before.items()
+    assert {file.parent.name for file, _ in written if ".parquet" in file.name} == {
+        "part=202601.change"
+    }
+
+
+def rebuilt_base(source, rows, folder):
+    """The consolidated base of the merged sales, worked out from scratch."""
+    merged = [
+        {name: None if cell is None else str(cell) for name, cell in line.items()} | {"line_id": n}
+        for n, line in enumerate(by_definition("merge_sales_resends", source).to_pylist())
+    ]
+    rebuilt = write_tables(folder, rows | {"sellout_lines": merged})
+    return by_definition("consolidate_store_bu", rebuilt)
+
+
+def test_a_refresh_takes_in_new_sales_and_a_changed_registry(spark, rows, tmp_path, out):
+    early = sorted(rows["sellout_lines"], key=lambda line: line["received_at"])[:400]
+    first = write_tables(tmp_path / "first", rows | {"sellout_lines": early, "sellout_resends": []})
+    jobs.refresh_consolidated_base(spark, first, out)
+    source = write_tables(tmp_path / "second", rows)
+    changes = jobs.refresh_consolidated_base(spark, source, out)
+    assert_same_rows(changes, by_definition("refresh_consolidated_base", source))
+    assert_same_rows(stored_base(spark, out).read(), rebuilt_base(source, rows, tmp_path / "a"))
+
+    rows |= {"store_registry": rows["store_registry"][::2], "bu_thresholds": []}
+    without_history = write_tables(tmp_path / "third", rows | {"sellout_lines": []})
+    with pytest.raises(MissingInputError, match="lacks earlier lines"):
+        jobs.refresh_consolidated_base(spark, without_history, out)
+    jobs.refresh_consolidated_base(spark, write_tables(tmp_path / "fourth", rows), out)
+    assert_same_rows(stored_base(spark, out).read(), rebuilt_base(source, rows, tmp_path / "b"))
+
+
 def test_refreshing_in_steps_equals_consolidating_the_merged_sales(spark, rows, tmp_path, out):
     resends = rows["sellout_resends"]
     source = write_tables(tmp_path / "in", rows | {"sellout_resends": resends[:90]})
@@ -67,15 +110,9 @@ def test_refreshing_in_steps_equals_consolidating_the_merged_sales(spark, rows,
         jobs.refresh_consolidated_base(spark, source, out)
     second = rows_of(jobs.refresh_consolidated_base(spark, source, out))
     assert first and second
-    assert_same_rows(spark.read.parquet(f"{out}/consolidated_changes/*"), first + second)
+    assert_same_rows(all_steps(spark, f"{out}/consolidated_changes"), first + second)
 
-    merged = [
-        {name: None if cell is None else str(cell) for name, cell in line.items()} | {"line_id": n}
-        for n, line in enumerate(by_definition("merge_sales_resends", source).to_pylist())
-    ]
-    rebuilt = write_tables(tmp_path / "merged", rows | {"sellout_lines": merged})
-    base = KeyedTable(spark, f"{out}/consolidated_base", CONSOLIDATED_SCHEMA, CONSOLIDATED_KEY)
-    assert_same_rows(base.read(), by_definition("consolidate_store_bu", rebuilt))
+    assert_same_rows(stored_base(spark, out).read(), rebuilt_base(source, rows, tmp_path / "all"))
 
     before = stored_files(out)
     assert jobs.refresh_consolidated_base(spark, source, out).isEmpty()
@@ -96,11 +133,22 @@ def test_the_store_master_resumes_after_the_last_edition(spark, rows, tmp_path,
     assert_same_rows(jobs.upsert_store_master(spark, source, out), expected)
     assert stored_files(f"{out}/edition_master") == before
 
-    rejected = spark.read.parquet(f"{out}/rejected_edition_rows/*").count()
+    rejected = all_steps(spark, f"{out}/rejected_edition_rows").count()
     listings = by_definition("edition_listings", source).num_rows
     assert rejected == len(rows["store_editions"]) - listings > 0
 
 
+def test_editions_may_come_late_and_in_several_files(spark, rows, tmp_path, out):
+    editions = sorted(rows["store_editions"], key=lambda row: -row["row_id"])
+    for number, delivery in enumerate([editions[:100:2], editions[100:], editions[1:100:2]]):
+        source = write_tables(tmp_path / str(number), rows | {"store_editions": delivery})
+        master = jobs.upsert_store_master(spark, source, out)
+    whole = write_tables(tmp_path / "whole", rows)
+    assert_same_rows(master, by_definition("upsert_store_master", whole))
+    rejected = all_steps(spark, f"{out}/rejected_edition_rows").count()
+    assert rejected == len(editions) - by_definition("edition_listings", whole).num_rows
+
+
 def test_only_changed_folders_are_decoded_and_replaced(spark, tmp_path, out):
     files = offices.files()
     march = [file for file in files if file["modified_at"] == offices.MARCH]
@@ -121,7 +169,13 @@ def test_only_changed_folders_are_decoded_and_replaced(spark, tmp_path, out):
     decoded = {row.folder for row in decode.call_args.args[0].select("folder").collect()}
     assert {row.folder for row in report if row.run_action == "kept"} == {"sound", "001", "notes"}
     assert {row.folder for row in report if row.run_action == "redone"} == decoded
-    assert_same_rows(publisher.detail.read(), jobs.reconcile_workbook_folders(spark, source))
+    one_run = str(tmp_path / "one run")
+    detail = jobs.reconcile_workbook_folders(spark, source, one_run)
+    assert_same_rows(publisher.detail.read(), detail)
+    for name in ("dataFrame_principal_detalhe", "Metas"):
+        published, expected = (spark.read.parquet(f"{root}/{name}") for root in (out, one_run))
+        assert published.columns == expected.columns
+        assert_same_rows(published, expected)
 
     before = stored_files(out)
     again = jobs.rerun_changed_folders(spark, source, out).collect()

@@ -1,6 +1,6 @@
 """The workbook jobs against plain loops, on the sample and on hand-written faulty offices."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from decimal import Decimal
 from functools import cache
 
@@ -97,6 +97,41 @@ class Expected:
             for row_id, *scores in rows_of(self.defined("target_scorecard", inputs)):
                 yield folder, sheet_rows[row_id], *scores
 
+    def publish_office_kpi_tables(self):
+        shown = "cnpj chain_id tipo classificacao_pdv class_order kpi bu ano mes_num tipo_vlr valor"
+        shown = [*shown.split(), "meta_positivada", "positivado", "realizado"]
+        by_class = ["class_order", "classificacao_pdv", "kpi"]
+        for folder, inputs in self.sound.items():
+            for name, job, leading in (
+                ("base_df_geral", "consolidate_store_bu", ["cnpj"]),
+                ("dataframe_kip_final", "kpis_by_store_class", by_class),
+                ("principal_kpi", "kpis_by_bu", ["kpi"]),
+            ):
+                keys = [*leading, "bu", "ano", "mes_num", "tipo_vlr"]
+                table = self.defined(job, inputs).sort_by([(key, "ascending") for key in keys])
+                for row_no, row in enumerate(table.to_pylist(), start=1):
+                    yield folder, name, row_no, *map(row.get, shown)
+
+    def diff_workbook_editions(self):
+        contents = {(file["folder"], file["file_name"]): file["content"] for file in self.files}
+        keys = {"targets": (0, 1), "sales": (0, 2), "focus_items": (1,), "numeric_categories": (1,)}
+        for folder, each in self.inputs():
+            names, item = sorted(each.matches)[-2:], each.item
+            editions = [plain.Input(item, {name: contents[folder, name]}) for name in names]
+            if item.all_files or [edition.status for edition in editions] != ["ok", "ok"]:
+                continue
+            groups = defaultdict(lambda: (Counter(), Counter()))
+            for side, edition in enumerate(editions):
+                for _, values in edition.typed_rows():
+                    key = [values[place] for place in keys.get(item.name, (0,))]
+                    key = [None if part is None else str(part) for part in [*key, None][:2]]
+                    groups[tuple(key)][side][tuple(values)] += 1
+            for key, (old, new) in groups.items():
+                if old != new:
+                    change = "changed" if old and new else "added" if new else "removed"
+                    counts = (old & new).total(), (old - new).total(), (new - old).total()
+                    yield folder, item.name, *key, names[0], change, *counts
+
     def update_changed_folders(self):
         for folder, inputs in self.folders.items():
             if folder in self.sound:

@@ -1,7 +1,5 @@
 """Results worked out by hand for the eight sales lines of the example tables."""
 
-from decimal import Decimal
-
 import pytest
 
 from shelftally import Rules, jobs
@@ -110,24 +108,31 @@ def test_the_manufacturers_figures_are_explained_by_other_readings(spark, tmp_pa
     source = with_more_rows(
         tmp_path,
         "manufacturer_figures",
-        ("FATURAMENTO", "HC", "900"),
-        ("FATURAMENTO", "HC", "0"),
-        ("FATURAMENTO_YTD", "HC", "1040"),
-        ("COBERTURA_NUMERICA", "HC", "1"),
-        ("FATURAMENTO", "HC", "110.5"),
-        ("FATURAMENTO", "HC", "950"),
-        ("EXECUCAO", "HC", "1"),
+        ("FATURAMENTO", "HC", "2026", "2", "1000"),
+        ("FATURAMENTO", "HC", "2026", "2", "-90"),
+        ("FATURAMENTO", "HC", "2026", "1", "120"),
+        ("FATURAMENTO_YTD", "HC", "2026", "2", "1040"),
+        ("COBERTURA_NUMERICA", "HC", "2026", "2", "1"),
+        ("SORTIMENTO_NUMERICO", "HC", "2026", "1", "none"),
+        ("FATURAMENTO", None, "2026", "13", "1"),
     )
     comparison = jobs.compare_with_manufacturer_figures(spark, source)
+    assert comparison.where("verdict = 'no_figure'").count() == 6 * 4 * 3 - 5
     assert_same_rows(
-        comparison.select("row_id", "difference", "verdict", "closest_reading"),
+        comparison.where("verdict != 'no_figure'").drop("bu", "ano"),
         [
-            (1, 0, "agrees", None),
-            (2, -900, "explained", "without_wholesale"),
-            (3, 40, "explained", "sold_not_invoiced"),
-            (4, 1, "explained", "no_minimum"),
-            (5, Decimal("-789.5"), "narrowed", "previous_month"),
-            (6, 50, "unexplained", None),
-            (7, None, "not_computed", None),
+            ("FATURAMENTO", 2, 910, 900, 10, "standard", 900, "agrees"),
+            ("FATURAMENTO", 1, 120, 100, 20, "standard", 100, "unexplained"),
+            ("FATURAMENTO_YTD", 2, 1040, 1000, 40, "sold_value", 1040, "explained"),
+            ("COBERTURA_NUMERICA", 2, 1, 0, 1, "no_minimum", 1, "explained"),
+            ("SORTIMENTO_NUMERICO", 1, 0, 1, -1, "single_month", 0, "explained"),
+            ("FATURAMENTO", 13, 1, None, None, None, None, "not_computed"),
         ],
     )
+
+
+def test_without_figures_every_reading_is_still_stored(spark, example, tmp_path):
+    comparison = jobs.compare_with_manufacturer_figures(spark, example, str(tmp_path))
+    assert_same_rows(comparison.select("best_reading", "verdict"), [(None, "no_figure")] * 72)
+    readings = spark.read.parquet(f"{tmp_path}/kpi_readings")
+    assert ("COBERTURA_PONDERADA", "HC", 2026, 1, 0, 1, 0, 0, 1) in rows_of(readings)

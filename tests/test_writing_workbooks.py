@@ -56,13 +56,12 @@ def test_the_detail_is_cut_into_shards_in_id_order(spark, messy, tmp_path):
     assert retyped(opened(tmp_path, targets)[1], expected) == expected
 
 
-def test_the_manifest_names_only_the_latest_export(spark, example, empty, tmp_path):
-    first = jobs.export_detail_workbooks(spark, example, str(tmp_path), 5).collect()
-    assert sorted(entry.data_rows for entry in first) == [2, 5, 5]
-    (only,) = jobs.export_detail_workbooks(spark, empty, str(tmp_path)).collect()
-    assert (only.sheet_name, only.data_rows) == ("Metas", 0)
-    workbook = tmp_path / only.file_name
-    assert list(workbook.parent.iterdir()) == [workbook]
+def test_after_a_rerun_the_files_are_those_of_the_manifest(spark, example, empty, tmp_path):
+    for source, sizes in ((example, [2, 5, 5]), (example, [2, 5, 5]), (empty, [0, 0, 0])):
+        manifest = jobs.export_detail_workbooks(spark, source, str(tmp_path), 5).collect()
+        assert sorted(len(opened(tmp_path, entry)[1]) for entry in manifest) == sizes
+        assert set(tmp_path.rglob("*.xlsx")) == {tmp_path / entry.file_name for entry in manifest}
+    assert sorted(entry.sheet_name for entry in manifest) == ["Metas", "Unused", "Unused"]
 
 
 def test_each_office_gets_a_workbook_with_both_sheets(spark, messy, tmp_path):
@@ -89,6 +88,28 @@ def test_the_kpi_tables_are_exported_whole(spark, example, tmp_path):
         assert_same_rows(retyped(sheets[sheet], expected), expected)
 
 
+def test_a_table_is_exported_in_its_own_order(spark_at_scale, tmp_path):
+    table = spark_at_scale.range(25).orderBy("id", ascending=False)
+    manifest = export_tables({"Down": table}, str(tmp_path), rows_per_workbook=10).collect()
+    rows = [int(cell) for entry in sorted(manifest) for (cell,) in opened(tmp_path, entry)[1]]
+    assert rows == list(range(24, -1, -1))
+
+
+def test_each_office_gets_its_kpi_sheets_in_the_order_of_row_no(spark, messy, tmp_path):
+    published = jobs.publish_office_kpi_tables(spark, messy, str(tmp_path), rows_per_workbook=30)
+    manifest = spark.read.parquet(f"{tmp_path}/office_kpi_manifest").collect()
+    assert [entry.data_rows for entry in manifest if "-no_rows-" in entry.file_name] == [0, 0, 0]
+    for name in ("base_df_geral", "dataframe_kip_final", "principal_kpi"):
+        entries = sorted(e for e in manifest if e.sheet_name == name and "-sound-" in e.file_name)
+        header = opened(tmp_path, entries[0])[0]
+        own = published.where(f"folder = 'sound' AND table_name = '{name}'").orderBy("row_no")
+        expected = as_stored(own.select(*header))
+        rows = [row for entry in entries for row in opened(tmp_path, entry)[1]]
+        assert retyped(rows, expected) == expected
+        stored = spark.read.parquet(f"{tmp_path}/{name}").where("folder = 'sound'")
+        assert_same_rows(stored.drop("folder"), expected)
+
+
 def test_any_text_and_any_column_name_survive(spark, tmp_path):
     # Made-up texts that XML or the workbook format would mangle.
     texts = ["007", " <row > & </row>\t", "bell\x07\r\n_x0041_", "ç😀", "=1+1", "x" * 40_000]
