@@ -5,14 +5,12 @@ without regard to the others. So the pieces of each distinct pre-token of the co
 once, and a document's count is the sum over its pre-tokens of frequency times pieces.
 """
 
-import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,32 +57,15 @@ def count_tokens(
     return rows.join(rare, "row", "left").selectExpr("doc_id", "n_bytes", n_tokens)
 
 
-def _pre_tokens(library: tokenizers.Tokenizer, fragments: list[str]) -> list[bytes]:
-    """The pre-tokens of each fragment. A special string is a pre-token of its own."""
-    special = sorted(_special_strings(library), key=len, reverse=True)
-    split_special = re.compile(f"({'|'.join(map(re.escape, special)) or '(?!)'})").split
-    normalizer, splitter = library.normalizer, library.pre_tokenizer
-
-    def split(fragment: str) -> Iterator[str]:
-        for place, part in enumerate(split_special(fragment)):
-            if place % 2:
-                yield part
-            elif part := normalizer.normalize_str(part) if normalizer else part:
-                for word, _ in splitter.pre_tokenize_str(part) if splitter else [(part, None)]:
-                    yield word
-
-    return [b"".join([word.encode() + _END for word in split(text)]) for text in fragments]
-
-
-def _special_strings(library: tokenizers.Tokenizer) -> set[str]:
-    return {token.content for token in library.get_added_tokens_decoder().values()}
+def _pre_tokens(tokenizer: FragmentTokenizer, fragment: str) -> bytes:
+    return b"".join([word.encode() + _END for word in tokenizer.pre_tokens(fragment)])
 
 
 def _occurrences(
     tokenizer: FragmentTokenizer, texts: Texts
 ) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct pre-tokens, the index there of each occurrence, and each text's bounds."""
-    lists, fragments, bounds = tokenizer.convert(texts, _pre_tokens)
+    lists, fragments, bounds = tokenizer.convert(texts, partial(_pre_tokens, tokenizer))
     listed = pc.split_pattern(lists, _END)
     words = listed.flatten()
     words = words.filter(pc.greater(pc.binary_length(words), 0)).dictionary_encode()
@@ -104,7 +85,7 @@ def _vocabulary(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
             yield pa.record_batch({"pre_token": distinct, "occurrences": np.bincount(found)})
 
     def count_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, special = tokenizer.value.library.model, _special_strings(tokenizer.value.library)
+        model, special = tokenizer.value.library.model, tokenizer.value.special
         for batch in batches:
             words = batch["pre_token"].cast(pa.string()).to_pylist()
             pieces = [1 if word in special else len(model.tokenize(word)) for word in words]

@@ -6,6 +6,7 @@ worker. The tokens of a text are exactly those of its fragments, end to end.
 
 import json
 import os
+import re
 import string
 from collections.abc import Callable
 from pathlib import Path
@@ -18,9 +19,8 @@ from shelftally.llm.common.text import NOT_SPACE, Texts, byte_class
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 BLOCK_BYTES = 4 * 2**20
-CACHE_BYTES = 128 * 2**20
+CACHE_BYTES = 80 * 2**20
 _BYTES_PER_ENTRY = 110
-_FRAGMENTS_PER_CALL = 4096
 
 # The split pattern of word-level BPE tokenizers, which drops white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -42,6 +42,11 @@ _TWO_BYTE_LEAD = byte_class(range(0xC3, 0xE0))
 _LETTER = byte_class(string.ascii_letters.encode())
 _STOPS = ".,;:!?"
 _STOP = byte_class(_STOPS.encode())
+# One word of Latin-1 letters, which no normalizer above changes but for its case.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Byte-level tokenizers write the bytes that are no visible Latin-1 character from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LEVEL = {byte: 0x100 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
 
 
 class FragmentTokenizer:
@@ -57,12 +62,40 @@ class FragmentTokenizer:
         self.library = tokenizers.Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
-        self.cuts_words = _splits_at_words(json.loads(definition))
+        parts = json.loads(definition)
+        self.cuts_words = _splits_at_words(parts)
+        self.special = {token["content"] for token in parts["added_tokens"]}
+        longest_first = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))
+        self._special = re.compile(f"({longest_first or '(?!)'})")
+        options = ["lstrip", "rstrip", "single_word", *["normalized"] * bool(parts["normalizer"])]
+        self._literal_special = not any(t[name] for t in parts["added_tokens"] for name in options)
+        self._lowers = {"type": "Lowercase"} in _steps(parts["normalizer"], "normalizers")
+        self._strips = _WORD_SPLIT in _steps(parts["pre_tokenizer"], "pretokenizers")
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
+    def pre_tokens(self, fragment: str) -> list[str]:
+        """What the tokenizer cuts into pieces, one by one. A special string is one of them."""
+        if word := self._plain_word(fragment):
+            return [word]
+        if not self._literal_special:
+            raise ValueError("Pre-tokens need a tokenizer whose added tokens match as written")
+        normalizer, splitter, found = self.library.normalizer, self.library.pre_tokenizer, []
+        for place, part in enumerate(self._special.split(fragment)):
+            if place % 2:
+                found.append(part)
+            elif part := normalizer.normalize_str(part) if normalizer else part:
+                found += [w for w, _ in splitter.pre_tokenize_str(part)] if splitter else [part]
+        return found
+
+    def ids(self, fragment: str) -> list[int]:
+        """The token ids, without added special ones."""
+        if word := self._plain_word(fragment):
+            return [token.id for token in self.library.model.tokenize(word)]
+        return self.library.encode(fragment, add_special_tokens=False).ids
+
     def convert(
-        self, texts: Texts, converter: Callable[[tokenizers.Tokenizer, list[str]], list[bytes]]
+        self, texts: Texts, converter: Callable[[str], bytes]
     ) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The converted distinct fragments, each fragment's index there, and each text's bounds."""
         cuts = _word_cuts(texts) if self.cuts_words else np.zeros(len(texts.data) + 1, bool)
@@ -75,19 +108,26 @@ class FragmentTokenizer:
         converted = pa.array(self._recall(distinct, converter), pa.large_binary())
         return converted, encoded.indices.to_numpy(), np.searchsorted(offsets, texts.bounds)
 
-    def _recall(self, fragments: list[bytes], converter: Callable) -> list[bytes]:
+    def _recall(self, fragments: list[bytes], converter: Callable[[str], bytes]) -> list[bytes]:
         if self._known_bytes > CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
         values = list(map(self._known.get, fragments))
-        missing = [place for place, value in enumerate(values) if value is None]
-        for first in range(0, len(missing), _FRAGMENTS_PER_CALL):
-            some = missing[first : first + _FRAGMENTS_PER_CALL]
-            strings = [fragments[place].decode(errors="replace") for place in some]
-            for place, value in zip(some, converter(self.library, strings)):
-                values[place] = self._known[fragments[place]] = value
-                self._known_bytes += _BYTES_PER_ENTRY + len(fragments[place]) + len(value)
+        for place in [place for place, value in enumerate(values) if value is None]:
+            fragment = fragments[place]
+            values[place] = self._known[fragment] = converter(fragment.decode(errors="replace"))
+            self._known_bytes += _BYTES_PER_ENTRY + len(fragment) + len(values[place])
         return values
 
+    def _plain_word(self, fragment: str) -> str | None:
+        """The one pre-token of an ordinary word, at a tenth of the cost of asking the library."""
+        if not (self.cuts_words and _PLAIN_WORD.fullmatch(fragment)):
+            return None
+        word = fragment.lstrip(" ") if self._strips else fragment
+        word = word.lower() if self._lowers else word
+        if word.isascii() and self._strips:
+            return word
+        return word.encode().decode("latin-1").translate(_BYTE_LEVEL)
+
 
 def _word_cuts(texts: Texts) -> np.ndarray:
     """Cut where white space follows a visible character, or a stop follows an ASCII letter."""
@@ -108,7 +148,7 @@ def _splits_at_words(definition: dict) -> bool:
     match _steps(definition["pre_tokenizer"], "pretokenizers"):
         case [{"type": "ByteLevel", "add_prefix_space": False} as step]:
             known_split = step.get("use_regex", True)
-        case [first, {"type": "ByteLevel", "add_prefix_space": False}]:
+        case [first, {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}]:
             known_split = first == _WORD_SPLIT
         case _:
             known_split = False

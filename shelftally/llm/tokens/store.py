@@ -23,7 +23,6 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import tokenizers
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -145,9 +144,8 @@ def _keys(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.column_stack([ids, 2 * rows["copy"].to_numpy() + is_null])
 
 
-def _encode(id_type: str, library: tokenizers.Tokenizer, fragments: list[str]) -> list[bytes]:
-    encodings = library.encode_batch_fast(fragments, add_special_tokens=False)
-    return [np.array(encoding.ids, id_type).tobytes() for encoding in encodings]
+def _encode(tokenizer: FragmentTokenizer, id_type: np.dtype, fragment: str) -> bytes:
+    return np.array(tokenizer.ids(fragment), id_type).tobytes()
 
 
 def _write_shard(
@@ -159,10 +157,11 @@ def _write_shard(
         return
     shard, written = TaskContext.get().partitionId(), 0
     previous, copy = object(), 0
+    encode = partial(_encode, tokenizer.value, np.dtype(id_type))
     with created(_shard_file(folder, shard)) as file:
         for block in chain([first_block], blocks):
             texts = Texts.of(block["text"])
-            distinct, fragments, bounds = tokenizer.value.convert(texts, partial(_encode, id_type))
+            distinct, fragments, bounds = tokenizer.value.convert(texts, encode)
             encoded = Texts.of(distinct.take(fragments))
             ids = np.frombuffer(encoded.data, id_type)
             id_bounds = encoded.bounds[bounds] // ids.itemsize

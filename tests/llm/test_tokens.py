@@ -43,15 +43,21 @@ def ids_of(library: Tokenizer, text: str | None) -> list[int]:
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=20).map("".join), max_size=3))
 def test_fragments_have_the_tokens_of_their_text(fragment_tokenizer, texts):
-    def spell(library, fragments):
-        return [np.array(ids_of(library, text), "<u2").tobytes() for text in fragments]
+    def spell(fragment):
+        return np.array(fragment_tokenizer.ids(fragment), "<u2").tobytes()
 
     assert fragment_tokenizer.cuts_words
     block = Texts.of(pa.array(texts, pa.string()))
     distinct, found, bounds = fragment_tokenizer.convert(block, spell)
     parts = distinct.take(found).to_pylist()
     joined = [b"".join(parts[first:end]) for first, end in zip(bounds, bounds[1:])]
-    assert joined == spell(fragment_tokenizer.library, texts)
+    expected = [ids_of(fragment_tokenizer.library, text) for text in texts]
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in joined] == expected
+
+
+def test_every_latin_character_is_tokenized_as_by_the_library(fragment_tokenizer):
+    for word in (f"{start}a{chr(point)}" for point in range(0x180) for start in ("", " ")):
+        assert fragment_tokenizer.ids(word) == ids_of(fragment_tokenizer.library, word)
 
 
 def expected_counts(tokenizer_file: str) -> list[tuple]:
