@@ -22,8 +22,8 @@ FEATURES = {
     "sqrt(n_symbols / greatest(word_chars, 1))": 0.03,
     "sqrt(n_digits / greatest(word_chars, 1))": 0.08,
     "sqrt(n_capitals / greatest(word_chars, 1))": 0.05,
-    "sqrt(n_dup_lines / n_lines)": 0.12,
-    "sqrt(n_repeat_words / n_words)": 0.12,
+    "sqrt(n_dup_lines / n_lines)": 0.2,
+    "sqrt(n_repeat_words / n_words)": 0.2,
 }
 
 

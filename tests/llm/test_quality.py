@@ -65,7 +65,8 @@ def test_documents_are_judged_among_their_peers(spark):
     clean = [(n, prose(n, 60 + 5 * n), "en", "web") for n in range(150)]
     clean += [(200 + n, table_text(), "en", "tables") for n in range(25)]
     clean += [(300, prose(300, 90), "en", "rare"), (301, prose(301, 9000), None, None)]
-    clean += [(None, prose(302, 80), "en", "web"), clean[0]]
+    framed = f"{prose(303, 12)}\n{prose(304, 50)}\n{prose(303, 12)}"
+    clean += [(None, prose(302, 80), "en", "web"), (303, framed, "en", "web"), clean[0]]
     # Made-up junk: a table among prose, prose among tables, symbols, shouting and lost spaces.
     junk = [
         (400, table_text(), "en", "web"),
