@@ -59,7 +59,7 @@ def winning_lines(resends: DataFrame) -> DataFrame:
 def stored_sales(spark: SparkSession, folder: str) -> KeyedTable:
     """The typed sales in which :func:`merge_sales_resends` replaces store-months."""
     path = f"{folder}/merged_sales"
-    return KeyedTable(spark, path, _STORED_SALES_SCHEMA, STORE_MONTH, by_month=True)
+    return KeyedTable(spark, path, _STORED_SALES_SCHEMA, STORE_MONTH, "source_id", by_month=True)
 
 
 def _with_origin(lines: DataFrame, origin: str, id_column: str) -> DataFrame:

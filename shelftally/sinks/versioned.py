@@ -141,15 +141,23 @@ class AppendTable(_SteppedTable):
 class KeyedTable(_SteppedTable):
     """A table in which each step replaces all rows of the keys that it names.
 
-    A key may have one row, as in an upsert, or many, such as the lines of a store and month. The
-    keys of a table ``by_month`` include the month.
+    A key may have one row, as in an upsert, or many, such as the lines of a store and month. Then
+    ``spread_by`` names a column that tells them apart, by which a large key is split. The keys of a
+    table ``by_month`` include the month.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], **options
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        spread_by: str | None = None,
+        **options,
     ) -> None:
         super().__init__(spark, path, schema, **options)
         self.keys = list(keys)
+        self.spread_by = spread_by
 
     def replace(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys. Other keys in ``cleared`` lose all rows."""
@@ -165,6 +173,12 @@ class KeyedTable(_SteppedTable):
         if later := [folder for history in histories for folder in history[1:]]:
             changes = reader.parquet(*later)
             newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
-            rows = join_on(rows.unionByName(changes), newest, self.keys, "left")
+            rows = rows.unionByName(changes)
+            if self.spread_by:
+                sized_by = changes.select(*self.keys, "_version")
+                changed = Dimension(newest, self.keys, match_nulls=True, sized_by=sized_by)
+                rows = changed.attach(rows, "left", self.spread_by)
+            else:
+                rows = join_on(rows, newest, self.keys, "left")
             rows = rows.where("_newest IS NULL OR _version = _newest")
         return rows.where("_cleared IS NULL").select(*self.empty.columns)
