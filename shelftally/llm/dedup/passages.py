@@ -280,8 +280,10 @@ def _verify(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[
         found |= {"other_id": block["other_id"].take(texts)}
         yield pa.record_batch(found | {"key": pa.nulls(len(first), pa.int64())})
 
+        reached = np.append(last, -1)[np.searchsorted(first, starts, "right") - 1]
+        unsettled = ~similar | (reached < starts + rules.words - 1)
+        rows, starts, keys = rows[unsettled], starts[unsettled], keys[unsettled]
         # In periodic text the alignment can pass over a passage that the partner has word for word.
-        rows, starts, keys = rows[~similar], starts[~similar], keys[~similar]
         other_rows, _, other_keys = other.passages(rules.words)
         verbatim = pc.is_in(keys + mix(rows), pa.array(other_keys + mix(other_rows)))
         rest = _byte_ranges(block, own.spans, rows, starts, starts + rules.words - 1)
