@@ -1,13 +1,14 @@
 """Workbooks as a table of files, and that table decoded into sheet rows across the cluster."""
 
 from collections.abc import Iterator, Mapping
-from datetime import datetime
 from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelftally import filesystem
 from shelftally.session import materialize, shuffle_partitions
@@ -63,19 +64,17 @@ def scan_folders(spark: SparkSession, root: str) -> DataFrame:
     if not filesystem.exists(spark, root):
         raise MissingInputError(f"Input folder {root} is missing")
     root = filesystem.qualified(spark, root).rstrip("/")
+    schema = to_arrow_schema(StructType.fromDDL(_LISTING_SCHEMA))
 
     def listed(folders: DataFrame, recursive: bool) -> DataFrame:
         def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for folder in (name for batch in batches for name in batch["name"].to_pylist()):
                 found = [
-                    (f"{folder}/{name}", True, it.size, it.mtime.replace(tzinfo=None))
-                    if it.is_file
-                    else (f"{folder}/{name}", False, 0, datetime.min)
-                    for name, it in list_folder(root + folder, recursive)
+                    (f"{folder}/{name}", entry.is_file, entry.size, entry.mtime)
+                    for name, entry in list_folder(root + folder, recursive)
                 ]
                 if found:
-                    names = ["name", "is_file", "size_bytes", "modified_at"]
-                    yield pa.record_batch(dict(zip(names, zip(*found))))
+                    yield pa.record_batch(list(zip(*found)), schema)
 
         return materialize(folders.mapInArrow(entries, _LISTING_SCHEMA))
 
