@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftally.llm.common.arrays import changes, columns, mix, owners, records, run_bounds
+from shelftally.llm.common.arrays import changes, columns, mix, owners, records, run_bounds, sums
 from shelftally.llm.common.documents import ROW_KEY, broadcast_if_small, keyed_texts, total
 from shelftally.llm.common.parcels import RECORDS_PER_TASK, recurring, task_count
 from shelftally.llm.common.spans import cut_spans, merged_spans
@@ -44,6 +44,7 @@ _WINDOW = np.dtype(
         ("centre", "<i4"),
         ("lead", "<i4"),
         ("passages", "<i4"),
+        ("centres", "<i4"),
         ("recurs", "?"),
     ]
 )
@@ -139,7 +140,11 @@ class _Words(NamedTuple):
 
 
 def _windows(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The compact windows, each with the number of ``passages`` that start from ``lead`` before."""
+    """The compact windows, each with the number of ``passages`` that start from ``lead`` before.
+
+    Periodic text has a window for every period. Consecutive ones with the same signature are
+    returned as one, with the first of their ``centres``.
+    """
     multipliers = mix(np.arange(rules.hashes)) | np.uint64(1)
     for block in text_blocks(batches, _BLOCK_BYTES):
         words, word_hashes = _Words.of(block["text"])
@@ -151,6 +156,9 @@ def _windows(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator
             left, centre, right = compact_windows(hashes, starts, rules.tokens)
             first = np.maximum(left, centre - rules.tokens + 1)
             rows = np.searchsorted(words.bounds, centre, "right") - 1
+            passages = np.minimum(centre, right - rules.tokens + 1) - first + 1
+            runs = run_bounds(hashes[centre], rows)
+            centre, first, rows = centre[runs[:-1]], first[runs[:-1]], rows[runs[:-1]]
             yield records(
                 _WINDOW,
                 key=hashes[centre].view(np.int64),
@@ -158,7 +166,8 @@ def _windows(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator
                 text_hash=text_hashes[rows],
                 centre=centre - words.bounds[rows],
                 lead=centre - first,
-                passages=np.minimum(centre, right - rules.tokens + 1) - first + 1,
+                passages=sums(passages, runs),
+                centres=np.diff(runs),
             )
 
 
@@ -176,6 +185,7 @@ def _candidates(texts: DataFrame, rules: PassageRules, work: Workspace) -> DataF
         "other.centre - centre AS shift",
         "centre - lead AS start",
         "passages",
+        "other = struct(id, text_hash, centre) AND centres = 1 AS is_first",
         f"pmod(xxhash64(id, text_hash), {slices}) AS slice",
     )
     joined = matches.groupBy("slice").applyInArrow(
@@ -191,10 +201,9 @@ def _join_intervals(matches: pa.Table, rules: PassageRules) -> pa.Table:
     pair = [*ROW_KEY, "other_id", "other_text_hash"]
     matches = matches.sort_by([(name, "ascending") for name in [*pair, "shift"]])
     keys = dict(zip(pair, columns(matches, *pair)))
-    shifts, starts, passages = columns(matches, "shift", "start", "passages")
+    shifts, starts, passages, is_first = columns(matches, "shift", "start", "passages", "is_first")
     ends, ones = starts + passages, np.ones(len(starts), np.int32)
     # An alignment is a run of matches with one partner whose shifts lie close together.
-    is_first = np.all([shifts == 0, *(keys[k] == keys[f"other_{k}"] for k in ROW_KEY)], axis=0)
     opens = changes(*keys.values(), is_first) | (np.diff(shifts, prepend=0) > rules.drift)
     alignments = np.cumsum(opens) - 1
     chosen, first, end = covered(alignments, starts, ends, ones, rules.votes)
