@@ -39,6 +39,8 @@ _BLOCK_BYTES = 2**19
 _SKETCHES_AT_ONCE = 1024
 # What a document weighs in a block besides its shingles, for its row of the comparison.
 _ROW_WEIGHT = 400
+# Blocks that only meet their pivot can be this many times smaller without repeating any text.
+_PIVOT_BLOCK_SPLIT = 4
 _SKETCHED = (
     "doc_id bigint, id bigint, text_hash int, n_shingles bigint, fingerprint binary, sketch binary"
 )
@@ -140,7 +142,7 @@ def _join(sets: DataFrame, texts: DataFrame, similarity: Similarity, work: Works
     texts = texts.join(broadcast_if_small(involved), ROW_KEY, "left_semi")
     texts = work.store(texts.dropDuplicates(ROW_KEY).select("id", "text"))
 
-    blocks = _blocks(F.sum("weight"), similarity).alias("blocks")
+    blocks = _blocks(F.sum("weight") * _PIVOT_BLOCK_SPLIT, similarity).alias("blocks")
     sizes = work.store(groups.groupBy("pivot").agg(blocks).where("blocks > 1"))
     links = work.store(_compare(_pivot_tiles(groups, sizes), texts, similarity))
     linked = components(links)
