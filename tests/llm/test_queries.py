@@ -14,13 +14,14 @@ import corpus_pipeline
 from shelftally.llm import queries
 from shelftally.llm.dedup.passages import remove_repeated_passages
 from shelftally.llm.licenses.scan import find_license_passages
-from tests.llm.corpus import by_id, documents, edited, odd_rows, prose
+from tests.llm.corpus import by_id, documents, edited, odd_rows, prose, words_of
 from tests.llm.test_decontamination import plain
 from tests.llm.test_language_model import PlainModel
 from tests.llm.test_near_copies import plain_classes
 from tests.llm.test_passages import assert_between_bounds
 from tests.llm.test_quality import plain_statistics
 from tests.llm.test_substrings import plain_removal
+from tests.support.background import ahead_of_time
 from tests.support.compare import assert_same_rows, rows_of
 
 QUERIES = [
@@ -55,22 +56,40 @@ def no_documents(spark, tmp_path_factory) -> str:
     return write_tables(spark, tmp_path_factory.mktemp("corpus"), [], [(1, prose(1, 30))])
 
 
+@pytest.fixture(scope="module")
+def result(spark, sample, no_documents):
+    def run(query, folder):
+        return query(spark.newSession(), folder).collect()
+
+    cases = [(query, no_documents) for query in QUERIES] + [(q, sample) for q in QUERIES[:-1]]
+    with ahead_of_time(run, cases) as finished:
+        yield finished
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_an_empty_corpus_gives_an_empty_result(spark, no_documents, query):
-    result = query(spark, no_documents)
-    assert result.columns[0] == "doc_id" and result.collect() == []
+def test_an_empty_corpus_gives_an_empty_result(result, no_documents, query):
+    assert result(query, no_documents) == []
+
+
+def test_each_source_comes_near_its_target(result, sample, rows):
+    mix = result(queries.source_mix, sample)
+    assert_same_rows([row[:2] for row in mix], [(n, len(words_of(text))) for n, text in rows])
+    for source in {row.source for row in mix}:
+        own = [row for row in mix if row.source == source]
+        miss = sum(row.taken for row in own) - own[0].target
+        assert abs(miss) <= max(row.size for row in own) / 2 + 0.5
 
 
-def test_the_license_scan_runs_no_python(spark, sample, rows, capsys):
+def test_the_license_scan_runs_no_python(spark, result, sample, rows, capsys):
     find_license_passages(queries.read_table(spark, sample)).explain()
     plan = capsys.readouterr().out
     assert "FileScan" in plan and not any(name in plan for name in ("Python", "Arrow", "Pandas"))
     stated = {n for n, text in rows if "icense" in text or "All rights reserved" in text}
-    found = by_id(queries.license_scan(spark, sample))
+    found = by_id(result(queries.license_scan, sample))
     assert stated and {n for n, row in found.items() if row.license} == stated
 
 
-def test_tokens(spark, sample, rows):
+def test_tokens(result, sample, rows):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     counts, shards, start = [], [], 0
     for doc_id, text in rows:
@@ -78,37 +97,37 @@ def test_tokens(spark, sample, rows):
         counts.append((doc_id, len(text.encode()), len(ids), len(ids) > 2048))
         shards.append((doc_id, start, len(ids) + 1, zlib.crc32(np.array([*ids, 2], "<u4")), 0))
         start += len(ids) + 1
-    assert_same_rows(queries.token_counts(spark, sample), counts)
-    assert_same_rows(queries.token_shards(spark, sample), shards)
+    assert_same_rows(result(queries.token_counts, sample), counts)
+    assert_same_rows(result(queries.token_shards, sample), shards)
 
 
-def test_repeated_substrings(spark, sample, rows):
+def test_repeated_substrings(result, sample, rows):
     expected = [
         (doc_id, size, size - len(kept), spans, hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in plain_removal(rows, 100)
     ]
-    assert_same_rows(queries.repeated_substrings(spark, sample), expected)
+    assert_same_rows(result(queries.repeated_substrings, sample), expected)
 
 
-def test_near_copies(spark, sample, rows):
-    assert_same_rows(queries.near_copies(spark, sample), plain_classes(rows, 3, 0.85))
+def test_near_copies(result, sample, rows):
+    assert_same_rows(result(queries.near_copies, sample), plain_classes(rows, 3, 0.85))
 
 
 def test_repeated_passages(spark, sample, rows):
     assert_between_bounds(rows, by_id(remove_repeated_passages(queries.read_table(spark, sample))))
 
 
-def test_benchmark_leaks(spark, sample, rows):
+def test_benchmark_leaks(result, sample, rows):
     benchmark = rows_of(pq.read_table(f"{sample}/benchmark.parquet"))
     items = [(item_id, " ".join(plain(text))) for item_id, text in benchmark]
-    flags = by_id(queries.benchmark_leaks(spark, sample))
+    flags = by_id(result(queries.benchmark_leaks, sample))
     for doc_id, text in ((doc_id, " ".join(plain(text))) for doc_id, text in rows):
         assert flags[doc_id].item_ids == sorted(n for n, item in items if item in text)
     assert any(row.contaminated for row in flags.values())
 
 
-def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, sample, rows):
-    judged = by_id(queries.quality_outliers(spark, sample))
+def test_quality_verdicts_agree_with_labels_that_they_never_saw(result, sample, rows):
+    judged = by_id(result(queries.quality_outliers, sample))
     assert all(judged[doc_id][1:7] == plain_statistics(text) for doc_id, text in rows)
     labels = rows_of(pq.read_table(f"{sample}/labels.parquet", columns=["doc_id", "quality"]))
     good = [judged[n].kept for n, quality in labels if quality and not judged[n].base_failed]
@@ -116,10 +135,10 @@ def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, sample, r
     assert np.mean([judged[n].kept == bool(quality) for n, quality in labels]) > 0.9
 
 
-def test_language_model_scores(spark, sample, rows):
+def test_language_model_scores(result, sample, rows):
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 5 == 1}
     model = PlainModel([text for doc_id, text in rows if doc_id not in held_out])
-    scores = by_id(queries.language_model_scores(spark, sample))
+    scores = by_id(result(queries.language_model_scores, sample))
     for doc_id, text in rows:
         row = scores[doc_id]
         assert (row.held_out, row.train_tokens) == (doc_id in held_out, model.words.total())
