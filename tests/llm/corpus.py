@@ -74,5 +74,5 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(full, SCHEMA).select("*", *extras)
 
 
-def by_id(result: DataFrame) -> dict:
-    return {row.doc_id: row for row in result.collect()}
+def by_id(result: DataFrame | list) -> dict:
+    return {row.doc_id: row for row in (result if isinstance(result, list) else result.collect())}
