@@ -55,20 +55,19 @@ def number_by_keys(
     slices = shuffle_partitions(frame.sparkSession)
     parts = (f"{key} IS NULL AS null_{n}, {key} AS key_{n}" for n, key in enumerate(keys))
     key = F.expr(f"struct({', '.join(parts)})")
-    cuts = sample.agg(F.sort_array(F.collect_list(key)).alias("all")).selectExpr(
-        f"transform(sequence(1L, {slices}), n -> get(all, int(n * size(all) DIV {slices})))"
-    )
-    sliced = frame.withColumns({"_key": key, "_cuts": materialize(cuts).scalar()})
-    sliced = sliced.withColumn("_slice", F.lit(0))
-    # A binary search, one bit of the slice at a time. The last cut and those beyond it are null.
+    tiles = sample.select(key.alias("key"), F.ntile(slices).over(Window.orderBy(key)).alias("tile"))
+    firsts = tiles.where("tile > 1").groupBy("tile").agg(F.min("key").alias("key"))
+    cuts = materialize(firsts.agg(F.sort_array(F.collect_list("key")))).scalar()
+    # A binary search, one bit of the slice at a time. Beyond the last cut, the comparison is null.
+    sliced, own = frame.withColumns({"_key": key, "_slice": F.lit(0)}), F.col("_slice")
     for bit in reversed(range((slices - 1).bit_length())):
-        beyond = f"_key >= get(_cuts, _slice + {2**bit - 1})"
-        sliced = sliced.withColumn("_slice", F.expr(f"IF({beyond}, _slice + {2**bit}, _slice)"))
+        beyond = F.col("_key") >= F.get(cuts, own + (2**bit - 1))
+        sliced = sliced.withColumn("_slice", F.when(beyond, own + 2**bit).otherwise(own))
     # One row per task.
     before = F.sum("count").over(Window.orderBy("_slice")) - F.col("count")
     shifts = materialize(sliced.groupBy("_slice").count().select("_slice", before.alias("_before")))
     return (
-        sliced.drop("_key", "_cuts")
+        sliced.drop("_key")
         .repartitionById(slices, "_slice")
         .sortWithinPartitions(*map(F.asc_nulls_last, keys))
         .withColumn("_place", F.monotonically_increasing_id() % _ROWS_PER_TASK)

@@ -84,11 +84,12 @@ def refresh_consolidated_base(
     folder = output_folder(spark, output_dir)
     base = stored_base(spark, folder)
     log = AppendTable(spark, f"{folder}/consolidated_changes", _CHANGE_SCHEMA, confirmed_by=base)
-    ledger = DeliveryLedger(spark, f"{folder}/consolidated_files", _settings_checksum(programme))
+    settings = _settings_checksum(programme)
+    ledger = DeliveryLedger(spark, f"{folder}/consolidated_files", settings, confirmed_by=base)
     files = ledger.new_files(programme.sales)
     if base.latest_version() is None:
+        ledger.record(files, step=0)
         base.replace(0, consolidated_base(programme))
-        ledger.record(files)
         files, exported = files.limit(0), base.empty
     else:
         exported = _with_new_sales(programme, ledger, files)
@@ -96,7 +97,7 @@ def refresh_consolidated_base(
     lines = winning_lines(accepted_resends(programme.tables.raw(RESENDS)))
     lines = materialize(lines).withColumnRenamed("resend_id", "line_id")
     resent, renewed = lines.select(*STORE_MONTH), exported.select(*STORE_MONTH)
-    rebuilt = not ledger.table.read().where(F.col("settings") != ledger.settings).isEmpty()
+    rebuilt = not ledger.table.read().where(F.col("settings") != settings).isEmpty()
     stored = materialize(base.read() if rebuilt else base.look_up(resent.union(renewed)))
     before = exported
     if not rebuilt:
@@ -109,6 +110,6 @@ def refresh_consolidated_base(
         return log.empty
     step = base.next_version()
     logged = log.append(step, changes)
+    ledger.record(files, step)
     base.replace(step, after.subtract(stored), cleared=stored.join(after, _KEY, "left_anti"))
-    ledger.record(files)
     return logged

@@ -19,8 +19,8 @@ class DeliveryLedger:
     A file is also new if it was taken in under other ``settings``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, settings: int = 0) -> None:
-        self.table = KeyedTable(spark, path, _SCHEMA, _FILE)
+    def __init__(self, spark: SparkSession, path: str, settings: int = 0, **options) -> None:
+        self.table = KeyedTable(spark, path, _SCHEMA, _FILE, **options)
         self.settings = settings
 
     def new_files(self, sales: DataFrame) -> DataFrame:
@@ -38,9 +38,9 @@ class DeliveryLedger:
         entries = join_on(self.table.read(), present, _FILE, "left")
         return entries.where("zeroifnull(count) < line_count")
 
-    def record(self, files: DataFrame) -> None:
-        """Note these entries, once their lines are stored."""
-        self.table.replace(self.table.next_version(), files)
+    def record(self, files: DataFrame, step: int | None = None) -> None:
+        """Note these entries: after their lines are stored, or in a ``step`` that those confirm."""
+        self.table.replace(self.table.next_version() if step is None else step, files)
 
 
 def lines_in(files: DataFrame, sales: DataFrame) -> DataFrame:

@@ -74,8 +74,8 @@ def merged_lines(sales: DataFrame, resends: DataFrame) -> DataFrame:
     return _with_origin(kept, "original", "line_id").unionByName(winners)
 
 
-def _merge_into(table: KeyedTable, stored: DataFrame, incoming: DataFrame) -> None:
-    """Replace, in one step, each store-month whose winning lines include an ``incoming`` one.
+def _new_winners(stored: DataFrame, incoming: DataFrame) -> DataFrame | None:
+    """The winning lines of the store-months where an ``incoming`` line is among them, if any.
 
     The ``stored`` lines compete with the incoming ones, so files may come in any order, in parts,
     or more than once. Original lines have no version, and so lose to any resent line.
@@ -93,29 +93,36 @@ def _merge_into(table: KeyedTable, stored: DataFrame, incoming: DataFrame) -> No
         .where("winner.is_new")
         .select(*STORE_MONTH, "winner.version")
     )
-    if not changed.isEmpty():
-        table.replace(table.next_version(), _lines_of(changed, candidates, "source_id"))
+    return None if changed.isEmpty() else _lines_of(changed, candidates, "source_id")
+
+
+def _store(table: KeyedTable, store_months: DataFrame | None) -> None:
+    if store_months is not None:
+        table.replace(table.next_version(), store_months)
 
 
 def _update_stored_sales(
     table: KeyedTable, ledger: DeliveryLedger, sales: DataFrame, resends: DataFrame
 ) -> None:
     def add_sales() -> None:
-        files = ledger.new_files(sales)
-        if table.latest_version() is None:
+        if is_first_run:
             table.replace(0, _with_origin(sales, "original", "line_id"))
-        elif files.isEmpty():
-            return
-        else:
+        elif not files.isEmpty():
             added = materialize(_with_origin(lines_in(files, sales), "original", "line_id"))
-            _merge_into(table, table.look_up(added.select(*STORE_MONTH)), added)
-        ledger.record(files)
-
-    resends = _with_origin(resends, "resend", "resend_id")
-    _, incoming = in_parallel(table.spark, add_sales, lambda: materialize(resends))
-    # Step 0 holds original lines only, which are no rivals.
-    rivals = table.look_up(incoming.select(*STORE_MONTH)) if table.latest_version() else table.empty
-    _merge_into(table, rivals.where("origin = 'resend'"), incoming)
+            _store(table, _new_winners(table.look_up(added.select(*STORE_MONTH)), added))
+
+    def judge_resends() -> DataFrame | None:
+        incoming = _with_origin(resends, "resend", "resend_id")
+        rivals = table.empty if is_first_run else table.look_up(incoming.select(*STORE_MONTH))
+        return _new_winners(rivals.where("origin = 'resend'"), incoming)
+
+    def note_files() -> None:
+        if not files.isEmpty():
+            ledger.record(files)
+
+    is_first_run, files = table.latest_version() is None, ledger.new_files(sales)
+    _, winners = in_parallel(table.spark, add_sales, judge_resends)
+    in_parallel(table.spark, lambda: _store(table, winners), note_files)
 
 
 def _set_aside(quarantine: AppendTable, rejected: DataFrame) -> None:
