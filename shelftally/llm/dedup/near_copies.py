@@ -6,9 +6,10 @@
 3. Nodes are compared exhaustively on full sets. The many nodes that have the same first member,
    their *pivot*, are compared as one. What is too large for a task is compared block by block, each
    with the pivot, which already connects a large group of near copies at linear cost.
-4. Of those large nodes, one whose members are all connected is done. One with few members outside
-   its main component is a leaf. The others branch on. In the leaves, and in whatever is still large
-   at the last level, the outsiders are compared with all members, tile by tile.
+4. Of those large groups, one whose members are all connected is done. One with few members outside
+   its main component is a leaf. The nodes of the others branch on by the same rule. In the leaves,
+   and in whatever is still large at the last level, the outsiders are compared with all members,
+   tile by tile.
 
 Tasks return spanning links, never all pairs of a group.
 """
@@ -41,6 +42,8 @@ _SKETCHES_AT_ONCE = 1024
 _ROW_WEIGHT = 400
 # Blocks that only meet their pivot can be this many times smaller without repeating any text.
 _PIVOT_BLOCK_SPLIT = 4
+# Up to this many blocks of outsiders, tiles repeat a member less often than its nodes would.
+_TILED_BLOCKS = 8
 _SKETCHED = (
     "doc_id bigint, id bigint, text_hash int, n_shingles bigint, fingerprint binary, sketch binary"
 )
@@ -149,8 +152,14 @@ def _join(sets: DataFrame, texts: DataFrame, similarity: Similarity, work: Works
     if sizes.isEmpty():
         return linked
 
-    large = _with_component(nodes.join(sizes, "pivot", "left_semi").drop("pivot"), linked)
-    leaves = work.store(_leaves(work.store(large), sets, similarity, work))
+    large = work.store(_with_component(groups.join(sizes, "pivot", "left_semi"), linked))
+    is_crowded = _blocks(F.col("outside"), similarity) > _TILED_BLOCKS
+    crowded = work.store(_main_components(large, "pivot").where(is_crowded))
+    leaves = large.join(crowded, "pivot", "left_anti")
+    if not crowded.isEmpty():
+        nodes = _with_component(nodes.join(crowded, "pivot", "left_semi").drop("pivot"), linked)
+        deeper = _leaves(work.store(nodes), sets, similarity, work)
+        leaves = work.store(leaves.unionByName(deeper).distinct())
     more = work.store(_compare(_outsider_tiles(leaves, similarity), texts, similarity))
     return linked if more.isEmpty() else components(links.unionByName(more))
 
@@ -230,7 +239,7 @@ def _leaves(
         going_on = nodes.join(unsettled.where(branches), "key", "left_semi")
         going_on = going_on.join(sets.select("id", "sketch"), "id")
         nodes = work.store(going_on.mapInArrow(partial(walk, levels), schema))
-    return _with_pivot(reduce(DataFrame.unionByName, leaves)).drop("key").distinct()
+    return _with_pivot(reduce(DataFrame.unionByName, leaves)).drop("key")
 
 
 def _outsider_tiles(groups: DataFrame, similarity: Similarity) -> DataFrame:

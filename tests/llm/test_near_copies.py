@@ -1,8 +1,10 @@
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
+from shelftally.llm.dedup import near_copies
 from shelftally.llm.dedup.near_copies import Similarity, drop_near_copies, near_copy_classes
 from tests.llm.corpus import documents, edited, odd_rows, prose, words_of
 from tests.support.compare import assert_same_rows
@@ -40,10 +42,13 @@ ROWS = [
 
 
 @pytest.mark.parametrize(
-    "similarity", [Similarity(), Similarity(shingle_words=3, threshold=0.85, block_weight=12_000)]
+    ("similarity", "branches"),
+    [(Similarity(block_weight=100_000), False), (Similarity(3, 0.85, block_weight=5000), True)],
 )
-def test_classes_equal_those_of_all_pairs(spark_at_scale, similarity):
-    classes = near_copy_classes(documents(spark_at_scale, ROWS), similarity).drop("text_hash")
+def test_classes_equal_those_of_all_pairs(spark_at_scale, similarity, branches):
+    with patch.object(near_copies, "_leaves", wraps=near_copies._leaves) as deeper_levels:
+        classes = near_copy_classes(documents(spark_at_scale, ROWS), similarity).drop("text_hash")
+    assert deeper_levels.called == branches
     assert_same_rows(classes, plain_classes(ROWS, similarity.shingle_words, similarity.threshold))
 
 
