@@ -31,7 +31,7 @@ def numbered(prefix: str, first: int, end: int) -> str:
 ROWS = [
     *((n, edited(prose(n % 10, 200), n, n % 7)) for n in range(60)),
     # A large group whose members are partly linked, and a chain whose ends are far apart.
-    *((100 + n, edited(edited(prose(50, 200), n % 9, n % 9), -n, n % 4)) for n in range(150)),
+    *((100 + n, edited(edited(prose(50, 200), n % 30, 4), -n, n % 4)) for n in range(210)),
     *((400 - n, numbered("chain", 5 * n, 5 * n + 100)) for n in range(25)),
     # With three-word shingles: exactly 0.85, and just below.
     *[(500, numbered("a", 0, 102)), (501, numbered("A", 0, 87))],
@@ -43,7 +43,7 @@ ROWS = [
 
 @pytest.mark.parametrize(
     ("similarity", "branches"),
-    [(Similarity(block_weight=100_000), False), (Similarity(3, 0.85, block_weight=5000), True)],
+    [(Similarity(block_weight=100_000), False), (Similarity(3, 0.85, block_weight=10_000), True)],
 )
 def test_classes_equal_those_of_all_pairs(spark_at_scale, similarity, branches):
     with patch.object(near_copies, "_leaves", wraps=near_copies._leaves) as deeper_levels:
