@@ -99,6 +99,7 @@ class Programme:
             self.spark, self._first_products, self._first_stores
         )
         self._sales: DataFrame | None = None
+        self._periods: range | None = None
 
     @classmethod
     def load(
@@ -124,6 +125,12 @@ class Programme:
         other._sales = self._sales if sales is None else sales
         return other
 
+    def within(self, periods: range) -> Self:
+        """The same programme, counting only the lines of these months."""
+        other = copy.copy(self)
+        other._periods = periods
+        return other
+
     def enrolments(self) -> DataFrame:
         """One row per store and BU that it is enrolled in."""
         return _enrolments(self.tables[REGISTRY], self.rules, self.scope)
@@ -143,8 +150,10 @@ class Programme:
 
     def listed_lines(self, *detail: str) -> DataFrame:
         """The lines with a valid month and a listed product, whoever bought them."""
-        from_source = self._sales is None and isinstance(self.tables, InputTables)
-        sales = self.tables.dated_sales() if from_source else dated(self.sales)
+        if self._sales is None and isinstance(self.tables, InputTables):
+            sales = self.tables.dated_sales(self._periods)
+        else:
+            sales = dated(self.sales, self._periods)
         return self._products_with(detail).attach(with_exact_values(sales), spread_by="line_id")
 
     def per_store(

@@ -25,13 +25,11 @@ def checked_value_type(value_type: str) -> str:
     return value_type
 
 
-def _scored_values(programme: Programme, month: Column, value_type: str) -> DataFrame:
-    """The one value per KPI and BU by which ``month`` is judged, from its year and its window."""
-    january = year_of(month) * 12
-    first_needed = F.least(january, month - (programme.rules.numeric_months - 1))
-    facts = kpi_facts(programme, where=F.col("period").between(first_needed, month))
-    year_so_far = F.explode(F.sequence(january, month)).alias("period")
-    months = programme.spark.range(1, numPartitions=1).select(year_so_far)
+def _scored_values(programme: Programme, month: int, value_type: str) -> DataFrame:
+    """The one value per KPI and BU by which a period is judged, from its year and its window."""
+    first = min(month // 12 * 12, month - programme.rules.numeric_months + 1)
+    facts = kpi_facts(programme.within(range(first, month + 1)))
+    months = programme.spark.range(first, month + 1, numPartitions=1).toDF("period")
     kpis = kpi_table(programme, facts, grid=for_each_bu(months, programme.rules))
     scored = kpis.where((period() == month) & F.col("tipo_vlr").isin(value_type, UNITS))
     return scored.select("kpi", "bu", "realizado")
@@ -81,9 +79,9 @@ def target_scorecard(
     that month's rows, even by none, and keeps the other months.
     """
     programme = Programme.load(spark, source, rules, needs=(*DETAIL_INPUTS, TARGETS))
-    scored = programme.latest_period() if month is None else period_of_label(month)
-    scored = F.lit(scored).cast("bigint")
-    actuals = _scored_values(programme, scored, checked_value_type(value_type))
+    chosen = programme.latest_period() if month is None else period_of_label(month)
+    scored = F.lit(chosen).cast("bigint")
+    actuals = _scored_values(programme, chosen or 0, checked_value_type(value_type))
     # One row per KPI and business unit.
     targets = programme.tables[TARGETS].join(F.broadcast(actuals), ["kpi", "bu"], "left")
     scorecard = materialize(targets.select("row_id", *scorecard_columns(scored)))

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally import filesystem
@@ -45,10 +45,10 @@ class InputTables:
             return spec.name in self._source
         return self._path(spec) is not None
 
-    def dated_sales(self) -> DataFrame:
-        """The sales of valid months, with a ``period`` that prunes the stored typed sales."""
+    def dated_sales(self, periods: range | None = None) -> DataFrame:
+        """The :func:`dated` sales. Of stored typed sales, only the needed months are read."""
         stored = self._stored_typed(SALES)
-        return dated(self[SALES]) if stored is None else stored.where("period IS NOT NULL")
+        return dated(self[SALES], periods) if stored is None else stored.where(_among(periods))
 
     def raw(self, spec: TableSpec) -> DataFrame:
         """Exactly the declared columns of a table, with its cells still text."""
@@ -106,9 +106,17 @@ class InputTables:
 TypedTables = InputTables | Mapping[TableSpec, DataFrame]
 
 
-def dated(sales: DataFrame) -> DataFrame:
-    """The typed sales of valid months, with their ``period``."""
-    return keep_where(sales.withColumn("period", period()), F.col("period").isNotNull())
+def dated(sales: DataFrame, periods: range | None = None) -> DataFrame:
+    """The typed sales of all valid months, or of some ``periods``, with their ``period``."""
+    if periods is not None:
+        # This filter moves below the typing, so no other cell of the other years is parsed.
+        sales = sales.where(F.col("ano").isin(sorted({month // 12 for month in periods})))
+    return keep_where(sales.withColumn("period", period()), _among(periods))
+
+
+def _among(periods: range | None) -> Column:
+    month = F.col("period")
+    return month.isNotNull() if periods is None else month.between(periods.start, periods.stop - 1)
 
 
 def _declared_columns(table: DataFrame, spec: TableSpec) -> DataFrame:

@@ -6,7 +6,6 @@ from unittest.mock import PropertyMock, patch
 
 import pytest
 from pyspark import SparkContext
-from pyspark.sql import functions as F
 
 from shelftally import jobs
 from shelftally.operators.joins import Dimension
@@ -100,8 +99,8 @@ def test_typed_sales_take_the_place_of_the_raw_ones_and_are_pruned(spark, messy,
     jobs.typed_sales(spark, messy, str(source))
     for job in (jobs.consolidate_store_bu, jobs.unlisted_barcodes):
         assert_same_rows(job(spark, str(source)), by_definition(job.__name__, messy))
-    plan = plan_of(Programme.load(spark, str(source)).facts(where=F.col("period") == 24312))
-    assert re.search(r"PartitionFilters: .*period#\w+ = 24312", plan)
+    plan = plan_of(Programme.load(spark, str(source)).within(range(24312, 24314)).facts())
+    assert re.search(r"PartitionFilters: .*period#\w+ >= 24312", plan)
     assert not re.search(r"RLIKE\(vlr_", plan)
 
 
