@@ -16,8 +16,12 @@ def tokens_of(text: str | None) -> list[str]:
     return [*words_of(text, lower=True), END]
 
 
+def in_one_byte(probability: float) -> float:
+    return probability and 10 ** -((round(64 * abs(math.log10(probability)) ** 0.5) / 64) ** 2)
+
+
 class PlainModel:
-    """The same model in dictionaries, without quantization."""
+    """The same model in dictionaries."""
 
     def __init__(self, texts: list[str | None]) -> None:
         streams = [[END, *tokens_of(text)] for text in texts]
@@ -35,11 +39,12 @@ class PlainModel:
     def probability(self, first: str | None, second: str, word: str) -> float:
         novelty = self.novelty(self.words[second])
         observed = self.pairs[second, word] / max(self.words[second], 1)
-        bigram = (1 - novelty) * observed + novelty * self.unigram(word)
+        bigram = in_one_byte((1 - novelty) * observed + novelty * self.unigram(word))
         if not (context := self.pairs[first, second]):
             return bigram
         own = max(self.triples[first, second, word] - DISCOUNT, 0)
-        return (own + DISCOUNT * self.followers[first, second] * bigram) / context
+        backoff = DISCOUNT * self.followers[first, second] / context
+        return in_one_byte(own / context) + in_one_byte(backoff) * bigram
 
     def check(self, text: str | None, n_tokens: int, n_known: int, unigram: float, score: float):
         tokens = tokens_of(text)
@@ -47,7 +52,7 @@ class PlainModel:
         assert unigram == pytest.approx(sum(math.log10(self.unigram(word)) for word in tokens))
         stream = [None, END, *tokens]
         exact = sum(map(math.log10, map(self.probability, stream, stream[1:], tokens)))
-        # A code is off by at most 0.04, and the errors mostly cancel.
+        # The model interpolates its novelties, so now and then it takes a neighbouring code.
         assert score == pytest.approx(exact, abs=0.05 * len(tokens) ** 0.5 + 0.008 * len(tokens))
 
 
