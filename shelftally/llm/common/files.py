@@ -4,7 +4,7 @@ import json
 import posixpath
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +25,22 @@ def fresh_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 @contextmanager
 def created(uri: str) -> Iterator[pa.NativeFile]:
-    """A file that appears only once it is complete, so that a retried task is harmless."""
+    """A file that appears only once it is complete, so that a retried task is harmless.
+
+    A failed write removes its own draft. Only a process that dies leaves one, under a hidden name.
+    """
     system, path = locate(uri)
     folder = posixpath.dirname(path)
     system.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-    with system.open_output_stream(draft, compression=None) as file:
-        yield file
+    file = system.open_output_stream(draft, compression=None)
+    try:
+        with file:
+            yield file
+    except BaseException:
+        with suppress(OSError):
+            system.delete_file(draft)
+        raise
     system.move(draft, path)
 
 
