@@ -15,14 +15,19 @@ def whole_text(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit(""))
 
 
+def _text_hash(text: Column) -> Column:
+    """64 bits, because a large share of the rows may have one id, or none."""
+    return F.xxhash64(whole_text(text))
+
+
 def keyed_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     """``doc_id``, the row key and the never-null ``text`` of each row, and any ``more`` columns."""
-    doc_id, text = F.col("doc_id").cast("bigint"), whole_text(F.col("text"))
+    doc_id, text = F.col("doc_id").cast("bigint"), F.col("text")
     return docs.select(
         doc_id.alias("doc_id"),
         F.coalesce(doc_id, F.lit(_LARGEST_ID)).alias("id"),
-        F.hash(text).alias("text_hash"),
-        text.alias("text"),
+        _text_hash(text).alias("text_hash"),
+        whole_text(text).alias("text"),
         *more,
     )
 
@@ -44,6 +49,20 @@ def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that the stored ``rejected`` does not name."""
-    keys = broadcast_if_small(rejected.select("doc_id", "text_hash").distinct().toDF("id", "hash"))
-    same_text = F.hash(whole_text(docs["text"])) == keys["hash"]
-    return docs.join(keys, docs["doc_id"].eqNullSafe(keys["id"]) & same_text, "left_anti")
+    return _matched(docs, rejected, "left_anti")
+
+
+def one_of_each(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each id and text that the stored ``repeated`` names.
+
+    If the rows differ in other columns, a hash of the whole row picks the same one in every run.
+    """
+    rows = _matched(docs, repeated, "left_semi").select(F.struct("*").alias("row"))
+    groups = rows.groupBy("row.doc_id", _text_hash(F.col("row.text")))
+    return groups.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row.*")
+
+
+def _matched(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
+    keys = broadcast_if_small(named.select("doc_id", "text_hash").distinct().toDF("id", "hash"))
+    same_text = _text_hash(docs["text"]) == keys["hash"]
+    return docs.join(keys, docs["doc_id"].eqNullSafe(keys["id"]) & same_text, how)

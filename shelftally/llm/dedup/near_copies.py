@@ -25,7 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.llm.common.arrays import columns, mix, records
-from shelftally.llm.common.documents import ROW_KEY, broadcast_if_small, keyed_texts, without
+from shelftally.llm.common.documents import (
+    ROW_KEY,
+    broadcast_if_small,
+    keyed_texts,
+    one_of_each,
+    without,
+)
 from shelftally.llm.common.parcels import recurring
 from shelftally.llm.common.text import Texts, text_blocks
 from shelftally.llm.common.workspace import Workspace, stored
@@ -45,7 +51,8 @@ _PIVOT_BLOCK_SPLIT = 4
 # Up to this many blocks of outsiders, tiles repeat a member less often than its nodes would.
 _TILED_BLOCKS = 8
 _SKETCHED = (
-    "doc_id bigint, id bigint, text_hash int, n_shingles bigint, fingerprint binary, sketch binary"
+    "doc_id bigint, id bigint, text_hash bigint, "
+    "n_shingles bigint, fingerprint binary, sketch binary"
 )
 _MEMBER = np.dtype([("key", "<i8"), ("id", "<i8"), ("weight", "<i4"), ("recurs", "?")])
 
@@ -103,8 +110,14 @@ def near_copy_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows, with all their columns, that :func:`near_copy_classes` keeps."""
-    return without(docs, near_copy_classes(docs, similarity).where("NOT kept"))
+    """The rows, with all their columns, that :func:`near_copy_classes` keeps.
+
+    Of repeated rows, which agree in their text and in their id or lack of one, only one stays.
+    """
+    counted = near_copy_classes(docs, similarity).groupBy("doc_id", "text_hash", "kept").count()
+    surplus = stored(counted.where("NOT kept OR count > 1"))
+    single, repeated = without(docs, surplus), surplus.where("kept")
+    return single if repeated.isEmpty() else single.union(one_of_each(docs, repeated))
 
 
 def _sketch(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,7 +40,7 @@ _WINDOW = np.dtype(
     [
         ("key", "<i8"),
         ("id", "<i8"),
-        ("text_hash", "<i4"),
+        ("text_hash", "<i8"),
         ("centre", "<i4"),
         ("lead", "<i4"),
         ("passages", "<i4"),
@@ -51,12 +51,12 @@ _WINDOW = np.dtype(
 _RANGE = [*ROW_KEY, "first", "last"]
 _OTHER_RANGE = [f"other_{name}" for name in _RANGE]
 _CANDIDATE = (
-    "id bigint, text_hash int, first bigint, last bigint, "
-    "other_id bigint, other_text_hash int, other_first bigint, other_last bigint, shift bigint"
+    "id bigint, text_hash bigint, first bigint, last bigint, "
+    "other_id bigint, other_text_hash bigint, other_first bigint, other_last bigint, shift bigint"
 )
-_EXCERPT = "id bigint, text_hash int, first bigint, last bigint, offset bigint, text binary"
+_EXCERPT = "id bigint, text_hash bigint, first bigint, last bigint, offset bigint, text binary"
 # A byte range that repeats ``other_id``, or else an unconfirmed passage and the ``key`` of it.
-_VERDICT = "id bigint, text_hash int, start bigint, end bigint, other_id bigint, key bigint"
+_VERDICT = "id bigint, text_hash bigint, start bigint, end bigint, other_id bigint, key bigint"
 
 
 @dataclass(frozen=True)

@@ -47,10 +47,10 @@ _ANCHOR_BYTES = 24
 _WINDOWS_PER_PIECE = 1024
 _BLOCK_BYTES = 2**16
 _MERGE_BYTES = 16 * 2**20
-_POSITION = np.dtype([("id", "<i8"), ("text_hash", "<i4"), ("start", "<i4")])
+_POSITION = np.dtype([("id", "<i8"), ("text_hash", "<i8"), ("start", "<i4")])
 _RUN = np.dtype([("key", "<i8"), *_POSITION.descr, ("windows", "<i4"), ("recurs", "?")])
-_PIECE = "key bigint, id bigint, text_hash int, start int, text binary"
-_REPEAT = "id bigint, text_hash int, start int, end int"
+_PIECE = "key bigint, id bigint, text_hash bigint, start int, text binary"
+_REPEAT = "id bigint, text_hash bigint, start int, end int"
 # A row with a ``window`` is not known to repeat, and goes on to the merge.
 _SHARD_RESULT = f"{_REPEAT}, shard bigint, rank int, window binary"
 

@@ -52,10 +52,11 @@ def test_classes_equal_those_of_all_pairs(spark_at_scale, similarity, branches):
     assert_same_rows(classes, plain_classes(ROWS, similarity.shingle_words, similarity.threshold))
 
 
-def test_rows_of_one_id_are_one_document_and_rows_without_one_stay(spark):
+def test_rows_of_one_id_are_one_document_and_repeated_rows_stay_once(spark):
     one, other = prose(1, 80), prose(2, 80)
-    rows = [(1, one), (1, one), (2, other), (7, one), (7, other), (None, one), (None, one)]
-    docs = documents(spark, rows)
+    rows = [(1, one), (1, one), (1, one, "de", None), (2, other), (7, one), (7, other)]
+    docs = documents(spark, [*rows, (None, one), (None, one), (None, other), (8, None), (8, None)])
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id"), [(1,), (1,), (None,), (None,)])
+    expected = [(1, one), (None, one), (None, other), (8, None)]
+    assert_same_rows(kept.select("doc_id", "text"), expected)

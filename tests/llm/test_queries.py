@@ -148,9 +148,9 @@ def test_language_model_scores(result, sample, rows):
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     item = prose(-5, 30)
     clean = [(n, prose(n + 10, 150), "en", "ab"[n % 4 > 0]) for n in range(100)]
-    clean += [(None, prose(900, 150), None, None), clean[0]]
+    clean += [(None, prose(900, 150), None, None)]
     junk = [(200, prose(200, 150).replace(" ", "### "), "en", "a"), *odd_rows()[:-1]]
-    copies = [(300, clean[1][1], "en", "a"), (301, edited(clean[2][1], 0, 1), "en", "b")]
+    copies = [(300, clean[1][1], "en", "a"), (301, edited(clean[2][1], 0, 1), "en", "b"), clean[0]]
     leaks = [(400, f"{prose(400, 150)} {item}", "en", "a")]
     folder = write_tables(spark, tmp_path, clean + junk + copies + leaks, [(1, item)])
 
