@@ -9,7 +9,7 @@ A store is a folder:
     For the keys that hash to this part: a minimal perfect hash function, and in each of its slots
     the key's fingerprint and the place of its ids. The keys themselves are not stored.
 ``documents/``
-    A Parquet list of the keys.
+    A Parquet list of the keys and their places.
 ``store.json``
     The id type and the number of index parts. It is written last.
 
@@ -41,12 +41,14 @@ from shelftally.llm.common.files import (
 )
 from shelftally.llm.common.parcels import task_count
 from shelftally.llm.common.text import Texts, text_blocks
-from shelftally.llm.common.workspace import broadcast, releasing_shuffles
+from shelftally.llm.common.workspace import Workspace, broadcast
 from shelftally.llm.tokens.fragments import BLOCK_BYTES, FragmentTokenizer
 from shelftally.llm.tokens.perfect_hash import PerfectHash, key_hash
 
 _FINGERPRINT_SEED = 1000
 _TOKENS_PER_BATCH = 2**21
+# Shards are cut at an id and this much of a text, so that a frequent id spans many of them.
+_CUT_CHARACTERS = 128
 _PLACE = ("shard", "offset", "n_tokens", "start")
 _WRITTEN = "doc_id bigint, copy bigint, shard bigint, offset bigint, n_tokens bigint"
 _LOCATED = f"{_WRITTEN}, start bigint"
@@ -111,15 +113,16 @@ def write_token_store(
     id_type = "<u2" if max(end_id, *tokenizer.library.get_vocab().values()) < 2**16 else "<u4"
     write = partial(_write_shard, folder, broadcast(spark, tokenizer), id_type, end_id)
     by_id = F.col("doc_id").asc_nulls_last()
-    texts = keyed_texts(docs).select("doc_id", "text").repartitionByRange(by_id)
-    written = texts.sortWithinPartitions(by_id, "text").mapInArrow(write, _WRITTEN)
-    with releasing_shuffles(spark):
-        written.write.parquet(f"{folder}/documents")
-
-    written = spark.read.schema(_WRITTEN).parquet(f"{folder}/documents")
-    count = written.count()
+    texts = keyed_texts(docs).select("doc_id", "text")
+    texts = texts.repartitionByRange(by_id, F.substring("text", 1, _CUT_CHARACTERS))
+    with Workspace() as work:
+        written = work.store(texts.sortWithinPartitions(by_id, "text").mapInArrow(write, _WRITTEN))
+        _across_shards(written).write.parquet(f"{folder}/documents")
+
+    places = spark.read.schema(_LOCATED).parquet(f"{folder}/documents")
+    count = places.count()
     parts = task_count(count, keys_per_part) if count else 0
-    _write_index(written, folder, parts)
+    _write_index(places, folder, parts)
     write_json(f"{folder}/store.json", {"id_type": id_type, "index_parts": parts})
     return TokenStore.open(spark, folder)
 
@@ -183,7 +186,29 @@ def _write_shard(
             )
 
 
-def _write_index(written: DataFrame, folder: str, parts: int) -> None:
+def _across_shards(written: DataFrame) -> DataFrame:
+    """Add each document's ``start``, and count on the copies of an id that a shard takes over."""
+    shards = written.groupBy("shard").agg(
+        F.sum("n_tokens").alias("size"),
+        F.max_by("doc_id", "offset").alias("last_id"),
+        (F.max_by("copy", "offset") + 1).alias("copies"),
+    )
+    # These windows see one row per shard.
+    in_order = Window.orderBy("shard")
+    shards = shards.withColumn("copies", F.sum("copies").over(in_order.partitionBy("last_id")))
+    earlier = shards.select(
+        "shard",
+        (F.sum("size").over(in_order) - F.col("size")).alias("before"),
+        F.lag("last_id").over(in_order).alias("last_id"),
+        F.lag("copies", default=0).over(in_order).alias("copies"),
+    )
+    copy = "copy + IF(doc_id <=> last_id, copies, 0) AS copy"
+    return written.join(earlier, "shard").selectExpr(
+        "doc_id", copy, "shard", "offset", "n_tokens", "before + offset AS start"
+    )
+
+
+def _write_index(places: DataFrame, folder: str, parts: int) -> None:
     def write_part(key: tuple, _: pa.Table, rows: pa.Table) -> pa.Table:
         keys = _keys(rows)
         function = PerfectHash.of(keys)
@@ -198,14 +223,9 @@ def _write_index(written: DataFrame, folder: str, parts: int) -> None:
         write_arrays(_index_file(folder, key[0].as_py()), index)
         return pa.table({"keys": [len(keys)]})
 
-    # This window sees one row per shard.
-    sizes = written.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
-    before = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
-    places = written.join(sizes.select("shard", before.alias("before")), "shard").withColumns(
-        {"start": F.col("before") + F.col("offset"), "part": _index_part(parts)}
-    )
-    every_part = written.sparkSession.range(parts).toDF("part").groupBy("part")
-    indexed = every_part.cogroup(places.groupBy("part")).applyInArrow(write_part, "keys bigint")
+    by_part = places.withColumn("part", _index_part(parts)).groupBy("part")
+    every_part = places.sparkSession.range(parts).toDF("part").groupBy("part")
+    indexed = every_part.cogroup(by_part).applyInArrow(write_part, "keys bigint")
     indexed.write.format("noop").mode("append").save()
 
 
