@@ -1,8 +1,12 @@
 """How findings are keyed to the rows of a corpus, and brought back to them."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftally.llm.common.arrays import changes, columns
 from shelftally.operators.joins import fits_broadcast, join_on
 
 # What tells rows apart inside an operator. ``id`` is ``doc_id``, with null as the largest id.
@@ -32,6 +36,18 @@ def keyed_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     )
 
 
+def skipping_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out each row that has the key of the row before it, so that its copies send nothing."""
+    previous = None
+    for batch in filter(len, batches):
+        ids, text_hashes = columns(batch, *ROW_KEY)
+        is_new = changes(ids, text_hashes)
+        is_new[0] = (ids[0], text_hashes[0]) != previous
+        previous = ids[-1], text_hashes[-1]
+        if is_new.any():
+            yield batch if is_new.all() else batch.filter(is_new)
+
+
 def total(frame: DataFrame, amount: Column | str) -> int:
     """The sum of ``amount`` over all rows; 0 if there are none."""
     return frame.agg(F.sum(amount)).first()[0] or 0

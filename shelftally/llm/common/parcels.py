@@ -101,7 +101,7 @@ def recurring(
     ``dtype`` has a hash ``key``, an ``id``, other signed integers, and a boolean ``recurs`` for
     the records that are wanted in any case. Records meet at their key's address. But a key that
     already repeats in its task needs only one witness there, and its other records are spread by
-    ``id``; so no key is hot.
+    their ``id`` and place; so no key is hot.
     """
     addresses = np.uint64(task_count(expected))
     fields = [name for name in dtype.names if name != "recurs"]
@@ -110,7 +110,8 @@ def recurring(
         for found in gathered(find(batches), RECORDS_PER_TASK):
             repeated, surplus = copies(found["key"])
             found["recurs"] |= repeated
-            yield parcels(mix(found["key"] + found["id"] * surplus) % addresses, found)
+            salts = (found["id"] + np.arange(len(found))) * surplus
+            yield parcels(mix(found["key"] + salts) % addresses, found)
 
     def sift(received: pa.Table) -> pa.Table:
         found = contents(received, dtype)

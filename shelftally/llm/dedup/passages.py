@@ -24,7 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.llm.common.arrays import changes, columns, mix, owners, records, run_bounds, sums
-from shelftally.llm.common.documents import ROW_KEY, broadcast_if_small, keyed_texts, total
+from shelftally.llm.common.documents import (
+    ROW_KEY,
+    broadcast_if_small,
+    keyed_texts,
+    skipping_repeats,
+    total,
+)
 from shelftally.llm.common.parcels import RECORDS_PER_TASK, recurring, task_count
 from shelftally.llm.common.spans import cut_spans, merged_spans
 from shelftally.llm.common.text import Spans, Texts, shingle_hashes, text_blocks, window_starts
@@ -146,7 +152,7 @@ def _windows(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator
     returned as one, with the first of their ``centres``.
     """
     multipliers = mix(np.arange(rules.hashes)) | np.uint64(1)
-    for block in text_blocks(batches, _BLOCK_BYTES):
+    for block in text_blocks(skipping_repeats(batches), _BLOCK_BYTES):
         words, word_hashes = _Words.of(block["text"])
         tokens = shingle_hashes(word_hashes, rules.shingle_words)
         starts, _ = window_starts(words.bounds, rules.words)

@@ -36,7 +36,7 @@ from shelftally.llm.common.arrays import (
     run_bounds,
     sliding_min,
 )
-from shelftally.llm.common.documents import ROW_KEY, keyed_texts, total
+from shelftally.llm.common.documents import ROW_KEY, keyed_texts, skipping_repeats, total
 from shelftally.llm.common.parcels import recurring, task_count
 from shelftally.llm.common.spans import cut_spans, merged_spans
 from shelftally.llm.common.text import Texts, text_blocks, window_starts
@@ -90,7 +90,7 @@ def _anchor_bytes(width: int) -> int:
 
 def _anchor_runs(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The runs of consecutive windows that have the same anchor."""
-    for block in text_blocks(batches, _BLOCK_BYTES):
+    for block in text_blocks(skipping_repeats(batches), _BLOCK_BYTES):
         texts = Texts.of(block["text"])
         eights = eight_bytes(texts.data) * GOLDEN
         eights ^= eights >> np.uint64(32)
@@ -123,7 +123,7 @@ def _pieces(texts: DataFrame, width: int, work: Workspace) -> DataFrame:
     """The text of every run whose anchor occurs more than once."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, 16 * _BLOCK_BYTES):
+        for block in text_blocks(skipping_repeats(batches), 16 * _BLOCK_BYTES):
             whole, rows = Texts.of(block["text"]), owners(block["runs"].value_lengths().to_numpy())
             keys, starts, windows = block["runs"].flatten().flatten()
             firsts = whole.bounds[rows] + starts.to_numpy()

@@ -3,13 +3,17 @@
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelftally.llm.common.documents import keyed_texts, with_findings, without
+from shelftally.llm.common.documents import keyed_texts, skipping_repeats, with_findings, without
+from shelftally.llm.dedup.passages import remove_repeated_passages
+from shelftally.llm.dedup.substrings import remove_repeated_substrings
 from shelftally.llm.tokens.fragments import FragmentTokenizer
 from shelftally.llm.tokens.store import write_token_store
 from tests.llm.corpus import documents, prose
+from tests.support.compare import assert_same_rows
 
 
 @pytest.mark.parametrize("doc_id", [None, 7])
@@ -41,3 +45,17 @@ def test_a_frequent_id_spans_token_shards_and_its_copies_are_counted_through(spa
         for row, text in zip(own, texts):
             expected = library.encode(text, add_special_tokens=False).ids
             assert np.frombuffer(row.ids, "<u4").tolist() == [*expected, 2]
+
+
+def test_a_repeated_row_is_skipped_across_batches():
+    rows = pa.record_batch({"id": [1, 1, 1, 1, 1, 2, 2], "text_hash": [5, 5, 5, 5, 6, 6, 6]})
+    batches = [rows[:2], rows[2:2], rows[2:3], rows[3:]]
+    assert_same_rows(pa.Table.from_batches(skipping_repeats(batches)), [(1, 5), (1, 6), (2, 6)])
+
+
+@pytest.mark.parametrize("remove", [remove_repeated_substrings, remove_repeated_passages])
+def test_every_copy_of_a_frequent_row_gets_its_result(spark, remove):
+    old, new = prose(1, 80), prose(2, 80)
+    cleaned = remove(documents(spark, [(1, old), *[(None, old), (None, new)] * 500]))
+    spans = cleaned.groupBy("doc_id", F.size("spans")).count()
+    assert_same_rows(spans, [(1, 0, 1), (None, 1, 500), (None, 0, 500)])
