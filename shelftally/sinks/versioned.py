@@ -16,6 +16,7 @@ steps count only once that table has a step of the same number.
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,11 +161,22 @@ class KeyedTable(_SteppedTable):
         self._write(version, change.withColumn("_version", F.lit(version).cast("bigint")))
 
     def _rows(self, histories: Collection[list[str]]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _cleared boolean, _version bigint")
-        rows = reader.parquet(*[history[0] for history in histories])
-        if later := [folder for history in histories for folder in history[1:]]:
-            changes = reader.parquet(*later)
-            newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
-            rows = join_on(rows.unionByName(changes), newest, self.keys, "left")
-            rows = rows.where("_newest IS NULL OR _version = _newest")
+        parts = []
+        if settled := [history[0] for history in histories if len(history) == 1]:
+            parts.append(self._scan(settled))
+        if changed := [history for history in histories if len(history) > 1]:
+            parts.append(self._merged(changed))
+        rows = reduce(DataFrame.unionByName, parts)
         return rows.where("_cleared IS NULL").select(*self.empty.columns)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _cleared boolean, _version bigint")
+        return reader.parquet(*folders)
+
+    def _merged(self, histories: Collection[list[str]]) -> DataFrame:
+        """Each key's newest rows. Only partitions that have later steps need this join."""
+        rows = self._scan([history[0] for history in histories])
+        changes = self._scan([folder for history in histories for folder in history[1:]])
+        newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
+        rows = join_on(rows.unionByName(changes), newest, self.keys, "left")
+        return rows.where("_newest IS NULL OR _version = _newest").drop("_newest")

@@ -1,7 +1,10 @@
 """Tables that change in all-or-nothing steps."""
 
+from unittest.mock import patch
+
 import pytest
 
+from shelftally.sinks import versioned
 from shelftally.sinks.versioned import AppendTable, KeyedTable
 from tests.support.compare import assert_same_rows
 from tests.support.stops import stop_while_writing
@@ -71,3 +74,15 @@ def test_a_step_reads_and_compacts_only_its_own_months(spark, tmp_path):
     january = table.look_up(spark.createDataFrame([(2026, 1)], ["ano", "mes_num"]))
     assert_same_rows(january, [(2026, 1, n) for n in range(3)])
     assert all("2/part=202601" in file for file in january.inputFiles())
+
+
+def test_reading_joins_only_the_months_that_have_later_steps(spark, tmp_path):
+    schema = f"ano bigint, mes_num bigint, {SCHEMA}"
+    table = KeyedTable(spark, str(tmp_path), schema, ["ano", "mes_num", "key"], by_month=True)
+    kept, old, new = [(2025, 12, "a", 1), (2026, 1, "b", 2)], (2026, 1, "a", 3), (2026, 1, "a", 4)
+    table.replace(0, spark.createDataFrame([*kept, old], schema))
+    table.replace(1, spark.createDataFrame([new], schema))
+    with patch.object(versioned, "join_on", wraps=versioned.join_on) as join:
+        assert_same_rows(table.read(), [*kept, new])
+    joined = join.call_args.args[0].inputFiles()
+    assert joined and all("part=202601" in file for file in joined)
