@@ -125,8 +125,8 @@ class Programme:
         other._sales = self._sales if sales is None else sales
         return other
 
-    def within(self, periods: range) -> Self:
-        """The same programme, counting only the lines of these months."""
+    def within(self, periods: range | None) -> Self:
+        """The same programme, counting only the lines of these months; with None, of all."""
         other = copy.copy(self)
         other._periods = periods
         return other
@@ -150,7 +150,7 @@ class Programme:
 
     def listed_lines(self, *detail: str) -> DataFrame:
         """The lines with a valid month and a listed product, whoever bought them."""
-        if self._sales is None and isinstance(self.tables, InputTables):
+        if self._reads_source:
             sales = self.tables.dated_sales(self._periods)
         else:
             sales = dated(self.sales, self._periods)
@@ -203,12 +203,14 @@ class Programme:
         return materialize(self.facts(*detail).groupBy("period", *keys).agg(*sums))
 
     def latest_period(self) -> int | None:
-        """The last month with a programme line; None if there is none."""
-        if self.stores.small:
-            months = self.lines()
-        else:
-            months = self.per_store((), F.max("period").alias("period"))
-        return months.agg(F.max("period")).collect()[0][0]
+        """The last month with a programme line; None if there is none.
+
+        Sales that are stored by month are searched from the newest, and history is left unread.
+        """
+        spans = [self._periods]
+        if self._reads_source and self._periods is None:
+            spans = self.tables.spans_from_newest()
+        return next(filter(None, (self.within(span)._highest_period() for span in spans)), None)
 
     def with_minimum(self, frame: DataFrame) -> DataFrame:
         """Add each row's ``meta_positivada``, null if its BU has none."""
@@ -236,6 +238,17 @@ class Programme:
         )
         return self.stores.attach(matched, "left", spread_by).withColumn("outcome", outcome)
 
+    @property
+    def _reads_source(self) -> bool:
+        return self._sales is None and isinstance(self.tables, InputTables)
+
+    def _highest_period(self) -> int | None:
+        if self.stores.small:
+            months = self.lines()
+        else:
+            months = self.per_store((), F.max("period").alias("period"))
+        return months.agg(F.max("period")).collect()[0][0]
+
     def _grain(self, detail: Sequence[str]) -> tuple[str, ...]:
         return (*self.scope, "cnpj", *STORE_COLUMNS, "bu", "period", *detail)
 

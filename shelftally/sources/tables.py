@@ -1,6 +1,6 @@
 """The imported sheet tables, checked against their declared columns and typed on demand."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +50,20 @@ class InputTables:
         stored = self._stored_typed(SALES)
         return dated(self[SALES], periods) if stored is None else stored.where(_among(periods))
 
+    def spans_from_newest(self) -> Iterator[range | None]:
+        """Ever longer spans of months that together cover the dated sales, the newest first.
+
+        Raw sales cannot be read by month, and are the single span None.
+        """
+        if self._stored_typed(SALES) is None:
+            yield None
+            return
+        folders = filesystem.matches(self.spark, self._path(SALES), "period=[0-9]*")
+        months, count = sorted(int(name.removeprefix("period=")) for _, name in folders), 1
+        while newest := months[-count:]:
+            yield range(newest[0], newest[-1] + 1)
+            months, count = months[:-count], 2 * count
+
     def raw(self, spec: TableSpec) -> DataFrame:
         """Exactly the declared columns of a table, with its cells still text."""
         self.require(spec)

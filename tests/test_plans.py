@@ -104,6 +104,20 @@ def test_typed_sales_take_the_place_of_the_raw_ones_and_are_pruned(spark, messy,
     assert not re.search(r"RLIKE\(vlr_", plan)
 
 
+def test_the_latest_month_of_typed_sales_is_found_without_their_history(spark, sample, tmp_path):
+    for spec in (CATALOG, REGISTRY):
+        shutil.copy(f"{sample}/{spec.name}.parquet", tmp_path)
+    jobs.typed_sales(spark, sample, str(tmp_path))
+    typed = tmp_path / "typed_sales"
+    # Made up: a mistyped year on a line that does not count, and an old month that cannot be read.
+    stray = spark.read.parquet(str(typed)).where("cnpj IS NULL").drop("period").limit(1)
+    stray.write.parquet(f"{typed}/period=119000")
+    (typed / "period=23000").mkdir()
+    programme = Programme.load(spark, str(tmp_path))
+    (typed / "period=23000" / "part-0.parquet").write_text("not a Parquet file")
+    assert programme.latest_period() == Programme.load(spark, sample).latest_period()
+
+
 def test_each_kpi_reads_only_its_own_grain(spark, example, plan_of):
     programme = Programme.load(spark, example)
     coverage = kpi_table(programme, kpi_facts(programme), kpis=[WEIGHTED_COVERAGE])
