@@ -10,8 +10,11 @@ all passages by their min-hash, their *signature*. Then:
 3. Those candidates, and only they, are verified on their words.
 4. A passage whose signatures all recur, but for which no partner was confirmed, may still repeat a
    text that comes first under too few of them. These are matched by a hash of all their words.
+5. Where a signature has more than two windows, the first can hide the true partner. Passages with
+   such a signature are *crowded*, and are searched for in all earlier crowded passages.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -36,6 +39,7 @@ from shelftally.llm.common.spans import cut_spans, merged_spans
 from shelftally.llm.common.text import Spans, Texts, shingle_hashes, text_blocks, window_starts
 from shelftally.llm.common.workspace import Workspace, stored
 from shelftally.llm.dedup.compact_windows import aligned, compact_windows, covered, similar_passages
+from shelftally.llm.dedup.witnesses import further_repeats
 from shelftally.operators.joins import join_on
 
 _BLOCK_BYTES = 2**18
@@ -57,7 +61,7 @@ _WINDOW = np.dtype(
 _RANGE = [*ROW_KEY, "first", "last"]
 _OTHER_RANGE = [f"other_{name}" for name in _RANGE]
 _CANDIDATE = (
-    "id bigint, text_hash bigint, first bigint, last bigint, "
+    "id bigint, text_hash bigint, first bigint, last bigint, crowded boolean, "
     "other_id bigint, other_text_hash bigint, other_first bigint, other_last bigint, shift bigint"
 )
 _EXCERPT = "id bigint, text_hash bigint, first bigint, last bigint, offset bigint, text binary"
@@ -91,6 +95,11 @@ class PassageRules:
         """The shingles of a passage."""
         return self.words - self.shingle_words + 1
 
+    @property
+    def least_shared(self) -> int:
+        """The fewest shingles that two similar passages have in common."""
+        return math.ceil(2 * self.tokens * self.threshold / (1 + self.threshold) - 1e-9)
+
     @property
     def drift(self) -> int:
         """How far insertions can shift two similar passages against each other."""
@@ -111,13 +120,17 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     rows = texts.select(*ROW_KEY, "text")
     with Workspace() as work:
         candidates = _candidates(rows, rules, work)
-        verdicts = work.store(_verdicts(candidates, rows, rules, work))
+        verdicts = work.store(_verdicts(candidates.where("crowded IS NULL"), rows, rules, work))
         unconfirmed = verdicts.where("other_id IS NULL").drop("other_id")
         firsts = unconfirmed.groupBy("key").agg(
             F.min("id").alias("other_id"), F.max("id").alias("latest")
         )
         verbatim = join_on(unconfirmed, firsts.where("other_id < latest").drop("latest"), ["key"])
         repeats = work.store(verdicts.unionByName(verbatim).where("other_id < id"))
+        fetch = partial(_fetch, rows, work)
+        crowded = work.store(_first_copies(fetch(candidates.where("crowded"))))
+        further = further_repeats(crowded, work.store(merged_spans(repeats)), fetch, rules, work)
+        repeats = repeats.drop("key").unionByName(work.store(further))
         origins = F.sort_array(F.collect_set("other_id")).alias("copied_from")
         found = stored(merged_spans(repeats).join(repeats.groupBy(*ROW_KEY).agg(origins), ROW_KEY))
     return cut_spans(texts, found).select(
@@ -178,11 +191,13 @@ def _windows(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 
 def _candidates(texts: DataFrame, rules: PassageRules, work: Workspace) -> DataFrame:
-    """The word ranges to verify, each with the range of its partner if it has one."""
+    """The word ranges to verify, with their partner's range if any, and the ``crowded`` ones."""
     words = total(texts, F.octet_length("text")) // _BYTES_PER_WORD
     expected = 2 * words * rules.hashes // (rules.tokens + 1)
     windows = work.store(recurring(texts, partial(_windows, rules), _WINDOW, expected))
-    firsts = windows.groupBy("key").agg(F.min(F.struct(*ROW_KEY, "centre")).alias("other"))
+    firsts = windows.groupBy("key").agg(
+        F.min(F.struct(*ROW_KEY, "centre")).alias("other"), (F.sum("centres") > 2).alias("crowded")
+    )
     slices = task_count(windows.count(), RECORDS_PER_TASK // 4)
     matches = join_on(windows, firsts, ["key"]).selectExpr(
         *ROW_KEY,
@@ -191,6 +206,7 @@ def _candidates(texts: DataFrame, rules: PassageRules, work: Workspace) -> DataF
         "other.centre - centre AS shift",
         "centre - lead AS start",
         "passages",
+        "crowded",
         "other = struct(id, text_hash, centre) AND centres = 1 AS is_first",
         f"pmod(xxhash64(id, text_hash), {slices}) AS slice",
     )
@@ -242,7 +258,38 @@ def _join_intervals(matches: pa.Table, rules: PassageRules) -> pa.Table:
     )
     ranges = {"first": first, "last": end + rules.words - 2}
     unpaired = pa.table({**{name: keys[name][rows] for name in ROW_KEY}, **ranges})
-    return pa.concat_tables([paired, unpaired], promote_options="default")
+
+    (is_crowded,) = columns(matches, "crowded")
+    rows, first, end = _crowded_words(documents, starts, ends, is_crowded, rules)
+    ranges = {"first": first, "last": end - 1, "crowded": np.ones(len(rows), bool)}
+    crowded = pa.table({**{name: keys[name][rows] for name in ROW_KEY}, **ranges})
+    return pa.concat_tables([paired, unpaired, crowded], promote_options="default")
+
+
+def _crowded_words(
+    rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, crowded: np.ndarray, rules: PassageRules
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word ranges of the passages with enough windows to win a vote, one of them crowded."""
+    enough = covered(rows, starts, ends, np.ones(len(rows), np.int32), rules.votes)
+    hidden = covered(rows, starts, ends, crowded.astype(np.int32), 1)
+    rows, starts, ends = map(np.concatenate, zip(enough, hidden))
+    rows, starts, ends = covered(rows, starts, ends, np.ones(len(rows), np.int32), 2)
+    return covered(rows, starts, ends + rules.words - 1, np.ones(len(rows), np.int32), 1)
+
+
+def _first_copies(excerpts: DataFrame) -> DataFrame:
+    """Of equal excerpts, those of the first document. The others go as verbatim repeats."""
+    keyed = excerpts.withColumn("key", F.xxhash64("text"))
+    firsts = keyed.groupBy("key").agg(F.min("id").alias("id"))
+    return join_on(keyed, firsts, ["key", "id"], "left_semi").drop("key")
+
+
+def _fetch(texts: DataFrame, work: Workspace, ranges: DataFrame) -> DataFrame:
+    """The stored excerpt of each distinct word range, from one pass over the texts."""
+    listed = F.collect_set(F.struct("first", "last")).alias("ranges")
+    wanted = work.store(ranges.groupBy(*ROW_KEY).agg(listed))
+    excerpts = texts.join(broadcast_if_small(wanted), ROW_KEY).mapInArrow(_excerpts, _EXCERPT)
+    return work.store(excerpts.dropDuplicates(_RANGE))
 
 
 def _excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,10 +317,7 @@ def _verdicts(
 ) -> DataFrame:
     """Fetch both sides of every candidate in one pass over the texts, and verify them."""
     partners = candidates.where("other_id IS NOT NULL").select(*_OTHER_RANGE)
-    ranges = F.collect_set(F.struct("first", "last")).alias("ranges")
-    wanted = work.store(candidates.select(*_RANGE).union(partners).groupBy(*ROW_KEY).agg(ranges))
-    excerpts = texts.join(broadcast_if_small(wanted), ROW_KEY).mapInArrow(_excerpts, _EXCERPT)
-    excerpts = work.store(excerpts.dropDuplicates(_RANGE))
+    excerpts = _fetch(texts, work, candidates.select(*_RANGE).union(partners))
     others = excerpts.select(*_RANGE, "text").toDF(*_OTHER_RANGE, "other_text")
     both = candidates.join(others, _OTHER_RANGE, "left").join(excerpts, _RANGE)
     return both.mapInArrow(partial(_verify, rules), _VERDICT)

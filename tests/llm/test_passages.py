@@ -75,6 +75,27 @@ def test_no_verbatim_repeat_is_missed_when_its_shingles_first_occur_apart(spark)
     assert (result[100].spans, result[139].copied_from) == ([], [100])
 
 
+def test_a_partial_quote_does_not_hide_a_near_repeat(spark):
+    rows, passages = [], {3 * n: unique_words(f"p{n}", 50) for n in range(20)}
+    for n, passage in passages.items():
+        variants = [passage[:35], passage, [*passage[:42], "changed", *passage[43:]]]
+        rows += [(n + k, between(n + k, words)) for k, words in enumerate(variants)]
+    result = by_id(remove_repeated_passages(documents(spark, rows)))
+    for n in passages:
+        assert [result[n + k].copied_from for k in range(3)] == [[], [], [n + 1]]
+        assert words_of(result[n + 2].text) == words_of(between(n + 2, []))
+
+
+def test_the_only_partner_is_found_among_many_partial_quotes(spark_at_scale):
+    passage = unique_words("p", 50)
+    variants = [passage[:35], passage[15:]] * 150
+    variants += [passage, [*passage[:42], "changed", *passage[43:]]]
+    rows = [(n, between(n, words)) for n, words in enumerate(variants)]
+    result = by_id(remove_repeated_passages(documents(spark_at_scale, rows)))
+    assert {n: row.copied_from for n, row in result.items() if row.spans} == {301: [300]}
+    assert words_of(result[301].text) == words_of(between(301, []))
+
+
 def test_rows_of_one_id_are_one_document_and_null_ids_come_last(spark):
     text = prose(1, 80)
     rows = [(None, text), (5, text), (5, text), (5, f"{text} more"), (9, text), (9, text)]
