@@ -1,16 +1,17 @@
 """Licence detection by the Dice coefficient of word bigrams.
 
-A licence may be a whole file or one sentence of it, so the whole text and each of its paragraphs,
-lines and sentences is compared with the templates. Two bounds, which lose no match, spare nearly
+A licence may be a whole file, some paragraphs or one sentence of it, so every run of consecutive
+lines and sentences is compared with the templates. Three bounds, which lose no match, spare nearly
 all comparisons. With ``r = threshold / (2 - threshold)``, a part can match a template of ``t``
 bigrams only if
 
-* it has between ``t * r`` and ``t / r`` bigrams itself, and
+* it has between ``t * r`` and ``t / r`` bigrams itself,
+* a share ``r`` of them occurs in templates, and
 * it shares ``t * r`` bigrams with it, and so one of any ``t - t * r + 1``. The longest are taken
   as these *markers*, because ordinary text seldom has them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,9 @@ from shelftally.llm.licenses.templates import standard_templates
 MAX_TEMPLATE_CHARACTERS = 8_000_000
 # Spellings that licence texts use interchangeably.
 _SPELLINGS = {"licenc": "licens", "https:": "http:"}
-# What separates paragraphs (a line without a word), lines and sentences.
-_SEPARATORS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"\n|[.!?]\s")
+# A piece of text reaches to the first end of a line or sentence after a word.
+_PIECE = r"(?s)[^\p{L}\p{N}]*+.*?(?:\n|[.!?]\s|\z)"
+_RUN = "struct<first int, last int, passage string, own array<string>>"
 _ROUNDING = 1e-9
 
 
@@ -36,39 +38,54 @@ def find_license_passages(
     ``license`` is that of the best template; ties go to the first name. ``templates`` are pairs of
     a licence and a wording, by default the standard ones. Case, punctuation and spacing do not
     count. Also returns ``doc_id``, ``text_hash`` and the number of bigrams ``shared``.
+
+    Overlapping passages that match one template, or two licences at a like length, are readings of
+    the same statement. The best of them is returned.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     wordings = standard_templates() if templates is None else templates
     known = _template_table(docs.sparkSession, wordings, threshold)
-    markers = known.agg(F.array_distinct(F.flatten(F.collect_list("markers")))).first()[0]
+    markers, vocabulary, most = known.agg(
+        *(F.array_distinct(F.flatten(F.collect_list(name))) for name in ("markers", "bigrams")),
+        F.coalesce(F.max("most"), F.lit(0)),
+    ).first()
+
+    def has_marker(bigrams: Column) -> Column:
+        return F.exists(bigrams, lambda bigram: bigram.isin(markers))
+
+    def room(bigrams: Column) -> Column:
+        """The most bigrams that a match can have, if it has none but these."""
+        familiar = F.array_distinct(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary)))
+        return F.least(F.size(familiar) * (2 - threshold) / threshold + _ROUNDING, F.lit(most))
 
-    def has_marker(text: str) -> Column:
-        return F.exists(_bigrams(F.col(text)), lambda bigram: bigram.isin(markers))
+    def may_match(own: Column) -> Column:
+        return has_marker(own) & (F.size(own) <= room(own))
+
+    def runs(pieces: Column) -> Column:
+        limit = room(F.flatten(pieces["joined"]))
+        return _let(limit, lambda limit: _runs(pieces, limit, has_marker, may_match))
 
-    levels = [F.array("text"), *(F.split("text", separator) for separator in _SEPARATORS)]
     passages = (
         keyed_texts(docs)
-        .where(has_marker("text"))
-        .select("doc_id", "text_hash", F.explode(F.array_distinct(F.concat(*levels))))
-        .toDF("doc_id", "text_hash", "passage")
-        .where(has_marker("passage"))
-        # A generator keeps the optimizer from copying this expression into the join condition.
-        .withColumn("own", F.explode(F.array(F.array_distinct(_bigrams(F.col("passage"))))))
+        .where(has_marker(_bigrams(F.col("text"))))
+        .select("doc_id", "text_hash", F.inline(_let(_pieces(F.col("text")), runs)))
         .withColumn("band", _size_band(F.size("own")))
     )
     bands = F.explode(F.sequence(_size_band(F.col("fewest")), _size_band(F.col("most"))))
     candidates = passages.join(F.broadcast(known.withColumn("band", bands)), "band")
-    best = F.min(F.struct((-F.col("dice")).alias("rank"), "license", "dice", "shared"))
-    return (
+    best = F.min(F.struct((-F.col("dice")).alias("rank"), "license", "dice", "shared", "template"))
+    matches = (
         candidates.where("size(own) BETWEEN fewest AND most")
         .withColumn("shared", F.size(F.array_intersect("own", "bigrams")))
         .withColumn("dice", F.expr("2 * shared / (size(own) + size(bigrams))"))
         .where(F.col("dice") >= threshold)
-        .groupBy("doc_id", "text_hash", "passage")
+        .groupBy("doc_id", "text_hash", "first", "last", "passage")
         .agg(best.alias("best"))
-        .select("doc_id", "text_hash", "passage", "best.license", "best.dice", "best.shared")
+        .select("doc_id", "text_hash", "first", "last", "passage", "best.*")
     )
+    found = _best_readings(matches)
+    return found.select("doc_id", "text_hash", "passage", "license", "dice", "shared").distinct()
 
 
 def scan_licenses(
@@ -91,19 +108,117 @@ def scan_licenses(
     return rows.select("doc_id", "main.license", "main.dice", licenses)
 
 
-def _bigrams(text: Column) -> Column:
-    """Each two consecutive words of the normalized text, in order."""
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """As a lambda's argument, a value is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _words(text: Column) -> Column:
     normal = F.lower(text)
     for spelling, standard in _SPELLINGS.items():
         normal = F.replace(normal, F.lit(spelling), F.lit(standard))
-    words = F.array_remove(F.split(normal, r"[^\p{L}\p{N}]+"), "")
+    return F.array_remove(F.split(normal, r"[^\p{L}\p{N}]+"), "")
+
+
+def _pairs(words: Column) -> Column:
+    later = F.slice(words, 2, F.size(words))
+    return F.transform(later, lambda word, at: F.concat(F.get(words, at), F.lit(" "), word))
+
+
+def _bigrams(text: Column) -> Column:
+    """Each two consecutive words of the normalized text, in order."""
+    return _let(_words(text), _pairs)
+
+
+def _pieces(text: Column) -> Column:
+    """Each piece's ``text``, its ``inner`` bigrams, and those ``joined`` to the piece before."""
+    texts = F.regexp_extract_all(text, F.lit(_PIECE), 0)
+    split = F.transform(texts, lambda one: F.struct(one.alias("text"), _words(one).alias("words")))
+
+    def linked(pieces: Column) -> Column:
+        def link(piece: Column, at: Column) -> Column:
+            before = F.coalesce(F.slice(F.get(pieces, at - 1)["words"], -1, 1), F.array())
+            return F.struct(
+                piece["text"].alias("text"),
+                _pairs(piece["words"]).alias("inner"),
+                _let(F.concat(before, piece["words"]), _pairs).alias("joined"),
+            )
+
+        return F.transform(pieces, link)
+
+    return _let(F.filter(split, lambda piece: F.size(piece["words"]) > 0), linked)
+
+
+def _runs(
+    pieces: Column,
+    limit: Column,
+    has_marker: Callable[[Column], Column],
+    may_match: Callable[[Column], Column],
+) -> Column:
+    """The runs of pieces ``first`` to ``last`` that may match: ``passage`` and ``own`` bigrams.
+
+    A run grows until it has more than ``limit`` bigrams, or until its first piece adds none to the
+    rest. From there on it would only repeat the runs that start at the next piece.
+    """
+
+    def distinct(first: Column, count: Column) -> Column:
+        later = F.flatten(F.slice(pieces, first + 2, count - 1)["joined"])
+        return F.array_union(F.get(pieces, first)["inner"], later)
+
+    def starting_at(piece: Column, first: Column) -> Column:
+        left = F.size(pieces) - first
+
+        def far_enough(count: Column) -> Column:
+            def is_spent(size: Column) -> Column:
+                return (size > limit) | (size == F.size(distinct(first + 1, count - 1)))
+
+            spent = _let(F.size(distinct(first, count)), is_spent)
+            return F.when(count >= left, left).when(spent, count)
+
+        def extend(state: Column, last: Column) -> Column:
+            def grown(own: Column) -> Column:
+                text = F.array_join(F.slice(pieces, first + 1, last - first + 1)["text"], "")
+                run = F.struct(first, last, F.btrim(text, F.lit(" \t\r\n")), own).cast(_RUN)
+                wanted = (F.size(own) > F.size(state["own"])) & may_match(own)
+                runs = F.when(wanted, F.concat(state["runs"], F.array(run)))
+                return F.struct(own.alias("own"), runs.otherwise(state["runs"]).alias("runs"))
+
+            added = F.when(last == first, piece["inner"]).otherwise(F.get(pieces, last)["joined"])
+            return _let(F.array_union(state["own"], added), grown)
+
+        def within(count: Column) -> Column:
+            lasts = F.when(has_marker(distinct(first, count)), F.sequence(first, first + count - 1))
+            empty = F.struct(F.array(), F.array())
+            empty = empty.cast(f"struct<own array<string>, runs array<{_RUN}>>")
+            return F.aggregate(lasts.otherwise(F.array()), empty, extend)["runs"]
+
+        counts = F.lit([2**power for power in range(1, 31)])
+        unknown = F.lit(None).cast("int")
+        reach = F.aggregate(counts, unknown, lambda found, n: F.coalesce(found, far_enough(n)))
+        return _let(reach, within)
+
+    return F.flatten(F.transform(pieces, starting_at))
+
+
+def _best_readings(matches: DataFrame) -> DataFrame:
+    """Take each text's matches from the best down, unless one that was taken is their rival."""
+
+    def rivals(one: Column, other: Column) -> Column:
+        overlap = (one["first"] <= other["last"]) & (other["first"] <= one["last"])
+        alike = (2 * one["shared"] > other["shared"]) & (2 * other["shared"] > one["shared"])
+        contradict = alike & (one["license"] != other["license"])
+        return overlap & ((one["template"] == other["template"]) | contradict)
 
-    def pairs(words: Column) -> Column:
-        later = F.slice(words, 2, F.size(words))
-        return F.transform(later, lambda word, at: F.concat(F.get(words, at), F.lit(" "), word))
+    def take(taken: Column, match: Column) -> Column:
+        beaten = F.exists(taken, lambda better: rivals(better, match))
+        return F.when(beaten, taken).otherwise(F.concat(taken, F.array(match)))
 
-    # As a lambda's argument, the words are computed once however often they are used.
-    return F.transform(F.array(words), pairs)[0]
+    order = ["rank", F.expr("-shared AS by_shared"), F.expr("last - first AS by_length")]
+    match = F.struct(*order, "license", "first", "last", "template", "passage", "dice", "shared")
+    ranked = F.sort_array(F.collect_list(match)).alias("ranked")
+    taken = F.aggregate("ranked", F.slice("ranked", 1, 0), take)
+    texts = matches.groupBy("doc_id", "text_hash").agg(ranked)
+    return texts.select("doc_id", "text_hash", F.inline(taken))
 
 
 def _size_band(size: Column) -> Column:
@@ -126,6 +241,7 @@ def _template_table(
         .toDF("license", "wording")
         .select("license", F.array_distinct(_bigrams(F.col("wording"))).alias("bigrams"))
         .where("size(bigrams) > 0")
+        .withColumn("template", F.xxhash64("bigrams"))
         .withColumn("fewest", F.ceil(F.size("bigrams") * ratio - _ROUNDING).cast("int"))
         .withColumn("most", F.floor(F.size("bigrams") / ratio + _ROUNDING))
         .withColumn("markers", F.slice(longest_first, 1, F.expr("size(bigrams) - fewest + 1")))

@@ -41,6 +41,22 @@ def test_texts_headers_and_notices_are_named(spark):
     assert_same_rows([(row.doc_id, row.license, str(row.licenses)) for row in found], expected)
 
 
+def test_licences_of_several_lines_are_found_inside_long_prose(spark):
+    names = ("BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "LGPL-3.0", "MIT")
+    header = "\n".join(f" * {line}" for line in full_text("BSD-3-Clause").split("\n"))
+    wrapped = "This work is licensed under a\nCreative Commons Attribution-ShareAlike\n4.0 "
+    cases = [
+        *((full_text(name), [name]) for name in names),
+        (f"All rights reserved.\n{header}", ["BSD-3-Clause", "LicenseRef-All-Rights-Reserved"]),
+        (f"{wrapped}International License.", ["CC-BY-SA-4.0"]),
+        (f"{full_text('BSD-2-Clause')}\n{full_text('ISC')}", ["BSD-2-Clause", "ISC"]),
+        ("All rights\nreserved.\n" * 2000, ["LicenseRef-All-Rights-Reserved"]),
+    ]
+    rows = [(n, f"{prose(n, 400)}\n{text}\n{prose(99, 400)}") for n, (text, _) in enumerate(cases)]
+    found = sorted(map(tuple, scan_licenses(documents(spark, rows)).collect()))
+    assert found == [(n, names[0], 1.0, names) for n, (_, names) in enumerate(cases)]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_pruning_loses_no_match(spark_at_scale, threshold):
     def one_sentence(seed: int, count: int) -> str:
