@@ -17,13 +17,15 @@ from shelftally.llm.quality.statistics import STATISTICS, text_statistics
 
 # The coordinates of a document, each with the least spread that prose is allowed in it. Logarithms
 # and roots even out the variance of ratios. Length is left out: a long text is not a bad one.
+# One repeated header is a large share of a short text, so the shares of repeats are taken as if
+# each text had ten more lines of ten words, none of them repeated.
 FEATURES = {
     "ln(greatest(word_chars, 1) / n_words)": 0.06,
     "sqrt(n_symbols / greatest(word_chars, 1))": 0.03,
     "sqrt(n_digits / greatest(word_chars, 1))": 0.08,
     "sqrt(n_capitals / greatest(word_chars, 1))": 0.05,
-    "sqrt(n_dup_lines / n_lines)": 0.2,
-    "sqrt(n_repeat_words / n_words)": 0.2,
+    "sqrt(n_dup_lines / (n_lines + 10))": 0.12,
+    "sqrt(n_repeat_words / (n_words + 100))": 0.12,
 }
 
 

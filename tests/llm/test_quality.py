@@ -79,3 +79,14 @@ def test_documents_are_judged_among_their_peers(spark):
     kept = drop_low_quality(docs, QualityRules(min_peers=20))
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text", "lang", "source"), clean)
+
+
+def test_repeats_reject_a_long_text_but_one_header_does_not_reject_a_short_one(spark):
+    clean = [(n, prose(n, 60 + 5 * n)) for n in range(100)]
+    clean.append((100, f"{prose(100, 12)}\n{prose(101, 50)}\n{prose(100, 12)}"))
+    # Made-up junk: menu lines among prose, and a long stretch that is said twice.
+    menus = "\nhome\nnews\nhelp\n".join(prose(n, 30).replace("\n", " ") for n in range(40))
+    twice = f"{prose(201, 950)} {prose(202, 2100)} {prose(201, 950)}".replace("\n", " ")
+    judged = judge_quality(documents(spark, [*clean, (200, menus), (201, twice)]))
+    rejected = judged.where("NOT kept").select("doc_id", "base_failed")
+    assert_same_rows(rejected, [(200, False), (201, False)])
