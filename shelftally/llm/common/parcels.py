@@ -18,7 +18,7 @@ PARCEL = "address bigint, sender bigint, payload binary"
 RECORDS_PER_TASK = 1_000_000
 _FEWEST_COMPRESSED = 64
 _RAW, _COMPRESSED = b"r", b"z"
-_SQL_TYPES = {"int32": "int", "int64": "bigint"}
+_SQL_TYPES = {"bool": "boolean", "int32": "int", "int64": "bigint"}
 
 
 def task_count(amount: int, per_task: int = RECORDS_PER_TASK) -> int:
@@ -98,7 +98,7 @@ def recurring(
 ) -> DataFrame:
     """Of about ``expected`` records that ``find`` makes of ``rows``, those whose ``key`` repeats.
 
-    ``dtype`` has a hash ``key``, an ``id``, other signed integers, and a boolean ``recurs`` for
+    ``dtype`` has a hash ``key``, an ``id``, other signed integers or flags, and ``recurs`` for
     the records that are wanted in any case. Records meet at their key's address. But a key that
     already repeats in its task needs only one witness there, and its other records are spread by
     their ``id`` and place; so no key is hot.

@@ -61,7 +61,7 @@ def covered(
     return turns[::2] >> 32, turns[::2] & _LOW_HALF, turns[1::2] & _LOW_HALF
 
 
-def aligned(own: np.ndarray, other: np.ndarray, shift: int, width: int) -> np.ndarray:
+def aligned(own: np.ndarray, other: np.ndarray, shift: int | np.ndarray, width: int) -> np.ndarray:
     """For each own token, the equal token of ``other`` nearest to ``shift`` further on, or -1.
 
     No token of ``other`` is used twice by the tokens of one passage.

@@ -1,11 +1,13 @@
 """An exhaustive search for similar passages among excerpts that many documents have a share in.
 
 Joining all holders of a frequent phrase with each other would take the square of their number.
-Three rules, none of which loses a repeat, avoid that:
+Four rules, none of which loses a repeat, avoid that:
 
 * A passage that needs ``n`` of its ``t`` shingles in a partner shares one of any ``t - n + 1`` with
   it. The rarest are its *probes*, and their occurrences in earlier documents its *witnesses*.
 * A passage is not searched for if all that it could lose is removed already.
+* Periodic text repeats a shingle at every turn. Neighbouring occurrences travel as one probe or one
+  witness, and all their alignments are tried where the two meet.
 * Witnesses are tried in growing portions, until one confirms the passage or none is left.
 
 A probe's passages and witnesses meet in tiles, so that a frequent probe makes no large row.
@@ -22,10 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelftally.llm.common.arrays import bounds_of, columns, owners, records, run_bounds
-from shelftally.llm.common.documents import ROW_KEY, total
+from shelftally.llm.common.arrays import bounds_of, columns, mix, owners, records, run_bounds
+from shelftally.llm.common.documents import ROW_KEY, broadcast_if_small, total
 from shelftally.llm.common.parcels import recurring
-from shelftally.llm.common.text import Texts, shingle_hashes, text_blocks, window_starts
+from shelftally.llm.common.text import Spans, Texts, shingle_hashes, text_blocks, window_starts
 from shelftally.llm.common.workspace import Workspace
 from shelftally.llm.dedup.compact_windows import aligned, covered, similar_passages
 from shelftally.operators.joins import join_on
@@ -43,11 +45,15 @@ _SHINGLE = np.dtype(
         ("text_hash", "<i8"),
         ("first", "<i8"),
         ("place", "<i4"),
+        ("asks", "?"),
+        ("is_witness", "?"),
         ("recurs", "?"),
     ]
 )
 _STARTS = pa.list_(pa.int64())
-_PROBE = pa.struct({**dict.fromkeys(["key", "place", "holders"], pa.int64()), "starts": _STARTS})
+_PROBE = pa.struct(
+    {"key": pa.int64(), "witness_count": pa.int64(), "places": _STARTS, "starts": _STARTS}
+)
 # The text of some neighbouring passages, the starts of those still ``open``, and their probes.
 _QUESTION = pa.schema(
     dict.fromkeys([*_PIECE, "offset"], pa.int64())
@@ -71,11 +77,17 @@ def further_repeats(
     ``fetch`` gives the excerpts for a table of row keys and words ``first`` to ``last``.
     """
     expected = total(excerpts, F.expr("last - first"))
+    excerpts = excerpts.join(broadcast_if_small(removed), ROW_KEY, "left")
     shingles = work.store(recurring(excerpts, partial(_shingles, rules), _SHINGLE, expected))
-    counts = shingles.groupBy("key").agg(F.min("id").alias("oldest"), F.count("*").alias("holders"))
-    known = join_on(shingles, counts, ["key"]).where("oldest < id").groupBy(*_PIECE)
-    known = known.agg(F.collect_list(F.struct("place", "holders")).alias("known"))
-    asking = excerpts.join(known, _PIECE).join(removed, ROW_KEY, "left")
+    counts = shingles.groupBy("key").agg(
+        F.min("id").alias("oldest"),
+        F.max(F.when(F.col("asks"), F.col("id"))).alias("latest"),
+        F.count("*").alias("holders"),
+        F.count_if("is_witness").alias("witness_count"),
+    )
+    known = join_on(shingles.where("asks"), counts.where("oldest < latest"), ["key"])
+    listed = F.collect_list(F.struct("place", "holders", "witness_count")).alias("known")
+    asking = excerpts.join(known.where("oldest < id").groupBy(*_PIECE).agg(listed), _PIECE)
     asking = asking.mapInArrow(partial(_questions, rules), from_arrow_schema(_QUESTION))
     questions = work.store(asking)
     witnesses = work.store(_witnesses(questions, shingles, fetch, rules, work))
@@ -96,17 +108,43 @@ def further_repeats(
 
 
 def _shingles(rules: "PassageRules", batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Every shingle. The first of its kind in each passage length of a text ``is_witness``."""
     for block in text_blocks(batches, _BLOCK_BYTES):
         texts = Texts.of(block["text"]).lower()
         words = texts.runs()
         starts, bounds = window_starts(words.bounds, rules.shingle_words)
         rows = owners(np.diff(bounds))
-        yield records(
+        keys = shingle_hashes(texts.hashes(words), rules.shingle_words)[starts]
+        found = records(
             _SHINGLE,
-            key=shingle_hashes(texts.hashes(words), rules.shingle_words)[starts].view(np.int64),
+            key=keys.view(np.int64),
             place=starts - words.bounds[rows],
+            asks=_in_remaining_passage(block, texts, words, rules)[starts],
             **{name: values[rows] for name, values in zip(_PIECE, columns(block, *_PIECE))},
         )
+        stretches = rows << 32 | (found["first"] + found["place"]) // rules.words
+        found["is_witness"][np.unique(keys + mix(stretches), return_index=True)[1]] = True
+        yield found
+
+
+def _in_remaining_passage(
+    block: pa.RecordBatch, texts: Texts, words: Spans, rules: "PassageRules"
+) -> np.ndarray:
+    """Whether the shingle at each word is in a passage that no removed span holds whole."""
+    rows = owners(block["spans"].value_lengths().fill_null(0).to_numpy())
+    lowest, highest = texts.bounds[rows], texts.bounds[rows + 1]
+    origins = lowest - block["offset"].to_numpy()[rows]
+    gone_from, gone_to = (
+        np.append(-1, np.clip(origins + edge.to_numpy(), lowest, highest))
+        for edge in block["spans"].flatten().flatten()
+    )
+    starts, _ = window_starts(words.bounds, rules.words)
+    reached = gone_to[np.searchsorted(gone_from, words.starts[starts], "right") - 1]
+    starts = starts[reached < words.ends[starts + rules.words - 1]]
+    turns = np.zeros(len(words.starts) + 1, np.int32)
+    turns[starts] += 1
+    turns[starts + rules.tokens] -= 1
+    return np.cumsum(turns) > 0
 
 
 def _tokens(column: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -134,9 +172,9 @@ def _questions(
         questions, rows = [], block.drop_columns(["known"]).to_pylist()
         shingled = _tokens(block["text"], rules.shingle_words)
         for row, known, (tokens, begins, ends) in zip(rows, block["known"], shingled):
-            places, counts = (part.to_numpy() for part in known.values.flatten())
-            holders = np.zeros(len(tokens), np.int64)
-            holders[places] = counts
+            places, *counts = (part.to_numpy() for part in known.values.flatten())
+            holders, witness_counts = np.zeros((2, len(tokens)), np.int64)
+            holders[places], witness_counts[places] = counts
             seen = bounds_of(holders > 0)
             starts = np.flatnonzero(seen[width:] - seen[:-width] >= needed)
             first, last = _outermost(holders > 0, starts, width)
@@ -149,14 +187,15 @@ def _questions(
                 inside = near[:, None] + np.arange(width)
                 rarest = np.lexsort((tokens[inside], holders[inside]))[:, : width - needed + 1]
                 chosen = near[:, None] + rarest
+                probed = np.unique(chosen[holders[chosen] > 0])
                 probes = [
                     {
                         "key": tokens.view(np.int64)[place],
-                        "place": place - origin,
-                        "holders": holders[place],
-                        "starts": near[(chosen == place).any(axis=1)] - origin,
+                        "witness_count": witness_counts[place],
+                        "places": probed[tokens[probed] == tokens[place]] - origin,
+                        "starts": near[(tokens[chosen] == tokens[place]).any(axis=1)] - origin,
                     }
-                    for place in np.unique(chosen[holders[chosen] > 0])
+                    for place in probed[np.unique(tokens[probed], return_index=True)[1]]
                 ]
                 questions.append(
                     {
@@ -179,9 +218,10 @@ def _witnesses(
     rules: "PassageRules",
     work: Workspace,
 ) -> DataFrame:
-    """Each occurrence of a probe, with the text around it and a ``rank`` below their number."""
-    asked = questions.select("id", F.inline("probes")).groupBy("key", "holders")
-    held = join_on(shingles, asked.agg(F.max("id").alias("latest")), ["key"]).where("id < latest")
+    """Each witness of a probe, with the text around it and a ``rank`` below their number."""
+    asked = questions.select("id", F.inline("probes")).groupBy("key", "witness_count")
+    asked = asked.agg(F.max("id").alias("latest"))
+    held = join_on(shingles.where("is_witness"), asked, ["key"]).where("id < latest")
     reach = rules.words + rules.drift
     # Neighbouring shingles ask for the same range.
     step = f"(first + place) DIV {rules.words} * {rules.words}"
@@ -192,7 +232,7 @@ def _witnesses(
             "first + place AS word",
             f"greatest({step} - {reach}, 0) AS first",
             f"{step} + {rules.words + reach} AS last",
-            "pmod(xxhash64(id, text_hash, first + place), holders) AS rank",
+            "pmod(xxhash64(id, text_hash, first + place), witness_count) AS rank",
         )
     )
     return held.join(fetch(held), [*_PIECE, "last"]).selectExpr(
@@ -202,9 +242,10 @@ def _witnesses(
 
 def _tiles(questions: DataFrame, witnesses: DataFrame) -> DataFrame:
     """Lists of ``questions`` and ``witnesses``, in which all with the same probe meet."""
-    asked = F.struct(*_PIECE, "offset", "text", "open", "place")
-    salt = F.pmod(F.xxhash64(*_PIECE), F.ceil(F.col("holders") / _TILE_SIDE))
+    asked = F.struct(*_PIECE, "offset", "text", "open", "places")
+    salt = F.pmod(F.xxhash64(*_PIECE), F.ceil(F.col("count") / _TILE_SIDE))
     probes = questions.select(*_PIECE, "offset", "text", "open", F.inline("probes"))
+    probes = join_on(probes, probes.groupBy("key").count(), ["key"])
     probes = probes.groupBy("key", salt.alias("salt")).agg(F.collect_list(asked).alias("questions"))
     called = F.sort_array(F.collect_set(F.struct("other_id", "other_place", "other_text")))
     bundles = witnesses.groupBy("key", F.expr(f"rank DIV {_TILE_SIDE}").alias("bundle"))
@@ -246,11 +287,14 @@ def _compare(questions: pa.Array, witnesses: pa.Array, rules: "PassageRules") ->
         possible = common >= rules.least_shared
         while possible.any():
             at = possible.any(axis=0).argmax()
-            partners = aligned(own, others[at], places[at] - row["place"], width)
-            similar = possible[:, at] & similar_passages(partners, width, rules.threshold)[starts]
+            stretch = others[at][places[at] : places[at] + rules.words]
+            occurrences = places[at] + np.flatnonzero(stretch == stretch[0])
+            shifts = np.unique(np.subtract.outer(occurrences, row["places"]))
+            tried = np.flatnonzero(possible[:, at])
+            passages, first, last = _matches(own, others[at], shifts, starts[tried], rules)
+            similar = tried[np.unique(passages)]
             possible[:, at] = possible[similar] = False
-            if similar.any():
-                first, last = _outermost(partners >= 0, starts[similar], width)
+            if len(similar):
                 ones = np.ones(len(first), np.int64)
                 _, *ranges = covered(ones, begins[first], ends[last], ones, 1)
                 keys = {name: row[name] for name in _PIECE} | {"other_id": ids[at]}
@@ -258,10 +302,26 @@ def _compare(questions: pa.Array, witnesses: pa.Array, rules: "PassageRules") ->
                     yield {**keys, "start": start, "end": end, "confirmed": starts[similar]}
 
 
+def _matches(
+    own: np.ndarray, other: np.ndarray, shifts: np.ndarray, at: np.ndarray, rules: "PassageRules"
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Under each shift, which passages ``at`` are similar, and their outermost shared tokens."""
+    width = rules.tokens
+    # One copy of the tokens for each shift, with a passage of blanks between one and the next.
+    length = len(own) + width
+    origins = length * np.arange(len(shifts))
+    copies = np.tile(np.append(own, np.zeros(width, own.dtype)), len(shifts))
+    partners = aligned(copies, other, np.repeat(shifts - origins, length), width)
+    starts = origins[:, None] + at
+    similar = similar_passages(partners, width, rules.threshold)[starts]
+    first, last = _outermost(partners >= 0, starts[similar], width)
+    return np.nonzero(similar)[1], first % length, last % length
+
+
 def _still_open(questions: DataFrame, answers: DataFrame, tried: int) -> DataFrame:
     """The questions with unconfirmed passages whose probes have more than ``tried`` witnesses."""
     settled = answers.groupBy(*_PIECE).agg(F.flatten(F.collect_set("confirmed")).alias("settled"))
-    untried = f"filter(probes, p -> p.holders > {tried} AND arrays_overlap(p.starts, open))"
+    untried = f"filter(probes, p -> p.witness_count > {tried} AND arrays_overlap(p.starts, open))"
     return (
         questions.join(settled, _PIECE, "left")
         .withColumn("open", F.array_except("open", F.coalesce("settled", F.array())))

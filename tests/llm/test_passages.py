@@ -1,3 +1,4 @@
+from shelftally.llm.dedup import witnesses
 from shelftally.llm.dedup.passages import remove_repeated_passages
 from tests.llm.corpus import by_id, documents, edited, odd_rows, prose, words_of
 from tests.support.compare import assert_same_rows
@@ -101,3 +102,20 @@ def test_rows_of_one_id_are_one_document_and_null_ids_come_last(spark):
     rows = [(None, text), (5, text), (5, text), (5, f"{text} more"), (9, text), (9, text)]
     cleaned = remove_repeated_passages(documents(spark, rows)).select("doc_id", "text")
     assert_same_rows(cleaned, [(n, text if n == 5 else "") for n, text in rows])
+
+
+def test_runs_of_one_word_are_compared_by_the_run_and_not_by_the_word(spark, monkeypatch):
+    pairs, make_tiles = [], witnesses._tiles
+
+    def counted_tiles(*sides):
+        tiles = make_tiles(*sides)
+        pairs.append(tiles.selectExpr("sum(size(questions) * size(witnesses))").first()[0] or 0)
+        return tiles
+
+    monkeypatch.setattr(witnesses, "_tiles", counted_tiles)
+    # Made up for the test: junk in which a word that all documents share is followed by their own.
+    runs = [["again"] * 44 + [f"own{n}"] * 3 + ["more"] * 44 for n in range(12)]
+    rows = [(n, between(n, words)) for n, words in enumerate([*runs, ["again"] * 60] * 2)]
+    result = by_id(remove_repeated_passages(documents(spark, rows)))
+    assert_between_bounds(rows, result)
+    assert 0 < sum(pairs) <= 4 * len(rows) ** 2
