@@ -5,6 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftally.session import tasks_for
+
+
+def in_even_tasks(stored: DataFrame, keys: Sequence[str], copies: int = 1) -> DataFrame:
+    """Deal rows by ``keys`` to as many tasks as ``copies`` of each row call for.
+
+    This is for groups so small that reducing them first would fill memory and save nothing. Any
+    later grouping that includes the keys needs no shuffle.
+    """
+    return stored.repartition(tasks_for(stored.sparkSession, copies * stored.count()), *keys)
+
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: str = "row_id") -> DataFrame:
     """The first row of each key without nulls. ``order`` must be unique within a key."""

@@ -15,6 +15,7 @@ BROADCAST_LIMIT_SETTING = "spark.shelftally.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 BYTES_PER_FIELD = 16
 HOT_KEY_SAMPLE = 0.02
+SALT = "_salt"
 
 
 def join_on(
@@ -65,7 +66,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return frame.selectExpr(f"zeroifnull(sum({' + '.join(sizes)}))").collect()[0][0] <= limit
 
 
-def _hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(frame: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
     """The keys with more than one task's share of the rows: fewer keys than there are tasks.
 
     The sample only decides how the work is spread. Every row is joined, hot or not.
@@ -73,7 +74,7 @@ def _hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     hashes = frame.select(F.xxhash64(*keys).alias("_key_hash"))
     counts = hashes.sample(HOT_KEY_SAMPLE, seed=0).groupBy("_key_hash").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    salts = F.ceil(share * shuffle_partitions(frame.sparkSession))
+    salts = F.ceil(share * (tasks or shuffle_partitions(frame.sparkSession)))
     return materialize(counts.select("_key_hash", salts.alias("_salts")).where("_salts > 1"))
 
 
@@ -84,15 +85,14 @@ def _with_salt_count(frame: DataFrame, keys: Sequence[str], hot: DataFrame) -> D
 
 
 def _salted(
-    facts: DataFrame, rows: DataFrame, keys: Sequence[str], spread_by: str
+    facts: DataFrame, rows: DataFrame, keys: Sequence[str], hot: DataFrame, *spread_by: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal each hot key's facts to several values of ``_salt``, and repeat its rows for each."""
-    hot = _hot_keys(facts, keys)
-    salt = F.pmod(F.xxhash64(spread_by), F.col("_salts"))
+    salt = F.pmod(F.xxhash64(*spread_by), F.col("_salts"))
     every_salt = F.explode(F.expr("sequence(0, _salts - 1)"))
     return (
-        _with_salt_count(facts, keys, hot).withColumn("_salt", salt).drop("_salts"),
-        _with_salt_count(rows, keys, hot).withColumn("_salt", every_salt).drop("_salts"),
+        _with_salt_count(facts, keys, hot).withColumn(SALT, salt).drop("_salts"),
+        _with_salt_count(rows, keys, hot).withColumn(SALT, every_salt).drop("_salts"),
     )
 
 
@@ -146,8 +146,25 @@ class Dimension:
         rows, keys = self.rows, self.keys
         if self.row_id and how in ("inner", "left"):
             (facts, rows), keys = self._in_parts(facts), [*keys, "_part"]
-        facts, rows = _salted(facts, rows, keys, spread_by)
-        return join_on(facts, rows, [*keys, "_salt"], how, self.match_nulls).drop("_salt", "_part")
+        facts, rows = _salted(facts, rows, keys, _hot_keys(facts, keys), spread_by)
+        return join_on(facts, rows, [*keys, SALT], how, self.match_nulls).drop(SALT, "_part")
+
+    def attach_in_tasks(
+        self, facts: DataFrame, tasks: int, spread_by: Sequence[str], skewed_like: DataFrame
+    ) -> DataFrame:
+        """An inner join whose one shuffle also serves any grouping by the keys and :data:`SALT`.
+
+        The facts of a key that agree in ``spread_by`` have the same salt. Hot keys are looked for
+        in ``skewed_like``, a table with the keys of the facts that is cheaper to read.
+        """
+        keys = [*self.keys, SALT]
+        if self.small:
+            salted = facts.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(tasks)))
+            return self.attach(salted.repartition(tasks, *keys))
+        hot = _hot_keys(skewed_like, self.keys, tasks)
+        sides = _salted(facts, self.rows, self.keys, hot, *spread_by)
+        facts, rows = (side.repartition(tasks, *keys) for side in sides)
+        return join_on(facts, rows.hint("shuffle_hash"), keys, "inner", self.match_nulls)
 
     def unmatched(self, facts: DataFrame) -> DataFrame:
         """The table's rows that no fact refers to; only the facts' distinct keys are shuffled."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelftally.functions.money import total_units
 from shelftally.functions.months import in_rolling_windows, year_and_month
+from shelftally.operators.grouping import in_even_tasks
 from shelftally.plans.kpis.programme import Programme, in_segment, month_grid
 from shelftally.rules import STANDARD_RULES, Rules
 from shelftally.sources.tables import Source
@@ -19,14 +20,14 @@ def weighted_item_counts(programme: Programme, facts: DataFrame, *by: str) -> Da
     month = [*by, "bu", "period"]
     return (
         facts.where(in_segment(rules.weighted_segment) & F.col("focus_item").isNotNull())
+        .transform(in_even_tasks, [*month, rules.weighted_unit])
         .groupBy(*month, rules.weighted_unit, "focus_item")
         .agg(total_units().alias("units"))
         .where(F.col("units") >= rules.min_units)
+        .groupBy(*month, rules.weighted_unit)
+        .count()
         .groupBy(*month)
-        .agg(
-            F.count("*").alias("activated_items"),
-            F.count_distinct(rules.weighted_unit).alias("chain_count"),
-        )
+        .agg(F.sum("count").alias("activated_items"), F.count("*").alias("chain_count"))
     )
 
 
@@ -36,15 +37,15 @@ def numeric_category_counts(programme: Programme, facts: DataFrame, *by: str) ->
     window = [*by, "bu", "period"]
     return (
         facts.where(in_segment(rules.numeric_segment) & F.col("numeric_category").isNotNull())
+        .transform(in_even_tasks, [*by, "cnpj", "bu"], rules.numeric_months)
         .transform(in_rolling_windows, rules.numeric_months)
         .groupBy(*window, "cnpj", *NUMERIC_DETAIL)
         .agg(total_units().alias("units"))
         .where(F.col("units") >= rules.min_units)
+        .groupBy(*window, "cnpj")
+        .agg(F.count_distinct("numeric_category").alias("count"))
         .groupBy(*window)
-        .agg(
-            F.count_distinct("cnpj", "numeric_category").alias("activated_categories"),
-            F.count_distinct("cnpj").alias("store_count"),
-        )
+        .agg(F.sum("count").alias("activated_categories"), F.count("*").alias("store_count"))
     )
 
 

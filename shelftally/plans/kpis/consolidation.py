@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelftally.functions.money import per_value_type, value_totals
 from shelftally.functions.months import in_rolling_windows, latest_period, year_and_month
+from shelftally.operators.grouping import in_even_tasks
 from shelftally.plans.kpis.programme import (
     STORE_COLUMNS,
     Programme,
@@ -44,6 +45,7 @@ def numeric_store_windows(programme: Programme, facts: DataFrame, *by: str) -> D
     rules = programme.rules
     windows = (
         facts.where(in_segment(rules.numeric_segment))
+        .transform(in_even_tasks, [*by, "cnpj", "bu"], rules.numeric_months)
         .transform(in_rolling_windows, rules.numeric_months)
         .groupBy(*by, "cnpj", "bu", "period")
         .agg(*value_totals(), *value_totals("_mes", where=F.col("in_closing_month")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelftally.functions.money import VALUE_TYPES, per_value_type, value_totals
 from shelftally.functions.months import year_and_month
+from shelftally.operators.grouping import in_even_tasks
 from shelftally.plans.kpis.consolidation import numeric_store_windows
 from shelftally.plans.kpis.programme import Programme, activates, in_segment, month_grid
 from shelftally.rules import STANDARD_RULES, Rules
@@ -18,9 +19,11 @@ _CELL = ["bu", "period", "tipo_vlr"]
 def weighted_buyer_counts(programme: Programme, facts: DataFrame, *by: str) -> DataFrame:
     """``buying_chains`` and ``activated_chains`` in the months that have weighted sales."""
     rules = programme.rules
+    chain_month = [*by, rules.weighted_unit, "bu", "period"]
     chains = (
         facts.where(in_segment(rules.weighted_segment))
-        .groupBy(*by, rules.weighted_unit, "bu", "period")
+        .transform(in_even_tasks, chain_month)
+        .groupBy(*chain_month)
         .agg(*value_totals())
     )
     return (

@@ -14,7 +14,7 @@ from shelftally.functions.money import (
     value_totals,
 )
 from shelftally.functions.months import year_and_month
-from shelftally.operators.joins import join_on
+from shelftally.operators.joins import SALT
 from shelftally.operators.unions import stack
 from shelftally.plans.kpis import assortment, coverage
 from shelftally.plans.kpis.programme import Programme, in_segment, month_grid
@@ -58,13 +58,16 @@ def kpi_facts(
     programme: Programme,
     by: Sequence[str] = (),
     where: Column | None = None,
-    every_store: bool = False,
+    memberships: Sequence[Column] = (),
 ) -> DataFrame:
     """One pass over the sales, stored as the totals from which every KPI follows.
 
     They are partitioned by ``grain``, so that each KPI reads only its own: values per store and
     month for either coverage, and units per store, month and item for either assortment. Other
-    segments count for revenue only and lose their stores, unless ``every_store`` is needed.
+    segments count for revenue only.
+
+    A line may count in several groups. Each of its ``memberships`` is then a struct of the columns
+    ``by``, or null. Lines are repeated for them only after the shuffle.
     """
     rules = programme.rules
     weighted, numeric = in_segment(rules.weighted_segment), in_segment(rules.numeric_segment)
@@ -72,19 +75,21 @@ def kpi_facts(
     units = F.when(weighted & F.col("focus_item").isNotNull(), _FOCUS_UNITS).when(
         numeric & F.col("numeric_category").isNotNull(), _LISTED_UNITS
     )
-    stores = ("cnpj", "chain_id", "tipo")
     kept_where = {
-        **dict.fromkeys(stores, "true" if every_store else f"grain != '{_OTHER_VALUES}'"),
         **dict.fromkeys(assortment.WEIGHTED_DETAIL, f"grain = '{_FOCUS_UNITS}'"),
         **dict.fromkeys(assortment.NUMERIC_DETAIL, f"grain = '{_LISTED_UNITS}'"),
     }
     keys = [F.expr(f"IF({kept}, {name}, NULL) AS {name}") for name, kept in kept_where.items()]
+    lines = programme.dealt_lines(*kept_where, where=where, copies=len(memberships) or 1)
+    if memberships:
+        lines = lines.withColumn("_group", F.explode(F.array(*memberships))).dropna(subset="_group")
+        lines = lines.withColumns({name: F.col("_group")[name] for name in by})
     return stage(
-        programme.facts(*by, *assortment.WEIGHTED_DETAIL, *assortment.NUMERIC_DETAIL, where=where)
-        .withColumn("grain", F.explode(F.array(values.otherwise(_OTHER_VALUES), units)))
+        lines.withColumn("grain", F.explode(F.array(values.otherwise(_OTHER_VALUES), units)))
         .where("grain IS NOT NULL")
-        .groupBy("grain", *programme.scope, *by, "classificacao_pdv", "bu", "period", *keys)
-        .agg(*value_totals(), total_units().alias("quantidade")),
+        .groupBy("grain", *dict.fromkeys([*by, *programme.store_month]), *keys)
+        .agg(*value_totals(), total_units().alias("quantidade"))
+        .drop(SALT),
         partition_by=["grain"],
     )
 
@@ -125,17 +130,26 @@ def kpi_table(
     monthly_kpi = {kpi: REVENUE if kpi == REVENUE_YTD else kpi for kpi in kpis}
     needed = dict.fromkeys(monthly_kpi.values())
     actuals = {kpi: _monthly_actuals(kpi, programme, facts, by) for kpi in needed}
-    series = ", ".join(
-        f"struct('{kpi}' AS kpi, '{monthly_kpi[kpi]}' AS monthly_kpi, '{value_type}' AS tipo_vlr)"
-        for kpi in kpis
-        for value_type in KPI_VALUE_TYPES[kpi]
-    )
-    cells = grid.selectExpr("*", f"inline(array({series}))")
-    keys = [*by, "monthly_kpi", "bu", "period", "tipo_vlr"]
-    running = year_to_date(F.col("actual"), *by, "kpi", "bu", "tipo_vlr")
-    actual = F.when(F.col("kpi") == REVENUE_YTD, running).otherwise(or_zero("actual"))
-    return join_on(cells, stack(actuals, "monthly_kpi"), keys, "left").select(
-        *by, "kpi", "bu", *year_and_month(), "tipo_vlr", actual.alias("realizado")
+    month = [*by, "bu", "period"]
+    reported = grid.select(*month, F.lit(True).alias("reported"))
+    rows = stack(actuals, "monthly_kpi").unionByName(reported, allowMissingColumns=True)
+    # A month is shuffled as one row, with a column for each KPI and value type.
+    columns, results, cells = [], {}, []
+    for kpi, monthly in monthly_kpi.items():
+        for value_type in KPI_VALUE_TYPES[kpi]:
+            name = f"actual_{len(columns)}"
+            is_own = f"monthly_kpi = '{monthly}' AND tipo_vlr = '{value_type}'"
+            columns.append(F.expr(f"max(IF({is_own}, actual, NULL)) AS {name}"))
+            runs_on = kpi == REVENUE_YTD
+            results[name] = year_to_date(F.col(name), *by, "bu") if runs_on else or_zero(name)
+            cells.append(f"struct('{kpi}' AS kpi, '{value_type}' AS tipo_vlr, {name} AS realizado)")
+    return (
+        rows.groupBy(*month)
+        .agg(F.bool_or("reported").alias("reported"), *columns)
+        .where("reported")
+        .withColumns(results)
+        .selectExpr(*month, f"inline(array({', '.join(cells)}))")
+        .select(*by, "kpi", "bu", *year_and_month(), "tipo_vlr", "realizado")
     )
 
 

@@ -24,10 +24,10 @@ from shelftally.functions.money import (
 )
 from shelftally.functions.months import period, year_and_month
 from shelftally.operators.grouping import first_per_key
-from shelftally.operators.joins import Dimension, join_on
+from shelftally.operators.joins import SALT, Dimension, join_on
 from shelftally.plans.reconciliation.products import bu_minimums
 from shelftally.rules import STANDARD_RULES, Rules
-from shelftally.session import in_parallel, materialize
+from shelftally.session import in_parallel, materialize, tasks_for
 from shelftally.sources.schemas import (
     CATALOG,
     CATEGORIES,
@@ -41,6 +41,7 @@ from shelftally.sources.tables import InputTables, Source, TypedTables, dated
 
 COUNTED = "programme"
 STORE_COLUMNS = ("chain_id", "tipo", "classificacao_pdv")
+_MONTH = ("bu", "period")
 
 
 def enrolled(rules: Rules) -> Column:
@@ -156,13 +157,36 @@ class Programme:
             sales = dated(self.sales, self._periods)
         return self._products_with(detail).attach(with_exact_values(sales), spread_by="line_id")
 
+    def dealt_lines(self, *detail: str, where: Column | None = None, copies: int = 1) -> DataFrame:
+        """The :meth:`lines` after one shuffle, which serves all groupings by :attr:`store_month`.
+
+        The tasks grow in number with the sales, and have room for ``copies`` of each line.
+        """
+        lines = self.listed_lines(*detail)
+        if where is not None:
+            lines = lines.where(where)
+        some_months = self._reads_source and self._periods is not None
+        sales = self.tables.dated_sales(self._periods) if some_months else self.sales
+        tasks = tasks_for(self.spark, copies * sales.count())
+        return self.stores.attach_in_tasks(lines, tasks, _MONTH, sales).where(enrolled(self.rules))
+
+    @property
+    def store_month(self) -> tuple[str, ...]:
+        """The columns of :meth:`dealt_lines` that are the same in a store's month in one BU."""
+        return (*self._grain(()), SALT)
+
     def per_store(
         self, detail: Sequence[str], *aggregates: Column, where: Column | None = None
     ) -> DataFrame:
         """Aggregate the programme's lines per store, BU and ``detail``, with the store's columns.
 
-        The registry is joined after aggregating, when no store has many rows left.
+        The registry is joined after aggregating, when no store has many rows left. But the months
+        of a large registry are too many for a reading task to hold, so those lines are dealt first.
         """
+        if "period" in detail and not self.stores.small:
+            keys = dict.fromkeys([*self.scope, "cnpj", "bu", *detail, *self.stores.rows.columns])
+            groups = self.dealt_lines(*detail, where=where).groupBy(*keys, SALT)
+            return groups.agg(*aggregates).drop(SALT)
         lines = self.listed_lines(*detail)
         if where is not None:
             lines = lines.where(where)
@@ -176,13 +200,14 @@ class Programme:
         return totals.select(*self._grain(detail), *VALUE_COLUMNS, "quantidade", "line_count")
 
     def facts(self, *detail: str, where: Column | None = None) -> DataFrame:
-        """The columns of :meth:`totals` at whichever grain is cheapest for summing further.
+        """The lines with the columns of :meth:`totals`, for summing further.
 
-        With a broadcast registry that is the lines themselves, which need no shuffle.
+        With a broadcast registry they need no shuffle.
         """
-        if not self.stores.small:
-            return self.totals(*detail, where=where)
-        lines = self.lines(*detail) if where is None else self.lines(*detail).where(where)
+        if self.stores.small:
+            lines = self.lines(*detail) if where is None else self.lines(*detail).where(where)
+        else:
+            lines = self.dealt_lines(*detail, where=where)
         values = [f"CAST({name} AS {TOTAL}) AS {name}" for name in VALUE_COLUMNS]
         units, count = "CAST(quantidade AS DECIMAL(38, 0)) AS quantidade", "1L AS line_count"
         return lines.selectExpr(*self._grain(detail), *values, units, count)

@@ -45,7 +45,7 @@ def dashboard_tables(programme: Programme, facts: DataFrame | None = None) -> di
 
     They are staged and checked here, so that nothing is published if they disagree on revenue.
     """
-    facts = kpi_facts(programme, every_store=True) if facts is None else facts
+    facts = kpi_facts(programme) if facts is None else facts
     tables = {
         BASE_TABLE: consolidated_base(programme, value_facts(facts)),
         CLASS_TABLE: class_table(programme, facts),

@@ -76,11 +76,11 @@ def kpis_by_sales_force(
     """
     programme = Programme.load(spark, source, rules, needs=DETAIL_INPUTS)
     member = ["level_name", "member_code"]
+    codes = {level: F.col(_column_of(level)).cast("string") for level in levels}
     memberships = [
-        F.struct(F.lit(level).alias("name"), F.col(_column_of(level)).cast("string").alias("code"))
-        for level in levels
+        F.struct(F.lit(level).alias("level_name"), code.alias("member_code"))
+        for level, code in codes.items()
     ]
-    each_level = F.inline(F.array(*memberships)).alias(*member)
-    sales = _sales_with(programme, levels).select("*", each_level)
-    facts = kpi_facts(programme.applied_to(sales), by=member)
+    own_lines = programme.applied_to(_sales_with(programme, levels))
+    facts = kpi_facts(own_lines, by=member, memberships=memberships)
     return kpi_table(programme, facts, by=member).where("realizado != 0")

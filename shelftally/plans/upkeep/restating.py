@@ -56,7 +56,7 @@ def restate_kpis_after_corrections(
         "merged": repaired.withColumns({key: F.col(f"original_{key}") for key in KEY_TABLES}),
         "repaired": repaired,
     }
-    facts = kpi_facts(programme.applied_to(stack(states, "state")), by=["state"], every_store=True)
+    facts = kpi_facts(programme.applied_to(stack(states, "state")), by=["state"])
     tables = dashboard_tables(programme, facts.where("state = 'repaired'"))
     publish_tables({**tables, "unusable_resends": rejected_resends(resends)}, folder)
 

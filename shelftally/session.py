@@ -13,6 +13,9 @@ from shelftally import filesystem
 
 log = logging.getLogger(__name__)
 
+TASK_ROWS_SETTING = "spark.shelftally.rowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -43,6 +46,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks for each to hold its share of ``rows`` in memory, and one for every core."""
+    per_task = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(-(-rows // per_task), spark.sparkContext.defaultParallelism)
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at the same time, so that their Spark jobs share the cluster.
 
