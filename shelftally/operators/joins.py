@@ -16,6 +16,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 BYTES_PER_FIELD = 16
 HOT_KEY_SAMPLE = 0.02
 SALT = "_salt"
+_BITMAP_WORDS = 2**20
 
 
 def join_on(
@@ -46,6 +47,22 @@ def mark_members(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:
     return join_on(rows, marks, members.columns, "left").fillna(0, [name])
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows that may agree with one of ``keys``, and those that cannot.
+
+    Only the first part needs an exact join. The keys, typed like the rows' columns, are hashed into
+    a bitmap of fixed size, so more keys make the first part larger but not the broadcast.
+    """
+    key_hash = F.xxhash64(*keys.columns)
+    word = F.pmod(key_hash, F.lit(_BITMAP_WORDS))
+    place = F.shiftrightunsigned(key_hash, 58).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    possible = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return tuple(marked.where(side).drop("_word", "_bits") for side in (possible, ~possible))
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return 0

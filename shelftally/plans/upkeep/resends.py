@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from shelftally.functions.cells import apply_types
 from shelftally.functions.months import valid_month
 from shelftally.operators.filters import keep_where
-from shelftally.operators.joins import Dimension
+from shelftally.operators.joins import Dimension, sift
 from shelftally.plans.upkeep.deliveries import DeliveryLedger, lines_in
-from shelftally.session import in_parallel, materialize, output_folder
+from shelftally.session import in_parallel, materialize, output_folder, stage
 from shelftally.sinks.versioned import AppendTable, KeyedTable
 from shelftally.sources.schemas import RESENDS, SALES
 from shelftally.sources.tables import InputTables, Source
@@ -66,12 +66,26 @@ def _with_origin(lines: DataFrame, origin: str, id_column: str) -> DataFrame:
     return lines.withColumn("origin", F.lit(origin)).withColumnRenamed(id_column, "source_id")
 
 
-def merged_lines(sales: DataFrame, resends: DataFrame) -> DataFrame:
-    """What :func:`merge_sales_resends` stores for these typed sales and accepted resends."""
+def split_by_resends(sales: DataFrame, resends: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The original lines that these accepted resends replace, and those that stay."""
+    resent = Dimension(materialize(resends.select(*STORE_MONTH).distinct()), STORE_MONTH)
+    if resent.small:
+        return resent.attach(sales, "left_semi"), resent.attach(sales, "left_anti")
+    doubtful, untouched = sift(sales, resent.rows)
+    marks = resent.with_rows(resent.rows.withColumn("_resent", F.lit(True)))
+    judged = stage(marks.attach(doubtful, "left", spread_by="line_id"))
+    replaced, kept = (judged.where(side).drop("_resent") for side in ("_resent", "_resent IS NULL"))
+    return replaced, untouched.unionByName(kept)
+
+
+def merged_lines(sales: DataFrame, resends: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What :func:`merge_sales_resends` stores for these typed sales and accepted resends.
+
+    The original lines that were replaced are returned beside it.
+    """
     winners = _with_origin(winning_lines(resends), "resend", "resend_id")
-    resent = Dimension(materialize(winners.select(*STORE_MONTH).distinct()), STORE_MONTH)
-    kept = resent.attach(sales, "left_anti", spread_by="line_id")
-    return _with_origin(kept, "original", "line_id").unionByName(winners)
+    replaced, kept = split_by_resends(sales, winners)
+    return _with_origin(kept, "original", "line_id").unionByName(winners), replaced
 
 
 def _new_winners(stored: DataFrame, incoming: DataFrame) -> DataFrame | None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelftally.functions.money import TOTAL, total
 from shelftally.operators.joins import Dimension
-from shelftally.operators.unions import stack
+from shelftally.operators.unions import union_all
 from shelftally.plans.kpis.dashboard import kpi_facts, kpi_table
 from shelftally.plans.kpis.programme import Programme
 from shelftally.plans.kpis.publishing import dashboard_tables
@@ -13,11 +13,13 @@ from shelftally.plans.quality.keys import KEY_TABLES, key_repairs
 from shelftally.plans.reconciliation.detail import DETAIL_INPUTS
 from shelftally.plans.upkeep.resends import accepted_resends, merged_lines, rejected_resends
 from shelftally.rules import STANDARD_RULES, Rules
-from shelftally.session import materialize, output_folder
+from shelftally.session import materialize, output_folder, stage
 from shelftally.sinks.tables import publish_table, publish_tables
 from shelftally.sources.schemas import RESENDS
 from shelftally.sources.tables import InputTables, Source
 
+_STATES = ("exported", "merged", "repaired")
+
 
 def _with_repaired_keys(lines: DataFrame, tables: InputTables) -> DataFrame:
     """Replace each key that can be repaired, and keep it as ``original_<key>``."""
@@ -33,6 +35,22 @@ def _with_repaired_keys(lines: DataFrame, tables: InputTables) -> DataFrame:
     return lines
 
 
+def _in_any_state(repaired: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Each form of each line once, with a flag for every state in which the line has that form."""
+    original_keys = {key: F.col(f"original_{key}") for key in KEY_TABLES}
+    intact = F.expr(" AND ".join(f"{key} <=> original_{key}" for key in KEY_TABLES))
+    delivered = repaired.withColumn("intact", intact).withColumns(original_keys)
+    forms = [
+        (delivered, ("origin = 'original'", "true", "intact")),
+        (repaired.where(~intact), ("false", "false", "true")),
+        (replaced, ("true", "false", "false")),
+    ]
+    return union_all(
+        lines.selectExpr(*replaced.columns, *flags).toDF(*replaced.columns, *_STATES)
+        for lines, flags in forms
+    )
+
+
 def restate_kpis_after_corrections(
     spark: SparkSession,
     source: Source,
@@ -47,20 +65,16 @@ def restate_kpis_after_corrections(
     """
     programme = Programme.load(spark, source, rules, needs=(*DETAIL_INPUTS, RESENDS))
     folder, resends = output_folder(spark, output_dir), programme.tables.raw(RESENDS)
-    merged = merged_lines(programme.sales, accepted_resends(resends))
+    merged, replaced = merged_lines(programme.sales, accepted_resends(resends))
     repaired = _with_repaired_keys(merged, programme.tables)
     repaired = publish_table(repaired, folder, "repaired_sales")
-    repaired = repaired.withColumnRenamed("source_id", "line_id")
-    states = {
-        "exported": programme.sales,
-        "merged": repaired.withColumns({key: F.col(f"original_{key}") for key in KEY_TABLES}),
-        "repaired": repaired,
-    }
-    facts = kpi_facts(programme.applied_to(stack(states, "state")), by=["state"])
+    lines = _in_any_state(repaired.withColumnRenamed("source_id", "line_id"), stage(replaced))
+    states = [F.when(F.col(state), F.struct(F.lit(state).alias("state"))) for state in _STATES]
+    facts = kpi_facts(programme.applied_to(lines), by=["state"], memberships=states)
     tables = dashboard_tables(programme, facts.where("state = 'repaired'"))
     publish_tables({**tables, "unusable_resends": rejected_resends(resends)}, folder)
 
-    values = [total("realizado", F.col("state") == s).alias(f"realizado_{s}") for s in states]
+    values = [total("realizado", F.col("state") == s).alias(f"realizado_{s}") for s in _STATES]
     return (
         kpi_table(programme, facts, by=["state"])
         .groupBy("kpi", "bu", "ano", "mes_num", "tipo_vlr")

@@ -14,3 +14,12 @@ def test_a_line_is_shuffled_once_for_all_levels_of_the_sales_force(spark_at_scal
     with_products = set(plans.shuffles_with("bu", facts))
     assert len(with_products.intersection(plans.shuffles_with("period", facts))) == 1
     assert not plans.shuffles_with("member_code", facts)
+
+
+def test_a_line_that_no_correction_touches_is_shuffled_once_for_all_states(spark, example):
+    with patch(
+        "shelftally.plans.upkeep.restating.kpi_facts", wraps=dashboard.kpi_facts
+    ) as kpi_facts:
+        jobs.restate_kpis_after_corrections(spark, example)
+    (programme,) = kpi_facts.call_args.args
+    assert programme.sales.count() < 2 * plans.sales_count(spark, example)
