@@ -6,7 +6,7 @@ shifted by the totals of the slices before it. The slices are checkpointed, beca
 come from a sample and the totals are only right for the very rows that they were taken from.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,38 +44,89 @@ def number_rows(
 
 
 def number_by_keys(
-    frame: DataFrame, keys: Sequence[str], name: str, sample: DataFrame
+    frame: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    sample: DataFrame,
+    lookup: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``, counting from 1 without gaps by ascending ``keys`` with nulls last.
 
     This is for wide rows that are the same whenever ``frame`` is computed. The slices are cut at
     keys of a ``sample`` of some hundred rows per task, which need not be rows of ``frame``, and are
     counted from the keys alone. So the rows themselves are computed once and never stored.
+
+    With a ``lookup``, the rows numbered are those of a left join to it, on all shared columns and
+    with null matching null. Those include the first key, and the last keys may be the lookup's own.
+    The join happens inside the slices, so that the rows are still shuffled only once.
     """
     slices = shuffle_partitions(frame.sparkSession)
-    parts = (f"{key} IS NULL AS null_{n}, {key} AS key_{n}" for n, key in enumerate(keys))
-    key = F.expr(f"struct({', '.join(parts)})")
+    key = _sort_key([key for key in keys if key in frame.columns])
     tiles = sample.select(key.alias("key"), F.ntile(slices).over(Window.orderBy(key)).alias("tile"))
     firsts = tiles.where("tile > 1").groupBy("tile").agg(F.min("key").alias("key"))
     cuts = materialize(firsts.agg(F.sort_array(F.collect_list("key")))).scalar()
-    # A binary search, one bit of the slice at a time. Beyond the last cut, the comparison is null.
-    sliced, own = frame.withColumns({"_key": key, "_slice": F.lit(0)}), F.col("_slice")
-    for bit in reversed(range((slices - 1).bit_length())):
-        beyond = F.col("_key") >= F.get(cuts, own + (2**bit - 1))
-        sliced = sliced.withColumn("_slice", F.when(beyond, own + 2**bit).otherwise(own))
+    sliced = _with_slice(frame, key, cuts, lambda own, cut: own >= cut)
+    rows, sizes = sliced.repartitionById(slices, "_slice"), sliced.groupBy("_slice").count()
+    if lookup is not None:
+        shared = [column for column in lookup.columns if column in frame.columns]
+        lookup = _in_all_its_slices(lookup, keys[0], cuts)
+        rows = _joined_in_slices(rows, lookup.repartitionById(slices, "_slice"), shared)
+        on = ["_slice", *shared]
+        pairs = join_on(sliced.groupBy(*on).count(), lookup.select(*on), on, "left")
+        sizes = pairs.groupBy("_slice").agg(F.sum("count").alias("count"))
     # One row per task.
     before = F.sum("count").over(Window.orderBy("_slice")) - F.col("count")
-    shifts = materialize(sliced.groupBy("_slice").count().select("_slice", before.alias("_before")))
+    shifts = materialize(sizes.select("_slice", before.alias("_before")))
     return (
-        sliced.drop("_key")
-        .repartitionById(slices, "_slice")
-        .sortWithinPartitions(*map(F.asc_nulls_last, keys))
+        rows.sortWithinPartitions(*map(F.asc_nulls_last, keys))
         .withColumn("_place", F.monotonically_increasing_id() % _ROWS_PER_TASK)
         .join(F.broadcast(shifts), "_slice")
-        .selectExpr(*map(quoted, frame.columns), f"_before + _place + 1 AS {name}")
+        .selectExpr(*map(quoted, rows.drop("_slice").columns), f"_before + _place + 1 AS {name}")
+    )
+
+
+def _sort_key(keys: Sequence[str]) -> Column:
+    parts = (f"{key} IS NULL AS null_{n}, {key} AS key_{n}" for n, key in enumerate(keys))
+    return F.expr(f"struct({', '.join(parts)})")
+
+
+def _with_slice(
+    frame: DataFrame, key: Column, cuts: Column, is_beyond: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Add ``_slice``, the number of the sorted ``cuts`` that the row's ``key`` is beyond."""
+    # A binary search, one bit of the slice at a time. Beyond the last cut, the comparison is null.
+    sliced, own = frame.withColumns({"_key": key, "_slice": F.lit(0)}), F.col("_slice")
+    for bit in reversed(range((shuffle_partitions(frame.sparkSession) - 1).bit_length())):
+        beyond = is_beyond(F.col("_key"), F.get(cuts, own + (2**bit - 1)))
+        sliced = sliced.withColumn("_slice", F.when(beyond, own + 2**bit).otherwise(own))
+    return sliced.drop("_key")
+
+
+def _in_all_its_slices(lookup: DataFrame, first_key: str, cuts: Column) -> DataFrame:
+    """Repeat each row for every ``_slice`` in which its value of the first key can occur."""
+
+    def start_of(cut: Column) -> Column:
+        return F.when(cut.isNotNull(), F.struct(cut["null_0"], cut["key_0"]))
+
+    key = _sort_key([first_key])
+    return (
+        _with_slice(lookup, key, cuts, lambda own, cut: own > start_of(cut))
+        .withColumnRenamed("_slice", "_lowest")
+        .transform(_with_slice, key, cuts, lambda own, cut: own >= start_of(cut))
+        .withColumn("_slice", F.explode(F.sequence("_lowest", "_slice")))
+        .drop("_lowest")
     )
 
 
+def _joined_in_slices(rows: DataFrame, lookup: DataFrame, shared: Sequence[str]) -> DataFrame:
+    """A left join of two tables that are dealt by ``_slice``, which moves and sorts neither."""
+    renamed = {name: f"_right_{name}" for name in ("_slice", *shared)}
+    # A null-safe comparison of the slices would hide from Spark that both sides are dealt by them.
+    matches = ["_slice = _right__slice", *(f"{name} <=> {renamed[name]}" for name in shared)]
+    lookup = lookup.withColumnsRenamed(renamed).hint("shuffle_hash")
+    return rows.join(lookup, F.expr(" AND ".join(matches)), "left").drop(*renamed.values())
+
+
 def running_sums(
     frame: DataFrame, order: Order, within: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftally.operators.joins import Dimension
+from shelftally.operators.joins import Dimension, join_on
 from shelftally.operators.ranking import number_by_keys, number_rows
 from shelftally.plans.reconciliation.products import (
     bu_minimums,
@@ -96,6 +96,13 @@ def reconcile(
     Spark can neither broadcast nor split a hot key in a full outer join. Each one is therefore a
     left join of the sales plus the dimension rows that no sale refers to.
     """
+    return _with_stores(*_sides(tables, scope, match_null_keys))
+
+
+def _sides(
+    tables: TypedTables, scope: Sequence[str], match_null_keys: bool
+) -> tuple[DataFrame, Dimension, DataFrame]:
+    """The sales paired with the products, the stores, and the stores that match none of those."""
     sales = tables[SALES].withColumnsRenamed(
         {"vlr_venda": "venda", "vlr_faturamento": "faturamento"}
     )
@@ -127,15 +134,20 @@ def reconcile(
             }
         )
     )
-    return (
-        stores.attach(with_products, "left", spread_by="line_id")
-        .unionByName(idle, allowMissingColumns=True)
-        .withColumns(
-            {
-                "cnpj_fora_da_base_de_lojas": _yes_or_no(F.col("cnpj_rede").isNull()),
-                "cnpj_sem_venda": _yes_or_no(F.col("venda").isNull()),
-            }
-        )
+    return with_products, stores, idle
+
+
+def _with_stores(lines: DataFrame, stores: Dimension, idle: DataFrame) -> DataFrame:
+    rows = stores.attach(lines, "left", spread_by="line_id")
+    return _with_store_flags(rows.unionByName(idle, allowMissingColumns=True))
+
+
+def _with_store_flags(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {
+            "cnpj_fora_da_base_de_lojas": _yes_or_no(F.col("cnpj_rede").isNull()),
+            "cnpj_sem_venda": _yes_or_no(F.col("venda").isNull()),
+        }
     )
 
 
@@ -144,23 +156,42 @@ def detail_order() -> list[Column]:
     return [F.asc_nulls_last(key) for key in _ORDER_KEYS]
 
 
-def _sample_of_keys(rows: DataFrame, sales: DataFrame) -> DataFrame:
-    """The rows of a few sales lines per task, which only decide how the detail is sliced."""
-    wanted = _SAMPLED_PER_TASK * shuffle_partitions(sales.sparkSession)
-    sampled = F.pmod(F.xxhash64("line_id"), F.lit(sales.count() // wanted + 1)) == 0
-    return rows.where(F.col("line_id").isNotNull() & sampled)
+def _sample_of_keys(rows: DataFrame, source_row: str, count: int) -> DataFrame:
+    """The rows of a few of ``count`` input rows per task, which only decide about the slices."""
+    wanted = _SAMPLED_PER_TASK * shuffle_partitions(rows.sparkSession)
+    sampled = F.pmod(F.xxhash64(source_row), F.lit(count // wanted + 1)) == 0
+    return rows.where(F.col(source_row).isNotNull() & sampled)
+
+
+def _numbered_with_stores(
+    lines: DataFrame, stores: Dimension, idle: DataFrame, line_count: int
+) -> DataFrame:
+    """The rows of :func:`reconcile` with their ``id``, for one shuffle of the lines."""
+    if stores.small:
+        rows = _with_stores(lines, stores, idle)
+        return number_by_keys(rows, _ORDER_KEYS, "id", _sample_of_keys(rows, "line_id", line_count))
+    registry, idle = (rows.withColumn("_pairs", F.lit(True)) for rows in (stores.rows, idle))
+    lines = lines.withColumn("_pairs", F.col("cnpj").isNotNull() | F.lit(stores.match_nulls))
+    buyer, count = ["cnpj", "_pairs"], line_count + registry.count()
+    sample = join_on(_sample_of_keys(lines, "line_id", count), registry, buyer, "left").unionByName(
+        _sample_of_keys(idle, "registry_row", count), allowMissingColumns=True
+    )
+    # A tax id without sales enters as one blank line, which the join pairs with its registry rows.
+    lines = lines.unionByName(idle.select(*buyer).distinct(), allowMissingColumns=True)
+    return _with_store_flags(number_by_keys(lines, _ORDER_KEYS, "id", sample, registry))
 
 
 def numbered_detail(
     tables: TypedTables, scope: Sequence[str] = (), match_null_keys: bool = True
 ) -> DataFrame:
     """The 30 detail columns, with an ``id`` that counts from 1 within the ``scope``."""
-    rows = reconcile(tables, scope, match_null_keys)
-    rows = rows.selectExpr(*scope, *DETAIL_COLUMNS[1:], *SOURCE_ROWS)
     if scope:
+        rows = reconcile(tables, scope, match_null_keys)
+        rows = rows.selectExpr(*scope, *DETAIL_COLUMNS[1:], *SOURCE_ROWS)
         numbered = number_rows(rows, detail_order(), "id", within=scope, drop=SOURCE_ROWS)
     else:
-        numbered = number_by_keys(rows, _ORDER_KEYS, "id", _sample_of_keys(rows, tables[SALES]))
+        sides = _sides(tables, scope, match_null_keys)
+        numbered = _numbered_with_stores(*sides, tables[SALES].count())
     return numbered.selectExpr(*scope, *DETAIL_COLUMNS)
 
 
