@@ -16,7 +16,7 @@ from shelftally.plans.reconciliation.detail import (
     detail_inputs,
     numbered_detail,
 )
-from shelftally.session import output_folder
+from shelftally.session import output_folder, stage
 from shelftally.sinks.tables import publish_table
 from shelftally.sinks.workbooks import (
     MAX_DATA_ROWS,
@@ -63,7 +63,8 @@ def export_detail_workbooks(
     tables = detail_inputs(spark, source, TARGETS)
     folder = output_folder(spark, output_dir)
 
-    detail = in_shards(numbered_detail(tables), "id", rows_per_workbook)
+    # The list of files reads the detail too, and would otherwise join and number it again.
+    detail = in_shards(stage(numbered_detail(tables)), "id", rows_per_workbook)
     detail = detail.select("*", workbook_name(F.lit("detalhe")))
     targets = in_shards(number_rows(tables[TARGETS], ["row_id"], "place"), "place", MAX_DATA_ROWS)
     sheets = [
