@@ -49,16 +49,26 @@ def sales_force_breakdown(
     """
     programme = Programme.load(spark, source, rules)
     month, team = ["bu", "period"], [_column_of(level) for level in levels]
-    grouped = [F.when(F.grouping(_column_of(level)) == 0, level) for level in reversed(levels)]
-    level = F.coalesce(*grouped, F.lit("total")).alias("level_name")
+    depth = F.col("_depth")
+    level = F.get(F.lit(["total", *levels]), depth).alias("level_name")
+    # Neutral names, because a level may be a column of the store's month, such as the buyer.
+    codes = {f"_code_{place}": name for place, name in enumerate(team)}
+    down_to_depth = [F.when(depth > n, F.col(code)).alias(code) for n, code in enumerate(codes)]
+    # Grouping sets would shuffle each buyer's rows again, though they are in one task already.
     groups = (
         programme.applied_to(_sales_with(programme, levels))
-        .totals(*team)
-        .groupingSets([month + team[:depth] for depth in range(len(team) + 1)], *month, *team)
-        .agg(level, *value_totals(), F.count_distinct("cnpj").alias("buyer_count"))
+        .dealt_lines()
+        .groupBy(*programme.store_month, *[F.col(name).alias(code) for code, name in codes.items()])
+        .agg(*value_totals())
+        .withColumn("_depth", F.explode(F.sequence(F.lit(0), F.lit(len(team)))))
+        .groupBy(*programme.store_month, depth, *down_to_depth)
+        .agg(*value_totals())
+        .groupBy(*month, depth, *codes)
+        .agg(*value_totals(), F.count("*").alias("buyer_count"))
+        .withColumnsRenamed(codes)
     )
     return per_value_type(groups).select(
-        "level_name", "bu", *year_and_month(), "tipo_vlr", *team, "valor", "buyer_count"
+        level, "bu", *year_and_month(), "tipo_vlr", *team, "valor", "buyer_count"
     )
 
 

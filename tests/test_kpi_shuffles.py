@@ -23,3 +23,11 @@ def test_a_line_that_no_correction_touches_is_shuffled_once_for_all_states(spark
         jobs.restate_kpis_after_corrections(spark, example)
     (programme,) = kpi_facts.call_args.args
     assert programme.sales.count() < 2 * plans.sales_count(spark, example)
+
+
+def test_buyers_are_counted_at_every_level_after_one_shuffle(spark, messy):
+    session = plans.with_small_tasks(spark, plans.sales_count(spark, messy) // 20)
+    breakdown = jobs.sales_force_breakdown(session, messy)
+    with_buyers = set(plans.shuffles_with("cnpj", breakdown))
+    (lines,) = with_buyers.intersection(plans.shuffles_with("bu", breakdown))
+    assert plans.tasks_of(lines) >= 20
