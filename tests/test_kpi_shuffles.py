@@ -31,3 +31,11 @@ def test_buyers_are_counted_at_every_level_after_one_shuffle(spark, messy):
     with_buyers = set(plans.shuffles_with("cnpj", breakdown))
     (lines,) = with_buyers.intersection(plans.shuffles_with("bu", breakdown))
     assert plans.tasks_of(lines) >= 20
+
+
+def test_facts_are_shuffled_before_they_are_repeated_for_their_windows(spark, example):
+    programme = dashboard.Programme.load(spark, example)
+    rolling = [dashboard.NUMERIC_COVERAGE, dashboard.NUMERIC_ASSORTMENT]
+    table = dashboard.kpi_table(programme, dashboard.kpi_facts(programme), kpis=rolling)
+    shuffles = plans.shuffles_with("cnpj", table)
+    assert len(shuffles) == 2 and not any("period" in keys for keys in shuffles)
