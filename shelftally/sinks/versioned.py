@@ -15,7 +15,8 @@ steps count only once that table has a step of the same number.
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,12 @@ from pyspark.sql import functions as F
 
 from shelftally import filesystem
 from shelftally.functions.months import valid_month
-from shelftally.operators.joins import Dimension, join_on
+from shelftally.operators.joins import Dimension, join_on, sift
 
 SNAPSHOT = ".snapshot"
 CHANGE = ".change"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_MONTHS = 48
 
 
 class _SteppedTable(ABC):
@@ -117,7 +120,20 @@ class _SteppedTable(ABC):
                 rows = rows.unionByName(snapshot, allowMissingColumns=True)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer = writer.option("partitionOverwriteMode", "static").partitionBy("part")
-        writer.parquet(f"{self.path}/{version:012d}", mode="overwrite")
+        with self._months_side_by_side():
+            writer.parquet(f"{self.path}/{version:012d}", mode="overwrite")
+
+    @contextmanager
+    def _months_side_by_side(self) -> Iterator[None]:
+        """Let a task keep a file open for each month, in place of sorting all its rows by month."""
+        if not self.by_month or self.spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
+            yield
+            return
+        self.spark.conf.set(_OPEN_FILES_SETTING, _OPEN_MONTHS)
+        try:
+            yield
+        finally:
+            self.spark.conf.unset(_OPEN_FILES_SETTING)
 
 
 class AppendTable(_SteppedTable):
@@ -174,9 +190,11 @@ class KeyedTable(_SteppedTable):
         return reader.parquet(*folders)
 
     def _merged(self, histories: Collection[list[str]]) -> DataFrame:
-        """Each key's newest rows. Only partitions that have later steps need this join."""
-        rows = self._scan([history[0] for history in histories])
+        """Each key's newest rows. Only rows that a later step may have replaced need this join."""
         changes = self._scan([folder for history in histories for folder in history[1:]])
+        oldest = self._scan([history[0] for history in histories])
+        doubtful, untouched = sift(oldest, changes.select(*self.keys))
         newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
-        rows = join_on(rows.unionByName(changes), newest, self.keys, "left")
-        return rows.where("_newest IS NULL OR _version = _newest").drop("_newest")
+        rows = join_on(doubtful.unionByName(changes), newest, self.keys, "left")
+        rows = rows.where("_newest IS NULL OR _version = _newest").drop("_newest")
+        return untouched.unionByName(rows)
