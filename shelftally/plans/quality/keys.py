@@ -16,12 +16,14 @@ from shelftally.operators.filters import keep_where
 from shelftally.operators.grouping import commonest, first_per_key
 from shelftally.operators.joins import join_on, mark_members
 from shelftally.operators.unions import stack
-from shelftally.session import materialize
+from shelftally.session import materialize, tasks_for
 from shelftally.sources.schemas import CATALOG, REGISTRY, SALES
 from shelftally.sources.tables import InputTables, Source
 
 # Each key of a sales line, and the table in which it should be found.
 KEY_TABLES = {"cnpj": REGISTRY, "ean_regular": CATALOG}
+# Ten digits and one swap for each position.
+_SLIPS_PER_ID = 11 * TAX_ID_DIGITS
 
 
 def _sales_per_key(sales: DataFrame) -> DataFrame:
@@ -124,16 +126,22 @@ def suggest_store_matches(spark: SparkSession, source: Source) -> DataFrame:
     The possible slips of an id are spelled out and looked up, so ids are never compared in pairs.
     """
     tables = InputTables(spark, source)
-    registered = tables[REGISTRY].select(F.col("cnpj").alias("registered")).distinct()
-    buyers = (
+    registry = tables[REGISTRY].select("cnpj")
+    # Spark would move an anti join below the count, where a hot buyer's lines meet in one task.
+    buyers = materialize(
         tables[SALES]
         .groupBy("cnpj")
         .agg(F.count("*").alias("line_count"))
-        .where(is_tax_id("cnpj"))
-        .join(registered, F.col("cnpj") == F.col("registered"), "left_anti")
+        .transform(mark_members, registry, "registered")
+        .transform(keep_where, is_tax_id("cnpj") & (F.col("registered") == 0))
     )
-    is_registered = F.col("candidate_cnpj") == F.col("registered")
-    suggestions = _one_slip_away(buyers).join(registered, is_registered, "left_semi")
+    tasks = tasks_for(spark, _SLIPS_PER_ID * buyers.count() + registry.count())
+    buyers = buyers.repartition(tasks, "cnpj")
+    slips, registered = (
+        side.repartition(tasks, "candidate_cnpj")
+        for side in (_one_slip_away(buyers), registry.toDF("candidate_cnpj").distinct())
+    )
+    suggestions = slips.join(registered.hint("shuffle_hash"), "candidate_cnpj", "left_semi")
     return suggestions.select(
         "cnpj",
         "candidate_cnpj",
