@@ -39,3 +39,12 @@ def test_facts_are_shuffled_before_they_are_repeated_for_their_windows(spark, ex
     table = dashboard.kpi_table(programme, dashboard.kpi_facts(programme), kpis=rolling)
     shuffles = plans.shuffles_with("cnpj", table)
     assert len(shuffles) == 2 and not any("period" in keys for keys in shuffles)
+
+
+def test_the_dashboard_is_summed_in_more_tasks_for_more_sales(spark, messy):
+    session = plans.with_small_tasks(spark, plans.sales_count(spark, messy) // 20)
+    with patch.object(dashboard, "stage") as stage:
+        dashboard.kpi_facts(dashboard.Programme.load(session, messy))
+    (facts,) = stage.call_args.args
+    assert not plans.shuffles_with("grain", facts)
+    assert max(map(plans.tasks_of, plans.shuffles_with("period", facts))) >= 20
