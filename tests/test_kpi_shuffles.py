@@ -48,3 +48,11 @@ def test_the_dashboard_is_summed_in_more_tasks_for_more_sales(spark, messy):
     (facts,) = stage.call_args.args
     assert not plans.shuffles_with("grain", facts)
     assert max(map(plans.tasks_of, plans.shuffles_with("period", facts))) >= 20
+
+
+def test_a_reading_shuffles_the_chains_once_for_each_weighted_kpi(spark, example):
+    programme = dashboard.Programme.load(spark, example)
+    weighted = [dashboard.WEIGHTED_COVERAGE, dashboard.WEIGHTED_ASSORTMENT]
+    table = dashboard.kpi_table(programme, dashboard.kpi_facts(programme), kpis=weighted)
+    shuffles = plans.shuffles_with("chain_id", table)
+    assert len(shuffles) == 2 and all("REPARTITION_BY_NUM" in keys for keys in shuffles)
