@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelftally.functions.money import or_zero, total, with_exact_values
 from shelftally.functions.months import latest_period, month_label, period
 from shelftally.operators.grouping import commonest, first_per_key
-from shelftally.operators.joins import key_set
+from shelftally.operators.joins import Dimension, key_set, mark_members
 from shelftally.operators.ranking import number_rows
 from shelftally.plans.kpis.programme import Programme
 from shelftally.rules import STANDARD_RULES, Rules
@@ -58,9 +58,13 @@ def unregistered_buyers(spark: SparkSession, source: Source) -> DataFrame:
     tables = InputTables(spark, source)
     listed = key_set(tables[CATALOG], "ean_regular", "listed")
     arrival = F.when(F.col("codigo_rca").isNotNull(), F.struct("received_at", "line_id"))
+    # Spark would move an anti join down to the lines, where a hot buyer's meet in one task.
+    tax_ids = tables[SALES].select("cnpj").distinct()
+    tax_ids = mark_members(tax_ids, tables[REGISTRY].select("cnpj"), "registered")
+    unknown = Dimension(materialize(tax_ids.where("registered = 0").select("cnpj")), ["cnpj"])
+    lines = unknown.attach(tables[SALES], "left_semi", spread_by="line_id")
     buyers = (
-        listed.attach(with_exact_values(tables[SALES]), "left", spread_by="line_id")
-        .where("cnpj IS NOT NULL")
+        listed.attach(with_exact_values(lines), "left", spread_by="line_id")
         .groupBy("cnpj")
         .agg(
             F.count("*").alias("line_count"),
@@ -68,7 +72,6 @@ def unregistered_buyers(spark: SparkSession, source: Source) -> DataFrame:
             total("faturamento", where=F.col("listed")).alias("listed_faturamento"),
             F.max_by("codigo_rca", arrival).alias("codigo_rca"),
         )
-        .join(tables[REGISTRY].select("cnpj").distinct(), "cnpj", "left_anti")
     )
     return number_rows(buyers, [F.desc("listed_faturamento"), "cnpj"], "rank_no")
 

@@ -9,3 +9,11 @@ def test_slips_are_looked_up_in_as_many_tasks_as_their_number_calls_for(spark_at
         suggestions = jobs.suggest_store_matches(spark_at_scale, messy)
     assert tasks_for.call_args.args[1] > 139
     assert 37 in map(plans.tasks_of, plans.shuffles_with("slip", suggestions))
+
+
+def test_registered_buyers_lines_are_never_dealt_by_tax_id_alone(spark_at_scale, messy):
+    with patch("shelftally.plans.quality.mismatches.number_rows") as number_rows:
+        jobs.unregistered_buyers(spark_at_scale, messy)
+    buyers = number_rows.call_args.args[0]
+    assert "LeftAnti" not in plans.plan_text(buyers)
+    assert all("_salt" in keys for keys in plans.shuffles_with("line_id", buyers))
