@@ -56,3 +56,8 @@ def test_a_reading_shuffles_the_chains_once_for_each_weighted_kpi(spark, example
     table = dashboard.kpi_table(programme, dashboard.kpi_facts(programme), kpis=weighted)
     shuffles = plans.shuffles_with("chain_id", table)
     assert len(shuffles) == 2 and all("REPARTITION_BY_NUM" in keys for keys in shuffles)
+
+
+def test_product_totals_need_no_total_per_store_and_product(spark_at_scale, example):
+    facts = dashboard.Programme.load(spark_at_scale, example).facts("ean_regular")
+    assert "sum(" not in plans.plan_text(facts)
