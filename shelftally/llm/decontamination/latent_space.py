@@ -6,7 +6,7 @@ fixed number, are collected or broadcast. See Halko, Martinsson and Tropp, "Find
 randomness" (2011).
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,6 @@ BLOCK_BYTES = 2**17
 _OVERSAMPLING = 8
 _SLABS = 32
 _NEGLIGIBLE = 1e-9
-_PASSAGES_AT_ONCE = 128
 
 
 class LatentSpace(NamedTuple):
@@ -56,11 +55,11 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def fit_latent_space(texts: DataFrame, idf: np.ndarray, rank: int, iterations: int) -> LatentSpace:
-    """The leading right singular vectors of the passages of stored ``texts`` with a ``weight``."""
+    """The leading right singular vectors of the passages of all ``texts`` with a ``weight``."""
     basis = np.random.default_rng(0).standard_normal((FEATURES, rank + _OVERSAMPLING), np.float32)
     for _ in range(iterations):
         basis = _orthonormal(_gram_product(texts, idf, basis))
-    _, rotation = np.linalg.eigh(basis.T @ _gram_product(texts, idf, basis))
+    _, rotation = np.linalg.eigh(_projected_gram(texts, idf, basis))
     return LatentSpace(idf, idf[:, None] * (basis @ np.fliplr(rotation)[:, :rank].copy()))
 
 
@@ -73,22 +72,40 @@ def _orthonormal(thin: np.ndarray) -> np.ndarray:
 
 
 def _gram_product(texts: DataFrame, idf: np.ndarray, thin: np.ndarray) -> np.ndarray:
-    shared = texts.sparkSession.sparkContext.broadcast(thin)
+    """``A.T @ A @ thin``."""
+
+    def add(product: np.ndarray, passages: Passages, sums: np.ndarray, scales: np.ndarray) -> None:
+        passages.add_to_features(product, sums * np.square(scales))
+
+    return idf[:, None] * _summed(texts, idf, thin, add, thin.shape)
+
+
+def _projected_gram(texts: DataFrame, idf: np.ndarray, thin: np.ndarray) -> np.ndarray:
+    """``(A @ thin).T @ (A @ thin)``."""
+
+    def add(product: np.ndarray, _: Passages, sums: np.ndarray, scales: np.ndarray) -> None:
+        sums *= scales
+        product += sums.T @ sums
+
+    return _summed(texts, idf, thin, add, (thin.shape[1], thin.shape[1]))
+
+
+def _summed(
+    texts: DataFrame, idf: np.ndarray, thin: np.ndarray, add: Callable, shape: tuple[int, int]
+) -> np.ndarray:
+    """A matrix to which every block of passages was added.
+
+    ``add`` gets the matrix, the block, and its rows of ``A @ thin`` as sums and their scales.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(idf[:, None] * thin)
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros(shared.value.shape, np.float32)
-        for block in text_blocks(batches, BLOCK_BYTES):
+        product = np.zeros(shape, np.float32)
+        for block in text_blocks(batches, 2 * BLOCK_BYTES):
             passages = Passages.of(*plain_words(block["text"]))
-            features = passages.features()
             scales = np.sqrt(block["weight"].to_numpy())[passages.rows] / passages.norms(idf)
-            for first in range(0, len(features), _PASSAGES_AT_ONCE):
-                some = slice(first, first + _PASSAGES_AT_ONCE)
-                used, cells = np.unique(features[some], return_inverse=True)
-                matrix = np.zeros((len(cells), len(used)), np.float32)
-                np.add.at(matrix, (np.arange(len(cells))[:, None], cells), idf[features[some]])
-                matrix *= scales[some, None]
-                product[used] += matrix.T @ (matrix @ shared.value[used])
-        slabs = [slab.tobytes() for slab in np.split(product, _SLABS)]
+            add(product, passages, passages.sums(shared.value), scales.astype(np.float32)[:, None])
+        slabs = [slab.tobytes() for slab in np.array_split(product.ravel(), _SLABS)]
         yield pa.record_batch({"slab": np.arange(_SLABS), "values": slabs})
 
     def add_up(parts: pa.Table) -> pa.Table:
@@ -100,4 +117,4 @@ def _gram_product(texts: DataFrame, idf: np.ndarray, thin: np.ndarray) -> np.nda
     slabs = texts.mapInArrow(multiply, schema).groupBy("slab").applyInArrow(add_up, schema)
     values = Texts.of(slabs.toArrow().sort_by("slab")["values"]).data
     shared.destroy()
-    return np.frombuffer(values, np.float32).reshape(thin.shape)
+    return np.frombuffer(values, np.float32).reshape(shape)

@@ -5,19 +5,23 @@ term frequency is the number of halves that hold it, which damps repetition.
 """
 
 import string
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelftally.llm.common.arrays import bounds_of, owners, places
+from shelftally.llm.common.arrays import bounds_of, owners, places, run_bounds
 from shelftally.llm.common.text import Texts, byte_class, window_starts
 
 HALF = 16
 FEATURES = 2**15
 # The feature of an unused place in a half. No word has it, and its weight is 0.
 BLANK = 0
+# Few enough for their rows of a matrix to stay in the processor's cache.
+_HALVES_AT_ONCE = 64
+_PADDING = 1.5
 _WORD = byte_class([*(string.ascii_letters + string.digits).encode(), *range(0x80, 0x100)])
 # Spaces, dashes and quotation marks beyond ASCII, and the lead bytes that give them away.
 _TYPOGRAPHY = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}]"
@@ -73,7 +77,32 @@ class Passages(NamedTuple):
 
     def project(self, idf: np.ndarray, axes: np.ndarray) -> np.ndarray:
         """The unit TF-IDF vectors times a matrix, whose rows in ``axes`` are weighted by IDF."""
-        halves = np.zeros((len(self.halves), axes.shape[1]), np.float32)
-        for column in self.halves.T:
-            halves += axes.take(column, axis=0)
-        return (halves[self.firsts] + halves[self.firsts + 1]) / self.norms(idf)[:, None]
+        return self.sums(axes) / self.norms(idf)[:, None]
+
+    def sums(self, matrix: np.ndarray) -> np.ndarray:
+        """For each passage, the sum of its features' rows of ``matrix``."""
+        halves = np.zeros((len(self.halves), matrix.shape[1]), np.float32)
+        for first in range(0, len(halves), _HALVES_AT_ONCE):
+            some = slice(first, first + _HALVES_AT_ONCE)
+            matrix.take(self.halves[some].T, axis=0).sum(axis=0, out=halves[some])
+        return halves[self.firsts] + halves[self.firsts + 1]
+
+    def add_to_features(self, matrix: np.ndarray, vectors: np.ndarray) -> None:
+        """Add each passage's vector to its features' rows: the transpose of :meth:`sums`."""
+        # The further half stays 0, and pads lists of halves to one length.
+        halves = np.zeros((len(self.halves) + 1, matrix.shape[1]), np.float32)
+        halves[self.firsts] = vectors
+        halves[self.firsts + 1] += vectors
+        features = self.halves.ravel().astype(np.min_scalar_type(FEATURES - 1))
+        order = np.argsort(features, kind="stable")[np.count_nonzero(features == BLANK) :]
+        holders, bounds = np.append(order // HALF, -1), run_bounds(features[order])
+        # Features that about as many halves hold are summed together.
+        widths = np.ceil(_PADDING ** np.ceil(np.log(np.diff(bounds)) / np.log(_PADDING)))
+        by_width = np.argsort(widths, kind="stable")
+        for first, end in pairwise(run_bounds(widths[by_width])):
+            width = int(widths[by_width[first]])
+            step = max(HALF * _HALVES_AT_ONCE // width, 1)
+            for some in np.split(by_width[first:end], range(step, end - first, step)):
+                slots = bounds[some] + np.arange(width)[:, None]
+                held_by = holders[np.where(slots < bounds[some + 1], slots, -1)]
+                matrix[features[order[slots[0]]]] += halves.take(held_by, axis=0).sum(axis=0)

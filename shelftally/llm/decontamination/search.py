@@ -34,6 +34,7 @@ from shelftally.llm.decontamination.passages import HALF, Passages, plain_words
 
 _SCORES_AT_ONCE = 2**20
 _PASSAGES_PER_FITTING_TASK = 8192
+_FITTING_TASKS_PER_CORE = 2
 _BYTES_PER_HALF = 6 * HALF
 _CLOSING_WORDS = 5
 _LEAK = "doc_id bigint, text_hash bigint, item_id {}, overlap double, has_answer boolean"
@@ -50,9 +51,9 @@ class LeakRules:
     Passages are checked from an estimated cosine of ``min_cosine``, or less for an item shorter
     than a passage. It must lie well below the share of a passage that ``verbatim_words`` fill, or
     excerpts made of common words are missed. The space has ``rank`` axes and takes ``iterations``
-    passes to find. It is fitted on the benchmark and a sample of about ``sample_passages`` passages
-    of the corpus, weighted alike; IDF and the search cover every passage. The corpus is searched
-    once for each ``block_bytes`` of the benchmark.
+    passes to find, and one to choose its axes. It is fitted on every passage of the benchmark and
+    of the corpus, the two weighted alike. The corpus is searched once for each ``block_bytes`` of
+    the benchmark.
     """
 
     min_overlap: float = 0.7
@@ -62,7 +63,6 @@ class LeakRules:
     min_cosine: float = 0.25
     rank: int = 128
     iterations: int = 1
-    sample_passages: int = 20_000
     block_bytes: int = 2**21
 
 
@@ -95,7 +95,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     with Workspace() as work:
         items = work.store(items.distinct())
         item_bytes = total(items, F.octet_length("text") + F.octet_length("answer"))
-        space = _fit(texts, items, item_bytes, rules, work)
+        space = _fit(texts, items, item_bytes, rules)
         shared_space = broadcast(docs.sparkSession, space)
         blocks, found = task_count(item_bytes, rules.block_bytes), []
         for block in range(blocks):
@@ -128,21 +128,20 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     return without(docs, find_leaks(docs, benchmark, rules))
 
 
-def _fit(
-    texts: DataFrame, items: DataFrame, item_bytes: int, rules: LeakRules, work: Workspace
-) -> LatentSpace:
+def _fit(texts: DataFrame, items: DataFrame, item_bytes: int, rules: LeakRules) -> LatentSpace:
     idf, passages = inverse_frequencies(texts)
     if not item_bytes:
         return LatentSpace(idf, np.zeros((len(idf), 1), np.float32))
-    share = rules.sample_passages / max(passages, 1)
-    sample = texts.where(F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(2**52)) < share * 2**52)
-    weight = max(min(passages, rules.sample_passages) * _BYTES_PER_HALF / item_bytes, 1.0)
-    fitted = sample.select("text", F.lit(1.0).alias("weight")).unionByName(
+    weight = max(passages * _BYTES_PER_HALF / item_bytes, 1.0)
+    fitted = texts.select("text", F.lit(1.0).alias("weight")).unionByName(
         items.select("text", F.lit(weight).alias("weight"))
     )
-    size = rules.sample_passages + item_bytes // _BYTES_PER_HALF
-    fitted = work.store(fitted.repartition(task_count(size, _PASSAGES_PER_FITTING_TASK)))
-    return fit_latent_space(fitted, idf, rules.rank, rules.iterations)
+    # Each task sends a whole matrix however little it reads, so a core gets only a few tasks.
+    tasks = min(
+        task_count(passages + item_bytes // _BYTES_PER_HALF, _PASSAGES_PER_FITTING_TASK),
+        _FITTING_TASKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism,
+    )
+    return fit_latent_space(fitted.coalesce(tasks), idf, rules.rank, rules.iterations)
 
 
 def _prepare(items: pa.Table, space: LatentSpace, rules: LeakRules) -> _Items:

@@ -1,9 +1,13 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
+from shelftally.llm.decontamination import search
 from shelftally.llm.decontamination.evidence import ordered_overlap
+from shelftally.llm.decontamination.passages import BLANK, FEATURES, Passages, plain_words
 from shelftally.llm.decontamination.search import LeakRules, drop_leaks, find_leaks, flag_leaks
 from tests.llm.corpus import documents, edited, odd_rows, prose
 from tests.support.compare import assert_same_rows, rows_of
@@ -81,3 +85,30 @@ def test_only_the_leaking_rows_of_an_id_are_dropped(spark):
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), clean)
     assert drop_leaks(docs, benchmark.limit(0)).count() == 6
+
+
+def test_the_space_is_fitted_on_every_text_of_a_large_corpus(spark, monkeypatch):
+    fitted, fit = [], search.fit_latent_space
+
+    def counted_fit(texts, *settings):
+        fitted.append(texts.count())
+        return fit(texts, *settings)
+
+    monkeypatch.setattr(search, "fit_latent_space", counted_fit)
+    item = prose(1, 30)
+    rows = [(0, around(0, item)), *((n, prose(100 + n, 2000)) for n in range(1, 250))]
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    leaks = find_leaks(documents(spark, rows), benchmark)
+    assert rows_of(leaks.select("doc_id", "item_id")) == [(0, 1)]
+    assert fitted == [len(rows) + 1]
+
+
+def test_products_with_passages_equal_those_with_their_matrix():
+    texts = ["", "one", *(prose(n, 7 * n) for n in range(40))]
+    passages = Passages.of(*plain_words(pa.array(texts)))
+    counts = np.stack([np.bincount(row, minlength=FEATURES) for row in passages.features()])
+    thin = np.random.default_rng(0).integers(-3, 4, (FEATURES, 3)).astype(np.float32)
+    counts[:, BLANK] = thin[BLANK] = 0
+    product = np.zeros_like(thin)
+    passages.add_to_features(product, passages.sums(thin))
+    assert np.array_equal(product, counts.T @ (counts @ thin))
