@@ -1,5 +1,6 @@
 import random
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -112,3 +113,16 @@ def test_products_with_passages_equal_those_with_their_matrix():
     product = np.zeros_like(thin)
     passages.add_to_features(product, passages.sums(thin))
     assert np.array_equal(product, counts.T @ (counts @ thin))
+
+
+def test_dropping_leaks_learns_from_every_document(spark, monkeypatch):
+    fit = Mock(wraps=search.fit_latent_space)
+    monkeypatch.setattr(
+        search, "fit_latent_space", lambda texts, *rest: fit(texts.localCheckpoint(), *rest)
+    )
+    rows = [(n, prose(100 + n, 2000)) for n in range(250)]
+    item = " ".join(rows[7][1].split()[500:530])
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    kept = drop_leaks(documents(spark, rows), benchmark)
+    assert_same_rows(kept.select("doc_id"), [(n,) for n, _ in rows if n != 7])
+    assert_same_rows(fit.call_args.args[0].select("text"), [(item,), *(row[1:] for row in rows)])
