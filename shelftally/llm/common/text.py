@@ -25,10 +25,12 @@ def byte_class(members: Iterable[int], negated: bool = False) -> bytes:
 NOT_SPACE = byte_class(b" \t\n\v\f\r", negated=True)
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into blocks of whole rows that start within ``size`` bytes of ``text``."""
+def text_blocks(
+    batches: Iterable[pa.RecordBatch], size: int, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into blocks of whole rows that start within ``size`` bytes of ``column``."""
     for batch in batches:
-        starts = bounds_of(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)[:-1]
+        starts = bounds_of(pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES)[:-1]
         for first, end in pairwise(run_bounds(starts // size)):
             yield batch.slice(first, end - first)
 

@@ -24,8 +24,12 @@ def ordered_overlap(item: Words, text: Words) -> float:
     """
     slack = len(item) // 2
     starts = range(0, max(len(text) - len(item), 0) + 1, max(slack // 4, 1))
-    stretches = (text[start : start + len(item) + slack] for start in starts)
-    return max(common_subsequence(item, stretch) for stretch in stretches) / len(item)
+    best, in_whole_text = 0, common_subsequence(item, text)
+    for start in starts:
+        best = max(best, common_subsequence(item, text[start : start + len(item) + slack]))
+        if best == in_whole_text:
+            break
+    return best / len(item)
 
 
 def shares_run(item: Words, text: Words, length: int) -> bool:

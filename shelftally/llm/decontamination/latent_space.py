@@ -3,7 +3,7 @@
 The passage matrix ``A`` is never assembled. Tasks multiply their own passages with a thin matrix,
 and Spark adds up the products ``A.T @ A @ thin``. Only matrices with one row per hashed feature, a
 fixed number, are collected or broadcast. See Halko, Martinsson and Tropp, "Finding structure with
-randomness" (2011).
+randomness" (2011). The texts are split into words once; the passes read their stored features.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -15,13 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.llm.common.arrays import columns
+from shelftally.llm.common.parcels import task_count
 from shelftally.llm.common.text import Texts, text_blocks
+from shelftally.llm.common.workspace import Workspace
 from shelftally.llm.decontamination.passages import BLANK, FEATURES, Passages, plain_words
 
 BLOCK_BYTES = 2**17
 _OVERSAMPLING = 8
 _SLABS = 32
 _NEGLIGIBLE = 1e-9
+_PASSAGES_PER_TASK = 8192
+_TASKS_PER_CORE = 2
+_HASHED = "halves binary, is_item boolean, counts array<bigint>"
 
 
 class LatentSpace(NamedTuple):
@@ -31,20 +36,49 @@ class LatentSpace(NamedTuple):
     axes: np.ndarray
 
 
-def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """The IDF of each feature over all passages of ``texts``, and the number of those."""
+def fit_latent_space(
+    texts: DataFrame, item_passages: float, rank: int, iterations: int
+) -> LatentSpace:
+    """The leading right singular vectors of the passages of all ``texts``.
+
+    Those marked ``is_item``, about ``item_passages``, together weigh at least as much as all
+    others, and do not count for the IDF.
+    """
+    basis = np.random.default_rng(0).standard_normal((FEATURES, rank + _OVERSAMPLING), np.float32)
+    with Workspace() as work:
+        hashed = work.store(texts.mapInArrow(_hash_and_count, _HASHED))
+        idf, passages = _inverse_frequencies(hashed)
+        weight = F.when(F.col("is_item"), max(passages / item_passages, 1.0)).otherwise(1.0)
+        # Each task sends a whole matrix however little it reads, so a core gets only a few tasks.
+        tasks = min(
+            task_count(passages + int(item_passages), _PASSAGES_PER_TASK),
+            _TASKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism,
+        )
+        hashed = hashed.select("halves", weight.alias("weight")).coalesce(tasks)
+        for _ in range(iterations):
+            basis = _orthonormal(_gram_product(hashed, idf, basis))
+        _, rotation = np.linalg.eigh(_projected_gram(hashed, idf, basis))
+    return LatentSpace(idf, idf[:, None] * (basis @ np.fliplr(rotation)[:, :rank].copy()))
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, passages = np.zeros(FEATURES, np.int64), 0
-        for block in text_blocks(batches, 4 * BLOCK_BYTES):
-            features = Passages.of(*plain_words(block["text"])).features()
-            features[:, 1:][features[:, 1:] == features[:, :-1]] = BLANK
-            counts += np.bincount(features.ravel(), minlength=FEATURES)
-            passages += len(features)
-        counts[BLANK] = passages
-        yield pa.record_batch({"feature": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    counted = texts.select("text").mapInArrow(count, "feature bigint, count bigint")
+def _hash_and_count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's ``halves``, and last an empty text with each feature's passage ``counts``."""
+    counts, counted, as_list = np.zeros(FEATURES, np.int64), 0, pa.list_(pa.int64())
+    for block in text_blocks(batches, 4 * BLOCK_BYTES):
+        passages, is_item = Passages.of(*plain_words(block["text"])), block["is_item"]
+        features = passages.features()[~is_item.to_numpy(zero_copy_only=False)[passages.rows]]
+        features[:, 1:][features[:, 1:] == features[:, :-1]] = BLANK
+        counts += np.bincount(features.ravel(), minlength=FEATURES)
+        counted += len(features)
+        halves, no_counts = passages.packed(len(block)), pa.nulls(len(block), as_list)
+        yield pa.record_batch({"halves": halves, "is_item": is_item, "counts": no_counts})
+    counts[BLANK] = counted
+    yield pa.record_batch({"halves": [b""], "is_item": [False], "counts": pa.array([counts])})
+
+
+def _inverse_frequencies(hashed: DataFrame) -> tuple[np.ndarray, int]:
+    """The IDF of each feature over all counted passages, and the number of those."""
+    counted = hashed.select(F.posexplode("counts").alias("feature", "count")).where("count > 0")
     totals = counted.groupBy("feature").agg(F.sum("count").alias("count")).toArrow()
     features, sums = columns(totals, "feature", "count")
     counts = np.zeros(FEATURES)
@@ -54,15 +88,6 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     return idf, int(counts[BLANK])
 
 
-def fit_latent_space(texts: DataFrame, idf: np.ndarray, rank: int, iterations: int) -> LatentSpace:
-    """The leading right singular vectors of the passages of all ``texts`` with a ``weight``."""
-    basis = np.random.default_rng(0).standard_normal((FEATURES, rank + _OVERSAMPLING), np.float32)
-    for _ in range(iterations):
-        basis = _orthonormal(_gram_product(texts, idf, basis))
-    _, rotation = np.linalg.eigh(_projected_gram(texts, idf, basis))
-    return LatentSpace(idf, idf[:, None] * (basis @ np.fliplr(rotation)[:, :rank].copy()))
-
-
 def _orthonormal(thin: np.ndarray) -> np.ndarray:
     """A basis of the columns, from their small Gram matrix; QR would copy them several times."""
     slabs = (slab.astype(float) for slab in np.split(thin, _SLABS))
@@ -75,7 +100,8 @@ def _gram_product(texts: DataFrame, idf: np.ndarray, thin: np.ndarray) -> np.nda
     """``A.T @ A @ thin``."""
 
     def add(product: np.ndarray, passages: Passages, sums: np.ndarray, scales: np.ndarray) -> None:
-        passages.add_to_features(product, sums * np.square(scales))
+        sums *= np.square(scales)
+        passages.add_to_features(product, sums)
 
     return idf[:, None] * _summed(texts, idf, thin, add, thin.shape)
 
@@ -101,12 +127,12 @@ def _summed(
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros(shape, np.float32)
-        for block in text_blocks(batches, 2 * BLOCK_BYTES):
-            passages = Passages.of(*plain_words(block["text"]))
+        for block in text_blocks(batches, BLOCK_BYTES, "halves"):
+            passages = Passages.unpacked(block["halves"])
             scales = np.sqrt(block["weight"].to_numpy())[passages.rows] / passages.norms(idf)
             add(product, passages, passages.sums(shared.value), scales.astype(np.float32)[:, None])
-        slabs = [slab.tobytes() for slab in np.array_split(product.ravel(), _SLABS)]
-        yield pa.record_batch({"slab": np.arange(_SLABS), "values": slabs})
+        for slab, values in enumerate(np.array_split(product.ravel(), _SLABS)):
+            yield pa.record_batch({"slab": [slab], "values": [values.tobytes()]})
 
     def add_up(parts: pa.Table) -> pa.Table:
         values = np.frombuffer(Texts.of(parts["values"]).data, np.float32).reshape(len(parts), -1)

@@ -20,8 +20,10 @@ FEATURES = 2**15
 # The feature of an unused place in a half. No word has it, and its weight is 0.
 BLANK = 0
 # Few enough for their rows of a matrix to stay in the processor's cache.
-_HALVES_AT_ONCE = 64
+_HALVES_AT_ONCE = 32
+_ROWS_AT_ONCE = 1024
 _PADDING = 1.5
+_PACKED = np.dtype("<u2")
 _WORD = byte_class([*(string.ascii_letters + string.digits).encode(), *range(0x80, 0x100)])
 # Spaces, dashes and quotation marks beyond ASCII, and the lead bytes that give them away.
 _TYPOGRAPHY = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}]"
@@ -60,10 +62,28 @@ class Passages(NamedTuple):
         halves.ravel()[slots] = np.maximum(words & np.uint64(FEATURES - 1), BLANK + 1)
         halves.sort(axis=1)
         halves[:, 1:][halves[:, 1:] == halves[:, :-1]] = BLANK
+        return cls._of_halves(halves, half_bounds)
+
+    @classmethod
+    def unpacked(cls, column: pa.Array) -> "Passages":
+        """From :meth:`packed`."""
+        data, bounds = Texts.of(column)
+        halves = np.frombuffer(data, _PACKED).astype(np.int32).reshape(-1, HALF)
+        return cls._of_halves(halves, bounds // (HALF * _PACKED.itemsize))
+
+    @classmethod
+    def _of_halves(cls, halves: np.ndarray, half_bounds: np.ndarray) -> "Passages":
         firsts, passage_bounds = window_starts(half_bounds, 2)
         counts = np.diff(passage_bounds)
         return cls(halves, firsts, owners(counts), HALF * places(counts))
 
+    def packed(self, texts: int) -> pa.Array:
+        """The halves of each of so many ``texts``, as bytes."""
+        counts = np.bincount(self.rows, minlength=texts)
+        bounds = bounds_of(counts + (counts > 0)) * HALF * _PACKED.itemsize
+        buffers = [None, *map(pa.py_buffer, (bounds, self.halves.astype(_PACKED).tobytes()))]
+        return pa.Array.from_buffers(pa.large_binary(), texts, buffers).cast(pa.binary())
+
     def features(self) -> np.ndarray:
         """A sorted row for each passage, in which a feature of both halves appears twice."""
         return np.sort(np.hstack([self.halves[self.firsts], self.halves[self.firsts + 1]]), axis=1)
@@ -77,22 +97,24 @@ class Passages(NamedTuple):
 
     def project(self, idf: np.ndarray, axes: np.ndarray) -> np.ndarray:
         """The unit TF-IDF vectors times a matrix, whose rows in ``axes`` are weighted by IDF."""
-        return self.sums(axes) / self.norms(idf)[:, None]
+        sums = self.sums(axes)
+        sums /= self.norms(idf)[:, None]
+        return sums
 
     def sums(self, matrix: np.ndarray) -> np.ndarray:
         """For each passage, the sum of its features' rows of ``matrix``."""
-        halves = np.zeros((len(self.halves), matrix.shape[1]), np.float32)
+        halves = np.empty((len(self.halves), matrix.shape[1]), np.float32)
         for first in range(0, len(halves), _HALVES_AT_ONCE):
             some = slice(first, first + _HALVES_AT_ONCE)
-            matrix.take(self.halves[some].T, axis=0).sum(axis=0, out=halves[some])
-        return halves[self.firsts] + halves[self.firsts + 1]
+            halves[some] = _row_sums(matrix, self.halves[some].T)
+        return (halves[:-1] + halves[1:]).take(self.firsts, axis=0)
 
     def add_to_features(self, matrix: np.ndarray, vectors: np.ndarray) -> None:
         """Add each passage's vector to its features' rows: the transpose of :meth:`sums`."""
         # The further half stays 0, and pads lists of halves to one length.
         halves = np.zeros((len(self.halves) + 1, matrix.shape[1]), np.float32)
-        halves[self.firsts] = vectors
-        halves[self.firsts + 1] += vectors
+        halves[self.firsts + 1] = vectors
+        halves[:-1] += halves[1:]
         features = self.halves.ravel().astype(np.min_scalar_type(FEATURES - 1))
         order = np.argsort(features, kind="stable")[np.count_nonzero(features == BLANK) :]
         holders, bounds = np.append(order // HALF, -1), run_bounds(features[order])
@@ -101,8 +123,18 @@ class Passages(NamedTuple):
         by_width = np.argsort(widths, kind="stable")
         for first, end in pairwise(run_bounds(widths[by_width])):
             width = int(widths[by_width[first]])
-            step = max(HALF * _HALVES_AT_ONCE // width, 1)
+            step = max(_ROWS_AT_ONCE // (width + 2), 1)
             for some in np.split(by_width[first:end], range(step, end - first, step)):
                 slots = bounds[some] + np.arange(width)[:, None]
                 held_by = holders[np.where(slots < bounds[some + 1], slots, -1)]
-                matrix[features[order[slots[0]]]] += halves.take(held_by, axis=0).sum(axis=0)
+                rows, sums = features[order[slots[0]]], _row_sums(halves, held_by)
+                sums += matrix.take(rows, axis=0)
+                matrix[rows] = sums
+
+
+def _row_sums(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each column of ``rows``, the sum of those rows; as a product, which is the faster way."""
+    taken = matrix.take(rows, axis=0)
+    if len(rows) == 1:
+        return taken[0]
+    return (np.ones(len(rows), np.float32) @ taken.reshape(len(rows), -1)).reshape(taken.shape[1:])

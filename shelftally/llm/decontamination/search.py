@@ -19,22 +19,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelftally.llm.common.arrays import changes
 from shelftally.llm.common.documents import keyed_texts, total, whole_text, with_findings, without
 from shelftally.llm.common.parcels import task_count
 from shelftally.llm.common.text import text_blocks
 from shelftally.llm.common.workspace import Workspace, broadcast, stored
+from shelftally.llm.decontamination import screening
 from shelftally.llm.decontamination.evidence import common_subsequence, ordered_overlap, shares_run
-from shelftally.llm.decontamination.latent_space import (
-    BLOCK_BYTES,
-    LatentSpace,
-    fit_latent_space,
-    inverse_frequencies,
-)
-from shelftally.llm.decontamination.passages import HALF, Passages, plain_words
+from shelftally.llm.decontamination.latent_space import BLOCK_BYTES, LatentSpace, fit_latent_space
+from shelftally.llm.decontamination.passages import FEATURES, HALF, Passages, plain_words
 
 _SCORES_AT_ONCE = 2**20
-_PASSAGES_PER_FITTING_TASK = 8192
-_FITTING_TASKS_PER_CORE = 2
 _BYTES_PER_HALF = 6 * HALF
 _CLOSING_WORDS = 5
 _LEAK = "doc_id bigint, text_hash bigint, item_id {}, overlap double, has_answer boolean"
@@ -129,19 +124,12 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
 
 def _fit(texts: DataFrame, items: DataFrame, item_bytes: int, rules: LeakRules) -> LatentSpace:
-    idf, passages = inverse_frequencies(texts)
     if not item_bytes:
-        return LatentSpace(idf, np.zeros((len(idf), 1), np.float32))
-    weight = max(passages * _BYTES_PER_HALF / item_bytes, 1.0)
-    fitted = texts.select("text", F.lit(1.0).alias("weight")).unionByName(
-        items.select("text", F.lit(weight).alias("weight"))
+        return LatentSpace(np.ones(FEATURES, np.float32), np.zeros((FEATURES, 1), np.float32))
+    fitted = texts.select("text", F.lit(False).alias("is_item")).unionByName(
+        items.select("text", F.lit(True).alias("is_item"))
     )
-    # Each task sends a whole matrix however little it reads, so a core gets only a few tasks.
-    tasks = min(
-        task_count(passages + item_bytes // _BYTES_PER_HALF, _PASSAGES_PER_FITTING_TASK),
-        _FITTING_TASKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism,
-    )
-    return fit_latent_space(fitted.coalesce(tasks), idf, rules.rank, rules.iterations)
+    return fit_latent_space(fitted, item_bytes / _BYTES_PER_HALF, rules.rank, rules.iterations)
 
 
 def _prepare(items: pa.Table, space: LatentSpace, rules: LeakRules) -> _Items:
@@ -158,16 +146,50 @@ def _prepare(items: pa.Table, space: LatentSpace, rules: LeakRules) -> _Items:
     return _Items(ids, words, answers, probes, passages.rows[used], passages.offsets[used])
 
 
-def _candidates(passages: Passages, space: LatentSpace, items: _Items) -> set[tuple[int, int, int]]:
-    """The text, the item, and the word of the text at which the item would begin."""
-    vectors, found = passages.project(*space), set()
+def _candidates(passages: Passages, space: LatentSpace, items: _Items) -> np.ndarray:
+    """Three rows: the text, the item, and the word of the text at which the item would begin."""
+    vectors, found = passages.project(*space), [np.zeros((3, 0), np.int64)]
     step = max(_SCORES_AT_ONCE // max(items.probes.shape[1], 1), 1)
     for first in range(0, len(vectors), step):
         scores = vectors[first : first + step] @ items.probes
         close, probes = np.divmod(np.flatnonzero(scores >= 1), scores.shape[1])
         begins = passages.offsets[first + close] - items.probe_offsets[probes]
-        found.update(zip(passages.rows[first + close], items.probe_items[probes], begins))
-    return found
+        found.append(np.stack([passages.rows[first + close], items.probe_items[probes], begins]))
+    found = np.hstack(found)
+    found = found[:, np.lexsort(found)]
+    return found[:, changes(*found)]
+
+
+def _stretches(
+    candidates: np.ndarray, texts: tuple[np.ndarray, np.ndarray], items: _Items, rules: LeakRules
+) -> Iterator[tuple[int, int, list[int]]]:
+    """The text, the item and the words around each candidate, unless it cannot be a leak."""
+    (words, bounds), (item_words, item_bounds), (_, answers) = texts, items.words, items.answers
+    for first in range(0, candidates.shape[1], screening.PAIRS_AT_ONCE):
+        rows, wanted, begins = candidates[:, first : first + screening.PAIRS_AT_ONCE]
+        lengths = item_bounds[wanted + 1] - item_bounds[wanted]
+        given = answers[wanted + 1] - answers[wanted]
+        answer_lengths = np.where(given > 0, given, np.minimum(lengths, _CLOSING_WORDS))
+        margins = 2 * HALF + lengths // 2 + answer_lengths
+        starts = bounds[rows] + np.maximum(begins - margins, 0)
+        ends = np.minimum(bounds[rows] + begins + lengths + margins, bounds[rows + 1])
+        possible = (lengths > screening.LONGEST_ITEM) | (ends - starts > screening.LONGEST_STRETCH)
+        short = np.flatnonzero(~possible)
+        matches = screening.matching_places(
+            (item_words, item_bounds[wanted[short]], item_bounds[wanted[short] + 1]),
+            (words, starts[short], ends[short]),
+        )
+        possible[short] = _may_leak(matches, lengths[short], rules)
+        for row, item, start, end in np.stack([rows, wanted, starts, ends], 1)[possible].tolist():
+            yield row, item, words[start:end].tolist()
+
+
+def _may_leak(matches: np.ndarray, lengths: np.ndarray, rules: LeakRules) -> np.ndarray:
+    in_order = screening.most_in_order(matches)
+    possible = in_order / lengths >= min(rules.min_overlap, rules.min_overlap_with_answer)
+    unsure = ~possible & (in_order >= rules.verbatim_words)
+    possible[unsure] = screening.may_share_run(matches[:, unsure], rules.verbatim_words)
+    return possible
 
 
 def _search(
@@ -178,15 +200,18 @@ def _search(
         return words[bounds[row] : bounds[row + 1]]
 
     items = wanted.value
-    for block in text_blocks(batches, BLOCK_BYTES):
-        texts, leaks = plain_words(block["text"]), []
-        for row, item, begin in _candidates(Passages.of(*texts), space.value, items):
+    for block in text_blocks(batches, 2 * BLOCK_BYTES):
+        texts, leaks, found_whole = plain_words(block["text"]), [], set()
+        candidates = _candidates(Passages.of(*texts), space.value, items)
+        for row, item, stretch in _stretches(candidates, texts, items, rules):
+            if (row, item) in found_whole:
+                continue
             words = words_of(items.words, item).tolist()
             answer = words_of(items.answers, item).tolist() or words[-_CLOSING_WORDS:]
-            margin = 2 * HALF + len(words) // 2 + len(answer)
-            around = slice(max(begin - margin, 0), begin + len(words) + margin)
-            if evidence := _evidence(words, answer, words_of(texts, row)[around].tolist(), rules):
+            if evidence := _evidence(words, answer, stretch, rules):
                 leaks.append((row, item, *evidence))
+                if evidence == (1, True):
+                    found_whole.add((row, item))
         if leaks:
             rows, leaked, overlaps, has_answers = map(list, zip(*leaks))
             yield pa.record_batch(

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from shelftally.llm.decontamination import search
-from shelftally.llm.decontamination.evidence import ordered_overlap
+from shelftally.llm.decontamination import screening, search
+from shelftally.llm.decontamination.evidence import common_subsequence, ordered_overlap, shares_run
 from shelftally.llm.decontamination.passages import BLANK, FEATURES, Passages, plain_words
 from shelftally.llm.decontamination.search import LeakRules, drop_leaks, find_leaks, flag_leaks
 from tests.llm.corpus import documents, edited, odd_rows, prose
@@ -126,3 +126,39 @@ def test_dropping_leaks_learns_from_every_document(spark, monkeypatch):
     kept = drop_leaks(documents(spark, rows), benchmark)
     assert_same_rows(kept.select("doc_id"), [(n,) for n, _ in rows if n != 7])
     assert_same_rows(fit.call_args.args[0].select("text"), [(item,), *(row[1:] for row in rows)])
+
+
+def test_screening_never_underrates_a_pair():
+    rng = np.random.default_rng(0)
+    words, starts = rng.integers(0, 6, 2000).astype(np.uint64), np.arange(300)
+    items = starts, starts + starts % screening.LONGEST_ITEM + 1
+    stretches = 3 * starts, 3 * starts + rng.integers(0, screening.LONGEST_STRETCH + 1, 300)
+    pairs = [(words[a:b].tolist(), words[c:d].tolist()) for a, b, c, d in zip(*items, *stretches)]
+    # Shifted, all words look alike to the screening.
+    for hashes, holds in ((words, np.equal), (words << np.uint64(32), np.greater_equal)):
+        matches = screening.matching_places((hashes, *items), (hashes, *stretches))
+        in_order = [common_subsequence(*pair) for pair in pairs]
+        assert holds(screening.most_in_order(matches), in_order).all()
+        for length in (1, 5, 13):
+            shared = [shares_run(*pair, length) for pair in pairs]
+            assert holds(screening.may_share_run(matches, length), shared).all()
+
+
+def test_an_items_words_out_of_order_are_not_compared_word_by_word(monkeypatch):
+    item, rules = [f"word{n}" for n in range(60)], LeakRules()
+    texts = [" ".join(item), *(" ".join(random.Random(n).sample(item, 60)) for n in range(50))]
+    axes = np.random.default_rng(0).standard_normal((FEATURES, rules.rank), np.float32)
+    space = search.LatentSpace(np.ones(FEATURES, np.float32), axes)
+    benchmark = pa.table({"item_id": [1], "text": texts[:1], "answer": [""]})
+    items = search._prepare(benchmark, space, rules)
+    monkeypatch.setattr(search, "_evidence", Mock(wraps=search._evidence))
+    block = pa.record_batch({"doc_id": range(51), "text_hash": range(51), "text": texts})
+    (leaks,) = search._search(Mock(value=space), Mock(value=items), rules, [block])
+    assert search._evidence.call_count == 1
+    assert leaks.select(["doc_id", "overlap"]).to_pylist() == [{"doc_id": 0, "overlap": 1.0}]
+
+
+def test_packed_passages_are_the_same_when_unpacked():
+    for texts in ([""], ["", "one", "?", *(prose(n, 7 * n) for n in range(20)), ""]):
+        passages = Passages.of(*plain_words(pa.array(texts)))
+        assert all(map(np.array_equal, Passages.unpacked(passages.packed(len(texts))), passages))
