@@ -20,9 +20,9 @@ from shelftally.plans.workbooks.folders import (
     office_stem,
     report_rejected,
 )
-from shelftally.plans.workbooks.reading import Workbooks
+from shelftally.plans.workbooks.reading import SOURCE_ORDER, Workbooks
 from shelftally.rules import STANDARD_RULES, Rules
-from shelftally.session import in_parallel, output_folder
+from shelftally.session import in_parallel, output_folder, stage, tasks_for
 from shelftally.sinks.tables import write_table
 from shelftally.sinks.workbooks import (
     ROWS_PER_WORKBOOK,
@@ -77,8 +77,11 @@ def publish_office_kpi_tables(
         return numbered
 
     def publish_side_tables() -> None:
-        outside = sales_outside_catalog(programme).select("line_id.*", "*").drop("line_id")
-        write_table(outside, folder, SIDE_TABLE, PER_FOLDER)
+        outside = stage(sales_outside_catalog(programme).select("line_id.*", "*").drop("line_id"))
+        # The join deals lines by barcode, so every task would write a file for every office.
+        tasks = tasks_for(spark, outside.count())
+        by_office = outside.repartitionByRange(tasks, *PER_FOLDER, *SOURCE_ORDER)
+        write_table(by_office, folder, SIDE_TABLE, PER_FOLDER)
         report_rejected(workbooks, folder)
 
     steps = [partial(publish, name) for name in tables]

@@ -10,7 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 from typing import Self
 
@@ -150,12 +150,17 @@ def write_workbooks(
 
     def rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, bytes]]:
         for batch in batches:
-            places = zip(*batch.select(["file_name", "tab", "is_header"]).to_pydict().values())
-            start = 0
-            for (file_name, tab, is_header), size in Counter(places).items():
-                run, start = batch.slice(start, size), start + size
+            places = batch.select(["file_name", "tab", "is_header"]).columns
+            files, in_tab, in_header = (place.to_numpy(zero_copy_only=False) for place in places)
+            runs, lines = Counter(zip(files, in_tab.tolist(), in_header.tolist())), {}
+            for (file_name, tab, is_header), size in runs.items():
                 sheet_name, numbers = tabs[tab]
-                xml = xlsx.rows_xml(run["row_no"], run["cells"], () if is_header else numbers)
+                # Rendering has a fixed cost, which the small sheets of many files share this way.
+                if (tab, is_header) not in lines:
+                    alike = batch.filter((in_tab == tab) & (in_header == is_header))
+                    numbers = () if is_header else numbers
+                    lines[tab, is_header] = xlsx.rows_xml(alike["row_no"], alike["cells"], numbers)
+                xml = xlsx.encoded(islice(lines[tab, is_header], size))
                 yield f"{export}/{file_name}", sheet_name, xml
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,7 +35,9 @@ _STRETCH_BYTES = 4 * 1024 * 1024
 Piece = tuple[str, bytes]
 
 
-def rows_xml(row_numbers: pa.Array, cells: pa.ListArray, number_columns: Collection[int]) -> bytes:
+def rows_xml(
+    row_numbers: pa.Array, cells: pa.ListArray, number_columns: Collection[int]
+) -> Iterator[str]:
     """Render equally long lists of text as sheet rows, a whole column at a time."""
     join = pc.binary_join_element_wise
     row, parts = row_numbers.cast(pa.string()), []
@@ -48,7 +50,7 @@ def rows_xml(row_numbers: pa.Array, cells: pa.ListArray, number_columns: Collect
             content = opening, _escaped(texts), "</t></is></c>"
         parts.append(join(f'<c r="{_column_letters(index)}', row, *content, ""))
     rows = join('<row r="', row, '">', *parts, "</row>", "", null_handling="skip")
-    return _encoded("".join(rows.to_pylist()))
+    return iter(rows.to_numpy(zero_copy_only=False))
 
 
 def _escaped(texts: pa.Array) -> pa.Array:
@@ -121,7 +123,9 @@ def _write_archive(stream: BinaryIO, pieces: Iterable[Piece]) -> None:
             archive.writestr(member, _DECLARATION + xml)
 
 
-def _encoded(xml: str) -> bytes:
+def encoded(rows: Iterable[str]) -> bytes:
+    """Some of the :func:`rows_xml` as bytes, with escapes for what XML cannot carry."""
+    xml = "".join(rows)
     data = xml.encode()
     has_controls = len(data.translate(None, _CONTROL_BYTES)) < len(data)
     if has_controls or any(text in xml for text in ("_x", "\ufffe", "\uffff")):
