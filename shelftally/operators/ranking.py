@@ -13,13 +13,19 @@ from pyspark.sql import functions as F
 
 from shelftally.functions.cells import quoted
 from shelftally.operators.joins import Dimension, join_on
-from shelftally.session import materialize, shuffle_partitions
+from shelftally.session import materialize, shuffle_partitions, tasks_for
 
 Order = Sequence[Column | str]
 # A monotonically increasing id counts a task's rows in its low 33 bits.
 _ROWS_PER_TASK = 2**33
 
 
+def sort_in_even_tasks(stored: DataFrame, order: Order) -> DataFrame:
+    """Like ``orderBy``, but in as many tasks as the rows call for, not in a fixed number."""
+    tasks = tasks_for(stored.sparkSession, stored.count())
+    return stored.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+
 def number_rows(
     frame: DataFrame, order: Order, name: str, within: Sequence[str] = (), drop: Sequence[str] = ()
 ) -> DataFrame:

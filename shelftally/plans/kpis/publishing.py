@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.functions.money import total
+from shelftally.operators.ranking import sort_in_even_tasks
 from shelftally.operators.unions import stack
 from shelftally.plans.kpis.consolidation import consolidated_base
 from shelftally.plans.kpis.dashboard import REVENUE, class_table, kpi_facts, kpi_table, value_facts
@@ -121,6 +122,6 @@ def export_kpi_workbooks(
     """
     tables = dashboard_tables(Programme.load(spark, source, rules, needs=DETAIL_INPUTS))
     folder = output_folder(spark, output_dir)
-    ordered = {name: table.orderBy(*dashboard_order(name)) for name, table in tables.items()}
+    ordered = {name: sort_in_even_tasks(tables[name], dashboard_order(name)) for name in tables}
     manifest = export_tables(ordered, folder, "kpis", rows_per_workbook)
     return publish_table(manifest, folder, "kpi_workbook_manifest")

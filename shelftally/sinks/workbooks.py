@@ -25,7 +25,7 @@ from shelftally import filesystem
 from shelftally.functions.cells import quoted
 from shelftally.operators.ranking import number_rows
 from shelftally.operators.unions import union_all
-from shelftally.session import materialize, shuffle_partitions
+from shelftally.session import materialize, shuffle_partitions, tasks_for
 from shelftally.sinks import xlsx
 from shelftally.sources.workbooks import TOP_FOLDER, scan_folders
 from shelftally.sources.xlsx import MAX_ROWS
@@ -65,10 +65,11 @@ def _shard_of_file() -> Column:
     return F.substring_index(F.substring_index("file_name", "-", -1), ".", 1).cast("bigint")
 
 
-def _dealt_to_tasks(rows: DataFrame) -> DataFrame:
+def _dealt_to_tasks(rows: DataFrame, row_count: int) -> DataFrame:
     """Give consecutive shards to consecutive tasks; a hash would put some of a few together."""
     stem = F.replace("file_name", F.substring_index("file_name", "-", -1))
-    tasks = shuffle_partitions(rows.sparkSession)
+    # A task sorts all its rows before it writes any, so a long export needs more tasks.
+    tasks = max(shuffle_partitions(rows.sparkSession), tasks_for(rows.sparkSession, row_count))
     return rows.repartitionById(tasks, F.pmod(F.hash(stem) + _shard_of_file(), tasks).cast("int"))
 
 
@@ -170,7 +171,7 @@ def write_workbooks(
             yield pa.record_batch(list(zip(*stored)), schema)
 
     stretches = (
-        _dealt_to_tasks(rows)
+        _dealt_to_tasks(rows, sum(sheet.rows.count() for sheet in sheets))
         .sortWithinPartitions("file_name", "tab", "row_no")
         .withColumn("is_header", F.col("row_no") == 1)
         .mapInArrow(write, _READ_BACK_SCHEMA)

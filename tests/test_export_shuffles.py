@@ -1,6 +1,8 @@
 from unittest.mock import patch
 
+from shelftally.plans.kpis import publishing
 from shelftally.plans.reconciliation import export
+from shelftally.sinks import workbooks
 from tests.support import plans
 
 
@@ -9,3 +11,18 @@ def test_listing_the_workbooks_does_not_number_the_detail_again(spark, example):
         export.export_detail_workbooks(spark, example)
     detail, _ = export_sheets.call_args.args[0]
     assert "Exchange" not in plans.plan_text(detail.files)
+
+
+def test_a_longer_export_is_sorted_and_written_in_more_tasks(spark, example):
+    session = plans.with_small_tasks(spark, 20)
+    month = ["'HC' AS bu", "2026 AS ano", "1 AS mes_num", "'VENDA' AS tipo_vlr"]
+    base = session.range(240).selectExpr("CAST(id AS STRING) AS cnpj", *month)
+    with (
+        patch.object(publishing, "dashboard_tables", return_value={publishing.BASE_TABLE: base}),
+        patch.object(workbooks, "number_rows", wraps=workbooks.number_rows) as numbering,
+        patch.object(workbooks, "materialize", wraps=workbooks.materialize) as writing,
+    ):
+        manifest = publishing.export_kpi_workbooks(session, example, rows_per_workbook=20)
+    assert [sheet.data_rows for sheet in manifest.collect()] == [20] * 12
+    for step in (numbering, writing):
+        assert step.call_args.args[0].rdd.getNumPartitions() == 12
